@@ -41,6 +41,7 @@ USER = DimensionSpec(
 PRODUCT = DimensionSpec(
     "product", schemas.PRODUCTS, ("category", "brand", "price", "currency", "inventory_status", "is_active")
 )
+SPECS = (USER, PRODUCT)
 
 
 def enrich_with_users(rows: DataFrame, users: DataFrame) -> DataFrame:
@@ -58,6 +59,19 @@ def enrich(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
     return enrich_with_products(enrich_with_users(rows, dimensions.users), dimensions.products)
 
 
+def lacks_attributes(spec: DimensionSpec) -> Column:
+    """Whether a fact names a key that the dimension did not hold when the fact was built."""
+    return F.col(spec.key).isNotNull() & F.col(f"{spec.name}_{spec.inherited[0]}").isNull()
+
+
+def fill_attributes(facts: DataFrame, table: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Give facts the attributes that they lack, and keep those that they have."""
+    attributes = spec.attributes(table)
+    names = [name for name in attributes.columns[1:] if name in facts.columns]
+    joined = lookup(facts, attributes.select(spec.key, F.struct(*names).alias("_found")), spec.key)
+    return joined.withColumns({name: F.coalesce(name, f"_found.{name}") for name in names}).drop("_found")
+
+
 def refused_rows(incoming: DataFrame, spec: DimensionSpec) -> DataFrame:
     """The rows of a batch that lack a required value, with the names of their ``missing_columns``."""
     return incoming.withColumn("missing_columns", _missing_columns(spec)).where(F.size("missing_columns") > 0)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # How far an event's arrival may lie from its own time, either way, for the regular jobs to take it.
@@ -86,6 +87,14 @@ class Period:
         """All of every date that the period touches."""
         return Period.days(self.first.date(), self.last.date())
 
+    def is_whole(self, unit: timedelta) -> bool:
+        """Whether the period is made of whole UTC hours or days."""
+        return not any((bound - midnight(self.first.date())) % unit for bound in (self.start, self.end))
+
     def contains(self, column: str) -> Column:
         """Whether a timestamp column lies in the period."""
         return (F.col(column) >= F.lit(self.start)) & (F.col(column) < F.lit(self.end))
+
+
+# A job's input: gives at least the rows of a period, reading as little else as it can, or all rows for None.
+PeriodReader = Callable[[Period | None], DataFrame]

@@ -1,8 +1,10 @@
-"""The Spark session that the command line runs its jobs in."""
+"""Starting a Spark session, and running work in one."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SQL_DEFAULTS = {
@@ -14,6 +16,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+_CONCURRENT_ACTIONS = 8
+
 
 def build_session(app_name: str = "shoptrail", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. ``settings`` and the cluster's own configuration win over `SQL_DEFAULTS`."""
@@ -33,6 +37,14 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Submit independent Spark actions at once, so that small ones share the cluster. Any failure is raised."""
+    in_thread = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        for outcome in [pool.submit(in_thread(step)) for step in steps]:
+            outcome.result()
+
+
 def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:

@@ -3,9 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.operators.dimensions import Dimensions
+from shoptrail.periods import Period
 
 
 @dataclass(frozen=True)
@@ -19,13 +21,15 @@ class Extract:
         """Raw messages, one row per delivery from the queue."""
         return self._read("queue_messages", schemas.DELIVERY)
 
-    def bronze(self) -> DataFrame:
-        """Decoded but unchecked events, one row per delivery."""
-        return self._read("bronze_events", schemas.ARRIVED_EVENT)
+    def bronze(self, period: Period | None = None) -> DataFrame:
+        """Decoded but unchecked events, one row per delivery; with a period, those that arrived in it."""
+        rows = self._read("bronze_events", schemas.ARRIVED_EVENT)
+        return rows if period is None else rows.where(period.contains("ingest_time"))
 
-    def silver(self) -> DataFrame:
-        """Validated events, which may still include redeliveries."""
-        return self._read("silver_events", schemas.TIMED_EVENT)
+    def silver(self, period: Period | None = None) -> DataFrame:
+        """Validated events, redeliveries included; with a period, those timed in it or not yet parsed."""
+        rows = self._read("silver_events", schemas.TIMED_EVENT)
+        return rows if period is None else rows.where(period.contains("event_time_ts") | F.isnull("event_time_ts"))
 
     def users(self) -> DataFrame:
         """The current state of every account."""

@@ -32,6 +32,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. This is atomic on every store, which makes it a safe commit marker."""
     file_system, location = _resolve(spark, path)

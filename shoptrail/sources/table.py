@@ -1,12 +1,13 @@
 """A Parquet table partitioned by date, and usually by hour."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.periods import Period
+from shoptrail.functions.times import DAY, HOUR
+from shoptrail.periods import Period, midnight
 from shoptrail.schemas import Schema, conform, ddl
 from shoptrail.sources import storage
 
@@ -17,9 +18,8 @@ _RECOVERED = "_RECOVERED"
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
-    return spark.sql(
-        f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in schema.items())} LIMIT 0"
-    )
+    columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.items())
+    return spark.sql(f"SELECT {columns} LIMIT 0")
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,8 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong to."""
-        return {name for (name,) in rows.select(self.partition_columns).distinct().select(self.partition_name).collect()}
+        names = rows.select(self.partition_columns).distinct().select(self.partition_name)
+        return {name for (name,) in names.collect()}
 
     def read(self, period: Period | None = None) -> DataFrame:
         """The table, or the partitions that overlap a period. Other dates are not even listed."""
@@ -81,20 +82,35 @@ class Table:
             self.recover(self.partitions_of(rows))
         self._write(self._balanced(rows), "append")
 
-    def append_absent(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key their partitions do not hold yet, so that adding twice adds nothing."""
-        stored = self.read_partitions(self.partitions_of(rows))
-        self.append(_without_keys(rows, stored, key))
+    def append_absent(self, rows: DataFrame, key: Sequence[str] | None = None) -> None:
+        """Add the rows that their partitions do not hold yet, so that adding twice adds nothing.
 
-    def replace(self, rows: DataFrame, period: Period) -> None:
-        """Make the period's partitions hold exactly their share of ``rows``; no others change.
+        Rows are recognised by a non-null ``key``, or else by all their values. Stored keys are first
+        narrowed down to those on offer, which lets Spark scan them without a shuffle for a small batch.
+        """
+        partitions = self.partitions_of(rows)
+        if not partitions:
+            return
+        stored = self.read_partitions(partitions)
+        if key is None:
+            self.append(conform(rows, self.schema).exceptAll(stored))
+        else:
+            present = stored.select(*key).join(rows.select(*key), list(key), "left_semi")
+            self.append(rows.join(present, list(key), "left_anti"))
+
+    def replace(self, rows: DataFrame, period: Period | None = None) -> None:
+        """Make the period's partitions, by default all, hold exactly their share of ``rows``.
 
         Spark's dynamic overwrite skips a partition that gets no rows, so such a partition is then
         overwritten with an empty file. ``rows`` must not come from this table; see `rewrite` for that.
         """
+        if period is not None:
+            if not period.is_whole(HOUR if self.hour_column else DAY):
+                raise ValueError(f"{period} covers only part of a partition of {self.path}")
+            rows = rows.where(self._overlaps(period))
         self.recover()
         before = {folder: storage.list_names(self.spark, folder) for folder in self._folders(period)}
-        self._write(self._balanced(rows.where(self._overlaps(period))), "overwrite")
+        self._write(self._balanced(rows), "overwrite")
         for folder, files in before.items():
             if files and storage.exists(self.spark, f"{folder}/{files[0]}"):
                 nothing = empty_frame(self.spark, self.schema).drop(*self.partition_columns)
@@ -123,8 +139,12 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert rows, replacing stored ones with the same key. A key must stay in one partition."""
         self.recover()
-        stored = self.read_partitions(self.partitions_of(rows))
-        self.rewrite(_without_keys(stored, rows, key).unionByName(conform(rows, self.schema)))
+        partitions = self.partitions_of(rows)
+        if partitions:
+            changed = rows.select(*(F.col(name).alias(f"_{name}") for name in key))
+            same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
+            unchanged = self.read_partitions(partitions).join(changed, same_key, "left_anti")
+            self.rewrite(unchanged.unionByName(conform(rows, self.schema)))
 
     def recover(self, partitions: set[str] | None = None) -> None:
         """Finish interrupted rewrites: all of them, or those that touch the given partitions."""
@@ -159,17 +179,15 @@ class Table:
             overlaps &= ((day > first_day) | (hour >= first.hour)) & ((day < last_day) | (hour <= last.hour))
         return overlaps
 
-    def _folders(self, period: Period) -> list[str]:
-        days = {day: f"{self.path}/{self.date_column}={day}" for day in self.dates(period)}
-        if not self.hour_column:
-            return list(days.values())
-        first, last = ((str(moment.date()), moment.hour) for moment in (period.first, period.last))
-        return [
-            f"{folder}/{name}"
-            for day, folder in days.items()
-            for name in storage.list_names(self.spark, folder)
-            if first <= (day, int(name.partition("=")[2])) <= last
-        ]
+    def _folders(self, period: Period | None) -> Iterator[str]:
+        for day in self.dates(period):
+            folder = f"{self.path}/{self.date_column}={day}"
+            if not self.hour_column:
+                yield folder
+                continue
+            for name in storage.list_names(self.spark, folder):
+                if period is None or period.start <= midnight(day) + HOUR * int(name.partition("=")[2]) < period.end:
+                    yield f"{folder}/{name}"
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for few files; Spark splits a peak hour over many tasks."""
@@ -178,9 +196,3 @@ class Table:
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.select(*self.schema).write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_columns).parquet(self.path)
-
-
-def _without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key, null being a value, does not occur in ``others``."""
-    taken = others.select(*(F.col(name).alias(f"_{name}") for name in key)).distinct()
-    return rows.join(taken, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key], "left_anti")

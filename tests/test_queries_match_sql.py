@@ -6,10 +6,14 @@ from shoptrail.behavior import queries as behavior
 from shoptrail.behavior import sql as behavior_sql
 from shoptrail.operators import queries as operators
 from shoptrail.operators import sql as operators_sql
+from shoptrail.plans import queries as plans
+from shoptrail.plans import sql as plans_sql
 from shoptrail.quality import queries as quality
 from shoptrail.quality import sql as quality_sql
 from shoptrail.reports import queries as reports
 from shoptrail.reports import sql as reports_sql
+from shoptrail.streaming import queries as streaming
+from shoptrail.streaming import sql as streaming_sql
 from tests.helpers import assert_matches_sql
 
 STATEMENTS = {
@@ -60,6 +64,25 @@ STATEMENTS = {
     behavior.search_term_performance: behavior_sql.SEARCH_TERM_PERFORMANCE,
     behavior.products_viewed_together: behavior_sql.PRODUCTS_VIEWED_TOGETHER,
     behavior.customer_rfm_scores: behavior_sql.CUSTOMER_RFM_SCORES,
+    plans.clean_hour_to_silver: plans_sql.SILVER_HOUR,
+    plans.rejected_events: plans_sql.REJECTED_EVENTS,
+    plans.repair_silver_late_arrivals: plans_sql.REPAIRED_SILVER_HOURS,
+    plans.build_gold_day: plans_sql.GOLD_DAY,
+    plans.backfill_silver_and_gold: plans_sql.BACKFILL_TOTALS,
+    plans.register_gold_tables: plans_sql.CATALOG_TOTALS,
+    plans.load_users: plans_sql.LOADED_USERS,
+    plans.load_products: plans_sql.LOADED_PRODUCTS,
+    plans.refresh_gold_after_dimension_load: plans_sql.FILLED_FACTS,
+    plans.merge_purchase_history: plans_sql.MERGED_PURCHASE_HISTORY,
+    streaming.ingest_queue_to_bronze: streaming_sql.INGESTED_BRONZE,
+    streaming.queue_to_revenue_report: streaming_sql.QUEUE_REVENUE,
+    streaming.stream_deduplicate: streaming_sql.FIRST_DELIVERIES,
+    streaming.stream_clean_to_silver: operators_sql.CLEAN_EVENTS,
+    streaming.stream_purchase_facts: streaming_sql.QUEUE_PURCHASE_FACTS,
+    streaming.stream_hourly_activity: streaming_sql.HOURLY_ACTIVITY,
+    streaming.stream_session_facts: streaming_sql.LIVE_SESSIONS,
+    streaming.stream_trending_products: streaming_sql.TRENDING_PRODUCTS,
+    streaming.stream_abandoned_carts: streaming_sql.ABANDONED_CARTS,
 }
 
 
