@@ -13,7 +13,7 @@ from shoptrail.functions.events import is_type
 from shoptrail.operators.deduplication import top_per_key
 from shoptrail.operators.joins import lookup
 from shoptrail.schemas import VIEW
-from shoptrail.sources.storage import checkpointed
+from shoptrail.sources.storage import materialized
 
 # One shared session is coincidence. The handling of long sessions relies on this being at least 2.
 _LEAST_SHARED = 2
@@ -26,15 +26,15 @@ def products_viewed_together(events: DataFrame, n: int = 5, long_session: int =
     ``long_session`` is the number of products above which a session is handled as long. It changes how
     the result is computed, never the result.
     """
-    views = checkpointed(events.where(is_type(VIEW)).select("session_id", "product_id").dropna().distinct())
-    lengths = checkpointed(views.groupBy("session_id").agg(F.count("*").alias("length")))
+    views = materialized(events.where(is_type(VIEW)).select("session_id", "product_id").dropna().distinct())
+    lengths = materialized(views.groupBy("session_id").agg(F.count("*").alias("length")))
     all_sessions, longest = lengths.agg(F.count("*"), F.max("length")).first()
     sized = lookup(views, lengths.where(F.col("length") > 1), "session_id", "inner")
     is_long = F.col("length") > long_session
 
     shared = _ordinary_pairs(sized.where(~is_long))
     if all_sessions and longest > long_session:
-        shared = _with_long_sessions(_both_ways(shared), checkpointed(sized.where(is_long)), n)
+        shared = _with_long_sessions(_both_ways(shared), materialized(sized.where(is_long)), n)
     else:
         shared = _both_ways(shared)
     order = [F.desc("shared_sessions"), "other_product_id"]
@@ -76,14 +76,14 @@ def _with_long_sessions(ordinary: DataFrame, views: DataFrame, n: int) -> DataFr
     win a tie. Each class also sets its longest session aside: two classes that share two sessions still
     meet in the shorter one, so the longest session of all is never joined with itself.
     """
-    classes = checkpointed(_classes(views))
-    class_views = checkpointed(
+    classes = materialized(_classes(views))
+    class_views = materialized(
         views.join(classes.where(F.col("product_id") == F.col("class")), "product_id").select(
             "class", "longest", "session_id"
         )
     )
     shorter = class_views.where(F.col("session_id") != F.col("longest.session_id"))
-    meetings = checkpointed(
+    meetings = materialized(
         shorter.join(shorter.toDF("other_class", "other_longest", "session_id"), "session_id")
         .groupBy("class", "other_class", "longest", "other_longest")
         .agg(F.count("*").alias("met"))

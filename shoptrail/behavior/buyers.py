@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import MONEY_TOTAL, total_or_zero
 from shoptrail.operators.sequences import running_sum
-from shoptrail.sources.storage import checkpointed
+from shoptrail.sources.storage import materialized
 
 # Values are ranked in blocks that are this many to the natural logarithm: each spans about 0.4%.
 _BLOCKS_PER_LOG = 256
@@ -32,7 +32,7 @@ def rfm_scores(profiles: DataFrame, levels: int = 5) -> DataFrame:
     Equal values get equal scores. Buyers are never sorted: a running sum over the histogram of each
     measure finds the few values at which the score steps up, and buyers are compared with those.
     """
-    profiles = checkpointed(profiles)
+    profiles = materialized(profiles)
     merits = {
         "recency_score": -F.col("recency_days"),
         "frequency_score": F.col("total_purchases"),

@@ -14,7 +14,7 @@ from shoptrail.operators.sessions import session_facts
 from shoptrail.periods import Period, PeriodReader
 from shoptrail.session import run_together
 from shoptrail.sources.lake import Gold
-from shoptrail.sources.storage import checkpointed
+from shoptrail.sources.storage import materialized
 from shoptrail.sources.table import Table
 
 
@@ -68,7 +68,7 @@ def _refresh(table: Table, dimensions: Dimensions) -> None:
         .select(*table.partition_columns, F.col(spec.key).alias("key"))
         for spec, dimension in sources
     )
-    fillable = checkpointed(reduce(DataFrame.unionByName, gaps))
+    fillable = materialized(reduce(DataFrame.unionByName, gaps))
     partitions = table.partitions_of(fillable)
     if not partitions:
         return

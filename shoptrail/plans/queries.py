@@ -26,7 +26,7 @@ from shoptrail.reports.queries import AS_OF
 from shoptrail.sources.extract import Extract
 from shoptrail.sources.lake import Lake
 from shoptrail.sources.message_files import export_messages, read_messages
-from shoptrail.sources.storage import new_workspace
+from shoptrail.sources.storage import materialized, new_workspace
 
 
 def clean_hour_to_silver(
@@ -55,19 +55,12 @@ def repair_silver_late_arrivals(
     """Build silver as it stood at ``cutoff``, merge the later arrivals in, and count what each hour gained."""
     extract, silver = Extract(spark, data_dir), Lake.scratch(spark).silver
     merge_into_silver(extract.bronze(Period.before(cutoff)), silver)
-    # A frame lists its files when it is made, and the repair only adds files.
-    before = silver.read().withColumn("is_before", F.lit(True))
+    hour = silver.partition_columns
+    before = materialized(silver.read().groupBy(*hour).agg(F.count("*").alias("rows_before")))
     repair_silver(extract.bronze, silver, cutoff)
-    rows_before, rows_after = F.count_if("is_before"), F.count_if(~F.col("is_before"))
-    return (
-        before.unionByName(silver.read().withColumn("is_before", F.lit(False)))
-        .groupBy(*silver.partition_columns)
-        .agg(
-            rows_before.alias("rows_before"),
-            (rows_after - rows_before).alias("rows_added"),
-            rows_after.alias("rows_after"),
-        )
-    )
+    after = silver.read().groupBy(*hour).agg(F.count("*").alias("rows_after"))
+    both = after.join(before, hour, "left").fillna(0, ["rows_before"])
+    return both.selectExpr(*hour, "rows_before", "rows_after - rows_before AS rows_added", "rows_after")
 
 
 def build_gold_day(spark: SparkSession, data_dir: str, day: date | str = "2025-03-28") -> DataFrame:

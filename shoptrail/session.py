@@ -37,12 +37,12 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that small ones share the cluster. Any failure is raised."""
     in_thread = inheritable_thread_target(spark)
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        for outcome in [pool.submit(in_thread(step)) for step in steps]:
-            outcome.result()
+        outcomes = [pool.submit(in_thread(step)) for step in steps]
+    return [outcome.result() for outcome in outcomes]
 
 
 def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

@@ -50,15 +50,17 @@ def unique_name() -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate data that every executor can reach and that outlives any of them."""
+    """The folder for intermediate data that every executor can reach and that outlives any of them.
+
+    It is the one that the session names. Only a local session that names none gets a temporary folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that the whole cluster shares")
-        folder = tempfile.mkdtemp(prefix="shoptrail-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shoptrail-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -67,10 +69,15 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{unique_name()}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, cutting their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, cutting their lineage.
+
+    Unlike a checkpoint, a table tells the optimizer its true size and can be read column by column.
+    """
+    spark = rows.sparkSession
+    path = new_workspace(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
