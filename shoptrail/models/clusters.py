@@ -23,17 +23,16 @@ def customer_clusters(profiles: DataFrame, k: int = 4, starts: int = 4) -> DataF
         F.log1p("total_purchases"),
         F.log1p(F.greatest("total_spent", F.lit(0))),
     ]
-    if profiles.isEmpty():
+    coordinates = _standardized(profiles, features)
+    if not coordinates:
         return profiles.withColumn("cluster_id", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.array(*_standardized(profiles, features))))
+    points = profiles.withColumn("features", array_to_vector(F.array(*coordinates)))
     trainers = [KMeans(k=k, seed=seed, maxIter=100, tol=5e-3, predictionCol="cluster_id") for seed in range(starts)]
     models = run_together(profiles.sparkSession, *(partial(trainer.fit, points) for trainer in trainers))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 
 def _standardized(rows: DataFrame, features: list[Column]) -> list[Column]:
-    """The features scaled to mean 0 and variance 1; a constant one becomes 0."""
+    """The features scaled to mean 0 and variance 1, without those that are constant."""
     moments = rows.agg(*(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in features)).first()
-    return [
-        (x - mean) / spread if varies else F.lit(0.0) for x, (mean, spread, varies) in zip(features, moments, strict=True)
-    ]
+    return [(x - mean) / spread for x, (mean, spread, varies) in zip(features, moments, strict=True) if varies]

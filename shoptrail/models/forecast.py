@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import MONEY_TOTAL, mean, total_or_zero
 from shoptrail.sources.storage import materialized
 
-# Days more than this many standard deviations above a category's mean, such as sales, are capped for fitting.
-_SPIKE_DEVIATIONS = 2.5
+# A day this many interquartile ranges above its weekday's upper quartile, such as a sale, is capped for fitting.
+_SPIKE_RANGES = 1.5
 
 
 def category_revenue_forecast(purchases: DataFrame, first: date, last: date, horizon: int = 7) -> DataFrame:
@@ -34,9 +34,10 @@ def category_revenue_forecast(purchases: DataFrame, first: date, last: date, hor
         .select("product_category", day, F.coalesce(F.col("by_day")[day], F.lit(0).cast(MONEY_TOTAL)).alias("revenue"))
     )
 
-    category = Window.partitionBy("product_category")
+    same_weekday = Window.partitionBy("product_category", F.weekday(day))
     learned = F.when(is_training, F.greatest(F.col("revenue").cast("double"), F.lit(0.0)))
-    ceiling = F.avg(learned).over(category) + _SPIKE_DEVIATIONS * F.stddev_pop(learned).over(category)
+    lower, upper = (F.percentile(learned, share).over(same_weekday) for share in (0.25, 0.75))
+    ceiling = upper + _SPIKE_RANGES * (upper - lower)
     capped = series.withColumn("usual", F.when(is_training, F.least(learned, ceiling)))
     factor = _weekday_factor(capped.where(is_training))
 

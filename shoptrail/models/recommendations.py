@@ -1,82 +1,78 @@
-"""Product recommendations from each user's taste for categories."""
+"""Item-to-item product recommendations."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import is_type
 from shoptrail.operators.deduplication import top_per_key
 from shoptrail.operators.joins import lookup
-from shoptrail.operators.sequences import running_sum
-from shoptrail.schemas import CART_ADD, PURCHASE
+from shoptrail.operators.sequences import running_sum, time_block, with_next
 from shoptrail.sources.storage import materialized
 
-# How much a user's strongest action on a product says about their taste; anything else counts 1.
-_INTEREST = {PURCHASE: 3, CART_ADD: 2}
-# The whole shop's taste counts as this much interest of every user's own.
-_SHOP_INTEREST = 5.0
+# The model's size: how many neighbours describe a product, and how often one must have come next to it.
+_NEIGHBOURS = 10
+_LEAST_STEPS = 2
+# Added to a product's steps, so that the neighbours of a rarely seen product carry less weight.
+_SHRINKAGE = 10
 
-_WHOLE_SHOP = "shop"
-_TIE_BLOCKS = 64
+_TIE_BLOCKS = 256
 _PAGE = 4096
 
 
 def product_recommendations(events: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
-    """For each user, the ``n`` active products that they have not met and are likeliest to turn to.
+    """For each user, ``n`` active products that they have not met, or all of those if there are fewer.
 
-    A product's score is the user's interest in its category times its share of the category's audience, plus
-    a smaller term for its share of the whole shop's. On any one *shelf*, that is a category or the whole shop,
-    all users therefore agree on the order. Each user reads their shelves just far enough to get past the
-    products they know, which finds the exact top ``n`` without scoring every product for every user.
+    A product's neighbours are those that users most often turn to right before or after it. Every product
+    that a user knows votes for its neighbours, the more strongly the more often they came back to it. The
+    most popular unknown products get a small vote as well, so that no list is left short.
     """
-    interest = F.coalesce(*(F.when(is_type(kind), weight) for kind, weight in _INTEREST.items()), F.lit(1))
-    known = materialized(
-        events.dropna(subset=["user_id", "product_id"])
-        .groupBy("user_id", "product_id")
-        .agg(F.max(interest).alias("interest"))
-    )
-    shelved = products.select("product_id", "is_active", F.concat(F.lit("category:"), "category").alias("shelf"))
-    shelves = materialized(_ranked_shelves(known, shelved.where("is_active")))
+    contacts = materialized(events.select("user_id", "event_timestamp", "event_id", "product_id").dropna())
+    known = materialized(contacts.groupBy("user_id", "product_id").agg(F.log2(F.count("*") + 1).alias("interest")))
+    active = products.where("is_active").select("product_id")
 
-    tastes = (
-        _on_both_shelves(lookup(known, shelved, "product_id"))
-        .groupBy("user_id", "shelf")
-        .agg(F.sum("interest").alias("interest"), (F.count_if("is_active") + n).alias("depth"))
+    related = lookup(known, _neighbours(contacts, active), "product_id", "inner")
+    votes = related.select("user_id", "interest", F.inline("neighbours")).selectExpr(
+        "user_id", "product_id", "interest * similarity AS vote"
     )
-    weight = F.when(F.col("shelf") == _WHOLE_SHOP, 0).otherwise(F.col("interest"))
     scored = (
-        _positions_up_to(tastes, F.col("depth"))
-        .join(shelves, ["shelf", "position"])
+        votes.unionByName(_popular_votes(known, active, n))
+        .unionByName(known, allowMissingColumns=True)
         .groupBy("user_id", "product_id")
-        .agg(F.max(weight * F.col("shelf_share") + _SHOP_INTEREST * F.col("shop_share")).alias("score"))
-        .join(known, ["user_id", "product_id"], "left_anti")
+        .agg(F.sum(F.col("vote").cast("decimal(18,12)")).cast("double").alias("score"), F.count("interest").alias("met"))
+        .where(F.col("met") == 0)
     )
     lists = top_per_key(scored, ["user_id"], [F.desc("score"), "product_id"], n)
     return lists.select("user_id", "list_rank", "product_id", "score")
 
 
-def _on_both_shelves(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("shelf", F.explode(F.array_compact(F.array("shelf", F.lit(_WHOLE_SHOP)))))
+def _neighbours(contacts: DataFrame, active: DataFrame) -> DataFrame:
+    """Each product's nearest active ``neighbours``. Only consecutive events are paired, so the cost is linear."""
+    steps = with_next(contacts, "user_id", time_block(), ["event_timestamp", "event_id"], "product_id", "next_id")
+    both_ways = F.stack(F.lit(2), "product_id", "next_id", "next_id", "product_id").alias("origin", "product_id")
+    pairs = materialized(
+        steps.where(F.col("product_id") != F.col("next_id")).select(both_ways).groupBy("origin", "product_id").count()
+    )
+    totals = pairs.groupBy("origin").agg((F.sum("count") + _SHRINKAGE).alias("total"))
+    eligible = lookup(pairs.where(F.col("count") >= _LEAST_STEPS), active, "product_id", "left_semi")
+    nearest = top_per_key(eligible, ["origin"], [F.desc("count"), "product_id"], _NEIGHBOURS).join(totals, "origin")
+    neighbour = F.struct("product_id", (F.col("count") / F.col("total")).alias("similarity"))
+    return nearest.groupBy("origin").agg(F.collect_list(neighbour)).toDF("product_id", "neighbours")
 
 
-def _ranked_shelves(known: DataFrame, shelved: DataFrame) -> DataFrame:
-    """Each shelf's products by their number of users, with a ``position`` from 1 and their audience shares."""
+def _popular_votes(known: DataFrame, active: DataFrame, n: int) -> DataFrame:
+    """For each user, the top of the popularity chart, far enough down to hold ``n`` products they do not know."""
     users = F.col("users")
-    stock = _on_both_shelves(known.groupBy("product_id").agg(F.count("*").alias("users")).join(shelved, "product_id"))
+    audiences = known.groupBy("product_id").agg(F.count("*").alias("users")).join(active, "product_id")
     # Most products tie on a handful of users, so ties are spread over blocks of their own.
     block = F.struct(-users, F.pmod(F.xxhash64("product_id"), F.lit(_TIE_BLOCKS)))
-    ranked = running_sum(stock, ["shelf"], block, ["product_id"], {"position": F.lit(1)})
-    audiences = stock.groupBy("shelf").agg(F.sum(users).alias("audience"))
-    return lookup(ranked, audiences, "shelf").select(
-        "shelf",
-        "position",
-        "product_id",
-        (users / F.col("audience")).alias("shelf_share"),
-        (users / known.count()).alias("shop_share"),
-    )
-
+    chart = running_sum(audiences, [], block, ["product_id"], {"position": F.lit(1)})
 
-def _positions_up_to(rows: DataFrame, depth: Column) -> DataFrame:
-    """One row per ``position`` from 1 to ``depth``, made in pages so that no array grows with the catalogue."""
-    paged = rows.withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE))))
-    last = F.least(F.col("page") + _PAGE - 1, depth)
-    return paged.withColumn("position", F.explode(F.sequence("page", last))).drop("page")
+    # Positions are made in pages, so that no array grows with the catalogue.
+    depth = F.col("count") + n
+    positions = (
+        known.groupBy("user_id")
+        .count()
+        .withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE))))
+        .select("user_id", F.explode(F.sequence("page", F.least(F.col("page") + _PAGE - 1, depth))).alias("position"))
+    )
+    vote = (users / known.count()).alias("vote")
+    return lookup(positions, chart, "position", "inner").select("user_id", "product_id", vote)

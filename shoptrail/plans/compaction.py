@@ -1,6 +1,8 @@
 """Merging the many small files that frequent appends leave behind."""
 
-from pyspark.sql import DataFrame
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.periods import Period
@@ -38,15 +40,18 @@ def compact(table: Table, period: Period | None = None, target_bytes: int = DEFA
             raise RuntimeError(f"{table.path} changed while it was being compacted; nothing was replaced")
 
     def arrange(copy: DataFrame) -> DataFrame:
-        return copy.repartition(sum(file_counts.values()), *table.partition_columns, "_file")
+        return copy.repartitionById(sum(file_counts.values()), "_file")
 
-    # Rows are dealt out by their position, not their content, so that even equal rows spread evenly.
-    position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    counts_by_name = F.map_from_arrays(F.lit(list(file_counts)), F.lit(list(file_counts.values())))
-    dealt = table.read_partitions(file_counts).withColumn("_file", F.pmod(position, counts_by_name[table.partition_name]))
-    table.rewrite(dealt, check, arrange)
+    table.rewrite(table.read_partitions(file_counts).withColumn("_file", _file_number(table, file_counts)), check, arrange)
     return sorted(file_counts)
 
 
+def _file_number(table: Table, file_counts: dict[str, int]) -> Column:
+    """Deal each partition's rows over its own range of numbers, by position, so that even equal rows spread."""
+    names, counts = F.lit(list(file_counts)), list(file_counts.values())
+    count, end = (F.map_from_arrays(names, F.lit(n))[table.partition_name] for n in (counts, list(accumulate(counts))))
+    return (end - 1 - F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), count)).cast("int")
+
+
 def _row_counts(table: Table, rows: DataFrame) -> dict[str, int]:
     return dict(rows.groupBy(*table.partition_columns).count().select(table.partition_name, "count").collect())

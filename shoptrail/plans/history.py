@@ -1,11 +1,14 @@
 """A stored per-buyer purchase history, kept current by merging each batch of arrivals into it."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import MONEY_TOTAL, total
 from shoptrail.operators.dimensions import enrich_with_products
 from shoptrail.operators.facts import distinct_purchases
+from shoptrail.periods import Period
 from shoptrail.schemas import Schema, conform, ddl
 from shoptrail.session import run_together
 from shoptrail.sources.versions import Versions
@@ -74,6 +77,15 @@ def merge_purchase_history(store: Versions, batch: int, silver: DataFrame, produ
         stored.groupBy("user_id").agg(*_merged_measures(), categories).select(*HISTORY).write.parquet(f"{folder}/buyers")
 
 
+def merge_arrivals_through(store: Versions, day: date, silver: DataFrame, products: DataFrame) -> None:
+    """Merge, as one batch numbered YYYYMMDD, the rows that arrived after the last such batch and through ``day``."""
+    arrival = F.col("ingest_time_ts")
+    arrivals = silver.where(arrival < F.lit(Period.days(day).end))
+    if merged := store.complete():
+        arrivals = arrivals.where(arrival >= F.lit(Period.days(date.fromisoformat(str(max(merged)))).end))
+    merge_purchase_history(store, int(f"{day:%Y%m%d}"), arrivals, products)
+
+
 def _merged_measures() -> list[Column]:
     return [
         F.sum("total_purchases").alias("total_purchases"),

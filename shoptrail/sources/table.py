@@ -69,12 +69,12 @@ class Table:
         dates = [day for day in self.dates() if f"{self.date_column}={day}" in wanted]
         return self._read_dates(dates).where(self.partition_name.isin(sorted(partitions)))
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """Follow a table that is only appended to."""
-        reader = self.spark.readStream.schema(ddl(self.schema))
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(self.path).select(*self.schema)
+    def stream(self) -> DataFrame:
+        """Follow the files that are added to the table."""
+        storage.make_folder(self.spark, self.path)
+        # Spark puts partition columns last, but cannot discover them while the table is empty.
+        layout = dict(sorted(self.schema.items(), key=lambda column: column[0] in self.partition_columns))
+        return self.spark.readStream.schema(ddl(layout)).parquet(self.path).select(*self.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving every stored file as it is."""

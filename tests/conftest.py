@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 
 from shoptrail.session import build_session
+from shoptrail.sources.extract import Extract
+from shoptrail.sources.lake import Lake
 from tests.awkward_shop import write_awkward_extract, write_empty_extract
 
 # Spark hands timestamps to Python in the machine's zone.
@@ -59,3 +61,13 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """An ordinary extract, one full of edge cases, and one without rows."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def lake(spark, tmp_path) -> Lake:
+    return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def awkward(spark, awkward_dir) -> Extract:
+    return Extract(spark, awkward_dir)

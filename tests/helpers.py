@@ -1,16 +1,21 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import schemas
+from shoptrail.operators.facts import distinct_events
+from shoptrail.operators.messages import events_to_bronze
+from shoptrail.sources.table import Table
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -53,6 +58,24 @@ def event(event_id: str | None, event_type: str | None, time: str, arrival: str
     }
 
 
+def bronze_frame(spark: SparkSession, *records: Mapping) -> DataFrame:
+    return events_to_bronze(frame(spark, records, schemas.ARRIVED_EVENT))
+
+
+def silver_frame(spark: SparkSession, *records: Mapping) -> DataFrame:
+    return frame(spark, records, schemas.TIMED_EVENT)
+
+
+def events_frame(spark: SparkSession, *records: Mapping) -> DataFrame:
+    return distinct_events(silver_frame(spark, *records))
+
+
+def deliveries_frame(spark: SparkSession, *bodies: str, arrival: str = "10:00", first_id: int = 0) -> DataFrame:
+    numbered = enumerate(bodies, start=first_id)
+    records = ({"delivery_id": number, "delivered_at": at(arrival), "body": body} for number, body in numbered)
+    return frame(spark, records, schemas.DELIVERY)
+
+
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some columns of them, as tuples in a fixed order."""
     return _in_fixed_order((result.select(*columns) if columns else result).collect())
@@ -108,12 +131,28 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def data_files(folder: str | Path) -> set[Path]:
-    """The Parquet files of a table, without staged copies."""
-    found = Path(folder).rglob("*.parquet")
+def data_files(table: Table, partition: str = "") -> set[Path]:
+    """The Parquet files of a table or of one of its folders, without staged copies."""
+    folder = Path(table.path.removeprefix("file:"), partition)
+    found = folder.rglob("*.parquet")
     return {path for path in found if not any(part.startswith("_") for part in path.relative_to(folder).parts)}
 
 
+@contextmanager
+def crash_after(owner: type, method: str, when: Callable[..., bool] = lambda *args: True) -> Iterator[None]:
+    """Expect the block to fail because a method raises right after it has done its work."""
+    original = getattr(owner, method)
+
+    def crashing(*args, **kwargs):
+        result = original(*args, **kwargs)
+        if when(*args):
+            raise RuntimeError("staged crash")
+        return result
+
+    with patch.object(owner, method, crashing), pytest.raises(Exception, match="staged crash"):
+        yield
+
+
 def _in_fixed_order(records: Iterable[tuple]) -> list[tuple]:
     def key(record: tuple) -> list[tuple]:
         return [(value is not None, f"{value + 0:.6e}" if isinstance(value, float) else value) for value in record]
