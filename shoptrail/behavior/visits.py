@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import revenue
 from shoptrail.functions.numbers import total_or_zero
 from shoptrail.functions.times import micros_between, time_bucket
+from shoptrail.sources.storage import materialized
 
 
 def inactivity_sessions(events: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
@@ -17,7 +18,7 @@ def inactivity_sessions(events: DataFrame, gap: timedelta = timedelta(minutes=30
     Visits are therefore found among a user's active intervals, of which even the busiest account has
     only a few dozen a day, and never among the events themselves.
     """
-    pieces = (
+    pieces = materialized(
         events.where(F.col("user_id").isNotNull())
         .groupBy("user_id", time_bucket("event_timestamp", gap).alias("interval"), "session_id")
         .agg(

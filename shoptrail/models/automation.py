@@ -11,6 +11,7 @@ from shoptrail.operators.dimensions import enrich_with_users
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.sequences import time_block
 from shoptrail.schemas import VIEW
+from shoptrail.sources.storage import materialized
 
 
 @dataclass(frozen=True)
@@ -25,58 +26,58 @@ class Thresholds:
     kiosk_away_share: float = 0.25
 
 
-def shared_accounts(events: DataFrame, users: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
-    """The accounts that are used from more places than one person could be, and often away from home."""
-    places = events.where(F.col("user_id").isNotNull()).groupBy("user_id", "ip", "city").count()
-    away = F.col("city").isNotNull() & ~F.col("city").eqNullSafe(F.col("user_city"))
-    return (
-        enrich_with_users(places, users)
-        .groupBy("user_id")
-        .agg(
-            F.count_distinct("ip").alias("addresses"),
-            F.count_distinct("city").alias("cities"),
-            (F.sum(F.when(away, F.col("count")).otherwise(0)) / F.sum("count")).alias("away_share"),
-        )
-        .where(
-            (F.col("addresses") >= limits.kiosk_addresses)
-            & (F.col("cities") >= limits.kiosk_cities)
-            & (F.col("away_share") >= limits.kiosk_away_share)
-        )
-    )
+DEFAULT_THRESHOLDS = Thresholds()
 
 
-def classify_sessions(events: DataFrame, users: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
+def classify_sessions(events: DataFrame, users: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """One row per session id with a ``session_kind``: ``crawler``, ``shared_kiosk`` or ``shopper``.
 
     A crawler views many products, does little else, and is faster than anyone can read. Its pace is measured
     within short blocks of time, so that a pause between two bursts does not hide it. A kiosk session is one
-    that a shared account appears in.
+    that a shared account appears in. The other columns are the evidence.
     """
-    bursts = (
-        events.where(F.col("session_id").isNotNull())
-        .groupBy("session_id", "user_id", time_block())
-        .agg(
+    activity = materialized(
+        events.groupBy("session_id", time_block().alias("block"), "user_id", "ip", "city").agg(
             F.count("*").alias("events"),
             count_of(VIEW).alias("views"),
             F.min("event_timestamp").alias("first"),
             F.max("event_timestamp").alias("last"),
         )
     )
-    sessions = (
-        lookup(bursts, shared_accounts(events, users, limits), "user_id")
-        .groupBy("session_id")
+    bursts = (
+        lookup(activity.where(F.col("session_id").isNotNull()), _shared_accounts(activity, users, limits), "user_id")
+        .groupBy("session_id", "block")
         .agg(
-            F.min("first").alias("start_time"),
-            F.sum("events").alias("event_count"),
-            F.sum("views").alias("product_views"),
-            F.try_divide(F.sum(seconds_between("first", "last")), F.sum(F.col("events") - 1)).alias("seconds_per_event"),
-            F.min(F.when(F.col("addresses").isNotNull(), F.col("user_id"))).alias("shared_account"),
+            F.sum("events").alias("events"),
+            F.sum("views").alias("views"),
+            F.min("first").alias("first"),
+            seconds_between(F.min("first"), F.max("last")).alias("seconds"),
+            F.bool_or("is_shared").alias("is_shared"),
         )
     )
+    sessions = bursts.groupBy("session_id").agg(
+        F.min("first").alias("start_time"),
+        F.sum("events").alias("event_count"),
+        F.sum("views").alias("product_views"),
+        F.try_divide(F.sum("seconds"), F.sum(F.col("events") - 1)).alias("seconds_per_event"),
+        F.bool_or("is_shared").isNotNull().alias("on_shared_account"),
+    )
     is_crawler = (
         (F.col("product_views") >= limits.crawler_views)
         & (F.col("product_views") >= limits.crawler_view_share * F.col("event_count"))
         & (F.col("seconds_per_event") <= limits.crawler_seconds_per_event)
     )
-    kind = F.when(is_crawler, "crawler").when(F.col("shared_account").isNotNull(), "shared_kiosk")
+    kind = F.when(is_crawler, "crawler").when(F.col("on_shared_account"), "shared_kiosk")
     return sessions.withColumns({"session_kind": kind.otherwise("shopper"), "flagged": kind.isNotNull()})
+
+
+def _shared_accounts(activity: DataFrame, users: DataFrame, limits: Thresholds) -> DataFrame:
+    """The accounts that are used from more places than one person could be, and often away from home."""
+    places = activity.groupBy("user_id", "ip", "city").agg(F.sum("events").alias("events"))
+    away = F.col("city").isNotNull() & ~F.col("city").eqNullSafe(F.col("user_city"))
+    is_shared = (
+        (F.count_distinct("ip") >= limits.kiosk_addresses)
+        & (F.count_distinct("city") >= limits.kiosk_cities)
+        & (F.sum(F.when(away, F.col("events"))) >= limits.kiosk_away_share * F.sum("events"))
+    )
+    return enrich_with_users(places, users).groupBy("user_id").agg(is_shared.alias("is_shared")).where("is_shared")

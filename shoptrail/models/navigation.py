@@ -10,7 +10,7 @@ from shoptrail.schemas import VIEW
 from shoptrail.sources.storage import materialized
 
 
-def product_navigation_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def product_navigation_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Every viewed product with its moves in and out, and its PageRank under those moves.
 
     A move is two consecutive views of different products in one session.

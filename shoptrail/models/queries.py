@@ -32,7 +32,7 @@ def purchase_propensity(spark: SparkSession, data_dir: str, cutoff: date = date(
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 3, 28)) -> DataFrame:
     """Ten new, active products for each user, from the events before ``cutoff``."""
     extract = Extract(spark, data_dir)
-    earlier = distinct_events(extract.silver(), Period.before(midnight(cutoff)).contains("event_time_ts"))
+    earlier = distinct_events(extract.silver()).where(Period.before(midnight(cutoff)).contains("event_timestamp"))
     return recommendations.product_recommendations(earlier, extract.products())
 
 

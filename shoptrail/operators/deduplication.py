@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from shoptrail import schemas
 
+# With more contested ids than this, all of silver is deduplicated before it is filtered.
+_MOST_CONTESTED_IDS = 5_000
+
 
 def top_per_key(
     rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str], n: int, rank: str = "list_rank"
@@ -33,11 +36,20 @@ def first_deliveries(bronze: DataFrame) -> DataFrame:
 def first_arrivals(silver: DataFrame, where: Column | None = None) -> DataFrame:
     """Each ``event_id``'s earliest row of silver, where copies that arrived together are equal.
 
-    ``where`` selects among those rows. It cannot simply be applied first, because a later copy may
-    differ from the original and would then take its place.
+    ``where`` selects a small part of those rows, such as the purchases. Filtering first is far cheaper, but
+    a later copy that passes could then take the place of an original that does not. So a quick job on id
+    hashes looks for such contested ids, and all their rows are kept. Normally there are none, and the
+    filter reaches the scan.
     """
-    events = first_per_key(silver, ["event_id"], ["ingest_time_ts"])
-    return events if where is None else events.where(where)
+    if where is None:
+        return first_per_key(silver, ["event_id"], ["ingest_time_ts"])
+    id_hash = F.xxhash64("event_id")
+    passing, failing = (silver.where(side).select(id_hash.alias("id")) for side in (where, ~where.eqNullSafe(True)))
+    both = failing.join(passing.distinct(), "id", "left_semi").orderBy("id").limit(_MOST_CONTESTED_IDS + 1)
+    contested = [value for (value,) in both.collect()]
+    if len(contested) <= _MOST_CONTESTED_IDS:
+        silver = silver.where(where | id_hash.isin(contested) if contested else where)
+    return first_arrivals(silver).where(where)
 
 
 def deduplicate_events(bronze: DataFrame) -> DataFrame:

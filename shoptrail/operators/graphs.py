@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.joins import lookup
 from shoptrail.sources.storage import materialized
 
-_STEPS_PER_PASS = 5
+_STEPS_PER_PASS = 6
 _MOST_PASSES = 200
 
 
@@ -44,49 +44,57 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The ``score`` of each ``vertex`` under the directed edges ``(source, target, weight)``; scores sum to 1.
 
-    Power iteration runs until the estimated relative error of every score is under ``tolerance``. Random
-    jumps and dead ends feed all vertices alike, so scores are scaled to make that feed exactly 1. Several
-    steps can then run as one job, and the scale is only corrected in between.
+    Power iteration runs in passes of several steps, until a pass changes no score by more than ``tolerance``
+    of its value. Vertices are numbered for the duration, as integers join and shuffle faster than text.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
     exits = edges.groupBy(F.col("source").alias("vertex")).agg(F.sum("weight").alias("exits"))
+    numbered = materialized(vertices.join(exits, "vertex", "left").withColumn("id", F.monotonically_increasing_id()))
+    sources = numbered.selectExpr("vertex AS source", "id", "exits")
+    targets = numbered.selectExpr("vertex AS target", "id AS target_id")
     share = (damping * F.col("weight") / F.col("exits")).alias("share")
-    links = materialized(
-        lookup(edges.withColumnRenamed("source", "vertex"), exits, "vertex").select("vertex", "target", share)
-    )
-    feed = materialized(vertices.join(exits, "vertex", "left").withColumn("score", F.lit(1.0)))
-
-    score = F.col("score")
-    jumping = F.avg(F.when(F.col("exits").isNull(), score).otherwise((1 - damping) * score))
-    state, scale, last_change = feed, feed.agg(jumping).first()[0], 0.0
-    if scale is None:
-        return feed.select("vertex", "score")
-    for _ in range(_MOST_PASSES):
-        start = state.select("vertex", (score / scale).alias("score"))
-        state = materialized(_power_steps(start, links, feed))
-        growth = score / F.col("before")
-        total, scale, change = state.agg(F.sum(score), jumping, F.max(growth) / F.min(growth) - 1).first()
-        # If changes keep shrinking at their latest rate, this is what all the remaining ones add up to.
-        remaining = change**2 / (last_change - change) if change < last_change < 1 else change
-        if remaining < tolerance:
-            return state.select("vertex", (score / total).alias("score"))
-        last_change = change
+    links = materialized(lookup(lookup(edges, sources, "source"), targets, "target").select("id", "target_id", share))
+    scores = _converge(links, numbered.select("id", "exits", F.lit(1.0).alias("score")), damping, tolerance)
+    return numbered.join(scores, "id").select("vertex", "score")
+
+
+def _converge(links: DataFrame, feed: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Run passes until the scores settle.
+
+    Random jumps and dead ends feed all vertices alike, and scores are scaled to make that feed exactly 1. A
+    pass can then run as one job, with the scale corrected in between. Every other pass starts where the
+    latest rate of convergence points to (after Haveliwala and others, 2003), which removes the slowest error.
+    """
+    score, before = F.col("score"), F.col("before")
+    jumping = F.when(F.col("exits").isNull(), 1.0).otherwise(1 - damping)
+    state, start, last_change = feed, score, None
+    for number in range(_MOST_PASSES):
+        (scale,) = state.agg(F.avg(jumping * start)).first()
+        if scale is None:
+            return feed.select("id", "score")
+        state = materialized(_power_steps(state.select("id", (start / scale).alias("score")), links, feed))
+        total, change = state.agg(F.sum(score), F.max(F.abs(score / before - 1))).first()
+        if change < tolerance:
+            return state.select("id", (score / total).alias("score"))
+        rate = min(change / last_change, damping**_STEPS_PER_PASS) if number and number % 2 == 0 else 0.0
+        start, last_change = F.greatest((score - rate * before) / (1 - rate), F.lit(1.0)), change
     raise RuntimeError(f"the scores did not converge to within {tolerance}")
 
 
 def _power_steps(start: DataFrame, links: DataFrame, feed: DataFrame) -> DataFrame:
-    """Each vertex's ``score`` some steps on, with its ``exits`` and its score ``before``."""
+    """Each vertex's ``score`` one pass on, with its ``exits`` and its score ``before``."""
 
     def inflow(scores: DataFrame) -> DataFrame:
-        passed = lookup(links, scores, "vertex", "inner").selectExpr("target AS vertex", "score * share AS score")
-        return passed.unionByName(feed, allowMissingColumns=True)
+        # Hashing the scores spares sorting the links, whose shuffle all steps of the pass share.
+        passed = lookup(links, scores.hint("shuffle_hash"), "id", "inner")
+        return passed.selectExpr("target_id AS id", "score * share AS score").unionByName(feed, True)
 
     scores = start
     for _ in range(_STEPS_PER_PASS - 1):
-        scores = inflow(scores).groupBy("vertex").agg(F.sum("score").alias("score"))
+        scores = inflow(scores).groupBy("id").agg(F.sum("score").alias("score"))
     last = inflow(scores).unionByName(start.withColumnRenamed("score", "before"), allowMissingColumns=True)
-    return last.groupBy("vertex").agg(*(F.sum(name).alias(name) for name in ("score", "exits", "before")))
+    return last.groupBy("id").agg(*(F.sum(name).alias(name) for name in ("score", "exits", "before")))

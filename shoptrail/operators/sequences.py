@@ -2,8 +2,8 @@
 
 A plain window over a user or a session sorts all of its rows in one place, and a kiosk account or a
 crawler can hold a third of the traffic. The operators here cut each key's rows into consecutive
-*blocks*, usually short stretches of time. They work inside each block, and pass one summary row per
-block on to the key's other blocks.
+*blocks*, usually short stretches of time. They work inside each block, and then combine only one or two
+rows per block across the whole key.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -27,14 +27,17 @@ def with_next(rows: DataFrame, key: str, block: Column, order: Sequence[str], co
 
     ``order`` must be unique within a key, and ``block`` must not decrease along it.
     """
-    blocked = _in_blocks(rows, [key], block)
     value = F.struct(F.col(column).alias("value"))
-    heads = blocked.groupBy(key, "_block").agg(F.min_by(value, F.struct(*order)).alias("_head"))
-    following_head = F.lead("_head").over(Window.partitionBy(key).orderBy("_block"))
-    handovers = heads.select(key, "_block", following_head.alias("_beyond")).where(F.col("_beyond").isNotNull())
-    inside = blocked.withColumn("_inside", F.lead(value).over(Window.partitionBy(key, "_block").orderBy(*order)))
-    following = F.when(F.col(key).isNotNull(), F.coalesce("_inside", "_beyond")["value"])
-    return inside.join(handovers, [key, "_block"], "left").select(*rows.columns, following.alias(name))
+    inside = Window.partitionBy(key, "_block").orderBy(*order)
+    is_interior = F.col("_inside").isNotNull() & (F.col("_position") > 1)
+    # The first and last rows of all blocks share one window; the interior rows stay with their block.
+    across = Window.partitionBy(key, F.when(is_interior, F.col("_block"))).orderBy(*order)
+    following = F.coalesce("_inside", F.lead(value).over(across))["value"]
+    return (
+        rows.withColumn("_block", block)
+        .withColumns({"_inside": F.lead(value).over(inside), "_position": F.row_number().over(inside)})
+        .select(*rows.columns, F.when(F.col(key).isNotNull(), following).alias(name))
+    )
 
 
 def running_sum(
@@ -73,11 +76,6 @@ def followed_within(rows: DataFrame, followers: DataFrame, key: str, wait: timed
     return joined.select(*rows.columns, in_time.eqNullSafe(True).alias(name))
 
 
-def _in_blocks(rows: DataFrame, key: Sequence[str], block: Column) -> DataFrame:
-    """One shuffle that serves both the work inside the blocks and their summaries."""
-    return rows.withColumn("_block", block).repartition(*key, "_block")
-
-
 def _running(
     rows: DataFrame,
     key: Sequence[str],
@@ -87,7 +85,7 @@ def _running(
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    blocked = _in_blocks(rows, key, block)
+    blocked = rows.withColumn("_block", block)
     earlier_blocks = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocked.groupBy(*key, "_block")

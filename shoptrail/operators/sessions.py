@@ -29,7 +29,8 @@ def session_facts(facts: DataFrame) -> DataFrame:
     opening = ["device_type", *(name for name in _USER_ATTRIBUTES if name in facts.columns)]
     first_event = F.min(F.struct("event_timestamp", "event_id", *opening))
     sessions = (
-        facts.groupBy(*SESSION_KEY)
+        # Picking the first event makes Spark sort, and it sorts fastest with the most varied column first.
+        facts.groupBy("session_id", "user_id", "event_date")
         .agg(*_measures(), *(first_event[name].alias(name) for name in opening))
         .withColumn("event_hour", utc_hour("session_start_time"))
         .transform(session_duration)

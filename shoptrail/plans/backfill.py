@@ -6,8 +6,9 @@ from datetime import date, timedelta
 from itertools import batched, groupby
 
 from shoptrail.operators.dimensions import Dimensions
+from shoptrail.operators.facts import as_events
 from shoptrail.periods import DEFAULT_LATENESS, Period, PeriodReader, parse_date
-from shoptrail.plans.gold import build_gold
+from shoptrail.plans.gold import build_gold, publish_gold
 from shoptrail.plans.silver import build_silver, merge_into_silver, quarantine_rejects
 from shoptrail.session import run_together
 from shoptrail.sources import storage
@@ -27,10 +28,11 @@ def backfill(
     """Rebuild silver and then gold for a range of dates.
 
     All hours are cleaned in one write, so a failure in any of them ends the run before gold is touched.
+    That write leaves no redeliveries, which spares gold the shuffle that looks for them.
     """
     period = Period.days(first, last)
     build_silver(read_bronze, lake.silver, period, lateness)
-    build_gold(lake.silver.read, lake.gold, dimensions, period)
+    publish_gold(as_events(lake.silver.read(period)), lake.gold, dimensions, period)
 
 
 def catch_up(lake: Lake, dimensions: Dimensions) -> None:

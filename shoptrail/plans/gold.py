@@ -76,4 +76,5 @@ def _refresh(table: Table, dimensions: Dimensions) -> None:
     for spec, dimension in sources:
         newcomers = dimension.join(fillable.select(F.col("key").alias(spec.key)).distinct(), spec.key, "left_semi")
         facts = fill_attributes(facts, newcomers, spec)
-    table.rewrite(facts)
+    # The rows are still grouped as they were stored, so they need no shuffle on their way back.
+    table.rewrite(facts, arrange=lambda copy: copy)

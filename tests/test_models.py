@@ -236,5 +236,6 @@ class TestAutomatedSessions:
         sessions = queries.automated_session_detection(spark, large_dir).collect()
         ((busiest, distinct),) = fetch(large_dir, "SELECT mode(user_id), count(DISTINCT session_id) FROM events")
         assert len(sessions) == distinct
-        assert {row.shared_account for row in sessions} == {None, busiest}
+        its_sessions = fetch(large_dir, f"SELECT session_id FROM events WHERE user_id = '{busiest}'")
+        assert {(row.session_id,) for row in sessions if row.on_shared_account} == set(its_sessions) - {(None,)}
         assert all((row.session_kind == "crawler") == (row.product_views > 50) for row in sessions)
