@@ -17,6 +17,7 @@ from shoptrail.sources.storage import materialized
 
 # One shared session is coincidence. The handling of long sessions relies on this being at least 2.
 _LEAST_SHARED = 2
+_CLASSES_PER_SLICE = 256
 _PAIR = ["product_id", "other_product_id"]
 
 
@@ -32,11 +33,9 @@ def products_viewed_together(events: DataFrame, n: int = 5, long_session: int =
     sized = lookup(views, lengths.where(F.col("length") > 1), "session_id", "inner")
     is_long = F.col("length") > long_session
 
-    shared = _ordinary_pairs(sized.where(~is_long))
+    shared = _both_ways(_ordinary_pairs(sized.where(~is_long)))
     if all_sessions and longest > long_session:
-        shared = _with_long_sessions(_both_ways(shared), materialized(sized.where(is_long)), n)
-    else:
-        shared = _both_ways(shared)
+        shared = _with_long_sessions(shared, materialized(sized.where(is_long)), n)
     order = [F.desc("shared_sessions"), "other_product_id"]
     top = top_per_key(shared.where(F.col("shared_sessions") >= _LEAST_SHARED), ["product_id"], order, n)
 
@@ -82,12 +81,7 @@ def _with_long_sessions(ordinary: DataFrame, views: DataFrame, n: int) -> DataFr
             "class", "longest", "session_id"
         )
     )
-    shorter = class_views.where(F.col("session_id") != F.col("longest.session_id"))
-    meetings = materialized(
-        shorter.join(shorter.toDF("other_class", "other_longest", "session_id"), "session_id")
-        .groupBy("class", "other_class", "longest", "other_longest")
-        .agg(F.count("*").alias("met"))
-    )
+    meetings = materialized(_meetings(class_views.where(F.col("session_id") != F.col("longest.session_id"))))
 
     def long_overlap(pairs: DataFrame) -> DataFrame:
         """Meetings miss at most one shared session: the shorter of the two classes' longest ones."""
@@ -117,6 +111,23 @@ def _with_long_sessions(ordinary: DataFrame, views: DataFrame, n: int) -> DataFr
     return candidates.groupBy(*_PAIR).agg(F.max("shared_sessions").alias("shared_sessions"))
 
 
+def _meetings(class_views: DataFrame) -> DataFrame:
+    """In how many sessions each pair of classes ``met``. A session with many classes is joined in slices."""
+    slices = class_views.groupBy("session_id").agg(F.ceil(F.count("*") / _CLASSES_PER_SLICE).alias("slices"))
+    sized = lookup(class_views, slices, "session_id")
+    own = sized.select("session_id", F.pmod(F.xxhash64("class"), "slices").alias("slice"), "class", "longest")
+    others = sized.selectExpr(
+        "session_id", "explode(sequence(0, slices - 1)) AS slice", "class AS other_class", "longest AS other_longest"
+    )
+    # Small inputs give a large output here, so adaptive execution must not merge them into one task.
+    spread = own.repartition(class_views.sparkSession.sparkContext.defaultParallelism, "session_id", "slice")
+    return (
+        spread.join(others.hint("merge"), ["session_id", "slice"])
+        .groupBy("class", "other_class", "longest", "other_longest")
+        .agg(F.count("*").alias("met"))
+    )
+
+
 def _classes(views: DataFrame) -> DataFrame:
     """Each product's ``class``, named after its least member, and its ``longest`` session.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import revenue
 from shoptrail.functions.numbers import total_or_zero
-from shoptrail.functions.times import micros_between, time_bucket
+from shoptrail.functions.times import micros, micros_between, time_bucket
 from shoptrail.sources.storage import materialized
 
 
@@ -33,7 +33,7 @@ def inactivity_sessions(events: DataFrame, gap: timedelta = timedelta(minutes=30
     numbered = (
         pieces.groupBy("user_id", "interval")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("opens_visit", F.when(pause <= gap // timedelta(microseconds=1), 0).otherwise(1))
+        .withColumn("opens_visit", F.when(pause <= micros(gap), 0).otherwise(1))
         .select("user_id", "interval", F.sum("opens_visit").over(in_order).alias("visit_number"))
     )
     return (

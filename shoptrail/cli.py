@@ -66,6 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("register", _register, "--schema")
     command("dashboards", _dashboards, "--as-of")
     command("report", _report, "report", "--as-of", "--rows")
+    command("sql", _sql, "statement", "--schema", "--rows")
     command("compact", _compact, "date", "hour", "--target-mb")
     command("export", _export, "first", "last", "output")
     command("stream-silver", _stream_silver, "--every")
@@ -114,6 +115,7 @@ _ARGUMENTS = {
     "last": {"type": parse_date, "help": "last UTC date, included"},
     "since": {"type": _instant, "help": "ISO-8601 arrival time; UTC unless it has a zone"},
     "report": {"choices": list(dashboards.OUTPUTS), "metavar": "REPORT", "help": "one of %(choices)s"},
+    "statement": {"help": "for example: SELECT count(*) FROM analytics.facts_events"},
     "output": {"help": "folder to create"},
     "--every": {"type": _seconds, "metavar": "SECONDS", "help": "keep polling; without it, exit when no input waits"},
     "--batch-size": {"type": _positive, "default": DEFAULT_BATCH_SIZE, "help": "most messages in a batch"},
@@ -122,7 +124,7 @@ _ARGUMENTS = {
     "--name": {"required": True, "help": "names the backfill; give it again to resume"},
     "--users": {"help": "Parquet batch of users, with a load_seq column"},
     "--products": {"help": "Parquet batch of products, with a load_seq column"},
-    "--schema": {"default": "analytics", "help": "default: %(default)s"},
+    "--schema": {"default": catalog.DEFAULT_SCHEMA, "help": "default: %(default)s"},
     "--as-of": {"type": parse_date, "help": "reporting date; default: today"},
     "--rows": {"type": _positive, "default": 100, "help": "rows to print; default: %(default)s"},
     "--target-mb": {"type": _positive, "default": compaction.DEFAULT_FILE_BYTES >> 20, "help": "default: %(default)s"},
@@ -190,12 +192,20 @@ def _refresh_gold(lake: Lake, args: Namespace) -> None:
 
 def _merge_history(lake: Lake, args: Namespace) -> None:
     """Merge the silver rows that arrived up to the end of a date into the purchase history."""
-    history.merge_arrivals_through(lake.purchase_history, args.date, lake.silver.read(), _dimensions(lake, args).products)
+    products = _dimensions(lake, args).products
+    history.merge_arrivals_through(lake.purchase_history, args.date, lake.silver.read(), products)
 
 
 def _register(lake: Lake, args: Namespace) -> None:
-    """Make the facts queryable by name in the session's catalog."""
-    catalog.register_gold(lake, args.schema)
+    """Make the facts and the published views queryable by name in the session's catalog."""
+    names = catalog.register_gold(lake, args.schema) + catalog.register_views(lake, args.schema)
+    _log.info("registered %s", ", ".join(names))
+
+
+def _sql(lake: Lake, args: Namespace) -> None:
+    """Register the facts and views, and print the result of a Spark SQL statement."""
+    _register(lake, args)
+    lake.spark.sql(args.statement).show(args.rows, truncate=40)
 
 
 def _dashboards(lake: Lake, args: Namespace) -> None:
@@ -248,7 +258,8 @@ def _stream_sessions(lake: Lake, args: Namespace) -> None:
 def _stream_trending(lake: Lake, args: Namespace) -> None:
     """Follow bronze, and keep the lists of most viewed products current."""
     products = _dimensions(lake, args).products
-    aggregates.stream_trending_products(_valid_stream(lake), lake, products, args.every, args.lateness).awaitTermination()
+    query = aggregates.stream_trending_products(_valid_stream(lake), lake, products, args.every, args.lateness)
+    query.awaitTermination()
 
 
 def _stream_carts(lake: Lake, args: Namespace) -> None:

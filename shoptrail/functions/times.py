@@ -52,6 +52,11 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_seconds(end) - F.unix_seconds(start)
 
 
+def micros(duration: timedelta) -> int:
+    """A duration in microseconds."""
+    return duration // timedelta(microseconds=1)
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start`` in microseconds."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -16,7 +16,7 @@ def category_revenue_forecast(purchases: DataFrame, first: date, last: date, hor
     """Learn from the dates ``first`` through ``last``, and forecast the ``horizon`` days after them.
 
     The forecast is the category's linear trend times a weekday factor that the whole shop shares. Beside it
-    stand the actual revenue and, as a baseline to judge it by, the category's mean daily revenue.
+    stand the actual revenue and, as a baseline, the category's mean daily revenue.
     """
     day, end = F.col("event_date"), last + timedelta(days=horizon)
     is_training = day <= F.lit(last)

@@ -14,6 +14,7 @@ _LEAST_STEPS = 2
 # Added to a product's steps, so that the neighbours of a rarely seen product carry less weight.
 _SHRINKAGE = 10
 
+_VOTE_UNITS = 10**10
 _TIE_BLOCKS = 256
 _PAGE = 4096
 
@@ -33,11 +34,13 @@ def product_recommendations(events: DataFrame, products: DataFrame, n: int = 10)
     votes = related.select("user_id", "interest", F.inline("neighbours")).selectExpr(
         "user_id", "product_id", "interest * similarity AS vote"
     )
+    # Whole numbers add up alike in any order, so ties do not depend on how the votes are partitioned.
+    score = F.sum((F.col("vote") * _VOTE_UNITS).cast("bigint")) / _VOTE_UNITS
     scored = (
         votes.unionByName(_popular_votes(known, active, n))
         .unionByName(known, allowMissingColumns=True)
         .groupBy("user_id", "product_id")
-        .agg(F.sum(F.col("vote").cast("decimal(18,12)")).cast("double").alias("score"), F.count("interest").alias("met"))
+        .agg(score.alias("score"), F.count("interest").alias("met"))
         .where(F.col("met") == 0)
     )
     lists = top_per_key(scored, ["user_id"], [F.desc("score"), "product_id"], n)

@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import micros_between, time_bucket
+from shoptrail.functions.times import micros, micros_between, time_bucket
 
 BLOCK_WIDTH = timedelta(minutes=15)
 
@@ -45,7 +45,7 @@ def running_sum(
 ) -> DataFrame:
     """Add the named sums over the key's rows up to each row, its ties in ``order`` included.
 
-    Keys must not be null, and ``block`` must not decrease along ``order``.
+    ``block`` must not decrease along ``order``. Rows with a null key only see their own block.
     """
     zero = F.lit(0)
     return _running(rows, key, block, order, sums, F.sum, lambda a, b: F.coalesce(a, zero) + F.coalesce(b, zero))
@@ -71,7 +71,7 @@ def followed_within(rows: DataFrame, followers: DataFrame, key: str, wait: timed
         .groupBy(key, "_interval")
         .agg(F.max(F.when(is_own, time)).alias("_last"), F.min(F.when(~is_own, time)).alias("_next"))
     )
-    in_time = (F.col("_last") >= time) | (micros_between(time, "_next") <= wait // timedelta(microseconds=1))
+    in_time = (F.col("_last") >= time) | (micros_between(time, "_next") <= micros(wait))
     joined = rows.withColumn("_interval", interval).join(edges, [key, "_interval"], "left")
     return joined.select(*rows.columns, in_time.eqNullSafe(True).alias(name))
 

@@ -38,7 +38,7 @@ BRONZE = f"""bronze AS (
     SELECT *, ingest_time::DATE AS ingest_date, hour(ingest_time)::INT AS ingest_hour, NULL::BIGINT AS delivery_id
     FROM (SELECT * REPLACE ({utc("ingest_time")} AS ingest_time) FROM bronze_events))"""
 
-VALID = f"""judged AS (
+VALID = f"""checked AS (
     SELECT *, {instant("event_time")} AS event_time_ts,
            CASE WHEN event_id IS NULL THEN 'missing_id'
                 WHEN NOT {KNOWN_TYPE} THEN 'unknown_type'
@@ -46,7 +46,7 @@ VALID = f"""judged AS (
     FROM bronze),
 valid AS (
     SELECT *, ingest_time AS ingest_time_ts, event_time_ts::DATE AS event_date, hour(event_time_ts)::INT AS event_hour
-    FROM judged WHERE reason IS NULL)"""
+    FROM checked WHERE reason IS NULL)"""
 
 SILVER = f"""silver AS (
     SELECT * REPLACE ({utc("event_time_ts")} AS event_time_ts, {utc("ingest_time_ts")} AS ingest_time_ts),

@@ -1,44 +1,61 @@
-"""Making the gold tables queryable by name."""
+"""Making the gold tables and the summary views queryable by name.
+
+Registration only changes the session's catalog. Names that pointed elsewhere are pointed at this lake, and
+no data is moved or removed.
+"""
 
 import re
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
-from shoptrail.schemas import ddl
+from shoptrail.plans.dashboards import VIEWS
+from shoptrail.schemas import Schema, ddl
 from shoptrail.sources import storage
 from shoptrail.sources.lake import Lake
-from shoptrail.sources.table import Table
 
+DEFAULT_SCHEMA = "analytics"
 
-def register_gold(lake: Lake, schema: str = "analytics") -> list[str]:
-    """Register the three facts as external tables, and return their qualified names.
 
-    Run it again after a build to make new partitions visible. It only changes the catalog: names that
-    pointed at another lake are pointed at this one, and no data is moved or removed.
-    """
-    if not re.fullmatch(r"[A-Za-z_]\w*", schema, re.ASCII):
-        raise ValueError(f"{schema!r} is not a valid schema name")
-    lake.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_quoted(f'{lake.root}/{schema}.db')}")
+def register_gold(lake: Lake, schema: str = DEFAULT_SCHEMA) -> list[str]:
+    """Register the three facts, and return their qualified names. Run it again to show new partitions."""
+    _create_schema(lake, schema)
     tables = {f"{schema}.{name}": table for name, table in lake.gold._asdict().items()}
     for name, table in tables.items():
-        _register(lake.spark, name, table)
+        storage.make_folder(lake.spark, table.path)
+        _register(lake.spark, name, table.path, table.schema, table.partition_columns)
     return list(tables)
 
 
-def _register(spark: SparkSession, name: str, table: Table) -> None:
+def register_views(lake: Lake, schema: str = DEFAULT_SCHEMA) -> list[str]:
+    """Register the views of the latest dashboard edition, if there is one, as ``v_<name>``."""
+    _create_schema(lake, schema)
+    edition = lake.dashboards.latest()
+    paths = {f"{schema}.v_{view}": f"{edition}/{view}" for view in VIEWS} if edition else {}
+    for name, path in paths.items():
+        _register(lake.spark, name, path, dict(lake.spark.read.parquet(path).dtypes))
+    return list(paths)
+
+
+def _create_schema(lake: Lake, schema: str) -> None:
+    if not re.fullmatch(r"[A-Za-z_]\w*", schema, re.ASCII):
+        raise ValueError(f"{schema!r} is not a valid schema name")
+    lake.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_quoted(f'{lake.root}/{schema}.db')}")
+
+
+def _register(spark: SparkSession, name: str, path: str, columns: Schema, partitions: Sequence[str] = ()) -> None:
     if spark.catalog.tableExists(name):
         described = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
         if described["Type"] != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table, so it is not safe to replace")
-        if unquote(described["Location"]) != table.path:
+        if unquote(described["Location"]) != path:
             spark.sql(f"DROP TABLE {name}")
-    storage.make_folder(spark, table.path)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING parquet "
-        f"PARTITIONED BY ({', '.join(table.partition_columns)}) LOCATION {_quoted(table.path)}"
-    )
-    spark.catalog.recoverPartitions(name)
+    partitioning = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+    location = f"LOCATION {_quoted(path)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(columns)}) USING parquet {partitioning} {location}")
+    if partitions:
+        spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
 
 

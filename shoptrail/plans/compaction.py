@@ -42,7 +42,8 @@ def compact(table: Table, period: Period | None = None, target_bytes: int = DEFA
     def arrange(copy: DataFrame) -> DataFrame:
         return copy.repartitionById(sum(file_counts.values()), "_file")
 
-    table.rewrite(table.read_partitions(file_counts).withColumn("_file", _file_number(table, file_counts)), check, arrange)
+    dealt = table.read_partitions(file_counts).withColumn("_file", _file_number(table, file_counts))
+    table.rewrite(dealt, check, arrange)
     return sorted(file_counts)
 
 

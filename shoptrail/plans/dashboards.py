@@ -83,7 +83,7 @@ def publish_dashboards(gold: Gold, store: Versions, as_of: date | None = None) -
 
 def read_dashboard(store: Versions, name: str) -> DataFrame:
     """A view or report of the latest complete edition."""
-    editions = store.complete()
-    if not editions:
+    edition = store.latest()
+    if edition is None:
         raise FileNotFoundError(f"no dashboards have been published in {store.path}")
-    return store.spark.read.parquet(f"{editions[max(editions)]}/{name}")
+    return store.spark.read.parquet(f"{edition}/{name}")

@@ -11,6 +11,7 @@ from shoptrail.operators.facts import distinct_purchases
 from shoptrail.periods import Period
 from shoptrail.schemas import Schema, conform, ddl
 from shoptrail.session import run_together
+from shoptrail.sources.storage import materialized
 from shoptrail.sources.versions import Versions
 
 HISTORY: Schema = {
@@ -48,7 +49,8 @@ def merge_purchase_history(store: Versions, batch: int, silver: DataFrame, produ
     if batch < max(merged, default=0):
         raise ValueError(f"batch {batch} cannot be merged: the history has reached batch {max(merged, default=0)}")
 
-    purchases = distinct_purchases(silver).where(F.col("user_id").isNotNull())
+    # Knowing the batch's true size, Spark can look its ids up among the old ones without shuffling those.
+    purchases = materialized(distinct_purchases(silver).where(F.col("user_id").isNotNull()))
     seen = store.read_all("seen", _SEEN).toDF("purchase_event_id")
     repeats = seen.join(purchases, "purchase_event_id", "left_semi")
     additions = enrich_with_products(purchases.join(repeats, "purchase_event_id", "left_anti"), products).withColumns(
@@ -74,7 +76,8 @@ def merge_purchase_history(store: Versions, batch: int, silver: DataFrame, produ
         )
         stored = store.spark.read.schema(ddl(_BY_CATEGORY)).parquet(f"{folder}/by_category")
         categories = F.count("product_category").alias("categories_purchased")
-        stored.groupBy("user_id").agg(*_merged_measures(), categories).select(*HISTORY).write.parquet(f"{folder}/buyers")
+        buyers = stored.groupBy("user_id").agg(*_merged_measures(), categories)
+        buyers.select(*HISTORY).write.parquet(f"{folder}/buyers")
 
 
 def merge_arrivals_through(store: Versions, day: date, silver: DataFrame, products: DataFrame) -> None:

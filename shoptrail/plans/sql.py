@@ -47,7 +47,7 @@ QUALIFY {FIRST_DELIVERY}"""
 REJECTED_EVENTS = f"""
 WITH {BRONZE_FROM_QUEUE}, {VALID}
 SELECT delivery_id, ingest_time AS delivered_at, if(malformed, 'malformed', reason) AS reason, event_id, body
-FROM judged WHERE reason IS NOT NULL"""
+FROM checked WHERE reason IS NOT NULL"""
 
 REPAIRED_SILVER_HOURS = f"""
 WITH {BRONZE}, {VALID}

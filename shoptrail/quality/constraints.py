@@ -59,6 +59,19 @@ def batch_constraint_violations(incoming: DataFrame, current: DataFrame, spec: D
     return constraint_violations(flagged, f"incoming_{spec.name}s", spec.key, list(spec.schema), rules)
 
 
+def ignored_changes(incoming: DataFrame, current: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The values of a batch that a load would silently discard, because their key exists with other values."""
+    columns = [name for name in spec.schema if name != spec.key]
+    stored = current.select(spec.key, F.struct(*columns).alias("stored"))
+    changed = F.array_compact(F.array(*(F.when(F.col(name) != F.col(f"stored.{name}"), name) for name in columns)))
+    return lookup(incoming.dropna(subset=list(spec.schema)), stored, spec.key, "inner").select(
+        F.lit(spec.name).alias("dimension"),
+        F.col(spec.key).alias("existing_key"),
+        "load_seq",
+        F.explode(changed).alias("column_name"),
+    )
+
+
 def orphan_keys(events: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The user and product ids that events name and the dimensions lack, with their traffic and revenue."""
     ids = F.create_map(F.lit(USER.name), F.col(USER.key), F.lit(PRODUCT.name), F.col(PRODUCT.key))

@@ -1,31 +1,38 @@
-"""Profiles of what the trackers really send, and how promptly."""
+"""Profiles of what the trackers really send."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_type
-from shoptrail.functions.times import utc_date
 from shoptrail.operators.messages import parse_object
 from shoptrail.schemas import EVENT_TYPES, MESSAGE
 
-# Spark's names for the kinds of JSON value; every other kind is a number.
-_JSON_TYPES = {"STRING": "string", "VOID": "null", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object"}
-_PERCENTILES = (50, 95, 99)
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# The kinds of JSON value by their first character, once strings are marked with an "s". The rest are numbers.
+_JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
 def message_field_drift(deliveries: DataFrame) -> DataFrame:
-    """Every top-level key and JSON type seen in the queue, including those that decoding ignores."""
-    objects = parse_object(deliveries, "body", "map<string,variant>", "object")
-    members = objects.select(
-        "delivered_at", F.map_keys("object").alias("keys"), F.posexplode("object").alias("index", "field_name", "value")
+    """Every top-level key and JSON type seen in the queue, including those that decoding ignores.
+
+    Read as text, ``"12"`` and ``12`` look alike, so every string in the body is marked before it is parsed.
+    A key that an object repeats counts once, by its last value.
+    """
+    marked = deliveries.withColumn("body", F.regexp_replace("body", _JSON_STRING, '"s$1"'))
+    keys = F.map_keys("object")
+    members = (
+        parse_object(marked, "body", "map<string,string>", "object")
+        .withColumn("repeating_keys", F.when(F.size(F.array_distinct(keys)) < F.size(keys), keys))
+        .select("delivered_at", "repeating_keys", F.posexplode("object").alias("index", "key", "value"))
     )
-    later_keys = F.slice("keys", F.col("index") + 2, F.size("keys"))
+    later_keys = F.slice("repeating_keys", F.col("index") + 2, F.size("repeating_keys"))
+    name = F.substr("key", F.lit(2))
     return (
-        members.where(~F.array_contains(later_keys, F.col("field_name")))
+        members.where(~F.array_contains(later_keys, F.col("key")).eqNullSafe(True))
         .groupBy(
-            "field_name",
+            name.alias("field_name"),
             _json_type(F.col("value")).alias("json_type"),
-            F.col("field_name").isin(*MESSAGE).alias("in_schema"),
+            name.isin(*MESSAGE).alias("in_schema"),
         )
         .agg(
             F.count("*").alias("deliveries"),
@@ -60,18 +67,6 @@ def field_completeness(bronze: DataFrame) -> DataFrame:
     )
 
 
-def latency_percentiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Daily ingest latency per tracker. A percentile's rank is off by at most ``1 / accuracy`` of the events."""
-    latency = F.col("processing_latency_seconds")
-    estimates = F.percentile_approx(latency, [percent / 100 for percent in _PERCENTILES], accuracy)
-    return events.groupBy(utc_date("ingest_timestamp").alias("ingest_date"), "ingest_source").agg(
-        F.count("*").alias("event_count"),
-        F.min(latency).alias("min_seconds"),
-        *(estimates[index].alias(f"p{percent}_seconds") for index, percent in enumerate(_PERCENTILES)),
-        F.max(latency).alias("max_seconds"),
-    )
-
-
 def _json_type(value: Column) -> Column:
-    names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
-    return F.coalesce(names[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))
+    kinds = (F.when(value.startswith(first), kind) for first, kind in _JSON_TYPES.items())
+    return F.coalesce(F.when(value.isNull(), "null"), *kinds, F.lit("number"))

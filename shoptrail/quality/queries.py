@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators.dimensions import PRODUCT, USER
 from shoptrail.operators.facts import as_events, distinct_events
-from shoptrail.quality import constraints, profiling, reconciliation
+from shoptrail.quality import constraints, freshness, profiling, reconciliation
 from shoptrail.sources.extract import Extract
 
 
@@ -21,6 +21,13 @@ def dimension_constraint_violations(spark: SparkSession, data_dir: str) -> DataF
     return users.unionByName(products)
 
 
+def ignored_dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes to existing users and products that loading the incoming batches would discard."""
+    extract = Extract(spark, data_dir)
+    users = constraints.ignored_changes(extract.incoming_users(), extract.users(), USER)
+    return users.unionByName(constraints.ignored_changes(extract.incoming_products(), extract.products(), PRODUCT))
+
+
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and product ids that events name and the dimensions lack."""
     extract = Extract(spark, data_dir)
@@ -54,4 +61,14 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily percentiles of ingest latency per tracker."""
-    return profiling.latency_percentiles(distinct_events(Extract(spark, data_dir).silver()))
+    return freshness.latency_percentiles(distinct_events(Extract(spark, data_dir).silver()))
+
+
+def lateness_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events and revenue that hourly cleaning would miss with allowances from 0 to 48 hours."""
+    return freshness.lateness_coverage(distinct_events(Extract(spark, data_dir).silver()))
+
+
+def ingest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of more than 30 minutes in which a tracker delivered nothing."""
+    return freshness.ingest_gaps(Extract(spark, data_dir).bronze())

@@ -45,14 +45,14 @@ def late_events(bronze: DataFrame) -> DataFrame:
 def layer_reconciliation(bronze: DataFrame, lateness: timedelta = DEFAULT_LATENESS) -> DataFrame:
     """Account for every bronze row of each arrival hour; the six classes add up to ``bronze_rows``."""
     too_far = F.abs(clock_hours_between("event_time_ts", "ingest_time")) > lateness / HOUR
-    judged = parse_times(bronze).select(
+    checked = parse_times(bronze).select(
         "event_id",
         "ingest_time",
         F.coalesce(rejection_reason(), F.when(too_far, "out_of_window"), F.lit("accepted")).alias("outcome"),
     )
     outcome = F.col("outcome")
-    firsts = judged.where(outcome == "accepted").groupBy("event_id").agg(F.min("ingest_time").alias("ingest_time"))
-    tallies = judged.unionByName(firsts.withColumn("outcome", F.lit("kept")))
+    firsts = checked.where(outcome == "accepted").groupBy("event_id").agg(F.min("ingest_time").alias("ingest_time"))
+    tallies = checked.unionByName(firsts.withColumn("outcome", F.lit("kept")))
     kept = F.count_if(outcome == "kept")
     return (
         stamp_arrival(tallies, F.col("ingest_time"))

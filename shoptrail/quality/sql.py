@@ -1,7 +1,7 @@
 """The data checks in DuckDB SQL."""
 
 from shoptrail import schemas
-from shoptrail.functions.sql import KNOWN_TYPE, REVENUE, cents, whole_seconds
+from shoptrail.functions.sql import KNOWN_TYPE, REVENUE, cents, percentage, whole_seconds
 from shoptrail.operators.sql import BRONZE, EVENTS, FIRST_DELIVERY, OBJECTS, SILVER, VALID
 
 _UNION = "\nUNION ALL\n"
@@ -27,6 +27,16 @@ def _batch_rules(name: str, schema: schemas.Schema) -> str:
     return _UNION.join([_not_null(table, *schema), _unique(table, key), new_key])
 
 
+def _changes(name: str, schema: schemas.Schema) -> str:
+    complete = " AND ".join(f"offered.{column} IS NOT NULL" for column in schema)
+    return _UNION.join(
+        f"""SELECT '{name}' AS dimension, {name}_id AS existing_key, load_seq, '{column}' AS column_name
+FROM incoming_{name}s offered JOIN app_{name}s kept USING ({name}_id)
+WHERE {complete} AND offered.{column} <> kept.{column}"""
+        for column in schema
+    )
+
+
 def _orphans(name: str) -> str:
     return f"""SELECT '{name}' AS dimension, {name}_id AS missing_key, count(*) AS event_count, {REVENUE} AS revenue,
        min(event_time_ts) AS first_seen, max(event_time_ts) AS last_seen
@@ -57,6 +67,8 @@ DIMENSION_CONSTRAINT_VIOLATIONS = _UNION.join(
     [_batch_rules("user", schemas.USERS), _batch_rules("product", schemas.PRODUCTS)]
 )
 
+IGNORED_DIMENSION_CHANGES = _UNION.join([_changes("user", schemas.USERS), _changes("product", schemas.PRODUCTS)])
+
 ORPHAN_KEYS = f"WITH {EVENTS} {_orphans('user')} UNION ALL {_orphans('product')}"
 
 LATE_EVENTS = f"""
@@ -67,7 +79,7 @@ FROM (FROM valid QUALIFY {FIRST_DELIVERY}) WHERE hours_late <> 0"""
 
 LAYER_RECONCILIATION = f"""
 WITH {BRONZE}, {VALID},
-losses AS (SELECT *, coalesce(reason, CASE WHEN abs({_HOURS_LATE}) > 3 THEN 'out_of_window' END) AS loss FROM judged),
+losses AS (SELECT *, coalesce(reason, CASE WHEN abs({_HOURS_LATE}) > 3 THEN 'out_of_window' END) AS loss FROM checked),
 outcomes AS (
     SELECT *, coalesce(loss, if(row_number() OVER (PARTITION BY event_id, loss ORDER BY ingest_time) = 1,
                                 'kept', 'duplicate')) AS outcome
@@ -114,3 +126,21 @@ FROM members GROUP BY ALL"""
 FIELD_COMPLETENESS = f"""
 WITH grouped AS (SELECT *, if({KNOWN_TYPE}, event_type, 'other') AS type_group FROM bronze_events)
 {_UNION.join(_profile(*field) for field in schemas.MESSAGE.items())}"""
+
+LATENESS_COVERAGE = f"""
+WITH {EVENTS},
+checked AS (
+    SELECT *, abs(date_diff('hour', date_trunc('hour', event_time_ts), date_trunc('hour', ingest_time_ts)))
+              > lateness_hours AS missed
+    FROM (SELECT *, unnest([0, 1, 2, 3, 6, 12, 24, 48]) AS lateness_hours FROM events))
+SELECT lateness_hours, count(*) AS event_count, count(*) FILTER (missed) AS missed_events,
+       {percentage("count(*) FILTER (missed)", "count(*)")} AS missed_rate,
+       coalesce(sum(amount) FILTER (missed AND event_type = 'purchase'), 0)::DECIMAL(22,2) AS missed_revenue
+FROM checked GROUP BY ALL"""
+
+INGEST_GAPS = f"""
+WITH {BRONZE}
+SELECT *, {whole_seconds("silent_since", "resumed_at")} AS gap_seconds
+FROM (SELECT ingest_source, lag(ingest_time) OVER (PARTITION BY ingest_source ORDER BY ingest_time) AS silent_since,
+             ingest_time AS resumed_at FROM bronze)
+WHERE resumed_at > silent_since + INTERVAL 30 MINUTE"""

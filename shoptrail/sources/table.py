@@ -28,7 +28,7 @@ class Table:
 
     A partition is named by its relative folder, such as ``event_date=2025-04-12/event_hour=9``. Lists
     of partitions are bounded by the calendar, not by the number of rows. A partition takes one writer
-    at a time.
+    at a time, and a table one appender.
     """
 
     spark: SparkSession
@@ -136,16 +136,6 @@ class Table:
             with storage.marker(self.spark, f"{folder}/{_STARTED}"):
                 self._write((arrange or self._balanced)(staged), "overwrite")
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert rows, replacing stored ones with the same key. A key must stay in one partition."""
-        self.recover()
-        partitions = self.partitions_of(rows)
-        if partitions:
-            changed = rows.select(*(F.col(name).alias(f"_{name}") for name in key))
-            same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
-            unchanged = self.read_partitions(partitions).join(changed, same_key, "left_anti")
-            self.rewrite(unchanged.unionByName(conform(rows, self.schema)))
-
     def recover(self, partitions: set[str] | None = None) -> None:
         """Finish interrupted rewrites: all of them, or those that touch the given partitions."""
         for folder in self._interrupted_rewrites():

@@ -32,6 +32,10 @@ class Versions:
         )
         return {number: path for number, path in sorted(folders) if storage.exists(self.spark, f"{path}/{_COMPLETE}")}
 
+    def latest(self) -> str | None:
+        """The folder of the last finished run, if any."""
+        return next(reversed(self.complete().values()), None)
+
     @contextmanager
     def create(self, number: int | None = None) -> Iterator[str]:
         """A new folder, by default with the next number, that becomes visible if the block succeeds."""

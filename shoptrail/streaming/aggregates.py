@@ -20,10 +20,11 @@ from shoptrail.operators.dimensions import enrich_with_products
 from shoptrail.operators.sessions import SESSION_KEY
 from shoptrail.periods import DEFAULT_LATENESS
 from shoptrail.schemas import CART_ADD, PURCHASE, SEARCH, SESSION_FACTS, VIEW, Schema
+from shoptrail.sources.keyed_table import KeyedTable
 from shoptrail.sources.lake import Lake
-from shoptrail.sources.table import Table
+from shoptrail.sources.storage import cached
 from shoptrail.streaming.deduplication import watermarked_events, without_copies
-from shoptrail.streaming.runner import cached, interval_text, start_stream
+from shoptrail.streaming.runner import interval_text, start_stream
 
 HOURLY_ACTIVITY: Schema = {
     "window_start": "timestamp",
@@ -55,19 +56,19 @@ TRENDING_PRODUCTS: Schema = {
 }
 
 
-def activity_table(lake: Lake) -> Table:
+def activity_table(lake: Lake) -> KeyedTable:
     """Where `stream_hourly_activity` writes."""
-    return lake.live("hourly_activity", HOURLY_ACTIVITY)
+    return _keyed_table(lake, "hourly_activity", HOURLY_ACTIVITY, ("window_start", "device_type"))
 
 
-def sessions_table(lake: Lake) -> Table:
+def sessions_table(lake: Lake) -> KeyedTable:
     """Where `stream_session_facts` writes."""
-    return lake.live("sessions", LIVE_SESSIONS)
+    return _keyed_table(lake, "sessions", LIVE_SESSIONS, SESSION_KEY)
 
 
-def trending_table(lake: Lake) -> Table:
+def trending_table(lake: Lake) -> KeyedTable:
     """Where `stream_trending_products` writes."""
-    return lake.live("trending_products", TRENDING_PRODUCTS)
+    return _keyed_table(lake, "trending_products", TRENDING_PRODUCTS, ("window_start", "list_rank"))
 
 
 def stream_hourly_activity(
@@ -85,8 +86,8 @@ def stream_hourly_activity(
             revenue().alias("revenue"),
         )
     )
-    key = ["window_start", "device_type"]
-    return _start_upserts(_flat_window(totals), activity_table(lake), key, lake.progress("hourly_activity"), interval)
+    write = activity_table(lake).upsert
+    return start_stream(_flat_window(totals), write, lake.progress("hourly_activity"), interval, "update")
 
 
 def stream_session_facts(
@@ -116,7 +117,8 @@ def stream_session_facts(
             F.timestamp_micros(F.max("micros")).alias("session_end_time"),
         )
     )
-    return _start_upserts(_flat_window(measures), sessions_table(lake), SESSION_KEY, lake.progress("sessions"), interval)
+    write = sessions_table(lake).upsert
+    return start_stream(_flat_window(measures), write, lake.progress("sessions"), interval, "update")
 
 
 def stream_trending_products(
@@ -142,18 +144,16 @@ def stream_trending_products(
         .agg(F.count("*").alias("view_count"))
     )
 
-    def write_batch(batch: DataFrame, _: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
         order = [F.desc("view_count"), "product_id"]
         with cached(top_per_key(batch, ["window_start"], order, n).drop("list_rank")) as challengers:
-            table.recover()
-            listed = table.read_partitions(table.partitions_of(challengers)).select(*challengers.columns)
+            listed = table.history.read_partitions(table.history.partitions_of(challengers))
             latest = (
-                challengers.unionByName(listed)
+                challengers.unionByName(listed.select(*challengers.columns))
                 .groupBy("event_date", "window_start", "window_end", "product_id")
                 .agg(F.max("view_count").alias("view_count"))
             )
-            lists = enrich_with_products(top_per_key(latest, ["window_start"], order, n), products)
-            table.rewrite(lists.select(*table.schema))
+            table.upsert(enrich_with_products(top_per_key(latest, ["window_start"], order, n), products), batch_id)
 
     return start_stream(_flat_window(counts), write_batch, lake.progress("trending_products"), interval, "update")
 
@@ -163,11 +163,5 @@ def _flat_window(totals: DataFrame) -> DataFrame:
     return totals.withColumns({"window_start": start, "window_end": end, "event_date": utc_date(start)}).drop("window")
 
 
-def _start_upserts(
-    totals: DataFrame, table: Table, key: Sequence[str], checkpoint: str, interval: timedelta | None
-) -> StreamingQuery:
-    def write_batch(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            table.upsert(batch, key)
-
-    return start_stream(totals, write_batch, checkpoint, interval, "update")
+def _keyed_table(lake: Lake, name: str, schema: Schema, key: Sequence[str]) -> KeyedTable:
+    return KeyedTable(lake.live(name, {**schema, "batch_id": "bigint"}), key)

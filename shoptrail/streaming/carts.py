@@ -3,20 +3,20 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.events import is_type
-from shoptrail.functions.times import utc_date
+from shoptrail.functions.times import micros, utc_date
 from shoptrail.operators.sequences import followed_within
 from shoptrail.periods import DEFAULT_LATENESS
 from shoptrail.schemas import CART_ADD, PURCHASE, Schema, ddl
-from shoptrail.sources import storage
 from shoptrail.sources.lake import Lake
+from shoptrail.sources.storage import cached, exists
 from shoptrail.sources.table import Table, empty_frame
 from shoptrail.streaming.deduplication import timely_events
-from shoptrail.streaming.runner import cached, start_stream
+from shoptrail.streaming.runner import start_stream
 
 ALERTS: Schema = {
     "event_id": "string",
@@ -37,16 +37,15 @@ _STEP: Schema = {
     "product_id": "string",
 }
 _PENDING: Schema = {**_STEP, "ingest_timestamp": "timestamp", "batch_id": "bigint"}
-_MICROSECOND = timedelta(microseconds=1)
 
 
 @dataclass(frozen=True)
 class AbandonedCarts:
     """Raises an alert for each cart add that no purchase in its session follows within ``wait``.
 
-    An add is judged once the arrival clock has passed its due time by ``lateness``, when no accepted
+    An add is decided once the arrival clock has passed its due time by ``lateness``, when no accepted
     purchase can cancel it any more. A stream-to-stream join would compare every add of a session with
-    every purchase, and could not judge the last adds when the input ends. So the undecided adds and the
+    every purchase, and could not decide the last adds when the input ends. So the undecided adds and the
     recent purchases are instead handed from batch to batch in a table. It alternates between two folders,
     which leaves a retried batch its input.
     """
@@ -66,28 +65,34 @@ class AbandonedCarts:
         return start_stream(steps, self._write_batch, self.lake.progress("abandoned_carts/stream"), interval)
 
     def close(self) -> None:
-        """Judge the adds that still wait, once the stream has stopped and no more input will come."""
+        """Decide the adds that still wait, once the stream has stopped and no more input will come."""
         both = self._pending(0).unionByName(self._pending(1))
         last_batch = both.agg(F.max("batch_id")).first()[0]
         if last_batch is not None:
             steps = self._pending(last_batch)
-            self._judge(steps, steps)
+            self._decide(steps, steps)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        known = batch.unionByName(self._pending(batch_id - 1).drop("batch_id"))
+        carried = self._pending(batch_id - 1).drop("batch_id")
+        # A step from before the last decision can only be an old row read again, as happens after compaction.
+        known = batch.where(~self._settled_by(carried)).unionByName(carried)
         with cached(known.groupBy(*_STEP).agg(F.max("ingest_timestamp").alias("ingest_timestamp"))) as steps:
-            clock = steps.agg(F.unix_micros(F.max("ingest_timestamp"))).first()[0]
-            if clock is None:
-                return
-            settled = F.unix_micros("event_timestamp") < clock - (self.wait + self.lateness) // _MICROSECOND
-            self._judge(steps.where(settled), steps)
+            settled = self._settled_by(steps)
+            self._decide(steps.where(settled), steps)
             pending = steps.where(~settled).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             pending.write.mode("overwrite").parquet(self._pending_path(batch_id))
 
-    def _judge(self, settled: DataFrame, steps: DataFrame) -> None:
+    def _settled_by(self, steps: DataFrame) -> Column:
+        """Whether a step is beyond change once ``steps`` have arrived. The last to arrive never is."""
+        (clock,) = steps.agg(F.unix_micros(F.max("ingest_timestamp"))).first()
+        if clock is None:
+            return F.lit(False)
+        return F.unix_micros("event_timestamp") < clock - micros(self.wait + self.lateness)
+
+    def _decide(self, settled: DataFrame, steps: DataFrame) -> None:
         adds, purchases = settled.where(is_type(CART_ADD)), steps.where(is_type(PURCHASE))
         added_at = F.col("event_timestamp")
-        due_at = F.timestamp_micros(F.unix_micros(added_at) + self.wait // _MICROSECOND)
+        due_at = F.timestamp_micros(F.unix_micros(added_at) + micros(self.wait))
         abandoned = (
             followed_within(adds, purchases, "session_id", self.wait, "converted")
             .where(~F.col("converted"))
@@ -98,7 +103,7 @@ class AbandonedCarts:
 
     def _pending(self, batch_id: int) -> DataFrame:
         spark, path = self.lake.spark, self._pending_path(batch_id)
-        if not storage.exists(spark, path):
+        if not exists(spark, path):
             return empty_frame(spark, _PENDING)
         return spark.read.schema(ddl(_PENDING)).parquet(path)
 

@@ -7,14 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.times import micros_between, utc_date
+from shoptrail.functions.times import micros, micros_between, utc_date
 from shoptrail.operators.cleaning import require_event_id
 from shoptrail.operators.deduplication import first_deliveries
 from shoptrail.operators.facts import as_events
 from shoptrail.schemas import ARRIVED_EVENT, MESSAGE
 from shoptrail.sources.lake import Lake
+from shoptrail.sources.storage import cached
 from shoptrail.sources.table import Table
-from shoptrail.streaming.runner import AppendOnce, cached, interval_text, start_stream
+from shoptrail.streaming.runner import AppendOnce, interval_text, start_stream
 
 
 def start_on_new_events(
@@ -28,7 +29,8 @@ def start_on_new_events(
 
     def write_batch(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            write(new_events(batch))
+            rows, new_ids = split_sightings(batch)
+            write(first_deliveries(rows).join(new_ids, "event_id", "left_semi"))
 
     return start_stream(with_sightings(events, events, horizon), write_batch, checkpoint, interval)
 
@@ -37,7 +39,7 @@ def with_sightings(rows: DataFrame, events: DataFrame, horizon: timedelta | None
     """``rows``, plus one ``is_sighting`` row for each id that ``events`` shows for the first time.
 
     Spark's streaming deduplication keeps an arbitrary one of the copies within a batch. So it is only
-    asked which ids are new, and `new_events` picks their earliest rows. Ids are remembered for at least
+    asked which ids are new, and the sink picks their earliest rows. Ids are remembered for at least
     ``horizon``, or for good. The horizon runs on arrival time: on event time it would drop late events.
     """
     ids = events.select("event_id", "ingest_time")
@@ -49,15 +51,10 @@ def with_sightings(rows: DataFrame, events: DataFrame, horizon: timedelta | None
     return rows.withColumn("is_sighting", F.lit(False)).unionByName(sightings, allowMissingColumns=True)
 
 
-def without_sightings(batch: DataFrame) -> DataFrame:
-    """The original rows of a batch of `with_sightings`."""
-    return batch.where(~F.col("is_sighting")).drop("is_sighting")
-
-
-def new_events(batch: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-    """The first deliveries, among the prepared rows, of the ids that a batch of `with_sightings` sighted."""
-    sighted = batch.where("is_sighting").select("event_id")
-    return first_deliveries(prepare(without_sightings(batch))).join(sighted, "event_id", "left_semi")
+def split_sightings(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A batch of `with_sightings`, taken apart into the original rows and the new ids."""
+    is_sighting = F.col("is_sighting")
+    return batch.where(~is_sighting).drop("is_sighting"), batch.where(is_sighting).select("event_id")
 
 
 def deduplicated_table(lake: Lake) -> Table:
@@ -80,7 +77,7 @@ def stream_deduplicate(
 def timely_events(silver: DataFrame, lateness: timedelta) -> DataFrame:
     """The rows that arrived within ``lateness`` of their own time, with a ``content`` hash to tell copies by."""
     delay = F.abs(micros_between("event_time_ts", "ingest_time_ts"))
-    timely = silver.where(delay <= lateness // timedelta(microseconds=1))
+    timely = silver.where(delay <= micros(lateness))
     return as_events(timely.withColumn("content", _content_hash()))
 
 

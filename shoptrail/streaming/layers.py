@@ -12,30 +12,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.operators.cleaning import allow_event_types, rejected_events, valid_events
+from shoptrail.operators.deduplication import first_deliveries
 from shoptrail.operators.dimensions import Dimensions
 from shoptrail.operators.facts import as_events, event_facts, purchase_facts
 from shoptrail.operators.messages import deliveries_to_bronze
 from shoptrail.schemas import PURCHASE, PURCHASE_FACTS
-from shoptrail.session import run_together
 from shoptrail.sources.lake import Lake
+from shoptrail.sources.storage import cached
 from shoptrail.sources.table import Table
-from shoptrail.streaming.deduplication import new_events, start_on_new_events, with_sightings, without_sightings
-from shoptrail.streaming.runner import cached, start_stream
+from shoptrail.streaming.deduplication import split_sightings, start_on_new_events, with_sightings
+from shoptrail.streaming.runner import start_stream
 
 
 def stream_to_silver(bronze: DataFrame, lake: Lake, interval: timedelta | None = None) -> StreamingQuery:
     """Merge each batch's new, valid events into their hours of silver, and quarantine the invalid rows."""
 
-    def merge(batch: DataFrame) -> None:
-        with cached(new_events(batch, valid_events)) as events:
-            lake.silver.append_absent(events, ["event_id"])
-
-    def quarantine(batch: DataFrame) -> None:
-        lake.quarantine.append_absent(rejected_events(without_sightings(batch)))
+    def merge(valid: DataFrame, new_ids: DataFrame) -> None:
+        # A retried batch, or a batch job, may have put some of the new ids into these hours already.
+        stored = lake.silver.read_partitions(lake.silver.partitions_of(valid)).select("event_id")
+        absent = new_ids.join(stored.join(new_ids, "event_id", "left_semi"), "event_id", "left_anti")
+        lake.silver.append(first_deliveries(valid).join(absent, "event_id", "left_semi"))
 
     def write_batch(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            run_together(lake.spark, lambda: merge(batch), lambda: quarantine(batch))
+            rows, new_ids = split_sightings(batch)
+            merge(valid_events(rows), new_ids)
+            with cached(rejected_events(rows)) as rejected:
+                lake.quarantine.append_absent(rejected)
 
     return start_stream(with_sightings(bronze, valid_events(bronze)), write_batch, lake.progress("silver"), interval)
 

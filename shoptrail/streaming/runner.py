@@ -1,13 +1,13 @@
 """Starting a stream, and writing its batches exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.session import session_defaults
+from shoptrail.sources.storage import cached
 from shoptrail.sources.table import Table
 
 _STREAM_DEFAULTS = {
@@ -44,16 +44,6 @@ def start_stream(
         return writer.option("checkpointLocation", checkpoint).start()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute a batch once for several uses. Its lineage stays, so a lost executor only costs time."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 class AppendOnce:
     """Appends a stream's batches to a table that has no other writer.
 

@@ -8,7 +8,7 @@ from shoptrail.plans.history import read_purchase_history
 from shoptrail.sources.message_files import read_messages
 from shoptrail.sources.queue import FileQueue
 from shoptrail.streaming import aggregates, carts, deduplication, layers
-from tests.helpers import rows
+from tests.helpers import column, rows
 
 
 @pytest.fixture
@@ -26,7 +26,8 @@ def run(lake, queue, awkward_dir):
         main(["--lake", lake.root, *arguments])
 
     run_command("ingest", queue, "--batch-size", "400", "--segment-rows", "200")
-    run_command("load-dimensions", *(f"--{name}={awkward_dir}/incoming_{name}.parquet" for name in ("users", "products")))
+    batches = (f"--{name}={awkward_dir}/incoming_{name}.parquet" for name in ("users", "products"))
+    run_command("load-dimensions", *batches)
     return run_command
 
 
@@ -69,11 +70,12 @@ def test_a_day_of_batch_jobs(spark, lake, run, awkward, tmp_path, capsys):
     run("register", "--schema", "from_cli")
     run("dashboards", "--as-of", "2025-04-16")
     run("report", "daily_revenue", "--as-of", "2025-04-16")
+    run("sql", "SELECT sum(total_events) AS events_in_view FROM from_cli.v_channel_performance", "--schema", "from_cli")
     run("export", "2025-04-01", "2025-04-30", str(tmp_path / "lines"))
 
-    purchases = spark.table("from_cli.facts_purchases").count()
-    assert sum(count for (count,) in rows(read_dashboard(lake.dashboards, "daily_revenue"), "purchase_count")) == purchases
-    assert purchases > 0 and "2025-04-15" in capsys.readouterr().out
+    printed, days = capsys.readouterr().out, read_dashboard(lake.dashboards, "daily_revenue")
+    assert sum(column(days, "purchase_count")) == spark.table("from_cli.facts_purchases").count() > 0
+    assert "|2025-04-15|" in printed and f"|{lake.gold.facts_events.read().count():>14}|" in printed
     assert not read_purchase_history(lake.purchase_history).isEmpty()
     assert read_messages(spark, str(tmp_path / "lines")).count() == awkward.deliveries().count()
 

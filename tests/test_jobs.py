@@ -53,7 +53,8 @@ def other_lake(spark, tmp_path) -> Lake:
 class TestSilver:
     def test_an_hour_takes_arrivals_within_the_lateness_on_both_sides(self, spark, lake):
         arrivals = {"too early": "05:59:59", "early": "06:00", "late": "12:59:59", "too late": "13:00"}
-        lake.bronze.append(bronze_frame(spark, *(event(key, "search", "09:30", time) for key, time in arrivals.items())))
+        searches = (event(key, "search", "09:30", time) for key, time in arrivals.items())
+        lake.bronze.append(bronze_frame(spark, *searches))
         for _ in range(2):
             build_silver(lake.bronze.read, lake.silver, Period.hour("2025-03-28", "09"))
             assert column(lake.silver.read(), "event_id") == ["early", "late"]
@@ -64,6 +65,16 @@ class TestSilver:
         build_silver(lake.bronze.read, lake.silver, Period.hour("2025-03-28", 9))
         assert column(lake.silver.read(), "event_id") == ["b"]
 
+    def test_a_lake_with_other_partition_names_and_padded_hours_can_be_taken_over(self, spark, lake, tmp_path):
+        arrival = {"event_date": F.lit("2025-03-28"), "event_hour": F.lit("09")}
+        old_rows = silver_frame(spark, event("a", "search", "09:30")).withColumns(arrival)
+        bronze = Table(spark, str(tmp_path / "raw"), schemas.SILVER, *arrival)
+        for path in (bronze.path, lake.silver.path):
+            old_rows.drop("event_time_ts", "ingest_time_ts").write.partitionBy(*arrival).parquet(path)
+        build_silver(bronze.read, lake.silver, Period.hour("2025-03-28", 9))
+        (stored,) = lake.silver.read().collect()
+        assert (stored.event_id, stored.event_hour, stored.event_time_ts.minute) == ("a", 9, 30)
+
     def test_repair_only_adds_files_and_ends_like_a_full_build(self, lake, awkward, awkward_dir):
         cutoff = at("2025-04-13 12:00")
         merge_into_silver(awkward.bronze(Period.before(cutoff)), lake.silver)
@@ -264,7 +275,8 @@ class TestPurchaseHistory:
             history.merge_purchase_history(lake.purchase_history, 2, silver_frame(spark), awkward.products())
 
     def test_a_skipped_day_is_picked_up_by_the_next_merge(self, spark, lake, awkward):
-        silver = silver_frame(spark, *(event(f"e{d}", "purchase", f"2025-03-{d} 09:00", user_id="u") for d in range(20, 26)))
+        daily = (event(f"e{day}", "purchase", f"2025-03-{day} 09:00", user_id="u") for day in range(20, 26))
+        silver = silver_frame(spark, *daily)
         for day in (21, 24):
             history.merge_arrivals_through(lake.purchase_history, date(2025, 3, day), silver, awkward.products())
         merged = history.read_purchase_history(lake.purchase_history)

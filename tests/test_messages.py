@@ -42,7 +42,7 @@ def test_text_fields_are_kept_as_sent_and_other_values_become_compact_json(spark
 
 
 def test_a_repeated_key_counts_once_by_its_last_value(spark):
-    deliveries = deliveries_frame(spark, '{"city": 1, "x": {"nested": 1}, "city": "last"}')
+    deliveries = deliveries_frame(spark, '{"city": 1, "x": {"nested": 1, "nested": "\\":"}, "city": "last"}')
     assert rows(decode_events(deliveries), "city") == [("last",)]
     drift = rows(message_field_drift(deliveries), "field_name", "json_type", "in_schema", "deliveries")
     assert drift == [("city", "string", True, 1), ("x", "object", False, 1)]

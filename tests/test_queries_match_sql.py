@@ -55,6 +55,9 @@ STATEMENTS = {
     quality.revenue_double_counting: quality_sql.REVENUE_DOUBLE_COUNTING,
     quality.message_field_drift: quality_sql.MESSAGE_FIELD_DRIFT,
     quality.field_completeness: quality_sql.FIELD_COMPLETENESS,
+    quality.ignored_dimension_changes: quality_sql.IGNORED_DIMENSION_CHANGES,
+    quality.lateness_coverage: quality_sql.LATENESS_COVERAGE,
+    quality.ingest_gaps: quality_sql.INGEST_GAPS,
     behavior.ordered_session_funnel: behavior_sql.ORDERED_SESSION_FUNNEL,
     behavior.purchase_product_attribution: behavior_sql.PURCHASE_PRODUCT_ATTRIBUTION,
     behavior.abandoned_cart_products: behavior_sql.ABANDONED_CART_PRODUCTS,

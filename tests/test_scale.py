@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.behavior import queries as behavior
 from shoptrail.behavior.affinity import products_viewed_together
 from shoptrail.operators import queries as operators
+from shoptrail.operators.deduplication import first_arrivals
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.sequences import followed_within, running_max, running_sum, time_block, with_next
 from shoptrail.quality import queries as quality
@@ -31,14 +32,15 @@ SHUFFLED_JOINS = {
 @pytest.fixture(scope="module")
 def steps(spark):
     chance = random.Random(1)
+    offsets = [timedelta(seconds=450 * chance.randrange(90) + chance.choice([0, 0, -0.5])) for _ in range(400)]
     records = [
         {
             "key": chance.choice(["hot", "hot", None, "", f"k{chance.randrange(30)}"]),
             "event_id": number,
-            "event_timestamp": at("1969-12-31 20:00") + timedelta(seconds=450 * chance.randrange(90) + chance.choice([0, 0, -0.5])),
+            "event_timestamp": at("1969-12-31 20:00") + offset,
             "value": chance.choice([None, *range(5)]),
         }
-        for number in range(400)
+        for number, offset in enumerate(offsets)
     ]
     return frame(spark, records, STEP)
 
@@ -68,7 +70,8 @@ def test_followed_within_equals_a_range_join(steps):
 
 
 @pytest.mark.parametrize("long_session", [1, 4, 12, 40])
-def test_related_products_are_exact_wherever_long_sessions_begin(spark, long_session):
+def test_related_products_are_exact_wherever_long_sessions_begin(spark, monkeypatch, long_session):
+    monkeypatch.setattr("shoptrail.behavior.affinity._CLASSES_PER_SLICE", 7)
     chance, catalogue = random.Random(long_session), [f"p{number}" for number in range(60)]
     lengths = [60, 55, 50, 20, 15, 15, 10, 8, *(chance.randrange(1, 5) for _ in range(40))]
     sessions = {f"s{number}": chance.sample(catalogue, length) for number, length in enumerate(lengths)}
@@ -129,6 +132,18 @@ def test_a_report_reads_only_the_columns_it_needs(spark, sample_dir):
     assert read == {"event_id", "event_type", "user_id", "session_id", "event_time_ts", "ingest_time_ts"}
 
 
+def test_the_purchase_filter_reaches_the_scan_when_copies_agree(spark, sample_dir):
+    assert "EqualTo(event_type,purchase)" in executed_plan(reports.daily_revenue(spark, sample_dir))
+
+
+@pytest.mark.parametrize("most_contested", [0, 5000])
+def test_a_later_copy_never_stands_in_for_a_filtered_original(awkward, monkeypatch, most_contested):
+    monkeypatch.setattr("shoptrail.operators.deduplication._MOST_CONTESTED_IDS", most_contested)
+    silver, wanted, key = awkward.silver(), F.col("device_type") == "ios", ("event_id", "ingest_time_ts")
+    expected = rows(first_arrivals(silver).where(wanted), *key)
+    assert rows(first_arrivals(silver, wanted), *key) == expected != rows(first_arrivals(silver.where(wanted)), *key)
+
+
 def test_top_lists_do_not_sort_the_whole_table(spark, sample_dir):
     for query in (reports.top_products, reports.top_customers, reports.product_dashboard, operators.active_keys):
         assert "TakeOrderedAndProject" in executed_plan(query(spark, sample_dir))

@@ -2,13 +2,14 @@
 
 import json
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.operators import sql as operators_sql
-from shoptrail.operators.cleaning import rejected_events
+from shoptrail.operators.cleaning import event_time_partitions, rejected_events
 from shoptrail.operators.messages import events_to_bronze
 from shoptrail.sources.queue import FileQueue
 from shoptrail.sources.table import Table
@@ -90,7 +91,8 @@ class TestIngest:
 
 class TestRestarts:
     def test_deduplication(self, lake, awkward, awkward_dir):
-        replay_with_crashes(awkward.bronze(), "ingest_time", lambda s: deduplication.stream_deduplicate(s, lake), "append")
+        start = partial(deduplication.stream_deduplicate, lake=lake)
+        replay_with_crashes(awkward.bronze(), "ingest_time", start, "append")
         stored = deduplication.deduplicated_table(lake).read().drop("ingest_date")
         assert_matches_sql(stored, sql.FIRST_DELIVERIES, awkward_dir)
 
@@ -108,9 +110,16 @@ class TestRestarts:
         assert_matches_sql(layers.purchases_table(lake).read(), sql.QUEUE_PURCHASE_FACTS, awkward_dir)
 
     def test_sessions(self, lake, awkward, awkward_dir):
-        replay_with_crashes(awkward.silver(), "ingest_time_ts", lambda s: aggregates.stream_session_facts(s, lake), "_write")
+        start = partial(aggregates.stream_session_facts, lake=lake)
+        replay_with_crashes(awkward.silver(), "ingest_time_ts", start, "append")
         assert_matches_sql(aggregates.sessions_table(lake).read(), sql.LIVE_SESSIONS, awkward_dir)
 
+    def test_trending_products(self, lake, awkward, awkward_dir):
+        start = partial(aggregates.stream_trending_products, lake=lake, products=awkward.products())
+        replay_with_crashes(awkward.silver(), "ingest_time_ts", start, "append")
+        lists = aggregates.trending_table(lake).read().drop("event_date")
+        assert_matches_sql(lists, sql.TRENDING_PRODUCTS, awkward_dir)
+
     def test_cart_alerts(self, lake, awkward, awkward_dir):
         watch = carts.AbandonedCarts(lake)
         replay_with_crashes(awkward.silver(), "ingest_time_ts", watch.start, "append_absent")
@@ -135,7 +144,7 @@ class TestAcrossBatches:
             return layers.stream_to_silver(events_to_bronze(stream), lake)
 
         stored = event("stored", "search", "10:00")
-        lake.silver.append(silver_frame(spark, stored).selectExpr("*", "'2025-03-28' AS event_date", "10 AS event_hour"))
+        lake.silver.append(event_time_partitions(silver_frame(spark, stored)))
         feed(start, event("a", "search", "09:00"))
         feed(start, stored, event("a", "search", "2025-01-01 09:00", "2026-01-01 09:00"))
         assert rows(lake.silver.read(), "event_id", "event_hour") == [("a", 9), ("stored", 10)]
@@ -215,6 +224,7 @@ class TestAcrossBatches:
             "tick",
             "waiting",
         ]
+        feed(watch.start, event("saved", "add_to_cart", "09:00", session_id="saved"))
         watch.close()
         assert column(watch.alerts.read(), "event_id") == ["left", "waiting"]
 
