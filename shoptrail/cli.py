@@ -28,6 +28,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if "last" in args and args.last < args.first:
         parser.error("the last date lies before the first")
+    if args.command == "load-dimensions" and not (args.users or args.products):
+        parser.error("give --users, --products or both")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
     spark = build_session(f"shoptrail {args.command}")
@@ -60,6 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("gold", _gold, "date", "hour")
     command("backfill", _backfill, "first", "last", "--lateness")
     command("backfill-gold", _backfill_gold, "first", "last", "--name")
+    command("create-dimensions", _create_dimensions, "users", "products")
     command("load-dimensions", _load_dimensions, "--users", "--products")
     command("refresh-gold", _refresh_gold)
     command("merge-history", _merge_history, "date")
@@ -79,6 +82,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _explained[T](parse: Callable[[str], T]) -> Callable[[str], T]:
+    """Let argparse show why a value was refused."""
+
+    def convert(text: str) -> T:
+        try:
+            return parse(text)
+        except ValueError as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
+
+    return convert
+
+
 def _positive(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
         raise argparse.ArgumentTypeError(f"{text!r} is not a positive whole number")
@@ -109,13 +124,15 @@ def _option(text: str) -> tuple[str, str]:
 
 _ARGUMENTS = {
     "queue": {"help": "folder of queued Parquet segments"},
-    "date": {"type": parse_date, "help": "UTC date, YYYY-MM-DD"},
-    "hour": {"type": parse_hour, "nargs": "?", "help": "hour from 0 to 23; without it, the whole date"},
-    "first": {"type": parse_date, "help": "first UTC date"},
-    "last": {"type": parse_date, "help": "last UTC date, included"},
-    "since": {"type": _instant, "help": "ISO-8601 arrival time; UTC unless it has a zone"},
+    "date": {"type": _explained(parse_date), "help": "UTC date, YYYY-MM-DD"},
+    "hour": {"type": _explained(parse_hour), "nargs": "?", "help": "hour from 0 to 23; without it, the whole date"},
+    "first": {"type": _explained(parse_date), "help": "first UTC date"},
+    "last": {"type": _explained(parse_date), "help": "last UTC date, included"},
+    "since": {"type": _explained(_instant), "help": "ISO-8601 arrival time; UTC unless it has a zone"},
     "report": {"choices": list(dashboards.OUTPUTS), "metavar": "REPORT", "help": "one of %(choices)s"},
     "statement": {"help": "for example: SELECT count(*) FROM analytics.facts_events"},
+    "users": {"help": "Parquet export of the users table"},
+    "products": {"help": "Parquet export of the products table"},
     "output": {"help": "folder to create"},
     "--every": {"type": _seconds, "metavar": "SECONDS", "help": "keep polling; without it, exit when no input waits"},
     "--batch-size": {"type": _positive, "default": DEFAULT_BATCH_SIZE, "help": "most messages in a batch"},
@@ -125,7 +142,7 @@ _ARGUMENTS = {
     "--users": {"help": "Parquet batch of users, with a load_seq column"},
     "--products": {"help": "Parquet batch of products, with a load_seq column"},
     "--schema": {"default": catalog.DEFAULT_SCHEMA, "help": "default: %(default)s"},
-    "--as-of": {"type": parse_date, "help": "reporting date; default: today"},
+    "--as-of": {"type": _explained(parse_date), "help": "reporting date; default: today"},
     "--rows": {"type": _positive, "default": 100, "help": "rows to print; default: %(default)s"},
     "--target-mb": {"type": _positive, "default": compaction.DEFAULT_FILE_BYTES >> 20, "help": "default: %(default)s"},
 }
@@ -143,7 +160,7 @@ def _dimensions(lake: Lake, args: Namespace) -> Dimensions:
     if args.jdbc_url:
         return read_database_dimensions(lake.spark, args.jdbc_url, dict(args.jdbc_option), args.jdbc_connections)
     if not lake.dimensions.complete():
-        raise SystemExit("the lake has no users and products: run load-dimensions first, or give --jdbc-url")
+        raise SystemExit("the lake has no users and products: run create-dimensions first, or give --jdbc-url")
     return dimensions.read_dimensions(lake.dimensions)
 
 
@@ -159,8 +176,8 @@ def _clean(lake: Lake, args: Namespace) -> None:
 
 
 def _repair(lake: Lake, args: Namespace) -> None:
-    """Merge recent arrivals into silver, however late they are."""
-    silver.repair_silver(lake.bronze.read, lake.silver, args.since)
+    """Merge recent arrivals into silver, however late they are, and rebuild their dates of gold."""
+    backfill.repair(lake.bronze.read, lake, _dimensions(lake, args), args.since)
 
 
 def _gold(lake: Lake, args: Namespace) -> None:
@@ -169,8 +186,9 @@ def _gold(lake: Lake, args: Namespace) -> None:
 
 
 def _backfill(lake: Lake, args: Namespace) -> None:
-    """Rebuild silver and then gold for a range of dates."""
+    """Rebuild silver, gold and the quarantine for a range of dates."""
     backfill.backfill(lake.bronze.read, lake, _dimensions(lake, args), args.first, args.last, args.lateness)
+    silver.quarantine_rejects(lake.bronze.read, lake.quarantine, Period.days(args.first, args.last))
 
 
 def _backfill_gold(lake: Lake, args: Namespace) -> None:
@@ -179,6 +197,12 @@ def _backfill_gold(lake: Lake, args: Namespace) -> None:
     backfill.backfill_gold(lake.silver.read, lake.gold, _dimensions(lake, args), dates, progress)
 
 
+def _create_dimensions(lake: Lake, args: Namespace) -> None:
+    """Start the lake's dimensions from an export of the shop's database."""
+    exported = Dimensions(lake.spark.read.parquet(args.users), lake.spark.read.parquet(args.products))
+    dimensions.create_dimensions(lake.dimensions, exported)
+
+
 def _load_dimensions(lake: Lake, args: Namespace) -> None:
     """Add new users and products to the lake's dimensions."""
     users, products = (lake.spark.read.parquet(path) if path else None for path in (args.users, args.products))

@@ -1,15 +1,15 @@
-"""Rebuilding many days at once."""
+"""Jobs that rebuild several layers or many days at once."""
 
 import logging
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import batched, groupby
 
 from shoptrail.operators.dimensions import Dimensions
 from shoptrail.operators.facts import as_events
 from shoptrail.periods import DEFAULT_LATENESS, Period, PeriodReader, parse_date
 from shoptrail.plans.gold import build_gold, publish_gold
-from shoptrail.plans.silver import build_silver, merge_into_silver, quarantine_rejects
+from shoptrail.plans.silver import build_silver, merge_into_silver, quarantine_rejects, repair_silver
 from shoptrail.session import run_together
 from shoptrail.sources import storage
 from shoptrail.sources.lake import Gold, Lake
@@ -35,6 +35,18 @@ def backfill(
     publish_gold(as_events(lake.silver.read(period)), lake.gold, dimensions, period)
 
 
+def repair(read_bronze: PeriodReader, lake: Lake, dimensions: Dimensions, since: datetime) -> None:
+    """Merge the arrivals from ``since`` on into silver, and rebuild gold for just the dates that hold any.
+
+    The dates are found in silver, not in what this run added, so a rerun also completes a failed rebuild.
+    """
+    repair_silver(read_bronze, lake.silver, since)
+    recent = lake.silver.read().where(Period.since(since).contains("ingest_time"))
+    for run in _consecutive(day for (day,) in recent.select("event_date").distinct().collect()):
+        build_gold(lake.silver.read, lake.gold, dimensions, Period.days(run[0], run[-1]))
+        _log.info("rebuilt gold from %s through %s", run[0], run[-1])
+
+
 def catch_up(lake: Lake, dimensions: Dimensions) -> None:
     """Carry all of a lake's bronze through to gold, whatever its dates, and quarantine the rejects."""
     run_together(
@@ -60,17 +72,16 @@ def backfill_gold(
     """
     spark = gold.facts_events.spark
     recorded = [tuple(map(parse_date, name.split("_"))) for name in storage.list_names(spark, progress)]
-
-    def is_finished(day: date) -> bool:
-        return any(first <= day <= last for first, last in recorded)
-
-    built = []
-    for finished, run in groupby(sorted(set(map(parse_date, dates))), is_finished):
-        if finished:
-            continue
+    outstanding = sorted({day for day in map(parse_date, dates) if not any(a <= day <= b for a, b in recorded)})
+    for run in _consecutive(outstanding):
         for step in batched(run, days_per_step):
             build_gold(read_silver, gold, dimensions, Period.days(step[0], step[-1]))
             storage.touch(spark, f"{progress}/{step[0]}_{step[-1]}")
             _log.info("gold is finished from %s through %s", step[0], step[-1])
-            built.extend(step)
-    return built
+    return outstanding
+
+
+def _consecutive(dates: Iterable[date]) -> list[list[date]]:
+    """Distinct dates as runs without a gap, oldest first."""
+    runs = groupby(enumerate(sorted(dates)), key=lambda entry: entry[1].toordinal() - entry[0])
+    return [[day for _, day in run] for _, run in runs]

@@ -16,7 +16,7 @@ from shoptrail.operators.joins import lookup
 from shoptrail.operators.messages import deliveries_to_bronze
 from shoptrail.periods import DEFAULT_LATENESS, Period, midnight
 from shoptrail.plans import dashboards, history
-from shoptrail.plans.backfill import backfill
+from shoptrail.plans.backfill import backfill, repair
 from shoptrail.plans.catalog import register_gold
 from shoptrail.plans.dimensions import create_dimensions, last_added, load_dimensions, read_dimensions
 from shoptrail.plans.gold import build_gold, publish_gold, refresh_gold
@@ -28,6 +28,9 @@ from shoptrail.sources.lake import Lake
 from shoptrail.sources.message_files import export_messages, read_messages
 from shoptrail.sources.storage import materialized, new_workspace
 
+# The arrival time from which the repair jobs merge, unless the caller names another.
+REPAIR_CUTOFF = datetime(2025, 4, 13, 12, tzinfo=UTC)
+
 
 def clean_hour_to_silver(
     spark: SparkSession,
@@ -49,9 +52,7 @@ def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().selectExpr("delivery_id", "ingest_time AS delivered_at", "reason", "event_id", "body")
 
 
-def repair_silver_late_arrivals(
-    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 4, 13, 12, tzinfo=UTC)
-) -> DataFrame:
+def repair_silver_late_arrivals(spark: SparkSession, data_dir: str, cutoff: datetime = REPAIR_CUTOFF) -> DataFrame:
     """Build silver as it stood at ``cutoff``, merge the later arrivals in, and count what each hour gained."""
     extract, silver = Extract(spark, data_dir), Lake.scratch(spark).silver
     merge_into_silver(extract.bronze(Period.before(cutoff)), silver)
@@ -63,6 +64,15 @@ def repair_silver_late_arrivals(
     return both.selectExpr(*hour, "rows_before", "rows_after - rows_before AS rows_added", "rows_after")
 
 
+def rebuild_gold_after_repair(spark: SparkSession, data_dir: str, cutoff: datetime = REPAIR_CUTOFF) -> DataFrame:
+    """Build silver and gold as they stood at ``cutoff``, carry the later arrivals through, and total each date."""
+    extract, lake = Extract(spark, data_dir), Lake.scratch(spark, gold_by_hour=False)
+    merge_into_silver(extract.bronze(Period.before(cutoff)), lake.silver)
+    build_gold(lake.silver.read, lake.gold, extract.dimensions())
+    repair(extract.bronze, lake, extract.dimensions(), cutoff)
+    return audits.gold_totals(lake.gold, audits.BY_DATE)
+
+
 def build_gold_day(spark: SparkSession, data_dir: str, day: date | str = "2025-03-28") -> DataFrame:
     """Run the daily gold job, and return that day's event facts."""
     period, extract, gold = Period.days(day), Extract(spark, data_dir), Lake.scratch(spark).gold

@@ -55,6 +55,10 @@ SELECT event_date, event_hour, count(*) FILTER (ingest_time < '2025-04-13 12:00:
        count(*) FILTER (ingest_time >= '2025-04-13 12:00:00') AS rows_added, count(*) AS rows_after
 FROM (FROM valid QUALIFY {FIRST_DELIVERY}) GROUP BY ALL"""
 
+REPAIRED_GOLD_TOTALS = f"""
+WITH {BRONZE}, {VALID}, cleaned AS (FROM valid QUALIFY {FIRST_DELIVERY}), {events_of("cleaned")}, {GOLD}
+{gold_totals("event_date")}"""
+
 ONE_DAY_OF_EVENTS = f"""{SILVER},
 one_day AS (FROM silver WHERE event_date = '2025-03-28'),
 {events_of("one_day")}"""

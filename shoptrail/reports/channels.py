@@ -1,4 +1,8 @@
-"""Marketing reports, by the channel through which users signed up."""
+"""Marketing reports, by the channel through which users signed up.
+
+The reports on users also take events that carry no user attributes, together with ``users``. The join then
+runs once per user instead of once per event.
+"""
 
 from datetime import date
 
@@ -7,14 +11,17 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import count_of, revenue
 from shoptrail.functions.numbers import money_per, percentage, total_or_zero
+from shoptrail.operators.dimensions import enrich_with_users
 from shoptrail.reports.windows import trailing_days
 from shoptrail.schemas import CART_ADD, PURCHASE, VIEW
 
 
-def channel_funnel(facts: DataFrame, as_of: date | None = None, days: int = 30) -> DataFrame:
+def channel_funnel(
+    facts: DataFrame, as_of: date | None = None, days: int = 30, users: DataFrame | None = None
+) -> DataFrame:
     """Users who viewed, added to the cart and bought. The steps are unordered, so a rate can pass 100."""
     return (
-        _per_user(trailing_days(facts, days, as_of))
+        _per_user(trailing_days(facts, days, as_of), users)
         .groupBy("user_signup_channel")
         .agg(
             F.count("user_id").alias("unique_users"),
@@ -28,17 +35,19 @@ def channel_funnel(facts: DataFrame, as_of: date | None = None, days: int = 30)
     )
 
 
-def channel_efficiency(facts: DataFrame, as_of: date | None = None, days: int = 30) -> DataFrame:
+def channel_efficiency(
+    facts: DataFrame, as_of: date | None = None, days: int = 30, users: DataFrame | None = None
+) -> DataFrame:
     """How many of a channel's users buy, and how much a buyer brings in."""
-    users, buyers, earned = F.count("user_id"), _users_with("purchases"), total_or_zero("spent")
+    visitors, buyers, earned = F.count("user_id"), _users_with("purchases"), total_or_zero("spent")
     return (
-        _per_user(trailing_days(facts, days, as_of))
+        _per_user(trailing_days(facts, days, as_of), users)
         .groupBy("user_signup_channel")
         .agg(
             F.sum("events").alias("total_events"),
-            users.alias("unique_users"),
+            visitors.alias("unique_users"),
             buyers.alias("purchasers"),
-            percentage(buyers, users).alias("user_conversion_rate"),
+            percentage(buyers, visitors).alias("user_conversion_rate"),
             earned.alias("total_revenue"),
             money_per(earned, buyers).alias("revenue_per_buyer"),
         )
@@ -65,15 +74,17 @@ def channel_daily(performance: DataFrame, as_of: date | None = None, days: int =
     )
 
 
-def _per_user(facts: DataFrame) -> DataFrame:
+def _per_user(facts: DataFrame, users: DataFrame | None) -> DataFrame:
     """One row per user, so that several distinct counts need no copy of the events each."""
-    return facts.groupBy("user_signup_channel", "user_id").agg(
+    key = ["user_id", "user_signup_channel"] if users is None else ["user_id"]
+    activity = facts.groupBy(*key).agg(
         F.count("*").alias("events"),
         count_of(VIEW).alias("views"),
         count_of(CART_ADD).alias("cart_adds"),
         count_of(PURCHASE).alias("purchases"),
         revenue().alias("spent"),
     )
+    return activity if users is None else enrich_with_users(activity, users)
 
 
 def _users_with(count: str) -> Column:

@@ -33,7 +33,8 @@ def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily traffic and revenue of each signup channel over the whole history."""
-    return views.channel_performance(_events_with_users(Extract(spark, data_dir)))
+    extract = Extract(spark, data_dir)
+    return views.channel_performance(enrich_with_users(distinct_events(extract.silver()), extract.users()))
 
 
 def revenue_by_category_brand(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -87,12 +88,14 @@ def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_funnel(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The view, cart and purchase funnel of the last 30 days by signup channel."""
-    return channels.channel_funnel(_events_with_users(Extract(spark, data_dir)), as_of)
+    extract = Extract(spark, data_dir)
+    return channels.channel_funnel(distinct_events(extract.silver()), as_of, users=extract.users())
 
 
 def channel_efficiency(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """User conversion and revenue per buyer of each signup channel over the last 30 days."""
-    return channels.channel_efficiency(_events_with_users(Extract(spark, data_dir)), as_of)
+    extract = Extract(spark, data_dir)
+    return channels.channel_efficiency(distinct_events(extract.silver()), as_of, users=extract.users())
 
 
 def channel_daily(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -125,10 +128,6 @@ def cart_abandonment(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return sessions.cart_abandonment(_sessions(Extract(spark, data_dir)), as_of)
 
 
-def _events_with_users(extract: Extract) -> DataFrame:
-    return enrich_with_users(distinct_events(extract.silver()), extract.users())
-
-
 def _purchases_with_products(extract: Extract) -> DataFrame:
     return enrich_with_products(distinct_purchases(extract.silver()), extract.products())
 

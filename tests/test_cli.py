@@ -26,6 +26,7 @@ def run(lake, queue, awkward_dir):
         main(["--lake", lake.root, *arguments])
 
     run_command("ingest", queue, "--batch-size", "400", "--segment-rows", "200")
+    run_command("create-dimensions", f"{awkward_dir}/app_users.parquet", f"{awkward_dir}/app_products.parquet")
     batches = (f"--{name}={awkward_dir}/incoming_{name}.parquet" for name in ("users", "products"))
     run_command("load-dimensions", *batches)
     return run_command
@@ -41,6 +42,7 @@ def run(lake, queue, awkward_dir):
         "gold yesterday",
         "backfill 2025-04-13 2025-04-11",
         "ingest queue --batch-size 0",
+        "load-dimensions",
         "report no_such_report",
     ],
 )
@@ -51,7 +53,7 @@ def test_bad_arguments_are_refused_before_anything_is_written(tmp_path, argument
 
 
 def test_gold_is_not_built_without_dimensions(lake):
-    with pytest.raises(SystemExit, match="load-dimensions"):
+    with pytest.raises(SystemExit, match="create-dimensions"):
         main(["--lake", lake.root, "gold", "2025-04-15"])
 
 

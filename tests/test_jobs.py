@@ -15,7 +15,7 @@ from shoptrail.operators.facts import distinct_events
 from shoptrail.operators.messages import events_to_bronze
 from shoptrail.periods import Period
 from shoptrail.plans import compaction, dashboards, history
-from shoptrail.plans.backfill import backfill, backfill_gold
+from shoptrail.plans.backfill import backfill, backfill_gold, repair
 from shoptrail.plans.catalog import register_gold
 from shoptrail.plans.dimensions import create_dimensions, last_added, last_refused, load_dimensions, read_dimensions
 from shoptrail.plans.gold import build_gold, publish_gold, refresh_gold
@@ -150,6 +150,17 @@ class TestBackfill:
             backfill(awkward.bronze, lake, awkward.dimensions(), "2025-04-12", "2025-04-12")
         assert lake.gold.facts_events.dates() == []
 
+    def test_a_repair_rebuilds_only_the_dates_that_gained_events(self, spark, lake, awkward):
+        punctual = [event(f"e{day}", "purchase", f"2025-03-{day} 09:00") for day in (20, 21, 22)]
+        late = [event(f"late{day}", "purchase", f"2025-03-{day} 08:00", "12:00") for day in (20, 22)]
+        lake.bronze.append(bronze_frame(spark, *punctual, *late))
+        backfill(lake.bronze.read, lake, awkward.dimensions(), "2025-03-20", "2025-03-22")
+        before = data_files(lake.gold.facts_events)
+        repair(lake.bronze.read, lake, awkward.dimensions(), at("00:00"))
+        assert column(lake.gold.facts_user_sessions.read(), "event_count") == [1, 2, 2]
+        (untouched,) = before & data_files(lake.gold.facts_events)
+        assert "event_date=2025-03-21" in untouched.parts
+
     def test_a_resumed_run_skips_finished_dates_and_replaces_the_half_written_one(self, lake, other_lake, awkward):
         dates = [date(2025, 3, 10), date(2025, 3, 11), date(2025, 3, 27), date(2025, 3, 28)]
         gold = other_lake.gold

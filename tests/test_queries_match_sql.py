@@ -70,6 +70,7 @@ STATEMENTS = {
     plans.clean_hour_to_silver: plans_sql.SILVER_HOUR,
     plans.rejected_events: plans_sql.REJECTED_EVENTS,
     plans.repair_silver_late_arrivals: plans_sql.REPAIRED_SILVER_HOURS,
+    plans.rebuild_gold_after_repair: plans_sql.REPAIRED_GOLD_TOTALS,
     plans.build_gold_day: plans_sql.GOLD_DAY,
     plans.backfill_silver_and_gold: plans_sql.BACKFILL_TOTALS,
     plans.register_gold_tables: plans_sql.CATALOG_TOTALS,
