@@ -26,6 +26,11 @@ def build_session(app_name: str = "shoptrail", settings: Mapping[str, str] | Non
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs inside one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of ``settings`` that the user has not chosen."""

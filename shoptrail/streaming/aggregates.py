@@ -76,7 +76,7 @@ def stream_hourly_activity(
 ) -> StreamingQuery:
     """Keep event counts and revenue per clock hour and device current."""
     totals = (
-        without_copies(watermarked_events(silver, lateness))
+        without_copies(watermarked_events(silver, lateness, "device_type", "event_type", "amount"))
         .groupBy(F.window("event_timestamp", interval_text(HOUR)), "device_type")
         .agg(
             count_of(VIEW).alias("product_views"),
@@ -98,7 +98,7 @@ def stream_session_facts(
     Distinct products are exact without a growing set in a session's state: a second branch of the stream
     lets each product through once per session, and the aggregation counts those rows.
     """
-    accepted = watermarked_events(silver, lateness)
+    accepted = watermarked_events(silver, lateness, "session_id", "user_id", "product_id", "event_type", "amount")
     session = (F.window("event_timestamp", interval_text(DAY)), "session_id", "user_id")
     micros = F.unix_micros("event_timestamp").alias("micros")
     events = without_copies(accepted).select(*session, "event_type", "amount", micros)
@@ -139,7 +139,7 @@ def stream_trending_products(
     table = trending_table(lake)
     views = silver.where(is_type(VIEW) & F.col("product_id").isNotNull())
     counts = (
-        without_copies(watermarked_events(views, lateness))
+        without_copies(watermarked_events(views, lateness, "product_id"))
         .groupBy(F.window("event_timestamp", interval_text(length), interval_text(slide)), "product_id")
         .agg(F.count("*").alias("view_count"))
     )

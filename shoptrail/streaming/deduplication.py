@@ -1,8 +1,10 @@
 """Dropping redeliveries from streams that come in order of arrival."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +19,8 @@ from shoptrail.sources.storage import cached
 from shoptrail.sources.table import Table
 from shoptrail.streaming.runner import AppendOnce, interval_text, start_stream
 
+_IDENTITY = ["event_timestamp", "content", "event_id"]
+
 
 def start_on_new_events(
     events: DataFrame,
@@ -42,7 +46,7 @@ def with_sightings(rows: DataFrame, events: DataFrame, horizon: timedelta | None
     asked which ids are new, and the sink picks their earliest rows. Ids are remembered for at least
     ``horizon``, or for good. The horizon runs on arrival time: on event time it would drop late events.
     """
-    ids = events.select("event_id", "ingest_time")
+    ids = thin_copies(events.select("event_id", "ingest_time"), ["event_id"])
     if horizon is None:
         new_ids = ids.dropDuplicates(["event_id"])
     else:
@@ -81,18 +85,33 @@ def timely_events(silver: DataFrame, lateness: timedelta) -> DataFrame:
     return as_events(timely.withColumn("content", _content_hash()))
 
 
-def watermarked_events(silver: DataFrame, lateness: timedelta) -> DataFrame:
-    """`timely_events` under a watermark that none of them can fall behind.
+def watermarked_events(silver: DataFrame, lateness: timedelta, *columns: str) -> DataFrame:
+    """Some columns of the `timely_events`, under a watermark that none of them can fall behind.
 
     One event can be ``lateness`` ahead of the arrival clock and the next as far behind it, hence twice that.
     """
-    delay = 2 * lateness + timedelta(seconds=1)
-    return timely_events(silver, lateness).withWatermark("event_timestamp", interval_text(delay))
+    events = thin_copies(timely_events(silver, lateness).select(*_IDENTITY, *columns), _IDENTITY)
+    return events.withWatermark("event_timestamp", interval_text(2 * lateness + timedelta(seconds=1)))
 
 
 def without_copies(events: DataFrame) -> DataFrame:
     """One row for all that differ only in their arrival. Under a watermark, old events are forgotten."""
-    return events.dropDuplicates(["event_id", "event_timestamp", "content"])
+    return events.dropDuplicates(_IDENTITY)
+
+
+def thin_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Keep one row per key of every few thousand that a task reads, without state or shuffle.
+
+    Streaming deduplication has no step before its shuffle, so a flood of copies would all go to one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("index", pa.array(np.arange(batch.num_rows)))
+            last = keys.group_by(key, use_threads=False).aggregate([("index", "max")])
+            yield batch.take(last["index_max"].combine_chunks())
+
+    return rows.mapInArrow(thin, rows.schema)
 
 
 def _content_hash() -> Column:

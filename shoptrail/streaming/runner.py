@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.session import session_defaults
+from shoptrail.session import is_local, session_defaults
 from shoptrail.sources.storage import cached
 from shoptrail.sources.table import Table
 
@@ -40,7 +40,11 @@ def start_stream(
     """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval_text(interval)}
     writer = rows.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
-    with session_defaults(rows.sparkSession, _STREAM_DEFAULTS):
+    spark, defaults = rows.sparkSession, dict(_STREAM_DEFAULTS)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with session_defaults(spark, defaults):
         return writer.option("checkpointLocation", checkpoint).start()
 
 

@@ -18,6 +18,7 @@ from shoptrail.operators.joins import lookup
 from shoptrail.operators.sequences import followed_within, running_max, running_sum, time_block, with_next
 from shoptrail.quality import queries as quality
 from shoptrail.reports import queries as reports
+from shoptrail.streaming.deduplication import thin_copies
 from tests.helpers import at, executed_plan, frame, rows, settings
 
 STEP = {"key": "string", "event_id": "int", "event_timestamp": "timestamp", "value": "int"}
@@ -132,6 +133,12 @@ def test_a_report_reads_only_the_columns_it_needs(spark, sample_dir):
     assert read == {"event_id", "event_type", "user_id", "session_id", "event_time_ts", "ingest_time_ts"}
 
 
+def test_a_flood_of_copies_is_thinned_out_before_a_stream_shuffles_it(spark):
+    flood = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS key", "id")
+    copies = dict(thin_copies(flood, ["key"]).groupBy("key").count().collect())
+    assert copies.pop("hot") <= 9 and len(copies) == 60_000 and set(copies.values()) == {1}
+
+
 def test_the_purchase_filter_reaches_the_scan_when_copies_agree(spark, sample_dir):
     assert "EqualTo(event_type,purchase)" in executed_plan(reports.daily_revenue(spark, sample_dir))
 
