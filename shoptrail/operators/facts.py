@@ -1,5 +1,7 @@
 """The event and purchase facts of the gold layer."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from shoptrail.functions.times import seconds_between
 from shoptrail.operators.cleaning import event_time_partitions
 from shoptrail.operators.deduplication import first_arrivals
 from shoptrail.operators.dimensions import Dimensions, enrich
+from shoptrail.periods import midnight
 
 
 def processing_latency(events: DataFrame) -> DataFrame:
@@ -51,6 +54,9 @@ def purchase_facts(facts: DataFrame) -> DataFrame:
     return purchases.select(*(name for name in schemas.PURCHASE_FACTS if name in available))
 
 
-def distinct_purchases(silver: DataFrame) -> DataFrame:
-    """The purchase fact without dimension attributes."""
-    return purchase_facts(distinct_events(silver, is_type(schemas.PURCHASE)))
+def distinct_purchases(silver: DataFrame, since: date | None = None) -> DataFrame:
+    """The purchase fact without dimension attributes, optionally from a date on."""
+    wanted = is_type(schemas.PURCHASE)
+    if since is not None:
+        wanted &= F.col("event_time_ts") >= F.lit(midnight(since))
+    return purchase_facts(distinct_events(silver, wanted))

@@ -90,8 +90,9 @@ def _power_steps(start: DataFrame, links: DataFrame, feed: DataFrame) -> DataFra
 
     def inflow(scores: DataFrame) -> DataFrame:
         # Hashing the scores spares sorting the links, whose shuffle all steps of the pass share.
-        passed = lookup(links, scores.hint("shuffle_hash"), "id", "inner")
-        return passed.selectExpr("target_id AS id", "score * share AS score").unionByName(feed, True)
+        joined = lookup(links, scores.hint("shuffle_hash"), "id", "inner")
+        passed = joined.selectExpr("target_id AS id", "score * share AS score")
+        return passed.unionByName(feed, allowMissingColumns=True)
 
     scores = start
     for _ in range(_STEPS_PER_PASS - 1):

@@ -93,7 +93,9 @@ class Period:
 
     def contains(self, column: str) -> Column:
         """Whether a timestamp column lies in the period."""
-        return (F.col(column) >= F.lit(self.start)) & (F.col(column) < F.lit(self.end))
+        # Passed as text, because a datetime would go through Java's old calendar and shift before 1582.
+        start, end = (F.lit(bound.isoformat()).cast("timestamp") for bound in (self.start, self.end))
+        return (F.col(column) >= start) & (F.col(column) < end)
 
 
 # A job's input: gives at least the rows of a period, reading as little else as it can, or all rows for None.

@@ -42,7 +42,9 @@ def repair(read_bronze: PeriodReader, lake: Lake, dimensions: Dimensions, since:
     """
     repair_silver(read_bronze, lake.silver, since)
     recent = lake.silver.read().where(Period.since(since).contains("ingest_time"))
-    for run in _consecutive(day for (day,) in recent.select("event_date").distinct().collect()):
+    # A broken clock can name a date at the very edge of the calendar, which no period can hold.
+    dates = recent.select("event_date").where("event_date BETWEEN DATE '0001-01-02' AND DATE '9999-12-30'").distinct()
+    for run in _consecutive(day for (day,) in dates.collect()):
         build_gold(lake.silver.read, lake.gold, dimensions, Period.days(run[0], run[-1]))
         _log.info("rebuilt gold from %s through %s", run[0], run[-1])
 

@@ -12,6 +12,7 @@ from shoptrail.operators.dimensions import enrich, enrich_with_products, enrich_
 from shoptrail.operators.facts import distinct_events, distinct_purchases
 from shoptrail.operators.sessions import session_facts
 from shoptrail.reports import channels, customers, products, revenue, sessions, traffic, views
+from shoptrail.reports.windows import window_start
 from shoptrail.sources.extract import Extract
 
 # The reporting date, unless the caller names another.
@@ -37,19 +38,22 @@ def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.channel_performance(enrich_with_users(distinct_events(extract.silver()), extract.users()))
 
 
-def revenue_by_category_brand(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def revenue_by_category_brand(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 30) -> DataFrame:
     """Revenue of the last 30 days by product category and brand."""
-    return revenue.revenue_by_category_brand(_purchases_with_products(Extract(spark, data_dir)), as_of)
+    purchases = _purchases_with_products(Extract(spark, data_dir), window_start(days, as_of))
+    return revenue.revenue_by_category_brand(purchases, as_of, days)
 
 
-def daily_revenue(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def daily_revenue(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 90) -> DataFrame:
     """The revenue trend of the last 90 days."""
-    return revenue.daily_revenue(distinct_purchases(Extract(spark, data_dir).silver()), as_of)
+    purchases = distinct_purchases(Extract(spark, data_dir).silver(), window_start(days, as_of))
+    return revenue.daily_revenue(purchases, as_of, days)
 
 
-def top_products(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 30) -> DataFrame:
     """The ten best-earning products of the last 30 days."""
-    return revenue.top_products(_purchases_with_products(Extract(spark, data_dir)), as_of)
+    purchases = _purchases_with_products(Extract(spark, data_dir), window_start(days, as_of))
+    return revenue.top_products(purchases, as_of, days)
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +132,8 @@ def cart_abandonment(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return sessions.cart_abandonment(_sessions(Extract(spark, data_dir)), as_of)
 
 
-def _purchases_with_products(extract: Extract) -> DataFrame:
-    return enrich_with_products(distinct_purchases(extract.silver()), extract.products())
+def _purchases_with_products(extract: Extract, since: date | None = None) -> DataFrame:
+    return enrich_with_products(distinct_purchases(extract.silver(), since), extract.products())
 
 
 def _sessions(extract: Extract) -> DataFrame:

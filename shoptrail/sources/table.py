@@ -39,6 +39,7 @@ class Table:
 
     @property
     def partition_columns(self) -> list[str]:
+        """The date column, and the hour column if there is one."""
         return [self.date_column, self.hour_column] if self.hour_column else [self.date_column]
 
     @property
@@ -48,7 +49,7 @@ class Table:
 
     def dates(self, period: Period | None = None) -> list[str]:
         """The stored dates, oldest first; with a period, those that it touches."""
-        stored = [name.partition("=")[2] for name in storage.list_names(self.spark, self.path)]
+        stored = self._values_in(self.path, self.date_column)
         if period is None:
             return stored
         return [day for day in stored if str(period.first.date()) <= day <= str(period.last.date())]
@@ -175,9 +176,14 @@ class Table:
             if not self.hour_column:
                 yield folder
                 continue
-            for name in storage.list_names(self.spark, folder):
-                if period is None or period.start <= midnight(day) + HOUR * int(name.partition("=")[2]) < period.end:
-                    yield f"{folder}/{name}"
+            for hour in self._values_in(folder, self.hour_column):
+                if period is None or period.start <= midnight(day) + HOUR * int(hour) < period.end:
+                    yield f"{folder}/{self.hour_column}={hour}"
+
+    def _values_in(self, folder: str, column: str) -> list[str]:
+        """The values of a partition column. Anything else in the folder is neither read nor replaced."""
+        names = (name.partition("=") for name in storage.list_names(self.spark, folder))
+        return [value for prefix, _, value in names if prefix == column and value]
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for few files; Spark splits a peak hour over many tasks."""

@@ -15,7 +15,7 @@ from shoptrail.operators.facts import distinct_events
 from shoptrail.operators.messages import events_to_bronze
 from shoptrail.periods import Period
 from shoptrail.plans import compaction, dashboards, history
-from shoptrail.plans.backfill import backfill, backfill_gold, repair
+from shoptrail.plans.backfill import backfill, backfill_gold, catch_up, repair
 from shoptrail.plans.catalog import register_gold
 from shoptrail.plans.dimensions import create_dimensions, last_added, last_refused, load_dimensions, read_dimensions
 from shoptrail.plans.gold import build_gold, publish_gold, refresh_gold
@@ -161,6 +161,14 @@ class TestBackfill:
         (untouched,) = before & data_files(lake.gold.facts_events)
         assert "event_date=2025-03-21" in untouched.parts
 
+    def test_times_at_the_edges_of_the_calendar_fail_no_job(self, spark, lake, awkward):
+        times = ["0000-01-01", "0001-01-01T00:00:00Z", "1582-10-10", "9999-12-31", "9999-12-31T23:59:59-03:00"]
+        records = ({**event(time, "purchase", "09:00"), "event_time": time} for time in times)
+        lake.bronze.append(bronze_frame(spark, *records))
+        catch_up(lake, awkward.dimensions())
+        repair(lake.bronze.read, lake, awkward.dimensions(), at("00:00"))
+        assert [table.read().count() for table in (lake.silver, *lake.gold)] == [len(times)] * 4
+
     def test_a_resumed_run_skips_finished_dates_and_replaces_the_half_written_one(self, lake, other_lake, awkward):
         dates = [date(2025, 3, 10), date(2025, 3, 11), date(2025, 3, 27), date(2025, 3, 28)]
         gold = other_lake.gold

@@ -16,6 +16,7 @@ from shoptrail.operators import queries as operators
 from shoptrail.operators.deduplication import first_arrivals
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.sequences import followed_within, running_max, running_sum, time_block, with_next
+from shoptrail.periods import Period
 from shoptrail.quality import queries as quality
 from shoptrail.reports import queries as reports
 from shoptrail.streaming.deduplication import thin_copies
@@ -140,7 +141,15 @@ def test_a_flood_of_copies_is_thinned_out_before_a_stream_shuffles_it(spark):
 
 
 def test_the_purchase_filter_reaches_the_scan_when_copies_agree(spark, sample_dir):
-    assert "EqualTo(event_type,purchase)" in executed_plan(reports.daily_revenue(spark, sample_dir))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(reports.daily_revenue(spark, sample_dir))
+    assert "EqualTo(event_type,purchase)" in plan and "GreaterThanOrEqual(event_time_ts," in plan
+
+
+def test_a_period_of_an_extract_is_pushed_to_the_scan(spark, awkward):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "LessThan(ingest_time," in executed_plan(awkward.bronze(Period.days("2025-04-12")))
+        assert "LessThan(event_time_ts," in executed_plan(awkward.silver(Period.days("2025-03-28")))
 
 
 @pytest.mark.parametrize("most_contested", [0, 5000])
