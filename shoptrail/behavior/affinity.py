@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_type
-from shoptrail.operators.deduplication import top_per_key
 from shoptrail.operators.joins import lookup
+from shoptrail.operators.ranking import top_per_key
 from shoptrail.schemas import VIEW
 from shoptrail.sources.storage import materialized
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.deduplication import top_per_key
 from shoptrail.operators.joins import lookup
+from shoptrail.operators.ranking import top_per_key
 from shoptrail.operators.sequences import running_sum, time_block, with_next
 from shoptrail.sources.storage import materialized
 

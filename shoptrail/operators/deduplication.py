@@ -1,33 +1,15 @@
 """Removal of redeliveries. The queue delivers at least once, and an event's first arrival is the one that counts."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
+from shoptrail.operators.ranking import first_per_key
 
 # With more contested ids than this, all of silver is deduplicated before it is filtered.
 _MOST_CONTESTED_IDS = 5_000
 
 
-def top_per_key(
-    rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str], n: int, rank: str = "list_rank"
-) -> DataFrame:
-    """The first ``n`` rows of each key, numbered from 1 in column ``rank``.
-
-    Spark applies the limit in every task before the shuffle as well (a partial ``WindowGroupLimit``),
-    so a hot key sends ``n`` rows per task, however many it has.
-    """
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= n)
-
-
-def first_per_key(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key."""
-    return top_per_key(rows, key, order, 1, "_position").drop("_position")
-
-
 def first_deliveries(bronze: DataFrame) -> DataFrame:
     """Each ``event_id``'s earliest row, where copies that arrived together may differ."""
     return first_per_key(bronze, ["event_id"], _arrival_order(bronze))

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
-from shoptrail.operators.deduplication import first_per_key
 from shoptrail.operators.joins import lookup
+from shoptrail.operators.ranking import first_per_key
 
 
 class Dimensions(NamedTuple):

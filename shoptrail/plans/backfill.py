@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 
 from shoptrail.operators.dimensions import Dimensions
 from shoptrail.operators.facts import as_events
@@ -67,20 +67,25 @@ def backfill_gold(
     progress: str,
     days_per_step: int = 60,
 ) -> list[date]:
-    """Build gold for the given dates, oldest first, and return those that this run built.
+    """Build gold, oldest first, for ``dates``: all that silver holds in some range. Returns those built now.
 
     A step is recorded in the ``progress`` folder once all three of its tables are written. A later run
     with the same folder skips recorded dates and replaces whatever a failed step left behind.
     """
     spark = gold.facts_events.spark
     recorded = [tuple(map(parse_date, name.split("_"))) for name in storage.list_names(spark, progress)]
-    outstanding = sorted({day for day in map(parse_date, dates) if not any(a <= day <= b for a, b in recorded)})
-    for run in _consecutive(outstanding):
+
+    def is_finished(day: date) -> bool:
+        return any(first <= day <= last for first, last in recorded)
+
+    runs = groupby(sorted(set(map(parse_date, dates))), is_finished)
+    outstanding = [list(run) for finished, run in runs if not finished]
+    for run in outstanding:
         for step in batched(run, days_per_step):
             build_gold(read_silver, gold, dimensions, Period.days(step[0], step[-1]))
             storage.touch(spark, f"{progress}/{step[0]}_{step[-1]}")
             _log.info("gold is finished from %s through %s", step[0], step[-1])
-    return outstanding
+    return list(chain.from_iterable(outstanding))
 
 
 def _consecutive(dates: Iterable[date]) -> list[list[date]]:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import utc_date
 from shoptrail.operators.cleaning import parse_times, restrict_to_period
-from shoptrail.operators.deduplication import first_per_key
 from shoptrail.operators.dimensions import SPECS, Dimensions, fill_attributes, lacks_attributes
 from shoptrail.operators.facts import as_events, event_facts, purchase_facts
+from shoptrail.operators.ranking import first_per_key
 from shoptrail.operators.sessions import session_facts
 from shoptrail.periods import Period, PeriodReader
 from shoptrail.session import run_together

@@ -10,9 +10,10 @@ from shoptrail.functions.events import is_type
 from shoptrail.functions.numbers import total_or_zero
 from shoptrail.functions.times import HOUR, clock_hours_between, seconds_between
 from shoptrail.operators.cleaning import parse_times, rejection_reason, valid_events
-from shoptrail.operators.deduplication import first_deliveries, first_per_key
+from shoptrail.operators.deduplication import first_deliveries
 from shoptrail.operators.facts import as_events
 from shoptrail.operators.messages import stamp_arrival
+from shoptrail.operators.ranking import first_per_key
 from shoptrail.periods import DEFAULT_LATENESS
 from shoptrail.schemas import MESSAGE, PURCHASE
 

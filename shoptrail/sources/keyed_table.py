@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.deduplication import first_per_key
+from shoptrail.operators.ranking import first_per_key
 from shoptrail.periods import Period
 from shoptrail.sources.storage import cached
 from shoptrail.sources.table import Table

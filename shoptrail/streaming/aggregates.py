@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.functions.events import count_of, is_type, revenue
 from shoptrail.functions.numbers import MONEY_TOTAL, total
 from shoptrail.functions.times import DAY, HOUR, utc_date
-from shoptrail.operators.deduplication import top_per_key
 from shoptrail.operators.dimensions import enrich_with_products
+from shoptrail.operators.ranking import top_per_key
 from shoptrail.operators.sessions import SESSION_KEY
 from shoptrail.periods import DEFAULT_LATENESS
 from shoptrail.schemas import CART_ADD, PURCHASE, SEARCH, SESSION_FACTS, VIEW, Schema
