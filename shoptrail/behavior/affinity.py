@@ -2,8 +2,8 @@
 
 Counting shared sessions means meeting pairs of products, and a session that viewed much of the
 catalogue would make that quadratic. Sessions are therefore treated in two ways, both exact. In an
-ordinary session a product has a bounded number of partners, and those are counted directly. Long
-sessions are never expanded into product pairs: see `_with_long_sessions`.
+ordinary session a product has a bounded number of partners, and those are counted directly. In long
+sessions, products that cannot be told apart are counted as one: see `_with_long_sessions`.
 """
 
 from pyspark.sql import DataFrame
@@ -76,41 +76,43 @@ def _with_long_sessions(ordinary: DataFrame, views: DataFrame, n: int) -> DataFr
     meet in the shorter one, so the longest session of all is never joined with itself.
     """
     classes = materialized(_classes(views))
-    class_views = materialized(
-        views.join(classes.where(F.col("product_id") == F.col("class")), "product_id").select(
-            "class", "longest", "session_id"
-        )
-    )
+    namesakes = classes.where(F.col("product_id") == F.col("class"))
+    class_views = materialized(views.join(namesakes, "product_id").select("class", "longest", "session_id"))
     meetings = materialized(_meetings(class_views.where(F.col("session_id") != F.col("longest.session_id"))))
 
-    def long_overlap(pairs: DataFrame) -> DataFrame:
-        """Meetings miss at most one shared session: the shorter of the two classes' longest ones."""
-        own_is_shorter = F.col("longest") <= F.col("other_longest")
-        probed = pairs.withColumns(
-            {
-                "probe_class": F.when(own_is_shorter, F.col("other_class")).otherwise(F.col("class")),
-                "session_id": F.least("longest", "other_longest")["session_id"],
-            }
-        )
-        viewed = class_views.select(F.col("class").alias("probe_class"), "session_id", F.lit(1).alias("missed"))
-        overlap = F.coalesce("met", F.lit(0)) + F.coalesce("missed", F.lit(0))
-        return probed.join(viewed, ["probe_class", "session_id"], "left").withColumn("overlap", overlap)
-
     other_classes = classes.toDF("other_product_id", "other_class", "other_longest")
     classified = lookup(lookup(ordinary, classes, "product_id", "inner"), other_classes, "other_product_id", "inner")
     met = classified.join(meetings.drop("longest", "other_longest"), ["class", "other_class"], "left")
-    completed = long_overlap(met).select(*_PAIR, F.col("shared_sessions") + F.col("overlap"))
-
-    leaders = top_per_key(other_classes, ["other_class"], ["other_product_id"], n + 1)
-    offers = long_overlap(meetings).where(F.col("overlap") >= _LEAST_SHARED).join(leaders, "other_class")
-    best = top_per_key(offers, ["class"], [F.desc("overlap"), "other_product_id"], n + 1)
-    lists = best.groupBy("class").agg(F.collect_list(F.struct("other_product_id", "overlap")).alias("partners"))
-    long_only = lookup(classes, lists, "class", "inner").select("product_id", F.inline("partners"))
+    completed = _with_overlap(met, class_views).select(*_PAIR, F.col("shared_sessions") + F.col("overlap"))
+    long_only = _best_partners(_with_overlap(meetings, class_views), classes, n)
 
+    # A pair can be listed more than once, with a part of its count or all of it.
     candidates = ordinary.union(completed).union(long_only).where(F.col("product_id") != F.col("other_product_id"))
     return candidates.groupBy(*_PAIR).agg(F.max("shared_sessions").alias("shared_sessions"))
 
 
+def _with_overlap(pairs: DataFrame, class_views: DataFrame) -> DataFrame:
+    """Add the long sessions that two classes share. Their meetings can only miss the shorter of their longest."""
+    own_is_shorter = F.col("longest") <= F.col("other_longest")
+    probes = {
+        "probe_class": F.when(own_is_shorter, F.col("other_class")).otherwise(F.col("class")),
+        "session_id": F.least("longest", "other_longest")["session_id"],
+    }
+    viewed = class_views.selectExpr("class AS probe_class", "session_id", "1 AS missed")
+    probed = pairs.withColumns(probes).join(viewed, list(probes), "left").fillna(0, ["met", "missed"])
+    return probed.withColumn("overlap", F.col("met") + F.col("missed"))
+
+
+def _best_partners(overlaps: DataFrame, classes: DataFrame, n: int) -> DataFrame:
+    """Each product's top partners by long sessions alone. There are ``n + 1``, as it may be among them itself."""
+    members = classes.selectExpr("class AS other_class", "product_id AS other_product_id")
+    leaders = top_per_key(members, ["other_class"], ["other_product_id"], n + 1)
+    offers = overlaps.where(F.col("overlap") >= _LEAST_SHARED).join(leaders, "other_class")
+    best = top_per_key(offers, ["class"], [F.desc("overlap"), "other_product_id"], n + 1)
+    lists = best.groupBy("class").agg(F.collect_list(F.struct("other_product_id", "overlap")).alias("partners"))
+    return lookup(classes, lists, "class", "inner").select("product_id", F.inline("partners"))
+
+
 def _meetings(class_views: DataFrame) -> DataFrame:
     """In how many sessions each pair of classes ``met``. A session with many classes is joined in slices."""
     slices = class_views.groupBy("session_id").agg(F.ceil(F.count("*") / _CLASSES_PER_SLICE).alias("slices"))

@@ -84,9 +84,13 @@ def materialized(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for the uses in a block. Their lineage stays, so a lost executor only costs time."""
+    """Compute ``rows`` once for the uses in a block. Their lineage stays, so a lost executor only costs time.
+
+    The cache is filled at once, so that two concurrent uses cannot both run a stream's stateful step.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -56,6 +56,7 @@ class AbandonedCarts:
 
     @property
     def alerts(self) -> Table:
+        """Where the alerts are written."""
         return self.lake.live("abandoned_carts", ALERTS)
 
     def start(self, silver: DataFrame, interval: timedelta | None = None) -> StreamingQuery:

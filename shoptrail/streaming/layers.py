@@ -17,6 +17,7 @@ from shoptrail.operators.dimensions import Dimensions
 from shoptrail.operators.facts import as_events, event_facts, purchase_facts
 from shoptrail.operators.messages import deliveries_to_bronze
 from shoptrail.schemas import PURCHASE, PURCHASE_FACTS
+from shoptrail.session import run_together
 from shoptrail.sources.lake import Lake
 from shoptrail.sources.storage import cached
 from shoptrail.sources.table import Table
@@ -33,12 +34,14 @@ def stream_to_silver(bronze: DataFrame, lake: Lake, interval: timedelta | None =
         absent = new_ids.join(stored.join(new_ids, "event_id", "left_semi"), "event_id", "left_anti")
         lake.silver.append(first_deliveries(valid).join(absent, "event_id", "left_semi"))
 
+    def quarantine(rows: DataFrame) -> None:
+        with cached(rejected_events(rows)) as rejected:
+            lake.quarantine.append_absent(rejected)
+
     def write_batch(batch: DataFrame, _: int) -> None:
         with cached(batch):
             rows, new_ids = split_sightings(batch)
-            merge(valid_events(rows), new_ids)
-            with cached(rejected_events(rows)) as rejected:
-                lake.quarantine.append_absent(rejected)
+            run_together(batch.sparkSession, lambda: merge(valid_events(rows), new_ids), lambda: quarantine(rows))
 
     return start_stream(with_sightings(bronze, valid_events(bronze)), write_batch, lake.progress("silver"), interval)
 
