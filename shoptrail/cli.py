@@ -58,7 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
     from_queue = ("queue", "--batch-size", "--segment-rows", "--every")
     command("ingest", _ingest, *from_queue)
     command("clean", _clean, "date", "hour", "--lateness")
-    command("repair", _repair, "since")
+    command("repair", _repair, "since", "--times-agree")
     command("gold", _gold, "date", "hour")
     command("backfill", _backfill, "first", "last", "--lateness")
     command("backfill-gold", _backfill_gold, "first", "last", "--name")
@@ -138,6 +138,7 @@ _ARGUMENTS = {
     "--batch-size": {"type": _positive, "default": DEFAULT_BATCH_SIZE, "help": "most messages in a batch"},
     "--segment-rows": {"type": _positive, "default": DEFAULT_SEGMENT_ROWS, "help": "most messages in a queue file"},
     "--lateness": {"type": _hours, "default": DEFAULT_LATENESS, "metavar": "HOURS", "help": "default: 3"},
+    "--times-agree": {"action": "store_true", "help": "copies keep their event's time, so read only those hours"},
     "--name": {"required": True, "help": "names the backfill; give it again to resume"},
     "--users": {"help": "Parquet batch of users, with a load_seq column"},
     "--products": {"help": "Parquet batch of products, with a load_seq column"},
@@ -177,7 +178,7 @@ def _clean(lake: Lake, args: Namespace) -> None:
 
 def _repair(lake: Lake, args: Namespace) -> None:
     """Merge recent arrivals into silver, however late they are, and rebuild their dates of gold."""
-    backfill.repair(lake.bronze.read, lake, _dimensions(lake, args), args.since)
+    backfill.repair(lake.bronze.read, lake, _dimensions(lake, args), args.since, args.times_agree)
 
 
 def _gold(lake: Lake, args: Namespace) -> None:

@@ -5,11 +5,12 @@ from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from itertools import batched, chain, groupby
 
+from shoptrail.operators.cleaning import valid_events
 from shoptrail.operators.dimensions import Dimensions
 from shoptrail.operators.facts import as_events
 from shoptrail.periods import DEFAULT_LATENESS, Period, PeriodReader, parse_date
 from shoptrail.plans.gold import build_gold, publish_gold
-from shoptrail.plans.silver import build_silver, merge_into_silver, quarantine_rejects, repair_silver
+from shoptrail.plans.silver import arrivals, build_silver, merge_into_silver, quarantine_rejects, repair_silver
 from shoptrail.session import run_together
 from shoptrail.sources import storage
 from shoptrail.sources.lake import Gold, Lake
@@ -35,13 +36,15 @@ def backfill(
     publish_gold(as_events(lake.silver.read(period)), lake.gold, dimensions, period)
 
 
-def repair(read_bronze: PeriodReader, lake: Lake, dimensions: Dimensions, since: datetime) -> None:
-    """Merge the arrivals from ``since`` on into silver, and rebuild gold for just the dates that hold any.
+def repair(
+    read_bronze: PeriodReader, lake: Lake, dimensions: Dimensions, since: datetime, times_agree: bool = False
+) -> None:
+    """Merge the arrivals from ``since`` on into silver, and rebuild gold for just their event dates.
 
-    The dates are found in silver, not in what this run added, so a rerun also completes a failed rebuild.
+    The dates are those of all valid arrivals, new or not, so a rerun also completes a failed rebuild.
     """
-    repair_silver(read_bronze, lake.silver, since)
-    recent = lake.silver.read().where(Period.since(since).contains("ingest_time"))
+    repair_silver(read_bronze, lake.silver, since, times_agree)
+    recent = valid_events(arrivals(read_bronze, Period.since(since)))
     # A broken clock can name a date at the very edge of the calendar, which no period can hold.
     dates = recent.select("event_date").where("event_date BETWEEN DATE '0001-01-02' AND DATE '9999-12-30'").distinct()
     for run in _consecutive(day for (day,) in dates.collect()):

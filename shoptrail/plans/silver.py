@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from shoptrail.operators.cleaning import clean_events, rejected_events
+from shoptrail.operators.cleaning import clean_events, rejected_events, valid_events
 from shoptrail.periods import DEFAULT_LATENESS, Period, PeriodReader
 from shoptrail.sources.table import Table
 
@@ -17,22 +17,22 @@ def build_silver(
     Only arrivals within ``lateness`` of the period are read; the margin before it is for fast client
     clocks. Events that arrive later still are left to `repair_silver`.
     """
-    silver.replace(clean_events(_arrivals(read_bronze, period.widened(lateness)), period), period)
+    silver.replace(clean_events(arrivals(read_bronze, period.widened(lateness)), period), period)
 
 
-def repair_silver(read_bronze: PeriodReader, silver: Table, since: datetime) -> None:
+def repair_silver(read_bronze: PeriodReader, silver: Table, since: datetime, times_agree: bool = False) -> None:
     """Merge everything that has arrived from ``since`` on into silver, however late it is."""
-    merge_into_silver(_arrivals(read_bronze, Period.since(since)), silver)
+    merge_into_silver(arrivals(read_bronze, Period.since(since)), silver, times_agree)
 
 
-def merge_into_silver(bronze: DataFrame, silver: Table) -> None:
+def merge_into_silver(bronze: DataFrame, silver: Table, times_agree: bool = False) -> None:
     """Add the events that silver lacks to their hours, as new files. No stored file is touched.
 
-    A copy may carry another time than its original, so ids are checked against all of silver. That
-    reads one column, and only the ids that also occur in ``bronze`` go on to the final join.
+    A copy may carry another time than its original, so ids are looked up in all of silver, which reads one
+    column of it. Where copies' ``times_agree``, only their own hours are read, however long the history is.
     """
-    stored = silver.read().select("event_id")
-    known = stored.join(bronze.select("event_id").distinct(), "event_id", "left_semi")
+    stored = silver.read_partitions(silver.partitions_of(valid_events(bronze))) if times_agree else silver.read()
+    known = stored.select("event_id").join(bronze.select("event_id").distinct(), "event_id", "left_semi")
     silver.append(clean_events(bronze).join(known, "event_id", "left_anti"))
 
 
@@ -41,5 +41,6 @@ def quarantine_rejects(read_bronze: PeriodReader, quarantine: Table, period: Per
     quarantine.replace(rejected_events(read_bronze(period)), period)
 
 
-def _arrivals(read_bronze: PeriodReader, period: Period) -> DataFrame:
+def arrivals(read_bronze: PeriodReader, period: Period) -> DataFrame:
+    """Exactly the bronze rows that arrived in a period, which need not be whole hours."""
     return read_bronze(period).where(period.contains("ingest_time"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.sources.queue import DEFAULT_BATCH_SIZE, FileQueue
-from shoptrail.sources.storage import new_workspace
+from shoptrail.sources.storage import new_workspace, shared_folder, staging_folder
 
 _SEGMENT_ROWS = 1_000_000
 
@@ -25,12 +25,13 @@ def replay_in_order(
     first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
     if first is None:
         return
-    queue = FileQueue(spark, new_workspace(spark, "replay"), _SEGMENT_ROWS, dict(rows.dtypes))
     span = (last - first) // batches + 1
-    for begin in range(first, last + 1, span):
-        lower, upper = (F.timestamp_micros(F.lit(bound)) for bound in (begin, begin + span))
-        queue.publish(rows.where((time >= lower) & (time < upper)))
-        start(queue.stream(batch_size=None)).awaitTermination()
+    with staging_folder(spark, shared_folder(spark)) as folder:
+        queue = FileQueue(spark, folder, _SEGMENT_ROWS, dict(rows.dtypes))
+        for begin in range(first, last + 1, span):
+            lower, upper = (F.timestamp_micros(F.lit(bound)) for bound in (begin, begin + span))
+            queue.publish(rows.where((time >= lower) & (time < upper)))
+            start(queue.stream(batch_size=None)).awaitTermination()
 
 
 def backlog_stream(deliveries: DataFrame, batch_size: int | None = None) -> DataFrame:

@@ -85,6 +85,14 @@ class TestSilver:
         assert before < repaired == data_files(lake.silver)
         assert_matches_sql(lake.silver.read(), operators_sql.CLEAN_EVENTS, awkward_dir)
 
+    def test_a_repair_that_trusts_event_times_reads_no_other_hour(self, spark, lake):
+        stored = [event("a", "search", "08:30"), event("b", "search", "09:30")]
+        merge_into_silver(bronze_frame(spark, *stored), lake.silver)
+        (other_hour,) = data_files(lake.silver, "event_date=2025-03-28/event_hour=8")
+        other_hour.write_text("deliberately not Parquet, so that reading it would fail")
+        merge_into_silver(bronze_frame(spark, stored[1], event("c", "search", "09:31")), lake.silver, times_agree=True)
+        assert column(lake.silver.read(Period.hour("2025-03-28", 9)), "event_id") == ["b", "c"]
+
 
 class TestGold:
     def test_all_three_tables_hold_their_facts(self, lake, awkward, awkward_dir):

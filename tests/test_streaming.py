@@ -3,6 +3,7 @@
 import json
 from datetime import timedelta
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from shoptrail.operators.cleaning import event_time_partitions, rejected_events
 from shoptrail.operators.messages import events_to_bronze
 from shoptrail.sources.queue import FileQueue
 from shoptrail.sources.table import Table
-from shoptrail.streaming import aggregates, carts, deduplication, ingest, layers, sql
+from shoptrail.streaming import aggregates, carts, deduplication, ingest, layers, queries, sql
 from shoptrail.streaming.replay import replay_in_order
 from tests.helpers import (
     assert_matches_sql,
@@ -128,6 +129,31 @@ class TestRestarts:
         assert_matches_sql(watch.alerts.read().select(*carts.ALERTS), sql.ABANDONED_CARTS, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.stream_clean_to_silver, operators_sql.CLEAN_EVENTS),
+        (queries.stream_trending_products, sql.TRENDING_PRODUCTS),
+    ],
+    ids=["silver", "trending"],
+)
+def test_a_batch_whose_cached_blocks_are_lost_is_recomputed_alike(spark, awkward_dir, query, statement):
+    """A lost executor takes its cached blocks along, and Spark then runs the stateful step again."""
+    frame_type = type(spark.range(1))
+    count, lost = frame_type.count, []
+
+    def count_and_lose_blocks(rows):
+        result = count(rows)
+        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+            spark.sparkContext._jsc.sc().env().blockManager().removeRdd(rdd_id)
+            lost.append(rdd_id)
+        return result
+
+    with patch.object(frame_type, "count", count_and_lose_blocks):
+        assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
+    assert lost
+
+
 class TestAcrossBatches:
     def test_ids_are_remembered_for_the_horizon_and_then_forgotten(self, lake, feed):
         def start(stream):
