@@ -10,6 +10,7 @@ from shoptrail.functions.times import micros_between, utc_date
 from shoptrail.operators.dimensions import enrich_with_products
 from shoptrail.operators.sequences import followed_within, running_max, time_block
 from shoptrail.schemas import CART_ADD, PURCHASE, VIEW
+from shoptrail.sources.storage import materialized
 
 
 def ordered_session_funnel(events: DataFrame) -> DataFrame:
@@ -39,9 +40,8 @@ def purchase_product_attribution(events: DataFrame, products: DataFrame) -> Data
     product, session = F.col("product_id"), F.col("session_id")
     is_cart_add = is_type(CART_ADD) & product.isNotNull() & session.isNotNull()
     needs_cart = is_type(PURCHASE) & product.isNull() & session.isNotNull()
-    steps = events.where(is_cart_add | is_type(PURCHASE)).select(
-        "session_id", "event_timestamp", "event_id", "event_type", "product_id", "amount"
-    )
+    columns = ("session_id", "event_timestamp", "event_id", "event_type", "product_id", "amount")
+    steps = materialized(events.where(is_cart_add | is_type(PURCHASE)).select(*columns))
     cart_add = F.when(is_cart_add, F.struct("event_timestamp", "event_id", "product_id"))
     with_cart = running_max(steps, ["session_id"], time_block(), ["event_timestamp"], {"latest_add": cart_add})
     from_cart = F.when(needs_cart, F.col("latest_add.product_id"))
@@ -64,7 +64,8 @@ def abandoned_cart_products(
     events: DataFrame, products: DataFrame, wait: timedelta = timedelta(hours=24)
 ) -> DataFrame:
     """Per product, the cart adds after which the user bought nothing within ``wait``, and their list value."""
-    signed_in = events.where(F.col("user_id").isNotNull())
+    columns = ("user_id", "event_timestamp", "event_type", "product_id", "quantity")
+    signed_in = materialized(events.where(F.col("user_id").isNotNull() & is_type(CART_ADD, PURCHASE)).select(*columns))
     adds = signed_in.where(is_type(CART_ADD) & F.col("product_id").isNotNull())
     abandoned, quantity = ~F.col("converted"), F.col("quantity")
     totals = (

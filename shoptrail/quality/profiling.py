@@ -7,7 +7,8 @@ from shoptrail.functions.events import is_type
 from shoptrail.operators.messages import parse_object
 from shoptrail.schemas import EVENT_TYPES, MESSAGE
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# The closing quote is optional, so that a string that was cut off is not scanned again from every quote in it.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 # The kinds of JSON value by their first character, once strings are marked with an "s". The rest are numbers.
 _JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
@@ -18,7 +19,7 @@ def message_field_drift(deliveries: DataFrame) -> DataFrame:
     Read as text, ``"12"`` and ``12`` look alike, so every string in the body is marked before it is parsed.
     A key that an object repeats counts once, by its last value.
     """
-    marked = deliveries.withColumn("body", F.regexp_replace("body", _JSON_STRING, '"s$1"'))
+    marked = deliveries.withColumn("body", F.regexp_replace("body", _JSON_STRING, '"s$1'))
     keys = F.map_keys("object")
     members = (
         parse_object(marked, "body", "map<string,string>", "object")

@@ -16,6 +16,7 @@ from shoptrail.operators.messages import stamp_arrival
 from shoptrail.operators.ranking import first_per_key
 from shoptrail.periods import DEFAULT_LATENESS
 from shoptrail.schemas import MESSAGE, PURCHASE
+from shoptrail.sources.storage import materialized
 
 _LOSSES = ("missing_id", "unknown_type", "bad_time", "out_of_window")
 
@@ -69,7 +70,8 @@ def layer_reconciliation(bronze: DataFrame, lateness: timedelta = DEFAULT_LATENE
 
 def revenue_double_counting(silver: DataFrame) -> DataFrame:
     """Each day's purchases counted three ways: per delivery, per event and per order."""
-    deliveries = as_events(silver.where(is_type(PURCHASE)))
+    columns = ("event_id", "order_id", "event_timestamp", "ingest_timestamp", "event_date", "amount")
+    deliveries = materialized(as_events(silver.where(is_type(PURCHASE))).select(*columns))
     events = first_per_key(deliveries, ["event_id"], ["ingest_timestamp"])
     own_order = F.when(F.col("order_id").isNull(), F.col("event_id"))
     orders = first_per_key(events, ["order_id", own_order], ["event_timestamp", "event_id"])

@@ -181,7 +181,7 @@ class Table:
                     yield f"{folder}/{self.hour_column}={hour}"
 
     def _values_in(self, folder: str, column: str) -> list[str]:
-        """The values of a partition column. Anything else in the folder is neither read nor replaced."""
+        """The values of a partition column. Anything else in the folder is never replaced."""
         names = (name.partition("=") for name in storage.list_names(self.spark, folder))
         return [value for prefix, _, value in names if prefix == column and value]
 

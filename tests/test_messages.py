@@ -48,6 +48,15 @@ def test_a_repeated_key_counts_once_by_its_last_value(spark):
     assert drift == [("city", "string", True, 1), ("x", "object", False, 1)]
 
 
+def test_a_very_long_value_is_processed_whole(spark):
+    text = 'a "quoted" word\n' * 100_000
+    deliveries = deliveries_frame(spark, json.dumps({"items": text, "amount": 1}))
+    assert rows(decode_events(deliveries), "items", "amount") == [(text, 1.0)]
+    assert rows(message_field_drift(deliveries), "json_type") == [("number",), ("string",)]
+    cut_off = deliveries.withColumn("body", F.expr("left(body, length(body) - 100)"))
+    assert message_field_drift(cut_off).isEmpty()
+
+
 def test_filters_on_decoded_fields_do_not_parse_the_body_again(spark, sample_dir):
     rejected = rejected_events(deliveries_to_bronze(Extract(spark, sample_dir).deliveries()))
     assert executed_plan(rejected.where(F.col("city") != "")).count("from_json") == 1
