@@ -65,7 +65,7 @@ def _popular_votes(known: DataFrame, active: DataFrame, n: int) -> DataFrame:
     """For each user, the top of the popularity chart, far enough down to hold ``n`` products they do not know."""
     users = F.col("users")
     audiences = known.groupBy("product_id").agg(F.count("*").alias("users")).join(active, "product_id")
-    # Most products tie on a handful of users, so ties are spread over blocks of their own.
+    # One block per audience size keeps the blocks few. Most products tie on a small size, so ties are split up.
     block = F.struct(-users, F.pmod(F.xxhash64("product_id"), F.lit(_TIE_BLOCKS)))
     chart = running_sum(audiences, [], block, ["product_id"], {"position": F.lit(1)})
 

@@ -24,8 +24,8 @@ TABLES = {
     "incoming_products": {"load_seq": "bigint", **schemas.PRODUCTS},
 }
 
-_USERS = ["", "U_hot", "u_hot", "U_é", "U_😀", "U_￮", *(f"U_{n}" for n in range(40))]
-_PRODUCTS = ["", "P_hot", "P_hot ", "P_😀", "P_￮", *(f"P_{n}" for n in range(25))]
+_USERS = ["", "U_hot", "u_hot", "U_é", "U_😀", "U_\uffee", *(f"U_{n}" for n in range(40))]
+_PRODUCTS = ["", "P_hot", "P_hot ", "P_😀", "P_\uffee", *(f"P_{n}" for n in range(25))]
 _AMOUNTS = [None, 0.0, -0.0, 1.005, -2.675, 0.1 + 0.2, 19.99, 250.0, 1234.565, 1e10, float("nan"), float("inf")]
 _STEPS = [0, 0, 1, 59, 899, 900, 1799, 1800, 1801, 3599, 3600, 5400]
 _DELAYS = [0, 0, 3, 3, 3, 70, 3600, 10_800, 10_801, -5, -10_800, -10_801, 15_000, 90_000]
@@ -110,7 +110,7 @@ def _event(chance: random.Random, event_id: str, starts: list[str]) -> dict:
         "ingest_source": chance.choice([None, "site", "app"]),
         "device_type": chance.choice([None, "web", "Web", "ios", ""]),
         "ip": chance.choice([None, "", "S_1", *(f"192.0.2.{n}" for n in range(9))]),
-        "user_agent": chance.choice([None, 'says "hi"\\\n\r ', "agent 😀"]),
+        "user_agent": chance.choice([None, 'says "hi"\\\n\r\u2028', "agent 😀"]),
         "country": chance.choice([None, "", "XA", "xa"]),
         "city": chance.choice([None, "Alder", "Birch "]),
         "product_id": _often(chance, "P_hot", _PRODUCTS),
@@ -122,7 +122,7 @@ def _event(chance: random.Random, event_id: str, starts: list[str]) -> dict:
         "currency": chance.choice([None, "XTS"]),
         "payment_method": chance.choice([None, "card", "cod"]),
         "items": chance.choice([None, '[{"quantity":1}]']),
-        "search_term": chance.choice([None, "", " \t", "Red  Kettle", "red\nkettle ", "CAFÉ", "café", " café"]),
+        "search_term": chance.choice([None, "", " \t", "Red  Kettle", "red\nkettle ", "CAFÉ", "café", "\u00a0café"]),
         "results_count": chance.choice([None, 0, 12]),
         "ingest_time": arrived,
         "event_time_ts": happened,

@@ -3,6 +3,7 @@
 import json
 from datetime import timedelta
 from functools import partial
+from itertools import pairwise
 from unittest.mock import patch
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from shoptrail import schemas
 from shoptrail.operators import sql as operators_sql
 from shoptrail.operators.cleaning import event_time_partitions, rejected_events
+from shoptrail.operators.deduplication import first_deliveries
 from shoptrail.operators.messages import events_to_bronze
 from shoptrail.sources.queue import FileQueue
 from shoptrail.sources.table import Table
@@ -165,6 +167,13 @@ class TestAcrossBatches:
         assert feed(start, event("c", "search", "15:01")) == [2]
         assert column(deduplication.deduplicated_table(lake).read(), "event_id") == ["a", "ancient", "b", "c"]
 
+    def test_over_many_batches_a_copy_can_only_return_after_the_horizon(self, lake, awkward, awkward_dir):
+        replay_in_order(awkward.bronze(), "ingest_time", partial(deduplication.stream_deduplicate, lake=lake), 9)
+        stored = deduplication.deduplicated_table(lake).read().drop("ingest_date")
+        assert_matches_sql(first_deliveries(stored), sql.FIRST_DELIVERIES, awkward_dir)
+        pauses = [b[1] - a[1] for a, b in pairwise(rows(stored, "event_id", "ingest_time")) if a[0] == b[0]]
+        assert pauses and min(pauses) > timedelta(hours=24)
+
     def test_silver_that_a_batch_job_wrote_is_not_doubled(self, spark, lake, feed):
         def start(stream):
             return layers.stream_to_silver(events_to_bronze(stream), lake)
