@@ -5,18 +5,23 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.columns import or_empty, word_count
 from shoptrail.llm.corpus import Corpus
+from shoptrail.llm.extraction import extract_main_text
+from shoptrail.llm.language_model import score_documents, train_language_model
 from shoptrail.llm.mixing import Recipe, plan_mix
+from shoptrail.llm.near_duplicates import duplicate_classes
 from shoptrail.llm.packing import pack_documents
 from shoptrail.llm.sharding import assign_shards, even_tree, place
 from shoptrail.llm.token_counts import with_token_counts
 from shoptrail.llm.tokenizing import tokenizer_file
 from shoptrail.llm.top_k import quantize, top_k_search
+from shoptrail.llm.toxicity import train_severity_model, with_toxicity
 from shoptrail.sources.storage import materialized
 
 RECIPE = Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 1024
 PACKING_TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 2, 4096
 SHARDS, RECORD_HEADER_BYTES = 40, 16
+FOLDS, HELD_OUT_FOLD = 7, 2
 VECTOR_SCALE, QUERY_STRIDE, NEIGHBOURS = 256, 50, 5
 
 
@@ -61,3 +66,31 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product after quantization."""
     vectors = Corpus(spark, folder).embeddings().select("vec_id", quantize("embedding", VECTOR_SCALE).alias("vector"))
     return top_k_search(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, NEIGHBOURS)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is toxic and how severely, by a model learnt from the corpus's labels."""
+    corpus = Corpus(spark, folder)
+    docs = corpus.documents()
+    scored = with_toxicity(docs, train_severity_model(docs, corpus.labels()))
+    return scored.select("doc_id", "toxic", "severity", "grade", "toxic_probability")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, and its length in code points."""
+    return extract_main_text(Corpus(spark, folder).pages()).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document under a model that has learnt from all but one fold of them."""
+    docs = Corpus(spark, folder).documents()
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    scores = score_documents(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies, named after its least id."""
+    return duplicate_classes(Corpus(spark, folder).documents())
