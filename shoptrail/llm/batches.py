@@ -1,8 +1,6 @@
 """Running numpy code over Arrow batches of text, with working memory bounded by bytes rather than rows."""
 
-import os
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.functions.runs import balanced_ranges
 from shoptrail.llm.columns import or_empty
+from shoptrail.session import expose_library
 
 BATCH_BYTES = 1 << 20
 
@@ -48,15 +48,6 @@ def map_batches(
     return rows.mapInArrow(function, schema)
 
 
-def expose_library(spark: SparkSession) -> None:
-    """Let Python workers import the library from a checkout. Workers on other machines need ``--py-files``."""
-    root = str(Path(__file__).resolve().parents[2])
-    environment = spark.sparkContext.environment
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
-
-
 def in_text_batches(batches: Iterator[pa.RecordBatch], batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """A task's rows again, in batches bounded by the bytes of their ``text``."""
     for batch in batches:
@@ -69,35 +60,9 @@ def text_batches(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[sl
     return balanced_ranges(np.diff(utf8_buffer(texts)[1]) + _ROW_BYTES, batch_bytes)
 
 
-def balanced_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive ranges of items that fill ``limit`` as far as possible, each with at least one item."""
-    bounds = offsets_of(sizes)
-    start = 0
-    while start < len(sizes):
-        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
-        yield slice(start, stop)
-        start = stop
-
-
 def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls, end to end and not copied, and the offsets that delimit each text."""
     _, offset_buffer, data = texts.buffers()
     width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     offsets = np.frombuffer(offset_buffer, width, texts.offset + len(texts) + 1)[texts.offset :].astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def offsets_of(sizes: np.ndarray) -> np.ndarray:
-    """Where each of some consecutive runs begins, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
-def owners_of(sizes: np.ndarray) -> np.ndarray:
-    """For every item of some consecutive runs, the number of its run."""
-    return np.repeat(np.arange(len(sizes)), sizes)
-
-
-def positions_of(sizes: np.ndarray) -> np.ndarray:
-    """For every item of some consecutive runs, its position in its run."""
-    offsets = offsets_of(sizes)
-    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from shoptrail.llm.batches import positions_of, utf8_buffer
+from shoptrail.functions.runs import positions_of
+from shoptrail.llm.batches import utf8_buffer
 
 WHITE_SPACE = b" \t\n\v\f\r"
 

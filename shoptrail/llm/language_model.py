@@ -19,15 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import (
-    in_text_batches,
-    map_batches,
-    map_texts,
-    offsets_of,
-    owners_of,
-    positions_of,
-    valid_text,
-)
+from shoptrail.functions.runs import offsets_of, owners_of, positions_of
+from shoptrail.llm.batches import in_text_batches, map_batches, map_texts, valid_text
 from shoptrail.llm.hashing import Words, mix
 from shoptrail.llm.maxent import BRANCHES, UNITS, MaxEnt
 from shoptrail.operators.joins import lookup

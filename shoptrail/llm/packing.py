@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.llm.batches import in_text_batches, map_batches, offsets_of, owners_of, positions_of, valid_text
+from shoptrail.functions.runs import offsets_of, owners_of, positions_of
+from shoptrail.llm.batches import in_text_batches, map_batches, valid_text
 from shoptrail.llm.differencing import fill_windows
 from shoptrail.llm.tokenizing import LOOKUP_BYTES, Encoder
 

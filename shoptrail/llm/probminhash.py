@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shoptrail.llm.batches import offsets_of, owners_of, positions_of
+from shoptrail.functions.runs import offsets_of, owners_of, positions_of
 from shoptrail.llm.hashing import GOLDEN, Words, count_per_text, mix
 
 _REGISTER_BITS = np.uint64(20)

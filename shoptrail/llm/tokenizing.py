@@ -15,7 +15,8 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from shoptrail.llm.batches import balanced_ranges, offsets_of, utf8_buffer
+from shoptrail.functions.runs import balanced_ranges, offsets_of
+from shoptrail.llm.batches import utf8_buffer
 
 LOOKUP_BYTES = 8 << 20
 

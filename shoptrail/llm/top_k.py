@@ -14,7 +14,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import map_batches, owners_of, positions_of
+from shoptrail.functions.runs import owners_of, positions_of
+from shoptrail.llm.batches import map_batches
 from shoptrail.operators.ranking import top_per_key
 from shoptrail.sources.storage import materialized, new_workspace
 

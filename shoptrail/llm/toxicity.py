@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import in_text_batches, map_batches, map_texts, offsets_of, owners_of, valid_text
+from shoptrail.functions.runs import offsets_of, owners_of
+from shoptrail.llm.batches import in_text_batches, map_batches, map_texts, valid_text
 from shoptrail.llm.hashing import WHITE_SPACE, Words, count_per_text, mix
 from shoptrail.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from shoptrail.operators.ranking import first_per_key

@@ -13,7 +13,7 @@ from shoptrail.llm.dom import ARTICLE, FURNITURE, HEADINGS, MAIN, PROSE, Layout
 
 # A slot is template if its text is at most this novel, relative to the article's.
 _TEMPLATE_NOVELTY = 0.5
-_MOSTLY_LINKS = 0.7
+_MOSTLY_LINKS = 0.5
 _ENOUGH_PAGES = 5
 _NEARLY_ALL_PAGES = 0.9
 
