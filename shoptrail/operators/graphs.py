@@ -16,18 +16,20 @@ _STEPS_PER_PASS = 6
 _MOST_PASSES = 200
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, ranked_passes: int = 0) -> DataFrame:
     """The ``component`` of each ``vertex`` of the undirected edges ``(a, b)``, named after one of its vertices.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every vertex merges into
     the neighbour, or itself, with the least hash. That shrinks the graph by a constant factor on average,
-    so even a long chain takes a logarithmic number of passes.
+    so even a long chain takes a logarithmic number of passes. So does a star. If the hubs of the graph have the
+    greatest ids, let the first ``ranked_passes`` merge into the greatest id instead, which folds a star at once.
     """
     merges = []
     for seed in count():
         neighbours = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("vertex", "neighbour"))
         own, other = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in neighbours.columns)
-        merged = materialized(neighbours.groupBy("vertex").agg(F.min(F.least(own, other))["id"].alias("component")))
+        target = F.max(F.greatest(*neighbours.columns)) if seed < ranked_passes else F.min(F.least(own, other))["id"]
+        merged = materialized(neighbours.groupBy("vertex").agg(target.alias("component")))
         merges.append(merged)
         ends = lookup(lookup(edges, merged.toDF("a", "new_a"), "a"), merged.toDF("b", "new_b"), "b")
         crossing = ends.where(F.col("new_a") != F.col("new_b"))
