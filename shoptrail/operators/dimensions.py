@@ -59,9 +59,9 @@ def enrich(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
     return enrich_with_products(enrich_with_users(rows, dimensions.users), dimensions.products)
 
 
-def lacks_attributes(spec: DimensionSpec) -> Column:
-    """Whether a fact names a key that the dimension did not hold when the fact was built."""
-    return F.col(spec.key).isNotNull() & F.col(f"{spec.name}_{spec.inherited[0]}").isNull()
+def lacks_attributes(*specs: DimensionSpec) -> str:
+    """The SQL condition that a fact names a key which one of the dimensions did not hold when the fact was built."""
+    return " OR ".join(f"{spec.key} IS NOT NULL AND {spec.name}_{spec.inherited[0]} IS NULL" for spec in specs)
 
 
 def fill_attributes(facts: DataFrame, table: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -88,6 +88,12 @@ def insert_if_absent(current: DataFrame, incoming: DataFrame, spec: DimensionSpe
     return current.unionByName(absent_rows(current, incoming, spec))
 
 
+def overlay(primary: Dimensions, additions: Dimensions) -> Dimensions:
+    """The ``primary`` users and products, and those of ``additions`` whose keys they lack."""
+    tables = zip(SPECS, primary, additions, strict=True)
+    return Dimensions._make(first.unionByName(more.join(first, spec.key, "left_anti")) for spec, first, more in tables)
+
+
 def active_keys(table: DataFrame, spec: DimensionSpec, n: int = 500) -> DataFrame:
     """The ``n`` least keys of a dimension's active rows."""
     keys = table.where("is_active").select(F.lit(spec.name).alias("dimension"), F.col(spec.key).alias("active_key"))

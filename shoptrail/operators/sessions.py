@@ -52,11 +52,16 @@ def session_conversion_ratio(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("conversion_rate", ratio.cast(SESSION_FACTS["conversion_rate"]))
 
 
-def session_slices(events: DataFrame, users: DataFrame) -> DataFrame:
-    """The session measures at a finer grain: split by clock hour and device as well."""
-    slices = events.groupBy(*SLICE_KEY).agg(*_measures())
-    measures = slices.columns[len(SLICE_KEY) :]
-    return enrich_with_users(slices, users).select(
+def session_slices(events: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """The session measures at a finer grain: split by clock hour and device as well.
+
+    The user attributes come from ``users``, or without those from the events themselves.
+    """
+    key = [*SLICE_KEY, *(_USER_ATTRIBUTES if users is None else ())]
+    slices = events.groupBy(*key).agg(*_measures())
+    measures = slices.columns[len(key) :]
+    described = slices if users is None else enrich_with_users(slices, users)
+    return described.select(
         "event_date", "event_hour", "session_id", "user_id", *_USER_ATTRIBUTES, "device_type", *measures
     )
 

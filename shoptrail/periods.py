@@ -87,6 +87,10 @@ class Period:
         """All of every date that the period touches."""
         return Period.days(self.first.date(), self.last.date())
 
+    def touches(self, day: str) -> bool:
+        """Whether any of a UTC date, written as in a partition's name, lies in the period."""
+        return str(self.first.date()) <= day <= str(self.last.date())
+
     def is_whole(self, unit: timedelta) -> bool:
         """Whether the period is made of whole UTC hours or days."""
         return not any((bound - midnight(self.first.date())) % unit for bound in (self.start, self.end))
@@ -98,5 +102,26 @@ class Period:
         return (F.col(column) >= start) & (F.col(column) < end)
 
 
+@dataclass(frozen=True)
+class Dates:
+    """Whole UTC dates, written as in a partition's name.
+
+    Unlike a period they may have gaps, and may lie beyond Python's calendar, where a broken clock can put an event.
+    """
+
+    names: frozenset[str]
+
+    def whole_days(self) -> Dates:
+        """These dates."""
+        return self
+
+    def touches(self, day: str) -> bool:
+        """Whether a date is one of them."""
+        return day in self.names
+
+
+# The part of a table to read or replace; None is all of it.
+Scope = Period | Dates | None
+
 # A job's input: gives at least the rows of a period, reading as little else as it can, or all rows for None.
 PeriodReader = Callable[[Period | None], DataFrame]

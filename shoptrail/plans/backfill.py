@@ -5,11 +5,13 @@ from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from itertools import batched, chain, groupby
 
+from pyspark.sql import functions as F
+
 from shoptrail.operators.cleaning import valid_events
 from shoptrail.operators.dimensions import Dimensions
 from shoptrail.operators.facts import as_events
-from shoptrail.periods import DEFAULT_LATENESS, Period, PeriodReader, parse_date
-from shoptrail.plans.gold import build_gold, publish_gold
+from shoptrail.periods import DEFAULT_LATENESS, Dates, Period, PeriodReader, parse_date
+from shoptrail.plans.gold import build_gold, build_gold_dates, publish_gold
 from shoptrail.plans.silver import arrivals, build_silver, merge_into_silver, quarantine_rejects, repair_silver
 from shoptrail.session import run_together
 from shoptrail.sources import storage
@@ -45,11 +47,11 @@ def repair(
     """
     repair_silver(read_bronze, lake.silver, since, times_agree)
     recent = valid_events(arrivals(read_bronze, Period.since(since)))
-    # A broken clock can name a date at the very edge of the calendar, which no period can hold.
-    dates = recent.select("event_date").where("event_date BETWEEN DATE '0001-01-02' AND DATE '9999-12-30'").distinct()
-    for run in _consecutive(day for (day,) in dates.collect()):
-        build_gold(lake.silver.read, lake.gold, dimensions, Period.days(run[0], run[-1]))
-        _log.info("rebuilt gold from %s through %s", run[0], run[-1])
+    names = recent.select("event_date").distinct().select(F.col("event_date").cast("string"))
+    dates = Dates(frozenset(name for (name,) in names.collect()))
+    if dates.names:
+        build_gold_dates(lake.silver, lake.gold, dimensions, dates)
+        _log.info("rebuilt %d dates of gold", len(dates.names))
 
 
 def catch_up(lake: Lake, dimensions: Dimensions) -> None:
@@ -89,9 +91,3 @@ def backfill_gold(
             storage.touch(spark, f"{progress}/{step[0]}_{step[-1]}")
             _log.info("gold is finished from %s through %s", step[0], step[-1])
     return list(chain.from_iterable(outstanding))
-
-
-def _consecutive(dates: Iterable[date]) -> list[list[date]]:
-    """Distinct dates as runs without a gap, oldest first."""
-    runs = groupby(enumerate(sorted(dates)), key=lambda entry: entry[1].toordinal() - entry[0])
-    return [[day for _, day in run] for _, run in runs]

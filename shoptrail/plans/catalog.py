@@ -24,7 +24,7 @@ def register_gold(lake: Lake, schema: str = DEFAULT_SCHEMA) -> list[str]:
     tables = {f"{schema}.{name}": table for name, table in lake.gold._asdict().items()}
     for name, table in tables.items():
         storage.make_folder(lake.spark, table.path)
-        _register(lake.spark, name, table.path, table.schema, table.partition_columns)
+        _register(lake.spark, name, table.path, table.stored_schema, table.folder_columns)
     return list(tables)
 
 

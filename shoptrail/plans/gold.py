@@ -1,5 +1,6 @@
 """Silver to gold."""
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,8 @@ from shoptrail.operators.cleaning import parse_times, restrict_to_period
 from shoptrail.operators.dimensions import SPECS, Dimensions, fill_attributes, lacks_attributes
 from shoptrail.operators.facts import as_events, event_facts, purchase_facts
 from shoptrail.operators.ranking import first_per_key
-from shoptrail.operators.sessions import session_facts
-from shoptrail.periods import Period, PeriodReader
+from shoptrail.operators.sessions import session_facts, session_slices
+from shoptrail.periods import Dates, Period, PeriodReader, Scope
 from shoptrail.session import run_together
 from shoptrail.sources.lake import Gold
 from shoptrail.sources.storage import materialized
@@ -26,11 +27,16 @@ def build_gold(read_silver: PeriodReader, gold: Gold, dimensions: Dimensions, pe
     days = period.whole_days() if period else None
     silver = parse_times(read_silver(days))
     timed = restrict_to_period(silver, days) if days else silver.dropna(subset=["event_time_ts"])
-    firsts = first_per_key(timed, ["event_id", utc_date("event_time_ts")], ["ingest_time_ts"])
-    publish_gold(as_events(firsts), gold, dimensions, period if gold.facts_events.hour_column else days)
+    publish_gold(_daily_events(timed), gold, dimensions, period if gold.facts_events.hour_column else days)
 
 
-def publish_gold(events: DataFrame, gold: Gold, dimensions: Dimensions, period: Period | None = None) -> None:
+def build_gold_dates(silver: Table, gold: Gold, dimensions: Dimensions, dates: Dates) -> None:
+    """Like `build_gold`, in one run, for any set of a stored silver layer's dates."""
+    timed = parse_times(silver.read(dates)).dropna(subset=["event_time_ts"])
+    publish_gold(_daily_events(timed), gold, dimensions, dates)
+
+
+def publish_gold(events: DataFrame, gold: Gold, dimensions: Dimensions, period: Scope = None) -> None:
     """Replace the period in the three fact tables.
 
     Purchases and sessions are made from the event facts as stored. The joins thus run once, and all three
@@ -46,10 +52,17 @@ def publish_gold(events: DataFrame, gold: Gold, dimensions: Dimensions, period:
     )
 
 
-def refresh_gold(gold: Gold, dimensions: Dimensions) -> None:
+def publish_session_slices(gold: Gold, slices: Table, period: Period | None = None) -> None:
+    """Replace the period in the table of sessions by hour and device, from the stored event facts."""
+    scope = period if period is None or slices.hour_column else period.whole_days()
+    slices.replace(session_slices(gold.facts_events.read(scope)), scope)
+
+
+def refresh_gold(gold: Iterable[Table], dimensions: Dimensions) -> None:
     """Fill in the stored facts whose user or product was unknown when they were built and is known now.
 
-    Only partitions that hold such a fact are rewritten, and all other facts keep their values.
+    Only partitions that hold such a fact are rewritten, and all other facts keep their values. In a lake that keeps
+    unresolved facts apart, no file of the others is read or written.
     """
     for table in gold:
         table.recover()
@@ -57,9 +70,13 @@ def refresh_gold(gold: Gold, dimensions: Dimensions) -> None:
             _refresh(table, dimensions)
 
 
+def _daily_events(silver: DataFrame) -> DataFrame:
+    return as_events(first_per_key(silver, ["event_id", utc_date("event_time_ts")], ["ingest_time_ts"]))
+
+
 def _refresh(table: Table, dimensions: Dimensions) -> None:
     sources = [(spec, rows) for spec, rows in zip(SPECS, dimensions, strict=True) if spec.key in table.schema]
-    stored = table.read()
+    stored = table.read_apart()
     gaps = (
         stored.where(lacks_attributes(spec))
         .select(*table.partition_columns, spec.key)
@@ -72,7 +89,7 @@ def _refresh(table: Table, dimensions: Dimensions) -> None:
     partitions = table.partitions_of(fillable)
     if not partitions:
         return
-    facts = table.read_partitions(partitions)
+    facts = stored.where(table.partition_name.isin(sorted(partitions)))
     for spec, dimension in sources:
         newcomers = dimension.join(fillable.select(F.col("key").alias(spec.key)).distinct(), spec.key, "left_semi")
         facts = fill_attributes(facts, newcomers, spec)

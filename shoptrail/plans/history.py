@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.events import is_type
 from shoptrail.functions.numbers import MONEY_TOTAL, total
 from shoptrail.operators.dimensions import enrich_with_products
 from shoptrail.operators.facts import distinct_purchases
+from shoptrail.operators.joins import lookup
 from shoptrail.periods import Period
-from shoptrail.schemas import Schema, conform, ddl
+from shoptrail.schemas import PURCHASE, Schema, conform, ddl
 from shoptrail.session import run_together
 from shoptrail.sources.storage import materialized
 from shoptrail.sources.versions import Versions
@@ -81,12 +83,15 @@ def merge_purchase_history(store: Versions, batch: int, silver: DataFrame, produ
 
 
 def merge_arrivals_through(store: Versions, day: date, silver: DataFrame, products: DataFrame) -> None:
-    """Merge, as one batch numbered YYYYMMDD, the rows that arrived after the last such batch and through ``day``."""
-    arrival = F.col("ingest_time_ts")
-    arrivals = silver.where(arrival < F.lit(Period.days(day).end))
-    if merged := store.complete():
-        arrivals = arrivals.where(arrival >= F.lit(Period.days(date.fromisoformat(str(max(merged)))).end))
-    merge_purchase_history(store, int(f"{day:%Y%m%d}"), arrivals, products)
+    """Merge, as one batch numbered YYYYMMDD, the purchases that arrived through ``day`` and are not merged yet.
+
+    They are found by their ids rather than their arrival, since a repair can add rows to silver long after it.
+    """
+    arrivals = silver.where(F.col("ingest_time_ts") < F.lit(Period.days(day).end))
+    purchase_ids = arrivals.where(is_type(PURCHASE)).select("event_id").distinct()
+    gained = purchase_ids.join(store.read_all("seen", _SEEN), "event_id", "left_anti")
+    batch = materialized(lookup(arrivals, materialized(gained), "event_id", "left_semi"))
+    merge_purchase_history(store, int(f"{day:%Y%m%d}"), batch, products)
 
 
 def _merged_measures() -> list[Column]:

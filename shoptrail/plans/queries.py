@@ -127,13 +127,13 @@ def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_gold_after_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the event facts, load both dimensions, refresh the facts, and return those that were filled in."""
-    extract, lake = Extract(spark, data_dir), Lake.scratch(spark, gold_by_hour=False)
+    extract, lake = Extract(spark, data_dir), Lake.scratch(spark, gold_by_hour=False, unresolved_apart=True)
     create_dimensions(lake.dimensions, extract.dimensions())
     lake.gold.facts_events.replace(event_facts(distinct_events(extract.silver()), read_dimensions(lake.dimensions)))
     load_dimensions(lake.dimensions, extract.incoming_users(), extract.incoming_products())
     refresh_gold(lake.gold, read_dimensions(lake.dimensions))
 
-    facts = lake.gold.facts_events.read()
+    facts = lake.gold.facts_events.read_apart()
     for spec, added in zip(SPECS, last_added(lake.dimensions), strict=True):
         facts = lookup(facts, added.select(spec.key, F.lit(True).alias(f"{spec.name}_filled")), spec.key)
     flagged = facts.fillna(False, ["user_filled", "product_filled"]).where("user_filled OR product_filled")

@@ -156,6 +156,10 @@ SESSION_FACTS: Schema = {
     "session_duration_minutes": "decimal(10,2)",
     "conversion_rate": "decimal(14,4)",
 }
+# The same measures, split by clock hour and device as well.
+SESSION_SLICES: Schema = {
+    name: kind for name, kind in SESSION_FACTS.items() if name not in ("session_duration_minutes", "conversion_rate")
+}
 
 
 def ddl(schema: Schema) -> str:

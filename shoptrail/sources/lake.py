@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from shoptrail import schemas
+from shoptrail.operators.dimensions import SPECS, lacks_attributes
 from shoptrail.sources import storage
 from shoptrail.sources.table import Table
 from shoptrail.sources.versions import Versions
@@ -25,28 +26,35 @@ class Lake:
 
     Bronze and the quarantine are partitioned by the hour of arrival, silver and gold by the hour of the
     event. With ``gold_by_hour=False`` gold is partitioned by date only, which suits a gold layer that is
-    built many days at a time. A lake has to be opened the same way every time.
+    built many days at a time. With ``unresolved_apart``, facts that name an unknown user or product get files of
+    their own, and a refresh rewrites only those. A lake has to be opened the same way every time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, gold_by_hour: bool = True) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, gold_by_hour: bool = True, unresolved_apart: bool = False
+    ) -> None:
         self.spark = spark
         self.root = root = storage.qualified(spark, root)
         self.bronze = Table(spark, f"{root}/bronze", schemas.BRONZE, "ingest_date", "ingest_hour")
         self.quarantine = Table(spark, f"{root}/quarantine", schemas.QUARANTINE, "ingest_date", "ingest_hour")
         self.silver = Table(spark, f"{root}/silver", schemas.SILVER, "event_date", "event_hour")
+
+        def facts(name: str, schema: schemas.Schema) -> Table:
+            unresolved = lacks_attributes(*(spec for spec in SPECS if spec.key in schema)) if unresolved_apart else None
+            hour = "event_hour" if gold_by_hour else None
+            return Table(spark, f"{root}/gold/{name}", schema, "event_date", hour, unresolved)
+
         fact_schemas = (schemas.EVENT_FACTS, schemas.PURCHASE_FACTS, schemas.SESSION_FACTS)
-        self.gold = Gold._make(
-            Table(spark, f"{root}/gold/{name}", schema, "event_date", "event_hour" if gold_by_hour else None)
-            for name, schema in zip(Gold._fields, fact_schemas, strict=True)
-        )
+        self.gold = Gold._make(map(facts, Gold._fields, fact_schemas))
+        self.session_slices = facts("facts_session_slices", schemas.SESSION_SLICES)
         self.dimensions = Versions(spark, f"{root}/dimensions")
         self.purchase_history = Versions(spark, f"{root}/purchase_history")
         self.dashboards = Versions(spark, f"{root}/dashboards")
 
     @classmethod
-    def scratch(cls, spark: SparkSession, gold_by_hour: bool = True) -> Lake:
+    def scratch(cls, spark: SparkSession, gold_by_hour: bool = True, unresolved_apart: bool = False) -> Lake:
         """A new, empty lake in the cluster's shared folder."""
-        return cls(spark, storage.new_workspace(spark, "lake"), gold_by_hour)
+        return cls(spark, storage.new_workspace(spark, "lake"), gold_by_hour, unresolved_apart)
 
     def progress(self, job: str) -> str:
         """The folder in which a stream or a resumable job records how far it has got."""

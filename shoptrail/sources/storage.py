@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from shoptrail.session import is_local
 
@@ -46,6 +47,22 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another path on the same file system."""
+    file_system, location = _resolve(spark, source)
+    if not file_system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def file_follower(spark: SparkSession, folder: str) -> DataStreamReader:
+    """A stream reader for a folder, which is created if need be, that takes new files whatever their age.
+
+    By default Spark silently skips a file that is a week older than the newest, as a restored one may be.
+    """
+    make_folder(spark, folder)
+    return spark.readStream.option("maxFileAge", "365000d")
+
+
 def unique_name() -> str:
     """A folder name that no other run uses and that sorts by the time it was made."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY, HOUR
-from shoptrail.periods import Period, midnight
+from shoptrail.periods import Dates, Period, Scope, midnight
 from shoptrail.schemas import Schema, conform, ddl
 from shoptrail.sources import storage
 
+_APART = "set_apart"
 _REWRITES = "_rewrites"
 _STARTED = "_STARTED"
 _RECOVERED = "_RECOVERED"
@@ -29,6 +30,9 @@ class Table:
     A partition is named by its relative folder, such as ``event_date=2025-04-12/event_hour=9``. Lists
     of partitions are bounded by the calendar, not by the number of rows. A partition takes one writer
     at a time, and a table one appender.
+
+    Rows that meet the SQL condition ``apart`` when they are written go to a subfolder of their partition, so that
+    they can be rewritten later without touching the others.
     """
 
     spark: SparkSession
@@ -36,46 +40,59 @@ class Table:
     schema: Schema
     date_column: str
     hour_column: str | None = None
+    apart: str | None = None
 
     @property
     def partition_columns(self) -> list[str]:
         """The date column, and the hour column if there is one."""
         return [self.date_column, self.hour_column] if self.hour_column else [self.date_column]
 
+    @property
+    def folder_columns(self) -> list[str]:
+        """The partition columns, and the flag of the rows set apart if there is one."""
+        return [*self.partition_columns, _APART] if self.apart else self.partition_columns
+
+    @property
+    def stored_schema(self) -> Schema:
+        """The schema with all `folder_columns`."""
+        return {**self.schema, _APART: "int"} if self.apart else self.schema
+
     @property
     def partition_name(self) -> Column:
         """The name of the partition that a row belongs to."""
         return F.concat_ws("/", *(F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in self.partition_columns))
 
-    def dates(self, period: Period | None = None) -> list[str]:
+    def dates(self, period: Scope = None) -> list[str]:
         """The stored dates, oldest first; with a period, those that it touches."""
         stored = self._values_in(self.path, self.date_column)
-        if period is None:
-            return stored
-        return [day for day in stored if str(period.first.date()) <= day <= str(period.last.date())]
+        return stored if period is None else list(filter(period.touches, stored))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong to."""
         names = rows.select(self.partition_columns).distinct().select(self.partition_name)
         return {name for (name,) in names.collect()}
 
-    def read(self, period: Period | None = None) -> DataFrame:
+    def read(self, period: Scope = None) -> DataFrame:
         """The table, or the partitions that overlap a period. Other dates are not even listed."""
-        rows = self._read_dates(self.dates(period))
+        rows = self._read_dates(self.dates(period)).select(*self.schema)
         return rows if period is None else rows.where(self._overlaps(period))
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """The stored rows of the named partitions."""
         wanted = {name.split("/")[0] for name in partitions}
         dates = [day for day in self.dates() if f"{self.date_column}={day}" in wanted]
-        return self._read_dates(dates).where(self.partition_name.isin(sorted(partitions)))
+        return self._read_dates(dates).where(self.partition_name.isin(sorted(partitions))).select(*self.schema)
+
+    def read_apart(self) -> DataFrame:
+        """The rows set apart, or all if the table sets none apart, in a form that `rewrite` puts back in place."""
+        rows = self._read_dates(self.dates())
+        return rows.where(F.col(_APART) == 1) if self.apart else rows
 
     def stream(self) -> DataFrame:
         """Follow the files that are added to the table."""
-        storage.make_folder(self.spark, self.path)
         # Spark puts partition columns last, but cannot discover them while the table is empty.
         layout = dict(sorted(self.schema.items(), key=lambda column: column[0] in self.partition_columns))
-        return self.spark.readStream.schema(ddl(layout)).parquet(self.path).select(*self.schema)
+        return storage.file_follower(self.spark, self.path).schema(ddl(layout)).parquet(self.path).select(*self.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving every stored file as it is."""
@@ -99,23 +116,34 @@ class Table:
             present = stored.select(*key).join(rows.select(*key), list(key), "left_semi")
             self.append(rows.join(present, list(key), "left_anti"))
 
-    def replace(self, rows: DataFrame, period: Period | None = None) -> None:
+    def remove(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Rewrite the partitions that ``rows`` belong to without the stored rows that have their keys."""
+        partitions = self.partitions_of(rows)
+        if not partitions:
+            return
+        self.recover(partitions)
+        rest = self.read_partitions(partitions).join(rows.select(*key), list(key), "left_anti")
+        emptied = partitions - self.partitions_of(rest)
+        self.rewrite(rest)
+        for folder in (leaf for name in emptied for leaf in self._leaves(f"{self.path}/{name}")):
+            self._clear(folder)
+
+    def replace(self, rows: DataFrame, period: Scope = None) -> None:
         """Make the period's partitions, by default all, hold exactly their share of ``rows``.
 
         Spark's dynamic overwrite skips a partition that gets no rows, so such a partition is then
         overwritten with an empty file. ``rows`` must not come from this table; see `rewrite` for that.
         """
+        if isinstance(period, Period) and not period.is_whole(HOUR if self.hour_column else DAY):
+            raise ValueError(f"{period} covers only part of a partition of {self.path}")
         if period is not None:
-            if not period.is_whole(HOUR if self.hour_column else DAY):
-                raise ValueError(f"{period} covers only part of a partition of {self.path}")
             rows = rows.where(self._overlaps(period))
         self.recover()
         before = {folder: storage.list_names(self.spark, folder) for folder in self._folders(period)}
         self._write(self._balanced(rows), "overwrite")
         for folder, files in before.items():
             if files and storage.exists(self.spark, f"{folder}/{files[0]}"):
-                nothing = empty_frame(self.spark, self.schema).drop(*self.partition_columns)
-                nothing.write.mode("overwrite").parquet(folder)
+                self._clear(folder)
 
     def rewrite(
         self,
@@ -129,6 +157,7 @@ class Table:
         `recover` can finish from that copy. ``check`` sees the copy and may raise to call the rewrite
         off. ``arrange`` decides which rows share a file.
         """
+        rows = self._flagged(rows)
         with storage.staging_folder(self.spark, f"{self.path}/{_REWRITES}") as folder:
             rows.write.mode("append").parquet(folder)
             staged = self.spark.read.schema(rows.schema).parquet(folder)
@@ -140,7 +169,7 @@ class Table:
     def recover(self, partitions: set[str] | None = None) -> None:
         """Finish interrupted rewrites: all of them, or those that touch the given partitions."""
         for folder in self._interrupted_rewrites():
-            staged = self.spark.read.schema(ddl(self.schema)).parquet(folder)
+            staged = self.spark.read.schema(ddl(self.stored_schema)).parquet(folder)
             if partitions is None or partitions & self.partitions_of(staged):
                 self._write(self._balanced(staged), "overwrite")
                 storage.touch(self.spark, f"{folder}/{_RECOVERED}")
@@ -156,12 +185,14 @@ class Table:
 
     def _read_dates(self, dates: Sequence[str]) -> DataFrame:
         if not dates:
-            return empty_frame(self.spark, self.schema)
+            return empty_frame(self.spark, self.stored_schema)
         folders = [f"{self.path}/{self.date_column}={day}" for day in dates]
-        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema)
+        reader = self.spark.read.schema(ddl(self.stored_schema)).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.stored_schema)
 
-    def _overlaps(self, period: Period) -> Column:
+    def _overlaps(self, period: Period | Dates) -> Column:
+        if isinstance(period, Dates):
+            return F.col(self.date_column).cast("string").isin(sorted(period.names))
         day, first, last = F.col(self.date_column), period.first, period.last
         first_day, last_day = (F.lit(str(moment.date())).cast("date") for moment in (first, last))
         overlaps = day.between(first_day, last_day)
@@ -170,25 +201,38 @@ class Table:
             overlaps &= ((day > first_day) | (hour >= first.hour)) & ((day < last_day) | (hour <= last.hour))
         return overlaps
 
-    def _folders(self, period: Period | None) -> Iterator[str]:
+    def _folders(self, period: Scope) -> Iterator[str]:
         for day in self.dates(period):
             folder = f"{self.path}/{self.date_column}={day}"
             if not self.hour_column:
-                yield folder
+                yield from self._leaves(folder)
                 continue
             for hour in self._values_in(folder, self.hour_column):
-                if period is None or period.start <= midnight(day) + HOUR * int(hour) < period.end:
-                    yield f"{folder}/{self.hour_column}={hour}"
+                if not isinstance(period, Period) or period.start <= midnight(day) + HOUR * int(hour) < period.end:
+                    yield from self._leaves(f"{folder}/{self.hour_column}={hour}")
+
+    def _leaves(self, partition: str) -> list[str]:
+        if not self.apart:
+            return [partition]
+        return [f"{partition}/{_APART}={flag}" for flag in self._values_in(partition, _APART)]
+
+    def _clear(self, folder: str) -> None:
+        empty_frame(self.spark, self.schema).drop(*self.partition_columns).write.mode("overwrite").parquet(folder)
 
     def _values_in(self, folder: str, column: str) -> list[str]:
         """The values of a partition column. Anything else in the folder is never replaced."""
         names = (name.partition("=") for name in storage.list_names(self.spark, folder))
         return [value for prefix, _, value in names if prefix == column and value]
 
+    def _flagged(self, rows: DataFrame) -> DataFrame:
+        if not self.apart or _APART in rows.columns:
+            return rows
+        return rows.withColumn(_APART, F.expr(self.apart).eqNullSafe(True).cast("int"))
+
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for few files; Spark splits a peak hour over many tasks."""
-        return conform(rows, self.schema).hint("rebalance", *self.partition_columns)
+        return conform(self._flagged(rows), self.stored_schema).hint("rebalance", *self.partition_columns)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.select(*self.schema).write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_columns).parquet(self.path)
+        writer = rows.select(*self.stored_schema).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.folder_columns).parquet(self.path)

@@ -17,6 +17,14 @@ from shoptrail.operators.facts import distinct_events
 from shoptrail.operators.messages import events_to_bronze
 from shoptrail.sources.table import Table
 
+# Makes small tables behave like large ones: nothing is broadcast, and a few kilobytes count as skew.
+SHUFFLED_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10kb",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10kb",
+    "spark.sql.shuffle.partitions": "32",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -116,6 +124,17 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Run ``work``, and return how many rows its jobs wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().numTotalJobs()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

@@ -18,7 +18,7 @@ from shoptrail.plans import compaction, dashboards, history
 from shoptrail.plans.backfill import backfill, backfill_gold, catch_up, repair
 from shoptrail.plans.catalog import register_gold
 from shoptrail.plans.dimensions import create_dimensions, last_added, last_refused, load_dimensions, read_dimensions
-from shoptrail.plans.gold import build_gold, publish_gold, refresh_gold
+from shoptrail.plans.gold import build_gold, publish_gold, publish_session_slices, refresh_gold
 from shoptrail.plans.silver import build_silver, merge_into_silver, repair_silver
 from shoptrail.reports import sql as reports_sql
 from shoptrail.reports.queries import AS_OF
@@ -142,6 +142,32 @@ class TestGold:
         assert contents(lake.gold) == contents(other_lake.gold)
         assert [data_files(table) for table in lake.gold] == files
 
+    def test_refresh_spares_the_files_of_resolved_facts_and_survives_a_crash(self, spark, lake, other_lake, awkward):
+        lake, full = Lake(spark, lake.root, unresolved_apart=True), awkward.dimensions()
+        build_gold(awkward.silver, lake.gold, full._replace(users=full.users.where("user_id != 'U_hot'")), DAY)
+
+        def files(flag: int) -> set:
+            return {path for table in lake.gold for path in data_files(table) if f"set_apart={flag}" in path.parts}
+
+        resolved, unresolved = files(0), files(1)
+        with crash_after(Table, "_write"):
+            refresh_gold(lake.gold, full)
+        min(files(1) - unresolved).unlink()
+        refresh_gold(lake.gold, full)
+        build_gold(awkward.silver, other_lake.gold, full, DAY)
+        assert contents(lake.gold) == contents(other_lake.gold) and files(0) == resolved != set()
+
+        build_gold(awkward.silver, lake.gold, full, DAY)
+        named = zip(register_gold(lake, "apart"), lake.gold)
+        assert [rows(spark.table(name), *table.schema) for name, table in named] == contents(other_lake.gold)
+
+    def test_sessions_can_be_stored_by_hour_and_device(self, other_lake, awkward, awkward_dir):
+        publish_gold(distinct_events(awkward.silver()), other_lake.gold, awkward.dimensions())
+        for period in (None, Period.hour("2025-03-28", 9)):
+            publish_session_slices(other_lake.gold, other_lake.session_slices, period)
+        statement = f"SELECT {', '.join(schemas.SESSION_SLICES)} FROM ({operators_sql.SESSION_SLICES})"
+        assert_matches_sql(other_lake.session_slices.read(), statement, awkward_dir)
+
 
 class TestBackfill:
     def test_a_rerun_changes_nothing_and_other_dates_are_untouched(self, lake, awkward):
@@ -169,11 +195,13 @@ class TestBackfill:
         (untouched,) = before & data_files(lake.gold.facts_events)
         assert "event_date=2025-03-21" in untouched.parts
 
-    def test_times_at_the_edges_of_the_calendar_fail_no_job(self, spark, lake, awkward):
+    @pytest.mark.parametrize("caught_up", [False, True])
+    def test_times_at_the_edges_of_the_calendar_reach_gold(self, spark, lake, awkward, caught_up):
         times = ["0000-01-01", "0001-01-01T00:00:00Z", "1582-10-10", "9999-12-31", "9999-12-31T23:59:59-03:00"]
         records = ({**event(time, "purchase", "09:00"), "event_time": time} for time in times)
         lake.bronze.append(bronze_frame(spark, *records))
-        catch_up(lake, awkward.dimensions())
+        if caught_up:
+            catch_up(lake, awkward.dimensions())
         repair(lake.bronze.read, lake, awkward.dimensions(), at("00:00"))
         assert [table.read().count() for table in (lake.silver, *lake.gold)] == [len(times)] * 4
 
@@ -309,6 +337,17 @@ class TestPurchaseHistory:
         merged = history.read_purchase_history(lake.purchase_history)
         assert rows(merged, "total_purchases", "last_batch") == [(5, 20250324)]
 
+    def test_a_row_that_a_repair_adds_after_its_arrival_day_was_merged_still_counts(self, spark, lake, awkward):
+        punctual = event("punctual", "purchase", "09:00", user_id="u", amount=1.0)
+        late = event("late", "purchase", "2025-03-27 09:00", "12:00", user_id="u", amount=2.0)
+        lake.bronze.append(bronze_frame(spark, punctual, late))
+        build_silver(lake.bronze.read, lake.silver, DAY)
+        history.merge_arrivals_through(lake.purchase_history, date(2025, 3, 28), lake.silver.read(), awkward.products())
+        repair_silver(lake.bronze.read, lake.silver, at("00:00"))
+        history.merge_arrivals_through(lake.purchase_history, date(2025, 3, 29), lake.silver.read(), awkward.products())
+        merged = history.read_purchase_history(lake.purchase_history)
+        assert rows(merged, "total_purchases", "total_spent") == [(2, Decimal("3.00"))]
+
 
 class TestDashboards:
     def test_every_stored_output_matches_its_statement(self, other_lake, awkward, awkward_dir):
