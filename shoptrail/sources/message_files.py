@@ -6,9 +6,9 @@ from shoptrail.operators.messages import decode_events, encode_events
 from shoptrail.schemas import MESSAGE
 
 
-def export_messages(events: DataFrame, path: str) -> None:
-    """Write one UTF-8 line per event into a folder that does not exist yet."""
-    encode_events(events).write.text(path, lineSep="\n")
+def export_messages(events: DataFrame, path: str, segment_rows: int | None = None) -> None:
+    """Write one UTF-8 line per event into a new folder. With ``segment_rows``, the folder can serve as a queue."""
+    encode_events(events).write.option("maxRecordsPerFile", segment_rows or 0).text(path, lineSep="\n")
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:

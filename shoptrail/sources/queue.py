@@ -1,13 +1,15 @@
 """A durable queue made of files.
 
 The streaming jobs take any streaming DataFrame with the right columns, such as one from a broker's
-connector. This source needs no connector: a producer or a broker's file sink drops Parquet segments
-into a folder, and executors read them in parallel.
+connector. This source needs no connector: a producer or a broker's file sink drops segments of Parquet or
+of JSON lines into a folder, and executors read them in parallel.
 """
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shoptrail import schemas
 from shoptrail.sources import storage
@@ -18,7 +20,11 @@ DEFAULT_SEGMENT_ROWS = 1_000
 
 @dataclass(frozen=True)
 class FileQueue:
-    """A folder of Parquet segments, each with at most ``segment_rows`` rows."""
+    """A folder of segments, each with at most ``segment_rows`` rows.
+
+    A longer segment would break the bound on batches, so it stops the stream before any of its batch is stored.
+    Nothing is lost: started again with a higher ``segment_rows``, the stream takes that batch first.
+    """
 
     spark: SparkSession
     path: str
@@ -30,16 +36,35 @@ class FileQueue:
             raise ValueError("a segment must hold at least one row")
 
     def publish(self, rows: DataFrame) -> None:
-        """Add rows to the queue."""
+        """Add rows to the queue, as Parquet."""
         writer = schemas.conform(rows, self.schema).write.option("maxRecordsPerFile", self.segment_rows)
         writer.mode("append").parquet(self.path)
 
     def stream(self, batch_size: int | None = DEFAULT_BATCH_SIZE) -> DataFrame:
-        """Read the queue, oldest segments first, in batches of at most ``batch_size`` rows, or of all that wait."""
-        reader = self.spark.readStream.schema(schemas.ddl(self.schema))
-        if batch_size is not None:
-            if batch_size < self.segment_rows:
-                raise ValueError(f"a batch of {batch_size} rows cannot hold a segment of {self.segment_rows}")
-            reader = reader.option("maxFilesPerTrigger", batch_size // self.segment_rows)
-        storage.make_folder(self.spark, self.path)
-        return reader.parquet(self.path)
+        """Read Parquet segments, oldest first, in batches of at most ``batch_size`` rows, or of all that wait."""
+        rows = self._reader(batch_size).schema(schemas.ddl(self.schema)).parquet(self.path)
+        return rows.where(self._fits(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+
+    def stream_lines(self, batch_size: int | None = DEFAULT_BATCH_SIZE) -> DataFrame:
+        """Like `stream`, for text segments with one message to a line. Empty lines are no messages.
+
+        A delivery is named by a hash of its file and line, and stamped with the time of its batch.
+        """
+        segments = self._reader(batch_size).text(self.path, wholetext=True)
+        lines = segments.select("_metadata.file_path", F.posexplode(F.split("value", r"\r?\n")).alias("line", "body"))
+        is_message = F.when(F.col("body") != "", self._fits(F.col("file_path"), F.col("line")))
+        return lines.where(is_message).select(
+            F.xxhash64("file_path", "line").alias("delivery_id"), F.current_timestamp().alias("delivered_at"), "body"
+        )
+
+    def _reader(self, batch_size: int | None) -> DataStreamReader:
+        reader = storage.file_follower(self.spark, self.path)
+        if batch_size is None:
+            return reader
+        if batch_size < self.segment_rows:
+            raise ValueError(f"a batch of {batch_size} rows cannot hold a segment of {self.segment_rows}")
+        return reader.option("maxFilesPerTrigger", batch_size // self.segment_rows)
+
+    def _fits(self, segment: Column, position: Column) -> Column:
+        complaint = F.concat(segment, F.lit(f" has more than the {self.segment_rows} rows allowed in a segment"))
+        return F.assert_true(position < self.segment_rows, complaint).isNull()

@@ -11,12 +11,12 @@ from shoptrail.functions.events import is_type
 from shoptrail.functions.times import micros, utc_date
 from shoptrail.operators.sequences import followed_within
 from shoptrail.periods import DEFAULT_LATENESS
-from shoptrail.schemas import CART_ADD, PURCHASE, Schema, ddl
+from shoptrail.schemas import CART_ADD, PURCHASE, Schema
 from shoptrail.sources.lake import Lake
-from shoptrail.sources.storage import cached, exists
-from shoptrail.sources.table import Table, empty_frame
+from shoptrail.sources.storage import cached
+from shoptrail.sources.table import Table
 from shoptrail.streaming.deduplication import timely_events
-from shoptrail.streaming.runner import start_stream
+from shoptrail.streaming.runner import Handover, start_stream
 
 ALERTS: Schema = {
     "event_id": "string",
@@ -46,8 +46,7 @@ class AbandonedCarts:
     An add is decided once the arrival clock has passed its due time by ``lateness``, when no accepted
     purchase can cancel it any more. A stream-to-stream join would compare every add of a session with
     every purchase, and could not decide the last adds when the input ends. So the undecided adds and the
-    recent purchases are instead handed from batch to batch in a table. It alternates between two folders,
-    which leaves a retried batch its input.
+    recent purchases are instead handed from batch to batch in a table.
     """
 
     lake: Lake
@@ -67,21 +66,21 @@ class AbandonedCarts:
 
     def close(self) -> None:
         """Decide the adds that still wait, once the stream has stopped and no more input will come."""
-        both = self._pending(0).unionByName(self._pending(1))
+        both = self._pending.left_by(0).unionByName(self._pending.left_by(1))
         last_batch = both.agg(F.max("batch_id")).first()[0]
         if last_batch is not None:
-            steps = self._pending(last_batch)
+            steps = self._pending.left_by(last_batch)
             self._decide(steps, steps)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        carried = self._pending(batch_id - 1).drop("batch_id")
+        carried = self._pending.left_by(batch_id - 1).drop("batch_id")
         # A step from before the last decision can only be an old row read again, as happens after compaction.
         known = batch.where(~self._settled_by(carried)).unionByName(carried)
         with cached(known.groupBy(*_STEP).agg(F.max("ingest_timestamp").alias("ingest_timestamp"))) as steps:
             settled = self._settled_by(steps)
             self._decide(steps.where(settled), steps)
             pending = steps.where(~settled).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            pending.write.mode("overwrite").parquet(self._pending_path(batch_id))
+            self._pending.leave(pending, batch_id)
 
     def _settled_by(self, steps: DataFrame) -> Column:
         """Whether a step is beyond change once ``steps`` have arrived. The last to arrive never is."""
@@ -102,11 +101,6 @@ class AbandonedCarts:
         with cached(abandoned.select(*self.alerts.schema)) as alerts:
             self.alerts.append_absent(alerts)
 
-    def _pending(self, batch_id: int) -> DataFrame:
-        spark, path = self.lake.spark, self._pending_path(batch_id)
-        if not exists(spark, path):
-            return empty_frame(spark, _PENDING)
-        return spark.read.schema(ddl(_PENDING)).parquet(path)
-
-    def _pending_path(self, batch_id: int) -> str:
-        return self.lake.progress(f"abandoned_carts/pending-{batch_id % 2}")
+    @property
+    def _pending(self) -> Handover:
+        return Handover(self.lake.spark, self.lake.progress("abandoned_carts/pending"), _PENDING)

@@ -1,6 +1,7 @@
 """Dropping redeliveries from streams that come in order of arrival."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 import numpy as np
@@ -17,26 +18,53 @@ from shoptrail.schemas import ARRIVED_EVENT, MESSAGE
 from shoptrail.sources.lake import Lake
 from shoptrail.sources.storage import cached
 from shoptrail.sources.table import Table
-from shoptrail.streaming.runner import AppendOnce, interval_text, start_stream
+from shoptrail.streaming.runner import AppendOnce, Handover, interval_text, start_stream
 
 _IDENTITY = ["event_timestamp", "content", "event_id"]
 
 
-def start_on_new_events(
-    events: DataFrame,
-    write: Callable[[DataFrame], None],
-    checkpoint: str,
-    interval: timedelta | None,
-    horizon: timedelta | None = None,
-) -> StreamingQuery:
-    """Pass each ``event_id``'s first delivery to ``write``, in the batch in which it arrives."""
+@dataclass(frozen=True)
+class FirstDeliveries:
+    """Keeps each ``event_id``'s first delivery in ``table``, whose rows are told apart by ``key``.
 
-    def write_batch(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            rows, new_ids = split_sightings(batch)
-            write(first_deliveries(rows).join(new_ids, "event_id", "left_semi"))
+    ``to_stored`` turns events into rows of the table, and ``append`` adds such rows in a way that is safe to repeat.
+    The rows of one poll share their arrival time, and a poll may be split over batches. So the winners of the newest
+    poll are handed on, and in the rare case that a lesser copy from that poll follows, it takes the winner's place.
+    """
 
-    return start_stream(with_sightings(events, events, horizon), write_batch, checkpoint, interval)
+    table: Table
+    key: Sequence[str]
+    to_stored: Callable[[DataFrame], DataFrame]
+    append: Callable[[DataFrame], None]
+    checkpoint: str
+
+    def start(self, events: DataFrame, interval: timedelta | None, horizon: timedelta | None = None) -> StreamingQuery:
+        """Follow a stream of events, remembering ids for the ``horizon`` or for good."""
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                self.write(*split_sightings(batch), batch_id)
+
+        return start_stream(with_sightings(events, events, horizon), write_batch, self.checkpoint, interval)
+
+    def write(self, events: DataFrame, new_ids: DataFrame, batch_id: int) -> None:
+        """Store one batch, given the ids that no earlier batch had."""
+        newest_poll = Handover(self.table.spark, f"{self.checkpoint}/newest_poll", dict(events.dtypes))
+        standing = self._settle_ties(newest_poll.left_by(batch_id - 1), events)
+        with cached(first_deliveries(events).join(new_ids, "event_id", "left_semi")) as fresh:
+            self.append(self.to_stored(fresh))
+            winners = standing.unionByName(fresh)
+            newest = winners.select(F.max("ingest_time")).scalar()
+            newest_poll.leave(winners.where(F.col("ingest_time") == newest).hint("rebalance"), batch_id)
+
+    def _settle_ties(self, winners: DataFrame, events: DataFrame) -> DataFrame:
+        rivals = events.join(winners, ["event_id", "ingest_time"], "left_semi")
+        if rivals.isEmpty():
+            return winners
+        standing = first_deliveries(winners.unionByName(rivals))
+        self.table.remove(self.to_stored(winners.exceptAll(standing)), self.key)
+        self.table.append_absent(self.to_stored(standing.exceptAll(winners)), self.key)
+        return standing
 
 
 def with_sightings(rows: DataFrame, events: DataFrame, horizon: timedelta | None = None) -> DataFrame:
@@ -70,12 +98,13 @@ def stream_deduplicate(
     bronze: DataFrame, lake: Lake, interval: timedelta | None = None, horizon: timedelta = timedelta(hours=24)
 ) -> StreamingQuery:
     """Store bronze without its redeliveries, remembering an id only for about the ``horizon``."""
-    append = AppendOnce(deduplicated_table(lake), ["event_id", "ingest_time"])
+    table, key, checkpoint = deduplicated_table(lake), ["event_id", "ingest_time"], lake.progress("deduplicate")
 
-    def write(events: DataFrame) -> None:
-        append(events.withColumn("ingest_date", utc_date("ingest_time")))
+    def dated(events: DataFrame) -> DataFrame:
+        return events.withColumn("ingest_date", utc_date("ingest_time"))
 
-    return start_on_new_events(require_event_id(bronze), write, lake.progress("deduplicate"), interval, horizon)
+    sink = FirstDeliveries(table, key, dated, AppendOnce(table, key, checkpoint), checkpoint)
+    return sink.start(require_event_id(bronze), interval, horizon)
 
 
 def timely_events(silver: DataFrame, lateness: timedelta) -> DataFrame:

@@ -22,9 +22,9 @@ def stream_to_bronze(
     """
     if "delivered_at" not in deliveries.columns:
         deliveries = deliveries.withColumn("delivered_at", F.current_timestamp())
-    append = AppendOnce(lake.bronze, ["delivery_id"])
-    bronze = deliveries_to_bronze(deliveries)
-    return start_stream(bronze, lambda batch, _: append(batch), lake.progress("ingest"), interval)
+    checkpoint = lake.progress("ingest")
+    append = AppendOnce(lake.bronze, ["delivery_id"], checkpoint)
+    return start_stream(deliveries_to_bronze(deliveries), lambda batch, _: append(batch), checkpoint, interval)
 
 
 def drain_backlog(deliveries: DataFrame, lake: Lake) -> None:

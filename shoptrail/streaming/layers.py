@@ -5,14 +5,15 @@ store, so a batch costs one lookup per id rather than a scan of the whole table.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.operators.cleaning import allow_event_types, rejected_events, valid_events
-from shoptrail.operators.deduplication import first_deliveries
 from shoptrail.operators.dimensions import Dimensions
 from shoptrail.operators.facts import as_events, event_facts, purchase_facts
 from shoptrail.operators.messages import deliveries_to_bronze
@@ -21,29 +22,29 @@ from shoptrail.session import run_together
 from shoptrail.sources.lake import Lake
 from shoptrail.sources.storage import cached
 from shoptrail.sources.table import Table
-from shoptrail.streaming.deduplication import split_sightings, start_on_new_events, with_sightings
+from shoptrail.streaming.deduplication import FirstDeliveries, split_sightings, with_sightings
 from shoptrail.streaming.runner import start_stream
 
 
 def stream_to_silver(bronze: DataFrame, lake: Lake, interval: timedelta | None = None) -> StreamingQuery:
     """Merge each batch's new, valid events into their hours of silver, and quarantine the invalid rows."""
+    # A retried batch, or a batch job, may have put some of the new ids into their hours already.
+    sink = _absent_deliveries(lake.silver, "event_id", lambda events: events, lake.progress("silver"))
+    quarantine = replace(lake.quarantine, schema={**lake.quarantine.schema, "batch_id": "bigint"})
 
-    def merge(valid: DataFrame, new_ids: DataFrame) -> None:
-        # A retried batch, or a batch job, may have put some of the new ids into these hours already.
-        stored = lake.silver.read_partitions(lake.silver.partitions_of(valid)).select("event_id")
-        absent = new_ids.join(stored.join(new_ids, "event_id", "left_semi"), "event_id", "left_anti")
-        lake.silver.append(first_deliveries(valid).join(absent, "event_id", "left_semi"))
+    def reject(rows: DataFrame, batch_id: int) -> None:
+        # Without a delivery id, only its batch tells a row from an equal one that came earlier.
+        batch = F.when(F.col("delivery_id").isNull(), batch_id)
+        with cached(rejected_events(rows).withColumn("batch_id", batch)) as rejected:
+            quarantine.append_absent(rejected)
 
-    def quarantine(rows: DataFrame) -> None:
-        with cached(rejected_events(rows)) as rejected:
-            lake.quarantine.append_absent(rejected)
-
-    def write_batch(batch: DataFrame, _: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             rows, new_ids = split_sightings(batch)
-            run_together(batch.sparkSession, lambda: merge(valid_events(rows), new_ids), lambda: quarantine(rows))
+            merge = partial(sink.write, valid_events(rows).drop("body"), new_ids, batch_id)
+            run_together(batch.sparkSession, merge, partial(reject, rows, batch_id))
 
-    return start_stream(with_sightings(bronze, valid_events(bronze)), write_batch, lake.progress("silver"), interval)
+    return start_stream(with_sightings(bronze, valid_events(bronze)), write_batch, sink.checkpoint, interval)
 
 
 def purchases_table(lake: Lake) -> Table:
@@ -60,8 +61,20 @@ def stream_purchase_facts(
     candidates = deliveries.where(body.contains(PURCHASE) | body.contains("\\u"))
     purchases = valid_events(allow_event_types(deliveries_to_bronze(candidates), [PURCHASE])).drop("body")
 
-    def write(events: DataFrame) -> None:
-        with cached(purchase_facts(event_facts(as_events(events), read_dimensions()))) as facts:
-            purchases_table(lake).append_absent(facts, ["purchase_event_id"])
+    def to_facts(events: DataFrame) -> DataFrame:
+        return purchase_facts(event_facts(as_events(events), read_dimensions()))
+
+    sink = _absent_deliveries(purchases_table(lake), "purchase_event_id", to_facts, lake.progress("purchases"))
+    return sink.start(purchases, interval)
+
+
+def _absent_deliveries(
+    table: Table, key: str, to_stored: Callable[[DataFrame], DataFrame], checkpoint: str
+) -> FirstDeliveries:
+    """A sink that checks every batch against the partitions that it goes to."""
+
+    def append(rows: DataFrame) -> None:
+        with cached(rows.select(*table.schema)) as stored:
+            table.append_absent(stored, [key])
 
-    return start_on_new_events(purchases, write, lake.progress("purchases"), interval)
+    return FirstDeliveries(table, [key], to_stored, append, checkpoint)

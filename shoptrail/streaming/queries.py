@@ -5,6 +5,7 @@ output as it stands when the input has ended.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +15,15 @@ from shoptrail.plans.backfill import catch_up
 from shoptrail.reports.revenue import category_brand_revenue
 from shoptrail.sources.extract import Extract
 from shoptrail.sources.lake import Lake
+from shoptrail.sources.queue import DEFAULT_BATCH_SIZE
 from shoptrail.streaming import aggregates, carts, deduplication, ingest, layers
-from shoptrail.streaming.replay import backlog_stream, replay_in_order
+from shoptrail.streaming.replay import DEFAULT_REPLAY_ROWS, backlog_stream, replay_in_order
 
+# The aggregates keep only a few columns of a batch, so they can take more rows at a time.
+AGGREGATE_BATCH_ROWS = 50_000
 
-def ingest_queue_to_bronze(spark: SparkSession, data_dir: str, batch_size: int | None = None) -> DataFrame:
+
+def ingest_queue_to_bronze(spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Run the continuous ingest until the queue is empty, and return bronze."""
     lake = Lake.scratch(spark)
     deliveries = backlog_stream(Extract(spark, data_dir).deliveries(), batch_size)
@@ -30,67 +35,61 @@ def ingest_queue_to_bronze(spark: SparkSession, data_dir: str, batch_size: int |
     return lake.bronze.read()
 
 
-def queue_to_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def queue_to_revenue_report(spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Carry raw messages through bronze, silver and gold, and report revenue by category and brand."""
     extract, lake = Extract(spark, data_dir), Lake.scratch(spark)
-    ingest.drain_backlog(backlog_stream(extract.deliveries()), lake)
+    ingest.drain_backlog(backlog_stream(extract.deliveries(), batch_size), lake)
     catch_up(lake, extract.dimensions())
     return category_brand_revenue(lake.gold.facts_purchases.read())
 
 
-def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deduplicate(spark: SparkSession, data_dir: str, batch_rows: int = DEFAULT_REPLAY_ROWS) -> DataFrame:
     """Bronze without the redeliveries that came within 24 hours."""
     bronze, lake = Extract(spark, data_dir).bronze(), Lake.scratch(spark)
-    replay_in_order(bronze, "ingest_time", lambda stream: deduplication.stream_deduplicate(stream, lake))
+    replay_in_order(bronze, "ingest_time", partial(deduplication.stream_deduplicate, lake=lake), batch_rows)
     return deduplication.deduplicated_table(lake).read().select(*schemas.ARRIVED_EVENT)
 
 
-def stream_clean_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_to_silver(spark: SparkSession, data_dir: str, batch_rows: int = DEFAULT_REPLAY_ROWS) -> DataFrame:
     """Silver as continuous cleaning leaves it."""
-    bronze, lake = Extract(spark, data_dir).bronze(), Lake.scratch(spark)
-    replay_in_order(bronze, "ingest_time", lambda stream: layers.stream_to_silver(events_to_bronze(stream), lake))
+    bronze, lake = events_to_bronze(Extract(spark, data_dir).bronze()), Lake.scratch(spark)
+    replay_in_order(bronze, "ingest_time", partial(layers.stream_to_silver, lake=lake), batch_rows)
     return lake.silver.read()
 
 
-def stream_purchase_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_purchase_facts(spark: SparkSession, data_dir: str, batch_rows: int = DEFAULT_REPLAY_ROWS) -> DataFrame:
     """Purchase facts fed straight from the queue."""
     extract, lake = Extract(spark, data_dir), Lake.scratch(spark)
-    replay_in_order(
-        extract.deliveries(),
-        "delivered_at",
-        lambda stream: layers.stream_purchase_facts(stream, lake, extract.dimensions),
-    )
+    start = partial(layers.stream_purchase_facts, lake=lake, read_dimensions=extract.dimensions)
+    replay_in_order(extract.deliveries(), "delivered_at", start, batch_rows)
     return layers.purchases_table(lake).read()
 
 
-def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_activity(spark: SparkSession, data_dir: str, batch_rows: int = AGGREGATE_BATCH_ROWS) -> DataFrame:
     """Live event counts and revenue by hour and device."""
     silver, lake = Extract(spark, data_dir).silver(), Lake.scratch(spark)
-    replay_in_order(silver, "ingest_time_ts", lambda stream: aggregates.stream_hourly_activity(stream, lake))
+    replay_in_order(silver, "ingest_time_ts", partial(aggregates.stream_hourly_activity, lake=lake), batch_rows)
     return aggregates.activity_table(lake).read().select(*aggregates.HOURLY_ACTIVITY)
 
 
-def stream_session_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_session_facts(spark: SparkSession, data_dir: str, batch_rows: int = AGGREGATE_BATCH_ROWS) -> DataFrame:
     """Session measures kept current while events arrive out of order."""
     silver, lake = Extract(spark, data_dir).silver(), Lake.scratch(spark)
-    replay_in_order(silver, "ingest_time_ts", lambda stream: aggregates.stream_session_facts(stream, lake))
+    replay_in_order(silver, "ingest_time_ts", partial(aggregates.stream_session_facts, lake=lake), batch_rows)
     return aggregates.sessions_table(lake).read()
 
 
-def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_products(spark: SparkSession, data_dir: str, batch_rows: int = AGGREGATE_BATCH_ROWS) -> DataFrame:
     """The ten most viewed products of every one-day window, starting every six hours."""
     extract, lake = Extract(spark, data_dir), Lake.scratch(spark)
-    replay_in_order(
-        extract.silver(),
-        "ingest_time_ts",
-        lambda stream: aggregates.stream_trending_products(stream, lake, extract.products()),
-    )
+    start = partial(aggregates.stream_trending_products, lake=lake, products=extract.products())
+    replay_in_order(extract.silver(), "ingest_time_ts", start, batch_rows)
     return aggregates.trending_table(lake).read().select(*aggregates.TRENDING_PRODUCTS)
 
 
-def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_abandoned_carts(spark: SparkSession, data_dir: str, batch_rows: int = AGGREGATE_BATCH_ROWS) -> DataFrame:
     """Alerts for the cart adds that no purchase followed within 30 minutes."""
     watch = carts.AbandonedCarts(Lake.scratch(spark))
-    replay_in_order(Extract(spark, data_dir).silver(), "ingest_time_ts", watch.start)
+    replay_in_order(Extract(spark, data_dir).silver(), "ingest_time_ts", watch.start, batch_rows)
     watch.close()
     return watch.alerts.read().select(*carts.ALERTS)

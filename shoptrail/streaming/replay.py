@@ -2,53 +2,63 @@
 
 import math
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.sources import storage
 from shoptrail.sources.queue import DEFAULT_BATCH_SIZE, FileQueue
-from shoptrail.sources.storage import new_workspace, shared_folder, staging_folder
 
-_SEGMENT_ROWS = 1_000_000
+DEFAULT_REPLAY_ROWS = 10_000
+
+# Ranges are cut from a sample. Aiming a little low keeps most from overflowing into a second, tiny batch.
+_PLANNED_FILL = 0.9
 
 
 def replay_in_order(
-    rows: DataFrame, arrival: str, start: Callable[[DataFrame], StreamingQuery], batches: int = 3
+    rows: DataFrame, arrival: str, start: Callable[..., StreamingQuery], batch_rows: int = DEFAULT_REPLAY_ROWS
 ) -> None:
-    """Run a job over ``rows`` in ``batches`` equal spans of the ``arrival`` time, oldest first.
+    """Run a job over ``rows`` in order of their ``arrival`` time, in batches of at most ``batch_rows``.
 
-    ``start`` must start the job so that it ends when no input waits. It is started anew for each span,
-    as a scheduler would, and carries on from its checkpoint.
+    ``start`` takes a stream and an ``interval``, and is called once. The rows are sorted into segments once. Spark
+    would read those by their file times, which say nothing of their order, so each is put into the job's queue only
+    when the one before is done.
     """
-    spark, time = rows.sparkSession, F.col(arrival)
-    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    if first is None:
-        return
-    span = (last - first) // batches + 1
-    with staging_folder(spark, shared_folder(spark)) as folder:
-        queue = FileQueue(spark, folder, _SEGMENT_ROWS, dict(rows.dtypes))
-        for begin in range(first, last + 1, span):
-            lower, upper = (F.timestamp_micros(F.lit(bound)) for bound in (begin, begin + span))
-            queue.publish(rows.where((time >= lower) & (time < upper)))
-            start(queue.stream(batch_size=None)).awaitTermination()
-
-
-def backlog_stream(deliveries: DataFrame, batch_size: int | None = None) -> DataFrame:
+    spark = rows.sparkSession
+    with storage.staging_folder(spark, storage.shared_folder(spark)) as folder:
+        waiting, queue = (FileQueue(spark, f"{folder}/{name}", batch_rows, dict(rows.dtypes)) for name in ("in", "out"))
+        segments = _sort_into_segments(rows, arrival, waiting)
+        query = start(queue.stream(batch_rows), interval=timedelta(0))
+        try:
+            for name in segments:
+                storage.move(spark, f"{waiting.path}/{name}", f"{queue.path}/{name}")
+                # The first wait can be ended by a poll that began before the move; the second cannot.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+
+def backlog_stream(deliveries: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Queue up stored deliveries, and read them as a stream in batches of at most ``batch_size``."""
-    batch_size = batch_size or backlog_batch_size(deliveries.count())
     queue = scratch_queue(deliveries, batch_size)
     queue.publish(deliveries)
     return queue.stream(batch_size)
 
 
-def backlog_batch_size(waiting: int, batches: int = 4) -> int:
-    """The usual batch size, raised for a long backlog: a batch has a fixed cost that small ones multiply."""
-    return max(DEFAULT_BATCH_SIZE, math.ceil(waiting / batches))
-
-
-def scratch_queue(deliveries: DataFrame, batch_size: int) -> FileQueue:
+def scratch_queue(deliveries: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> FileQueue:
     """An empty queue whose segments give every core a share of a batch."""
     spark = deliveries.sparkSession
     segment_rows = max(1, batch_size // spark.sparkContext.defaultParallelism)
-    return FileQueue(spark, new_workspace(spark, "queue"), min(segment_rows, _SEGMENT_ROWS))
+    return FileQueue(spark, storage.new_workspace(spark, "queue"), segment_rows)
+
+
+def _sort_into_segments(rows: DataFrame, arrival: str, queue: FileQueue) -> list[str]:
+    """Fill the queue with consecutive ranges of arrivals, and return the names of its segments in order."""
+    ranges = max(1, math.ceil(rows.count() / (_PLANNED_FILL * queue.segment_rows)))
+    queue.publish(rows.repartitionByRange(ranges, arrival).sortWithinPartitions(arrival))
+    stored = queue.spark.read.schema(rows.schema).parquet(queue.path)
+    spans = stored.groupBy("_metadata.file_name").agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+    return [span.file_name for span in spans.orderBy("first", "last").collect()]

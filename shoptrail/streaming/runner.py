@@ -1,14 +1,18 @@
 """Starting a stream, and writing its batches exactly once."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.session import is_local, session_defaults
-from shoptrail.sources.storage import cached
-from shoptrail.sources.table import Table
+from shoptrail.schemas import Schema, ddl
+from shoptrail.session import is_local, session_defaults, session_setting
+from shoptrail.sources.storage import cached, exists, list_names
+from shoptrail.sources.table import Table, empty_frame
+
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 _STREAM_DEFAULTS = {
     # State lives off the heap, and each batch uploads only its changes.
@@ -37,10 +41,20 @@ def start_stream(
 
     Spark records a batch as done only after ``write_batch`` has returned. A restart hands an unfinished
     batch over again, with the same rows, so ``write_batch`` has to be safe to repeat.
+
+    Spark turns adaptive execution off for a stream with state, whose layout must not change. That layout is fixed by
+    the time a batch is handed over, so ``write_batch`` gets the caller's setting back: its joins need it to
+    split hot keys, and its writes to make few files.
     """
-    trigger = {"availableNow": True} if interval is None else {"processingTime": interval_text(interval)}
-    writer = rows.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
     spark, defaults = rows.sparkSession, dict(_STREAM_DEFAULTS)
+    adaptive = spark.conf.get(_ADAPTIVE)
+
+    def write_adaptively(batch: DataFrame, batch_id: int) -> None:
+        with session_setting(batch.sparkSession, _ADAPTIVE, adaptive):
+            write_batch(batch, batch_id)
+
+    trigger = {"availableNow": True} if interval is None else {"processingTime": interval_text(interval)}
+    writer = rows.writeStream.foreachBatch(write_adaptively).outputMode(output_mode).trigger(**trigger)
     if is_local(spark):
         # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -51,14 +65,15 @@ def start_stream(
 class AppendOnce:
     """Appends a stream's batches to a table that has no other writer.
 
-    Only the first batch after a start can have been written before, so only that one is checked
-    against the table.
+    Only a batch that the ``checkpoint`` shows as begun but not done can have been written before, so only
+    that one is checked against the table.
     """
 
-    def __init__(self, table: Table, key: Sequence[str]) -> None:
+    def __init__(self, table: Table, key: Sequence[str], checkpoint: str) -> None:
         self._table = table
         self._key = key
-        self._may_repeat = True
+        begun, done = (set(list_names(table.spark, f"{checkpoint}/{log}")) for log in ("offsets", "commits"))
+        self._may_repeat = bool(begun - done)
 
     def __call__(self, rows: DataFrame) -> None:
         if self._may_repeat:
@@ -67,3 +82,25 @@ class AppendOnce:
         else:
             self._table.append(rows)
         self._may_repeat = False
+
+
+@dataclass(frozen=True)
+class Handover:
+    """Rows that each batch leaves for the next. Two folders take turns, so a retried batch still finds its input."""
+
+    spark: SparkSession
+    path: str
+    schema: Schema
+
+    def left_by(self, batch_id: int) -> DataFrame:
+        """What that batch left, if it is one of the last two."""
+        if not exists(self.spark, self._folder(batch_id)):
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(ddl(self.schema)).parquet(self._folder(batch_id))
+
+    def leave(self, rows: DataFrame, batch_id: int) -> None:
+        """Store rows for the batch after this one."""
+        rows.select(*self.schema).write.mode("overwrite").parquet(self._folder(batch_id))
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}-{batch_id % 2}"

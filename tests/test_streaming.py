@@ -1,31 +1,43 @@
 """The streaming jobs: batch bounds, restarts, and what they emit and forget when."""
 
 import json
+import os
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from itertools import pairwise
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail import schemas
 from shoptrail.operators import sql as operators_sql
 from shoptrail.operators.cleaning import event_time_partitions, rejected_events
 from shoptrail.operators.deduplication import first_deliveries
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.messages import events_to_bronze
 from shoptrail.sources.queue import FileQueue
+from shoptrail.sources.storage import new_workspace
 from shoptrail.sources.table import Table
 from shoptrail.streaming import aggregates, carts, deduplication, ingest, layers, queries, sql
-from shoptrail.streaming.replay import replay_in_order
+from shoptrail.streaming.replay import DEFAULT_REPLAY_ROWS, replay_in_order
 from tests.helpers import (
+    SHUFFLED_JOINS,
     assert_matches_sql,
     assert_same_rows,
     column,
     crash_after,
+    data_files,
     deliveries_frame,
     event,
     rows,
+    settings,
     silver_frame,
 )
 
@@ -50,14 +62,28 @@ def feed(spark, tmp_path):
 
 
 def replay_with_crashes(table, arrival: str, start, method: str) -> None:
-    """Let every batch fail once between its write and its acknowledgement."""
-
-    def start_after_a_crash(stream):
+    """Feed a table in two batches, and let each fail once between its write and its acknowledgement."""
+    spark, time = table.sparkSession, F.unix_micros(arrival)
+    source = FileQueue(spark, new_workspace(spark, "queue"), 100_000, dict(table.dtypes))
+    (middle,) = table.agg((F.min(time) + F.max(time)) / 2).first()
+    for half in (time <= middle, time > middle):
+        source.publish(table.where(half))
         with crash_after(Table, method):
-            start(stream).awaitTermination()
-        return start(stream)
+            start(source.stream(batch_size=None)).awaitTermination()
+        start(source.stream(batch_size=None)).awaitTermination()
+
+
+@contextmanager
+def started_queries() -> Iterator[list]:
+    """The streams that a block starts."""
+    start, started = DataStreamWriter.start, []
 
-    replay_in_order(table, arrival, start_after_a_crash, batches=2)
+    def record(writer):
+        started.append(start(writer))
+        return started[-1]
+
+    with patch.object(DataStreamWriter, "start", record):
+        yield started
 
 
 class TestIngest:
@@ -69,6 +95,43 @@ class TestIngest:
         with pytest.raises(ValueError):
             queue.stream(batch_size=1)
 
+    def test_the_default_bound_holds_for_a_long_backlog(self, spark, tmp_path):
+        deliveries = deliveries_frame(spark, "{}").withColumn("delivery_id", F.expr("explode(sequence(1L, 26000L))"))
+        deliveries.write.parquet(str(tmp_path / "queue_messages.parquet"))
+        with started_queries() as started:
+            assert queries.ingest_queue_to_bronze(spark, str(tmp_path)).count() == 26_000
+        assert max(progress.numInputRows for progress in started[0].recentProgress) <= 5_000
+
+    def test_a_segment_with_an_old_file_time_still_lands(self, spark, queue, lake):
+        queue.publish(deliveries_frame(spark, "{}"))
+        ingest.drain_backlog(queue.stream(), lake)
+        taken = set(Path(queue.path).glob("*.parquet"))
+        queue.publish(deliveries_frame(spark, "{}", first_id=1))
+        for restored in set(Path(queue.path).glob("*.parquet")) - taken:
+            os.utime(restored, (0, restored.stat().st_mtime - timedelta(days=8).total_seconds()))
+        queue.publish(deliveries_frame(spark, "{}", first_id=2))
+        ingest.drain_backlog(queue.stream(), lake)
+        assert column(lake.bronze.read(), "delivery_id") == [0, 1, 2]
+
+    def test_an_oversized_segment_is_refused_until_the_bound_is_raised(self, spark, queue, lake):
+        roomier = replace(queue, segment_rows=3)
+        roomier.publish(deliveries_frame(spark, "{}", "{}", "{}").coalesce(1))
+        with pytest.raises(Exception, match="more than the 2 rows"):
+            ingest.drain_backlog(queue.stream(batch_size=2), lake)
+        assert lake.bronze.read().isEmpty()
+        ingest.drain_backlog(roomier.stream(batch_size=3), lake)
+        assert column(lake.bronze.read(), "delivery_id") == [0, 1, 2]
+
+    def test_json_lines_land_once_each_despite_a_crash(self, queue, lake):
+        Path(queue.path).mkdir()
+        Path(queue.path, "one.json").write_bytes(b'{"event_id":"a"}\r\n{"event_id":"a"}\n\n')
+        Path(queue.path, "two.json").write_bytes(b"made-up junk")
+        with crash_after(Table, "append"):
+            ingest.drain_backlog(queue.stream_lines(batch_size=2), lake)
+        ingest.drain_backlog(queue.stream_lines(batch_size=2), lake)
+        assert rows(lake.bronze.read(), "event_id", "malformed") == [(None, True), ("a", False), ("a", False)]
+        assert len(set(column(lake.bronze.read(), "delivery_id"))) == 3
+
     def test_a_batch_written_but_not_acknowledged_is_not_doubled(self, spark, queue, lake):
         queue.publish(deliveries_frame(spark, *["{}"] * 6).coalesce(1))
         with crash_after(Table, "append", lambda table, _: table.read().count() == 4):
@@ -168,12 +231,70 @@ class TestAcrossBatches:
         assert column(deduplication.deduplicated_table(lake).read(), "event_id") == ["a", "ancient", "b", "c"]
 
     def test_over_many_batches_a_copy_can_only_return_after_the_horizon(self, lake, awkward, awkward_dir):
-        replay_in_order(awkward.bronze(), "ingest_time", partial(deduplication.stream_deduplicate, lake=lake), 9)
+        bronze, start = awkward.bronze(), partial(deduplication.stream_deduplicate, lake=lake)
+        replay_in_order(bronze, "ingest_time", start, batch_rows=bronze.count() // 8)
         stored = deduplication.deduplicated_table(lake).read().drop("ingest_date")
         assert_matches_sql(first_deliveries(stored), sql.FIRST_DELIVERIES, awkward_dir)
         pauses = [b[1] - a[1] for a, b in pairwise(rows(stored, "event_id", "ingest_time")) if a[0] == b[0]]
         assert pauses and min(pauses) > timedelta(hours=24)
 
+    def test_a_replay_starts_once_bounds_its_batches_and_lets_state_expire(self, spark, large_dir):
+        with started_queries() as started:
+            assert_matches_sql(queries.stream_deduplicate(spark, large_dir), sql.FIRST_DELIVERIES, large_dir)
+        (query,) = started
+        # The source is scanned twice in a batch, for the rows and for their ids.
+        assert max(progress.numInputRows for progress in query.recentProgress) <= 2 * DEFAULT_REPLAY_ROWS
+        assert sum(state.numRowsRemoved for progress in query.recentProgress for state in progress.stateOperators) > 0
+
+    def test_a_poll_split_over_batches_keeps_its_least_row(self, lake, feed):
+        start = partial(deduplication.stream_deduplicate, lake=lake)
+        feed(start, event("a", "search", "09:00", device_type="web"), event("b", "search", "09:00"))
+        for device in ("ios", "android", "web"):
+            feed(start, event("a", "search", "09:00", device_type=device))
+        feed(start, event("a", "search", "09:00", "09:01"))
+        stored = deduplication.deduplicated_table(lake).read()
+        assert rows(stored, "event_id", "device_type") == [("a", "android"), ("b", None)]
+
+    def test_a_lesser_copy_from_a_split_poll_can_move_its_event_despite_a_crash(self, lake, feed):
+        def start(stream):
+            return layers.stream_to_silver(events_to_bronze(stream), lake)
+
+        feed(start, event("a", "search", "08:00", "09:00"))
+        with crash_after(Table, "remove"):
+            feed(start, event("a", "search", "07:00", "09:00"))
+        feed(start, event("b", "search", "10:00"))
+        assert rows(lake.silver.read(), "event_id", "event_hour") == [("a", 7), ("b", 10)]
+
+    def test_equal_invalid_rows_in_two_batches_are_both_quarantined(self, lake, feed):
+        for _ in range(2):
+            feed(lambda stream: layers.stream_to_silver(events_to_bronze(stream), lake), event(None, "search", "09:00"))
+        assert column(lake.quarantine.read(), "reason") == ["missing_id"] * 2
+
+    def test_a_quiet_hour_gets_one_file_per_batch(self, lake, feed):
+        events = (event(str(number), "search", f"{number % 3:02}:00", "09:00") for number in range(90))
+        feed(lambda stream: layers.stream_to_silver(events_to_bronze(stream), lake), *events)
+        assert list(Counter(path.parent for path in data_files(lake.silver)).values()) == [1, 1, 1]
+
+    @pytest.mark.parametrize("key", ["user_id", "product_id"])
+    def test_a_kiosk_and_the_null_product_are_spread_over_tasks_despite_the_state(self, spark, lake, awkward, key):
+        fields = """'event_id', sha2(string(id), 256), 'event_type', 'purchase', 'event_time', '2025-03-28',
+            'user_id', if(id % 2 = 0, 'U_hot', string(id)), 'product_id', if(id % 2 = 0, NULL, string(id))"""
+        body = f"to_json(named_struct({fields})) AS body"
+        deliveries = spark.range(8000).selectExpr("id AS delivery_id", "timestamp_seconds(0) AS delivered_at", body)
+        tasks = set()
+
+        def watched_lookup(facts, table, on):
+            joined = lookup(facts, table, on)
+            if on == key:
+                placed = joined.withColumn("task", F.spark_partition_id()).collect()
+                tasks.update(row.task for row in placed if row.user_id == "U_hot")
+            return joined
+
+        start = partial(layers.stream_purchase_facts, lake=lake, read_dimensions=awkward.dimensions)
+        with settings(spark, SHUFFLED_JOINS), patch("shoptrail.operators.dimensions.lookup", watched_lookup):
+            replay_in_order(deliveries, "delivered_at", start)
+        assert len(tasks) > 2 and layers.purchases_table(lake).read().count() == 8000
+
     def test_silver_that_a_batch_job_wrote_is_not_doubled(self, spark, lake, feed):
         def start(stream):
             return layers.stream_to_silver(events_to_bronze(stream), lake)
