@@ -9,7 +9,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from shoptrail.operators.cleaning import valid_events
-from shoptrail.operators.dimensions import Dimensions
+from shoptrail.operators.dimensions import Dimensions, overlay
 from shoptrail.periods import DEFAULT_LATENESS, Period, parse_date, parse_hour
 from shoptrail.plans import backfill, catalog, compaction, dashboards, dimensions, gold, history, silver
 from shoptrail.session import build_session
@@ -33,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
     spark = build_session(f"shoptrail {args.command}")
-    args.run(Lake(spark, args.lake, gold_by_hour=not args.gold_by_date), args)
+    args.run(Lake(spark, args.lake, not args.gold_by_date, args.unresolved_apart), args)
     _log.info("%s finished", args.command)
 
 
@@ -44,7 +44,8 @@ def build_parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--lake", required=True, help="root of the lake; any Hadoop path")
     parser.add_argument("--gold-by-date", action="store_true", help="gold is partitioned by date only")
-    parser.add_argument("--jdbc-url", help="take users and products from this database, not from the lake")
+    parser.add_argument("--unresolved-apart", action="store_true", help="facts with unknown keys have their own files")
+    parser.add_argument("--jdbc-url", help="take users and products from this database, before those in the lake")
     parser.add_argument("--jdbc-option", type=_option, action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--jdbc-connections", type=_positive, default=1, help="parallel reads per table")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -55,11 +56,11 @@ def build_parser() -> argparse.ArgumentParser:
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
-    from_queue = ("queue", "--batch-size", "--segment-rows", "--every")
+    from_queue = ("queue", "--json-lines", "--batch-size", "--segment-rows", "--every")
     command("ingest", _ingest, *from_queue)
     command("clean", _clean, "date", "hour", "--lateness")
     command("repair", _repair, "since", "--times-agree")
-    command("gold", _gold, "date", "hour")
+    command("gold", _gold, "date", "hour", "--slices")
     command("backfill", _backfill, "first", "last", "--lateness")
     command("backfill-gold", _backfill_gold, "first", "last", "--name")
     command("create-dimensions", _create_dimensions, "users", "products")
@@ -71,7 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("report", _report, "report", "--as-of", "--rows")
     command("sql", _sql, "statement", "--schema", "--rows")
     command("compact", _compact, "date", "hour", "--target-mb")
-    command("export", _export, "first", "last", "output")
+    command("export", _export, "first", "last", "output", "--segment-rows")
     command("stream-silver", _stream_silver, "--every")
     command("stream-deduplicate", _stream_deduplicate, "--every")
     command("stream-purchases", _stream_purchases, *from_queue)
@@ -123,7 +124,7 @@ def _option(text: str) -> tuple[str, str]:
 
 
 _ARGUMENTS = {
-    "queue": {"help": "folder of queued Parquet segments"},
+    "queue": {"help": "folder of queued segments"},
     "date": {"type": _explained(parse_date), "help": "UTC date, YYYY-MM-DD"},
     "hour": {"type": _explained(parse_hour), "nargs": "?", "help": "hour from 0 to 23; without it, the whole date"},
     "first": {"type": _explained(parse_date), "help": "first UTC date"},
@@ -135,6 +136,8 @@ _ARGUMENTS = {
     "products": {"help": "Parquet export of the products table"},
     "output": {"help": "folder to create"},
     "--every": {"type": _seconds, "metavar": "SECONDS", "help": "keep polling; without it, exit when no input waits"},
+    "--json-lines": {"action": "store_true", "help": "segments are text with a message per line, not Parquet"},
+    "--slices": {"action": "store_true", "help": "also store sessions split by hour and device"},
     "--batch-size": {"type": _positive, "default": DEFAULT_BATCH_SIZE, "help": "most messages in a batch"},
     "--segment-rows": {"type": _positive, "default": DEFAULT_SEGMENT_ROWS, "help": "most messages in a queue file"},
     "--lateness": {"type": _hours, "default": DEFAULT_LATENESS, "metavar": "HOURS", "help": "default: 3"},
@@ -154,15 +157,18 @@ def _period(args: Namespace) -> Period:
 
 
 def _deliveries(lake: Lake, args: Namespace) -> DataFrame:
-    return FileQueue(lake.spark, args.queue, args.segment_rows).stream(args.batch_size)
+    queue = FileQueue(lake.spark, args.queue, args.segment_rows)
+    return queue.stream_lines(args.batch_size) if args.json_lines else queue.stream(args.batch_size)
 
 
 def _dimensions(lake: Lake, args: Namespace) -> Dimensions:
+    stored = dimensions.read_dimensions(lake.dimensions) if lake.dimensions.complete() else None
     if args.jdbc_url:
-        return read_database_dimensions(lake.spark, args.jdbc_url, dict(args.jdbc_option), args.jdbc_connections)
-    if not lake.dimensions.complete():
+        live = read_database_dimensions(lake.spark, args.jdbc_url, dict(args.jdbc_option), args.jdbc_connections)
+        return overlay(live, stored) if stored else live
+    if not stored:
         raise SystemExit("the lake has no users and products: run create-dimensions first, or give --jdbc-url")
-    return dimensions.read_dimensions(lake.dimensions)
+    return stored
 
 
 def _ingest(lake: Lake, args: Namespace) -> None:
@@ -184,6 +190,8 @@ def _repair(lake: Lake, args: Namespace) -> None:
 def _gold(lake: Lake, args: Namespace) -> None:
     """Rebuild an hour or a date of the three facts."""
     gold.build_gold(lake.silver.read, lake.gold, _dimensions(lake, args), _period(args))
+    if args.slices:
+        gold.publish_session_slices(lake.gold, lake.session_slices, _period(args))
 
 
 def _backfill(lake: Lake, args: Namespace) -> None:
@@ -205,14 +213,14 @@ def _create_dimensions(lake: Lake, args: Namespace) -> None:
 
 
 def _load_dimensions(lake: Lake, args: Namespace) -> None:
-    """Add new users and products to the lake's dimensions."""
+    """Add new users and products to the lake's dimensions. Jobs that read a database see them too."""
     users, products = (lake.spark.read.parquet(path) if path else None for path in (args.users, args.products))
     dimensions.load_dimensions(lake.dimensions, users, products)
 
 
 def _refresh_gold(lake: Lake, args: Namespace) -> None:
     """Fill in stored facts whose user or product has become known."""
-    gold.refresh_gold(lake.gold, _dimensions(lake, args))
+    gold.refresh_gold([*lake.gold, lake.session_slices], _dimensions(lake, args))
 
 
 def _merge_history(lake: Lake, args: Namespace) -> None:
@@ -251,7 +259,7 @@ def _compact(lake: Lake, args: Namespace) -> None:
 
 def _export(lake: Lake, args: Namespace) -> None:
     """Write the bronze events that arrived on a range of dates as JSON lines."""
-    export_messages(lake.bronze.read(Period.days(args.first, args.last)), args.output)
+    export_messages(lake.bronze.read(Period.days(args.first, args.last)), args.output, args.segment_rows)
 
 
 def _stream_silver(lake: Lake, args: Namespace) -> None:

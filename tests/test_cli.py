@@ -1,14 +1,19 @@
 """The command line, run as an operator would run it."""
 
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import functions as F
 
+from shoptrail import schemas
 from shoptrail.cli import main
 from shoptrail.plans.dashboards import read_dashboard
 from shoptrail.plans.history import read_purchase_history
+from shoptrail.sources.lake import Lake
 from shoptrail.sources.message_files import read_messages
 from shoptrail.sources.queue import FileQueue
 from shoptrail.streaming import aggregates, carts, deduplication, layers
-from tests.helpers import column, rows
+from tests.helpers import bronze_frame, column, event, rows
 
 
 @pytest.fixture
@@ -59,7 +64,8 @@ def test_gold_is_not_built_without_dimensions(lake):
 
 def test_a_day_of_batch_jobs(spark, lake, run, awkward, tmp_path, capsys):
     run("clean", "2025-04-15", "07")
-    run("gold", "2025-04-15", "7")
+    run("gold", "2025-04-15", "7", "--slices")
+    assert sum(column(lake.session_slices.read(), "event_count")) == lake.silver.read().count()
     assert lake.gold.facts_events.read().count() == lake.silver.read().count() > 0
     assert set(rows(lake.quarantine.read(), "ingest_hour")) == {(7,)}
 
@@ -82,6 +88,26 @@ def test_a_day_of_batch_jobs(spark, lake, run, awkward, tmp_path, capsys):
     assert read_messages(spark, str(tmp_path / "lines")).count() == awkward.deliveries().count()
 
 
+def test_an_export_can_be_ingested_into_another_lake(spark, lake, run, tmp_path):
+    lines, copy = str(tmp_path / "lines"), Lake(spark, str(tmp_path / "copy"))
+    run("export", "2025-04-01", "2025-04-30", lines)
+    main(["--lake", copy.root, "ingest", lines, "--json-lines"])
+    assert rows(copy.bronze.read(), *schemas.MESSAGE) == rows(lake.bronze.read(), *schemas.MESSAGE) != []
+
+
+def test_loaded_users_reach_gold_beside_those_of_a_database(spark, lake, awkward, tmp_path):
+    """No database is involved: its reader is answered with the extract's tables, and its address is made up."""
+    known = awkward.users().where("user_id = 'U_hot'")
+    offered = known.withColumns({"country": F.lit("offered"), "load_seq": F.lit(1)})
+    offered.withColumn("user_id", F.explode(F.lit(["U_hot", "U_new"]))).write.parquet(str(tmp_path / "batch"))
+    lake.bronze.append(bronze_frame(spark, *(event(key, "search", "09:00", user_id=key) for key in ("U_hot", "U_new"))))
+    with patch("shoptrail.cli.read_database_dimensions", return_value=awkward.dimensions()):
+        for command in (f"load-dimensions --users {tmp_path / 'batch'}", "clean 2025-03-28", "gold 2025-03-28"):
+            main(["--lake", lake.root, "--jdbc-url", "jdbc:postgresql://db.invalid/shop", *command.split()])
+    countries = rows(lake.gold.facts_events.read(), "user_id", "user_country")
+    assert countries == [("U_hot", known.first().country), ("U_new", "offered")]
+
+
 def test_every_stream_can_run_from_the_lake(lake, run, queue):
     outputs = {
         ("stream-silver",): lake.silver,
