@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 from shoptrail import schemas
 from shoptrail.operators.ranking import first_per_key
 
-# With more contested ids than this, all of silver is deduplicated before it is filtered.
-_MOST_CONTESTED_IDS = 5_000
-
 
 def first_deliveries(bronze: DataFrame) -> DataFrame:
     """Each ``event_id``'s earliest row, where copies that arrived together may differ."""
@@ -18,20 +15,17 @@ def first_deliveries(bronze: DataFrame) -> DataFrame:
 def first_arrivals(silver: DataFrame, where: Column | None = None) -> DataFrame:
     """Each ``event_id``'s earliest row of silver, where copies that arrived together are equal.
 
-    ``where`` selects a small part of those rows, such as the purchases. Filtering first is far cheaper, but
-    a later copy that passes could then take the place of an original that does not. So a quick job on id
-    hashes looks for such contested ids, and all their rows are kept. Normally there are none, and the
-    filter reaches the scan.
+    ``where`` selects a part of those rows, such as the purchases, and reaches the scan. A later copy that passes must
+    not take the place of an original that does not, so just the ids and arrival times of the other rows are read too,
+    and a candidate with an earlier rival among them is dropped.
     """
     if where is None:
         return first_per_key(silver, ["event_id"], ["ingest_time_ts"])
-    id_hash = F.xxhash64("event_id")
-    passing, failing = (silver.where(side).select(id_hash.alias("id")) for side in (where, ~where.eqNullSafe(True)))
-    both = failing.join(passing.distinct(), "id", "left_semi").orderBy("id").limit(_MOST_CONTESTED_IDS + 1)
-    contested = [value for (value,) in both.collect()]
-    if len(contested) <= _MOST_CONTESTED_IDS:
-        silver = silver.where(where | id_hash.isin(contested) if contested else where)
-    return first_arrivals(silver).where(where)
+    candidates, others = silver.where(where), silver.where(~where.eqNullSafe(True))
+    earliest = others.groupBy("event_id").agg(F.min("ingest_time_ts"))
+    rivals = earliest.join(candidates.select("event_id").distinct(), "event_id", "left_semi").toDF("rival_id", "came")
+    is_beaten = (F.col("rival_id") == F.col("event_id")) & (F.col("came") < F.col("ingest_time_ts"))
+    return first_arrivals(candidates).join(rivals, is_beaten, "left_anti")
 
 
 def deduplicate_events(bronze: DataFrame) -> DataFrame:

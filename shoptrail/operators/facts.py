@@ -57,6 +57,9 @@ def purchase_facts(facts: DataFrame) -> DataFrame:
 def distinct_purchases(silver: DataFrame, since: date | None = None) -> DataFrame:
     """The purchase fact without dimension attributes, optionally from a date on."""
     wanted = is_type(schemas.PURCHASE)
-    if since is not None:
-        wanted &= F.col("event_time_ts") >= F.lit(midnight(since))
-    return purchase_facts(distinct_events(silver, wanted))
+    return purchase_facts(distinct_events(silver, wanted if since is None else wanted & happened_since(since)))
+
+
+def happened_since(day: date) -> Column:
+    """Whether a silver row's event happened on a UTC date or later, in a form that reaches the scan."""
+    return F.col("event_time_ts") >= F.lit(midnight(day))

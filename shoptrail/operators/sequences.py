@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import micros, micros_between, time_bucket
+from shoptrail.operators.joins import lookup
 
 BLOCK_WIDTH = timedelta(minutes=15)
 
@@ -62,17 +63,19 @@ def followed_within(rows: DataFrame, followers: DataFrame, key: str, wait: timed
     """Add ``name``: whether the key has a follower from the row's ``event_timestamp`` to ``wait`` later.
 
     With time cut into intervals as long as the wait, only two followers matter to a row: the last of
-    its own interval and the first of the next. That turns a range join into one with a single match.
+    its own interval and the first of the next. That turns a range join into one with a single match,
+    which `lookup` spreads over many tasks for a hot key.
     """
     time, interval = F.col("event_timestamp"), time_bucket("event_timestamp", wait)
     is_own = F.col("_interval") == interval
     edges = (
-        followers.select(key, time, F.explode(F.array(interval, interval - 1)).alias("_interval"))
-        .groupBy(key, "_interval")
+        followers.where(F.col(key).isNotNull())
+        .select(key, time, F.explode(F.array(interval, interval - 1)).alias("_interval"))
+        .groupBy(F.struct(key, "_interval").alias("_slot"))
         .agg(F.max(F.when(is_own, time)).alias("_last"), F.min(F.when(~is_own, time)).alias("_next"))
     )
     in_time = (F.col("_last") >= time) | (micros_between(time, "_next") <= micros(wait))
-    joined = rows.withColumn("_interval", interval).join(edges, [key, "_interval"], "left")
+    joined = lookup(rows.withColumn("_slot", F.struct(key, interval.alias("_interval"))), edges, "_slot")
     return joined.select(*rows.columns, in_time.eqNullSafe(True).alias(name))
 
 

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators.dimensions import enrich, enrich_with_products, enrich_with_users
-from shoptrail.operators.facts import distinct_events, distinct_purchases
+from shoptrail.operators.facts import distinct_events, distinct_purchases, happened_since
 from shoptrail.operators.sessions import session_facts
 from shoptrail.reports import channels, customers, products, revenue, sessions, traffic, views
 from shoptrail.reports.windows import window_start
@@ -90,21 +90,23 @@ def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.category_performance(product_performance(spark, data_dir))
 
 
-def channel_funnel(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def channel_funnel(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 30) -> DataFrame:
     """The view, cart and purchase funnel of the last 30 days by signup channel."""
     extract = Extract(spark, data_dir)
-    return channels.channel_funnel(distinct_events(extract.silver()), as_of, users=extract.users())
+    return channels.channel_funnel(_recent_events(extract, as_of, days), as_of, days, extract.users())
 
 
-def channel_efficiency(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def channel_efficiency(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 30) -> DataFrame:
     """User conversion and revenue per buyer of each signup channel over the last 30 days."""
     extract = Extract(spark, data_dir)
-    return channels.channel_efficiency(distinct_events(extract.silver()), as_of, users=extract.users())
+    return channels.channel_efficiency(_recent_events(extract, as_of, days), as_of, days, extract.users())
 
 
-def channel_daily(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def channel_daily(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 30) -> DataFrame:
     """Daily traffic, order value and conversion of each signup channel over the last 30 days."""
-    return channels.channel_daily(channel_performance(spark, data_dir), as_of)
+    extract = Extract(spark, data_dir)
+    recent = enrich_with_users(_recent_events(extract, as_of, days), extract.users())
+    return channels.channel_daily(views.channel_performance(recent), as_of, days)
 
 
 def device_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,27 +119,30 @@ def geographic_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.geographic_performance(distinct_events(Extract(spark, data_dir).silver()))
 
 
-def session_conversion(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def session_conversion(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 30) -> DataFrame:
     """Daily session conversion over the last 30 days."""
-    return sessions.session_conversion(_sessions(Extract(spark, data_dir)), as_of)
+    recent = session_facts(_recent_events(Extract(spark, data_dir), as_of, days))
+    return sessions.session_conversion(recent, as_of, days)
 
 
-def session_quality(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def session_quality(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 30) -> DataFrame:
     """Daily session depth and duration over the last 30 days."""
-    return sessions.session_quality(_sessions(Extract(spark, data_dir)), as_of)
+    recent = session_facts(_recent_events(Extract(spark, data_dir), as_of, days))
+    return sessions.session_quality(recent, as_of, days)
 
 
-def cart_abandonment(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def cart_abandonment(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 30) -> DataFrame:
     """Daily cart abandonment over the last 30 days."""
-    return sessions.cart_abandonment(_sessions(Extract(spark, data_dir)), as_of)
+    recent = session_facts(_recent_events(Extract(spark, data_dir), as_of, days))
+    return sessions.cart_abandonment(recent, as_of, days)
 
 
 def _purchases_with_products(extract: Extract, since: date | None = None) -> DataFrame:
     return enrich_with_products(distinct_purchases(extract.silver(), since), extract.products())
 
 
-def _sessions(extract: Extract) -> DataFrame:
-    return session_facts(distinct_events(extract.silver()))
+def _recent_events(extract: Extract, as_of: date, days: int) -> DataFrame:
+    return distinct_events(extract.silver(), happened_since(window_start(days, as_of)))
 
 
 def _history(extract: Extract) -> DataFrame:
