@@ -47,6 +47,12 @@ def utc_hour(instant: Column | str) -> Column:
     return F.pmod(time_bucket(instant, HOUR), F.lit(24)).cast("int")
 
 
+def utc_text(instant: Column | str) -> Column:
+    """An instant as ``2025-04-12 09:58:00`` in UTC, followed by its fraction of a second if it has one."""
+    since_1970 = F.make_dt_interval(secs=F.lit(0.000001)) * F.unix_micros(instant)
+    return (F.lit("1970-01-01").cast("timestamp_ntz") + since_1970).cast("string")
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start``, each floored to whole seconds."""
     return F.unix_seconds(end) - F.unix_seconds(start)

@@ -1,5 +1,7 @@
 """Between JSON messages and typed event rows."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,29 +11,40 @@ from shoptrail.functions.times import utc_date, utc_hour
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Drawn anew in every process, so that no message can contain it.
+_MARK = uuid.uuid4().hex
+
+# A JSON number with more digits, or a larger exponent, than a double is sure to keep.
+_TOO_PRECISE = r"-?(?:[\d.]{17}|[\d.]++[eE][+-]?\d{3})"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_LONG_NUMBER = rf"(?={_TOO_PRECISE}){_NUMBER}(?=\s*+[,\]}}])"
+_NUMERIC_KEYS = "|".join(name for name, kind in schemas.MESSAGE.items() if kind != "string")
+_OTHER_TOKEN = rf'"(?:{_NUMERIC_KEYS})"\s*+:\s*+{_NUMBER}|"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_LONG_NUMBER}){_NUMBER}'
+
 
-def parse_object(messages: DataFrame, body: str, sql_type: str, name: str) -> DataFrame:
-    """Add column ``name``: the text in ``body`` as ``sql_type``, or null unless it is one JSON object.
+def parse_object(messages: DataFrame, body: Column, sql_type: str, name: str) -> DataFrame:
+    """Add column ``name``: ``body`` as ``sql_type``, a map or message struct, or null unless it is one JSON object.
 
     Spark's parser ignores whatever follows a value, and reports a mistyped field like broken JSON.
-    Parsing ``[<body>,null]`` tells them apart: only a well-formed body lets it reach the final null.
+    Parsing ``[<body>,<mark>]`` tells them apart: only a well-formed body lets it reach the mark.
     The result passes through a generator so that later filters cannot make Spark parse again.
     """
-    enclosed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit(",null]")), f"array<{sql_type}>", _STRICT_JSON)
+    enclosed = F.concat(F.lit("["), body, F.lit(f',{{"event_id":"{_MARK}"}}]'))
     values = F.col("_values")
-    is_single = (F.size(values) == 2) & F.get(values, 1).isNull()
-    parsed = messages.withColumn("_values", F.explode(F.array(enclosed)))
-    return parsed.withColumn(name, F.when(is_single, F.get(values, 0))).drop("_values")
+    is_single = (F.size(values) == 2) & (F.get(values, 1)["event_id"] == _MARK)
+    parsed = F.explode(F.array(F.from_json(enclosed, f"array<{sql_type}>", _STRICT_JSON)))
+    return messages.withColumn("_values", parsed).withColumn(name, F.when(is_single, F.get(values, 0))).drop("_values")
 
 
 def decode_events(messages: DataFrame, body: str = "body") -> DataFrame:
     """Add the message fields and a ``malformed`` flag to rows that hold JSON text.
 
     Unknown keys are ignored. A numeric field whose value is no number of its type is null and leaves
-    the other fields alone. A body that is no JSON object gives all nulls; nothing fails the job.
+    the other fields alone. A text field takes any other value as compact JSON, with long numbers as they were
+    written. A body that is no JSON object gives all nulls; nothing fails the job.
     """
     wire_types = {name: "string" if kind == "string" else "double" for name, kind in schemas.MESSAGE.items()}
-    parsed = parse_object(messages, body, f"struct<{schemas.ddl(wire_types)}>", "_message")
+    parsed = parse_object(messages, _quote_long_numbers(F.col(body)), f"struct<{schemas.ddl(wire_types)}>", "_message")
     fields = (_typed(F.col(f"_message.{name}"), kind).alias(name) for name, kind in schemas.MESSAGE.items())
     return parsed.select(*messages.columns, *fields, F.col("_message").isNull().alias("malformed"))
 
@@ -61,7 +74,15 @@ def events_to_bronze(events: DataFrame) -> DataFrame:
     return schemas.conform(stamp_arrival(events, F.col("ingest_time")).withColumns(unknown), schemas.BRONZE)
 
 
+def _quote_long_numbers(body: Column) -> Column:
+    """Spark turns a number into text by way of a double. As marked strings, long ones keep their digits."""
+    quoted = F.regexp_replace(body, rf"\G((?:{_OTHER_TOKEN})*+)({_LONG_NUMBER})", f'$1"{_MARK}$2{_MARK}"')
+    return F.when(body.rlike(rf"[:,\[]\s*+{_TOO_PRECISE}"), quoted).otherwise(body)
+
+
 def _typed(value: Column, sql_type: str) -> Column:
     if sql_type == "int":
         return F.when(value == F.rint(value), value.try_cast("int"))
-    return finite(value) if sql_type == "double" else value
+    if sql_type == "double":
+        return finite(value)
+    return F.when(value.contains(_MARK), F.regexp_replace(value, f'"?{_MARK}"?', "")).otherwise(value)

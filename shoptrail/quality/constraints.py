@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import revenue
+from shoptrail.functions.times import utc_text
 from shoptrail.operators.dimensions import PRODUCT, USER, Dimensions, DimensionSpec
 from shoptrail.operators.facts import purchase_facts
 from shoptrail.operators.joins import lookup
@@ -60,15 +61,24 @@ def batch_constraint_violations(incoming: DataFrame, current: DataFrame, spec: D
 
 
 def ignored_changes(incoming: DataFrame, current: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """The values of a batch that a load would silently discard, because their key exists with other values."""
+    """The values of a batch that a load would silently discard, because their key exists with other values.
+
+    The ``stored_value`` and the ``offered_value`` are given as text, times in UTC.
+    """
     columns = [name for name in spec.schema if name != spec.key]
-    stored = current.select(spec.key, F.struct(*columns).alias("stored"))
-    changed = F.array_compact(F.array(*(F.when(F.col(name) != F.col(f"stored.{name}"), name) for name in columns)))
-    return lookup(incoming.dropna(subset=list(spec.schema)), stored, spec.key, "inner").select(
+
+    def change(name: str) -> Column:
+        stored, offered = F.col(f"stored.{name}"), F.col(name)
+        as_text = utc_text if spec.schema[name] == "timestamp" else lambda value: value.cast("string")
+        values = as_text(stored).alias("stored_value"), as_text(offered).alias("offered_value")
+        return F.when(stored != offered, F.struct(F.lit(name).alias("column_name"), *values))
+
+    existing = current.select(spec.key, F.struct(*columns).alias("stored"))
+    return lookup(incoming.dropna(subset=list(spec.schema)), existing, spec.key, "inner").select(
         F.lit(spec.name).alias("dimension"),
         F.col(spec.key).alias("existing_key"),
         "load_seq",
-        F.explode(changed).alias("column_name"),
+        F.inline(F.array_compact(F.array(*map(change, columns)))),
     )
 
 

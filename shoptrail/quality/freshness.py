@@ -32,7 +32,7 @@ def latency_percentiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def lateness_coverage(events: DataFrame, allowances: Sequence[int] = (0, 1, 2, 3, 6, 12, 24, 48)) -> DataFrame:
+def lateness_coverage(events: DataFrame, allowances: Sequence[int] = range(49)) -> DataFrame:
     """For each allowance in hours, the first arrivals and revenue that hourly cleaning would miss with it."""
     hours_off = F.abs(clock_hours_between("event_timestamp", "ingest_timestamp"))
     histogram = events.groupBy(hours_off.alias("hours_off")).agg(
@@ -56,16 +56,18 @@ def lateness_coverage(events: DataFrame, allowances: Sequence[int] = (0, 1, 2, 3
 def ingest_gaps(bronze: DataFrame, longer_than: timedelta = timedelta(minutes=30)) -> DataFrame:
     """The stretches in which nothing arrived from a tracker, with the arrivals on either side.
 
+    A tracker that is still silent has a null ``resumed_at``, and its gap runs to the last arrival from any tracker.
     A gap that long cannot lie inside an interval of the same length, so only each interval's first and last
     arrival are put in order: a few dozen rows per tracker and day, however busy it is.
     """
     intervals = bronze.groupBy("ingest_source", time_bucket("ingest_time", longer_than).alias("interval")).agg(
-        F.min("ingest_time").alias("resumed_at"), F.max("ingest_time").alias("last")
+        F.min("ingest_time").alias("first"), F.max("ingest_time").alias("silent_since")
     )
-    previous = F.lag("last").over(Window.partitionBy("ingest_source").orderBy("interval"))
-    length = seconds_between("silent_since", "resumed_at").alias("gap_seconds")
+    following = F.lead("first").over(Window.partitionBy("ingest_source").orderBy("interval"))
+    length = seconds_between("silent_since", "end").alias("gap_seconds")
     return (
-        intervals.withColumn("silent_since", previous)
-        .where(micros_between("silent_since", "resumed_at") > micros(longer_than))
+        intervals.withColumn("resumed_at", following)
+        .withColumn("end", F.coalesce("resumed_at", bronze.select(F.max("ingest_time")).scalar()))
+        .where(micros_between("silent_since", "end") > micros(longer_than))
         .select("ingest_source", "silent_since", "resumed_at", length)
     )

@@ -19,10 +19,10 @@ def message_field_drift(deliveries: DataFrame) -> DataFrame:
     Read as text, ``"12"`` and ``12`` look alike, so every string in the body is marked before it is parsed.
     A key that an object repeats counts once, by its last value.
     """
-    marked = deliveries.withColumn("body", F.regexp_replace("body", _JSON_STRING, '"s$1'))
+    marked = F.regexp_replace("body", _JSON_STRING, '"s$1')
     keys = F.map_keys("object")
     members = (
-        parse_object(marked, "body", "map<string,string>", "object")
+        parse_object(deliveries, marked, "map<string,string>", "object")
         .withColumn("repeating_keys", F.when(F.size(F.array_distinct(keys)) < F.size(keys), keys))
         .select("delivered_at", "repeating_keys", F.posexplode("object").alias("index", "key", "value"))
     )

@@ -1,7 +1,7 @@
 """The data checks in DuckDB SQL."""
 
 from shoptrail import schemas
-from shoptrail.functions.sql import KNOWN_TYPE, REVENUE, cents, percentage, whole_seconds
+from shoptrail.functions.sql import KNOWN_TYPE, REVENUE, cents, percentage, utc, whole_seconds
 from shoptrail.operators.sql import BRONZE, EVENTS, FIRST_DELIVERY, OBJECTS, SILVER, VALID
 
 _UNION = "\nUNION ALL\n"
@@ -30,13 +30,18 @@ def _batch_rules(name: str, schema: schemas.Schema) -> str:
 def _changes(name: str, schema: schemas.Schema) -> str:
     complete = " AND ".join(f"offered.{column} IS NOT NULL" for column in schema)
     return _UNION.join(
-        f"""SELECT '{name}' AS dimension, {name}_id AS existing_key, load_seq, '{column}' AS column_name
+        f"""SELECT '{name}' AS dimension, {name}_id AS existing_key, load_seq, '{column}' AS column_name,
+       {_text(f"kept.{column}", kind)} AS stored_value, {_text(f"offered.{column}", kind)} AS offered_value
 FROM incoming_{name}s offered JOIN app_{name}s kept USING ({name}_id)
 WHERE {complete} AND offered.{column} <> kept.{column}"""
-        for column in schema
+        for column, kind in schema.items()
     )
 
 
+def _text(value: str, kind: str) -> str:
+    return f"({utc(value) if kind == 'timestamp' else value})::VARCHAR"
+
+
 def _orphans(name: str) -> str:
     return f"""SELECT '{name}' AS dimension, {name}_id AS missing_key, count(*) AS event_count, {REVENUE} AS revenue,
        min(event_time_ts) AS first_seen, max(event_time_ts) AS last_seen
@@ -132,15 +137,18 @@ WITH {EVENTS},
 checked AS (
     SELECT *, abs(date_diff('hour', date_trunc('hour', event_time_ts), date_trunc('hour', ingest_time_ts)))
               > lateness_hours AS missed
-    FROM (SELECT *, unnest([0, 1, 2, 3, 6, 12, 24, 48]) AS lateness_hours FROM events))
+    FROM (SELECT *, unnest(range(49))::INT AS lateness_hours FROM events))
 SELECT lateness_hours, count(*) AS event_count, count(*) FILTER (missed) AS missed_events,
        {percentage("count(*) FILTER (missed)", "count(*)")} AS missed_rate,
        coalesce(sum(amount) FILTER (missed AND event_type = 'purchase'), 0)::DECIMAL(22,2) AS missed_revenue
 FROM checked GROUP BY ALL"""
 
 INGEST_GAPS = f"""
-WITH {BRONZE}
-SELECT *, {whole_seconds("silent_since", "resumed_at")} AS gap_seconds
-FROM (SELECT ingest_source, lag(ingest_time) OVER (PARTITION BY ingest_source ORDER BY ingest_time) AS silent_since,
-             ingest_time AS resumed_at FROM bronze)
-WHERE resumed_at > silent_since + INTERVAL 30 MINUTE"""
+WITH {BRONZE},
+pauses AS (
+    SELECT ingest_source, ingest_time AS silent_since,
+           lead(ingest_time) OVER (PARTITION BY ingest_source ORDER BY ingest_time) AS resumed_at,
+           coalesce(resumed_at, max(ingest_time) OVER ()) AS ended_at
+    FROM bronze)
+SELECT ingest_source, silent_since, resumed_at, {whole_seconds("silent_since", "ended_at")} AS gap_seconds
+FROM pauses WHERE ended_at > silent_since + INTERVAL 30 MINUTE"""

@@ -18,6 +18,8 @@ def test_anything_but_one_json_object_is_malformed_and_has_no_fields(spark):
     bodies = ["", " ", "null", "7", '"x"', "[]", '[{"event_id":"a"}]', "{'event_id':'a'}", '{"event_id":"a",}']
     bodies += ['{"event_id":"a"', '{"quantity":"two","event_id":"a', '{"event_id":"a","items":[1']
     bodies += ['{"event_id":"a"} x', '{"event_id":"a"}]', '{"event_id":"a"},{}', '{"event_id":"a","amount":NaN}']
+    bodies += ['{"event_id":"a"},null] junk', '{"event_id":"a"},{"event_id":"b"}] junk', '{"ip":01.00000000000000001}']
+    assert message_field_drift(deliveries_frame(spark, *bodies)).isEmpty()
     decoded = decode_events(deliveries_frame(spark, *bodies))
     assert rows(decoded, "malformed", *schemas.MESSAGE) == [(True, *[None] * len(schemas.MESSAGE))] * len(bodies)
 
@@ -41,6 +43,14 @@ def test_text_fields_are_kept_as_sent_and_other_values_become_compact_json(spark
     assert rows(decoded, "city", "items", "ip", "user_id") == [(" É ", '[1,{"b":true}]', "404", None)]
 
 
+def test_numbers_that_no_double_holds_keep_their_digits_in_text_fields(spark):
+    long = "0.12345678901234567890123"
+    body = f'{{"ip": 1e999, "amount": {long}, "items": [-{long}, {{"k": {long}}}, 2.5], "city": "\\": {long},"}}'
+    assert rows(decode_events(deliveries_frame(spark, body)), "ip", "amount", "items", "city") == [
+        ("1e999", float(long), f'[-{long},{{"k":{long}}},2.5]', f'": {long},')
+    ]
+
+
 def test_a_repeated_key_counts_once_by_its_last_value(spark):
     deliveries = deliveries_frame(spark, '{"city": 1, "x": {"nested": 1, "nested": "\\":"}, "city": "last"}')
     assert rows(decode_events(deliveries), "city") == [("last",)]
@@ -50,8 +60,8 @@ def test_a_repeated_key_counts_once_by_its_last_value(spark):
 
 def test_a_very_long_value_is_processed_whole(spark):
     text = 'a "quoted" word\n' * 100_000
-    deliveries = deliveries_frame(spark, json.dumps({"items": text, "amount": 1}))
-    assert rows(decode_events(deliveries), "items", "amount") == [(text, 1.0)]
+    deliveries = deliveries_frame(spark, json.dumps({"items": text, "amount": 0.1 + 0.2}))
+    assert rows(decode_events(deliveries), "items", "amount") == [(text, 0.1 + 0.2)]
     assert rows(message_field_drift(deliveries), "json_type") == [("number",), ("string",)]
     cut_off = deliveries.withColumn("body", F.expr("left(body, length(body) - 100)"))
     assert message_field_drift(cut_off).isEmpty()
