@@ -1,21 +1,24 @@
 """A daily revenue forecast per product category."""
 
 from datetime import date, timedelta
+from statistics import fmean, median
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import MONEY_TOTAL, mean, total_or_zero
 from shoptrail.sources.storage import materialized
 
-# A day this many interquartile ranges above its weekday's upper quartile, such as a sale, is capped for fitting.
-_SPIKE_RANGES = 1.5
+# A day is a sale if the whole shop takes this many times what it usually does on that weekday.
+_SALE_UPLIFT = 2.5
 
 
 def category_revenue_forecast(purchases: DataFrame, first: date, last: date, horizon: int = 7) -> DataFrame:
     """Learn from the dates ``first`` through ``last``, and forecast the ``horizon`` days after them.
 
-    The forecast is the category's linear trend times a weekday factor that the whole shop shares. Beside it
+    A day's revenue is the category's trend times a factor that the whole shop shares: that of the weekday, and on
+    a sale day the sale's uplift. Every day thus counts for the trend, and none is capped. A falling trend levels off
+    instead of crossing zero, so a category that has earned anything keeps a positive forecast. Beside the forecast
     stand the actual revenue and, as a baseline, the category's mean daily revenue.
     """
     day, end = F.col("event_date"), last + timedelta(days=horizon)
@@ -34,19 +37,16 @@ def category_revenue_forecast(purchases: DataFrame, first: date, last: date, hor
         .select("product_category", day, F.coalesce(F.col("by_day")[day], F.lit(0).cast(MONEY_TOTAL)).alias("revenue"))
     )
 
-    same_weekday = Window.partitionBy("product_category", F.weekday(day))
-    learned = F.when(is_training, F.greatest(F.col("revenue").cast("double"), F.lit(0.0)))
-    lower, upper = (F.percentile(learned, share).over(same_weekday) for share in (0.25, 0.75))
-    ceiling = upper + _SPIKE_RANGES * (upper - lower)
-    capped = series.withColumn("usual", F.when(is_training, F.least(learned, ceiling)))
-    factor = _weekday_factor(capped.where(is_training))
-
-    level, age = F.col("usual") / factor, F.datediff(day, F.lit(last))
-    fits = capped.groupBy("product_category").agg(
-        mean(F.when(is_training, F.col("revenue"))).alias("baseline_revenue"),
-        F.coalesce(F.regr_intercept(level, age), F.avg(level)).alias("intercept"),
-        F.coalesce(F.regr_slope(level, age), F.lit(0.0)).alias("slope"),
+    earned, number = F.greatest(F.col("revenue").cast("double"), F.lit(0.0)), F.datediff(day, F.lit(first))
+    training = series.where(is_training)
+    shop_totals = [total for _, total in sorted(training.groupBy(number).agg(F.sum(earned)).collect())]
+    factor = F.lit(_day_factors(shop_totals, (end - first).days + 1))[number]
+    fits = training.groupBy("product_category").agg(
+        mean("revenue").alias("baseline_revenue"),
+        F.avg(earned / factor).alias("level"),
+        F.regr_slope(earned / factor, number).alias("slope"),
     )
+    rise = F.col("slope") * (number - (last - first).days / 2)
     return (
         series.where(~is_training)
         .join(fits, "product_category")
@@ -55,18 +55,27 @@ def category_revenue_forecast(purchases: DataFrame, first: date, last: date, hor
             day.alias("forecast_date"),
             F.col("revenue").alias("actual_revenue"),
             "baseline_revenue",
-            F.greatest((F.col("intercept") + F.col("slope") * age) * factor, F.lit(0.0)).alias("forecast_revenue"),
+            (_trend(F.col("level"), rise) * factor).alias("forecast_revenue"),
         )
     )
 
 
-def _weekday_factor(training: DataFrame) -> Column:
-    """A weekday's revenue relative to an average day. One average day is added to each, so none is zero."""
-    weekday = F.weekday("event_date")
-    totals = training.groupBy(weekday).agg(F.sum("usual"), F.count_distinct("event_date")).collect()
-    factors = [1.0] * 7
-    if revenue := sum(row[1] for row in totals):
-        average_day = revenue / sum(row[2] for row in totals)
-        for number, weekday_revenue, days in totals:
-            factors[number] = (weekday_revenue / average_day + 1) / (days + 1)
-    return F.lit(factors)[weekday]
+def _trend(level: Column, rise: Column) -> Column:
+    growth = F.coalesce(F.try_divide(rise, level), F.lit(0.0))
+    return level * F.when(growth >= 0, 1 + growth).otherwise(1 / (1 - growth))
+
+
+def _day_factors(totals: list[float], days: int) -> list[float]:
+    """The shop's factor for each of ``days`` days, learnt from its ``totals`` on the first of them.
+
+    One average day is added to each weekday, so that no factor is zero.
+    """
+    if not any(totals):
+        return [1.0] * days
+    uplifts = [1.0] * days
+    for number, total in enumerate(totals):
+        if total and (uplift := total / median(filter(None, totals[number % 7 :: 7]))) >= _SALE_UPLIFT:
+            uplifts[number] = uplift
+    usual = [total / uplift for total, uplift in zip(totals, uplifts)]
+    weekdays = [fmean([*usual[weekday::7], fmean(usual)]) / fmean(usual) for weekday in range(7)]
+    return [weekdays[number % 7] * uplift for number, uplift in enumerate(uplifts)]

@@ -4,33 +4,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
-from shoptrail.operators.ranking import top_per_key
-from shoptrail.operators.sequences import running_sum, time_block, with_next
+from shoptrail.operators.ranking import top_per_key, with_position
+from shoptrail.operators.sequences import time_block, with_next
 from shoptrail.sources.storage import materialized
 
-# The model's size: how many neighbours describe a product, and how often one must have come next to it.
-_NEIGHBOURS = 10
-_LEAST_STEPS = 2
 # Added to a product's steps, so that the neighbours of a rarely seen product carry less weight.
 _SHRINKAGE = 10
 
 _VOTE_UNITS = 10**10
-_TIE_BLOCKS = 256
 _PAGE = 4096
 
 
-def product_recommendations(events: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
+def product_recommendations(events: DataFrame, products: DataFrame, n: int = 10, neighbours: int = 50) -> DataFrame:
     """For each user, ``n`` active products that they have not met, or all of those if there are fewer.
 
     A product's neighbours are those that users most often turn to right before or after it. Every product
     that a user knows votes for its neighbours, the more strongly the more often they came back to it. The
     most popular unknown products get a small vote as well, so that no list is left short.
+
+    ``neighbours`` is the size of the model: the k of a k-nearest-neighbour recommender. Every step between two products
+    counts in choosing them. The cost is k votes for each product that a user knows; without a limit, a product that
+    everyone has seen would offer the whole catalogue to everyone.
     """
     contacts = materialized(events.select("user_id", "event_timestamp", "event_id", "product_id").dropna())
     known = materialized(contacts.groupBy("user_id", "product_id").agg(F.log2(F.count("*") + 1).alias("interest")))
     active = products.where("is_active").select("product_id")
 
-    related = lookup(known, _neighbours(contacts, active), "product_id", "inner")
+    related = lookup(known, _neighbours(contacts, active, neighbours), "product_id", "inner")
     votes = related.select("user_id", "interest", F.inline("neighbours")).selectExpr(
         "user_id", "product_id", "interest * similarity AS vote"
     )
@@ -47,7 +47,7 @@ def product_recommendations(events: DataFrame, products: DataFrame, n: int = 10)
     return lists.select("user_id", "list_rank", "product_id", "score")
 
 
-def _neighbours(contacts: DataFrame, active: DataFrame) -> DataFrame:
+def _neighbours(contacts: DataFrame, active: DataFrame, k: int) -> DataFrame:
     """Each product's nearest active ``neighbours``. Only consecutive events are paired, so the cost is linear."""
     steps = with_next(contacts, "user_id", time_block(), ["event_timestamp", "event_id"], "product_id", "next_id")
     both_ways = F.stack(F.lit(2), "product_id", "next_id", "next_id", "product_id").alias("origin", "product_id")
@@ -55,8 +55,8 @@ def _neighbours(contacts: DataFrame, active: DataFrame) -> DataFrame:
         steps.where(F.col("product_id") != F.col("next_id")).select(both_ways).groupBy("origin", "product_id").count()
     )
     totals = pairs.groupBy("origin").agg((F.sum("count") + _SHRINKAGE).alias("total"))
-    eligible = lookup(pairs.where(F.col("count") >= _LEAST_STEPS), active, "product_id", "left_semi")
-    nearest = top_per_key(eligible, ["origin"], [F.desc("count"), "product_id"], _NEIGHBOURS).join(totals, "origin")
+    eligible = lookup(pairs, active, "product_id", "left_semi")
+    nearest = top_per_key(eligible, ["origin"], [F.desc("count"), "product_id"], k).join(totals, "origin")
     neighbour = F.struct("product_id", (F.col("count") / F.col("total")).alias("similarity"))
     return nearest.groupBy("origin").agg(F.collect_list(neighbour)).toDF("product_id", "neighbours")
 
@@ -65,9 +65,7 @@ def _popular_votes(known: DataFrame, active: DataFrame, n: int) -> DataFrame:
     """For each user, the top of the popularity chart, far enough down to hold ``n`` products they do not know."""
     users = F.col("users")
     audiences = known.groupBy("product_id").agg(F.count("*").alias("users")).join(active, "product_id")
-    # One block per audience size keeps the blocks few. Most products tie on a small size, so ties are split up.
-    block = F.struct(-users, F.pmod(F.xxhash64("product_id"), F.lit(_TIE_BLOCKS)))
-    chart = running_sum(audiences, [], block, ["product_id"], {"position": F.lit(1)})
+    chart = with_position(audiences, [users.desc(), "product_id"], "position")
 
     # Positions are made in pages, so that no array grows with the catalogue.
     depth = F.col("count") + n

@@ -1,10 +1,16 @@
-"""The first rows of each key."""
+"""The first rows of each key, and positions in a whole table."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.sources.storage import materialized
+
+# `monotonically_increasing_id` puts the task above this many bits, and counts the task's rows below.
+_ROW_BITS = 33
+
 
 def top_per_key(
     rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str], n: int, rank: str = "list_rank"
@@ -21,3 +27,12 @@ def top_per_key(
 def first_per_key(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key."""
     return top_per_key(rows, key, order, 1, "_position").drop("_position")
+
+
+def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in ``order``. Each task numbers its own range, and the driver gets one count per task."""
+    ranged = materialized(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    task, within = F.shiftright(name, _ROW_BITS).cast("int"), F.col(name) % (1 << _ROW_BITS)
+    sizes = dict(ranged.groupBy(task).count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    return ranged.withColumn(name, F.lit(list(firsts))[task] + within)

@@ -17,11 +17,12 @@ from shoptrail.models.automation import classify_sessions
 from shoptrail.models.clusters import customer_clusters
 from shoptrail.models.forecast import category_revenue_forecast
 from shoptrail.models.propensity import purchase_propensity
+from shoptrail.models.recommendations import product_recommendations
 from shoptrail.operators.facts import distinct_events
 from shoptrail.operators.graphs import connected_components, page_rank
 from shoptrail.operators.sql import EVENTS, FACTS
 from shoptrail.sources.extract import Extract
-from tests.helpers import assert_matches_sql, at, column, duck, event, events_frame, frame, rows
+from tests.helpers import assert_matches_sql, at, column, duck, event, events_frame, executed_plan, frame, rows
 
 
 @pytest.fixture(params=["large_dir", "sample_dir", "awkward_dir", "empty_dir"])
@@ -148,6 +149,20 @@ def test_recommendations_are_complete_and_beat_popularity(spark, data_dir):
         assert hits > popular_hits
 
 
+def test_recommendations_use_a_single_step_and_no_single_task(spark, awkward):
+    first, second, *popular = [key for (key,) in rows(awkward.products().where("is_active"), "product_id")][:4]
+    visits = {"pioneer": [first, second], "follower": [first], "a": popular, "b": popular, "c": popular}
+    views = [
+        event(f"{user}{step}", "product_view", f"09:0{step}", user_id=user, product_id=product)
+        for user, products in visits.items()
+        for step, product in enumerate(products)
+    ]
+    lists = product_recommendations(events_frame(spark, *views), awkward.products())
+    assert "SinglePartition" not in executed_plan(lists)
+    scores = dict(rows(lists.where("user_id = 'follower'"), "product_id", "score"))
+    assert scores[second] == pytest.approx(1 / 11 + 1 / len(views))
+
+
 class TestClusters:
     def test_clusters_are_tight_and_stable(self, spark, data_dir):
         clustered = queries.customer_clusters(spark, data_dir)
@@ -205,6 +220,18 @@ class TestForecast:
         predicted = [value for _, value in rows(forecast, "forecast_date", "forecast_revenue")]
         assert predicted == pytest.approx(revenue[91:], rel=0.1)
 
+    def test_rare_and_fading_sellers_keep_a_positive_forecast(self, spark):
+        first, selling_days = date(2025, 1, 1), {"rare": range(0, 93, 10), "fading": range(3), "daily": range(93)}
+        sales = (
+            {"product_category": name, "event_date": first + timedelta(days=day), "purchase_amount": Decimal(100)}
+            for name, days in selling_days.items()
+            for day in days
+        )
+        columns = {"product_category": "string", "event_date": "date", "purchase_amount": "decimal(10,2)"}
+        forecast = category_revenue_forecast(frame(spark, sales, columns), first, date(2025, 4, 3))
+        lowest = dict(rows(forecast.groupBy("product_category").min("forecast_revenue")))
+        assert lowest["rare"] == pytest.approx(10, rel=0.25) and 0 < lowest["fading"] < 3
+
 
 class TestAutomatedSessions:
     def test_only_the_crawler_and_the_kiosk_are_flagged(self, spark, awkward):
