@@ -87,8 +87,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
     model = train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    scores = score_documents(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = score_documents(docs, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

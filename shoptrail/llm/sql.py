@@ -10,7 +10,7 @@ scores AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scores QUALIFY rank <= 5"""
 
-# All but the model's own score, given a table of `held_out_ids`. A space stands for the end token, as no word can be one.
+# All but the model's own score, given a table of `held_out_ids`. A space, which no word is, stands for the end.
 UNIGRAM_SCORES = r"""
 WITH texts AS (
     SELECT doc_id, doc_id IN (FROM held_out_ids) AS held_out,

@@ -56,9 +56,9 @@ def _pair_in_order(ours: tuple[Layout, ...], theirs: tuple[Layout, ...]) -> list
     options, their_kinds = [by_kind[child] for child in ours], [kinds[child] for child in theirs]
     best = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
     for mine in reversed(range(len(ours))):
-        row, next_row = best[mine], best[mine + 1]
+        row, next_row, offers = best[mine], best[mine + 1], options[mine]
         for other in reversed(range(len(theirs))):
-            row[other] = max(next_row[other], row[other + 1], next_row[other + 1] + options[mine][their_kinds[other]][0])
+            row[other] = max(next_row[other], row[other + 1], next_row[other + 1] + offers[their_kinds[other]][0])
     pairs, mine, other = [], 0, 0
     while best[mine][other]:
         below = options[mine][their_kinds[other]]

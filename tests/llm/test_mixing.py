@@ -25,7 +25,7 @@ def reshared_targets(sizes: dict, weights: dict, budget: float, epochs: float) -
 
 @pytest.mark.parametrize("budget", [0.3, 1.5, 1.99, 5])
 def test_targets_equal_those_of_resharing_until_none_is_over(spark, budget):
-    names = ["", "B", "a", "a10", "a2", "é", "￿", "😀", None]
+    names = ["", "B", "a", "a10", "a2", "é", "\N{REPLACEMENT CHARACTER}", "😀", None]
     sizes = dict(zip(names, [5, 0, 900, 40, 3, 77, 1000, 250, 60]))
     weights = {name: (3, 1, 2)[position % 3] for position, name in enumerate(names)}
     sources = spark.createDataFrame(list(sizes.items()), "source string, source_size long")

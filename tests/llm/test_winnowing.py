@@ -40,9 +40,10 @@ def test_fingerprints_equal_plain_winnowing_with_rightmost_ties(spark, k, window
 
 
 def test_any_shared_run_of_the_guaranteed_length_is_found_at_its_positions(spark):
-    pairs = [(f"{prose(n, 20)} {prose(-n - 500, 10)} x", f"{prose(n + 100, 7)} {prose(-n - 500, 10)}") for n in range(60)]
+    runs = [prose(500 + seed, 10) for seed in range(60)]
+    pairs = [(f"{prose(seed, 20)} {run} x", f"{prose(100 + seed, 7)} {run}") for seed, run in enumerate(runs)]
     for left, right in spark.createDataFrame(pairs, "a string, b string").select(winnow("a"), winnow("b")).collect():
-        assert {(position - 20, value) for position, value in left} & {(position - 7, value) for position, value in right}
+        assert {(at - 20, value) for at, value in left} & {(at - 7, value) for at, value in right}
 
 
 def test_likeness_follows_the_shared_share(spark):
