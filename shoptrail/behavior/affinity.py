@@ -1,143 +1,148 @@
 """Products that are viewed in the same sessions.
 
-Counting shared sessions means meeting pairs of products, and a session that viewed much of the
-catalogue would make that quadratic. Sessions are therefore treated in two ways, both exact. In an
-ordinary session a product has a bounded number of partners, and those are counted directly. In long
-sessions, products that cannot be told apart are counted as one: see `_with_long_sessions`.
+The counts are exact for sessions of any length, and no table of all pairs is built or shuffled. Products viewed in
+only one session cannot share two, and are dropped. Those viewed in exactly the same sessions form a *class* and are
+counted as one. Classes are hashed into groups, and a *tile* for every two groups gets just its share of each session,
+so a popular product is spread over a whole row of tiles. A tile counts locally and returns each class's best partners.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_type
+from shoptrail.functions.runs import balanced_ranges, offsets_of, owners_of, positions_of
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_per_key
 from shoptrail.schemas import VIEW
+from shoptrail.session import expose_library
 from shoptrail.sources.storage import materialized
 
-# One shared session is coincidence. The handling of long sessions relies on this being at least 2.
+# One shared session is coincidence. Setting a class's longest session aside relies on this being at least 2.
 _LEAST_SHARED = 2
-_CLASSES_PER_SLICE = 256
-_PAIR = ["product_id", "other_product_id"]
+_TILE_VIEWS = 1_000_000
+_COUNTED_AT_ONCE = 1_000_000
 
 
-def products_viewed_together(events: DataFrame, n: int = 5, long_session: int = 512) -> DataFrame:
+def products_viewed_together(events: DataFrame, n: int = 5, groups: int | None = None) -> DataFrame:
     """For each product, the ``n`` others that share the most sessions with it, with confidence and lift.
 
-    ``long_session`` is the number of products above which a session is handled as long. It changes how
-    the result is computed, never the result.
+    ``groups`` sets the number of tiles, never the result. By default a tile holds up to about a million views.
     """
     views = materialized(events.where(is_type(VIEW)).select("session_id", "product_id").dropna().distinct())
-    lengths = materialized(views.groupBy("session_id").agg(F.count("*").alias("length")))
-    all_sessions, longest = lengths.agg(F.count("*"), F.max("length")).first()
-    sized = lookup(views, lengths.where(F.col("length") > 1), "session_id", "inner")
-    is_long = F.col("length") > long_session
-
-    shared = _both_ways(_ordinary_pairs(sized.where(~is_long)))
-    if all_sessions and longest > long_session:
-        shared = _with_long_sessions(shared, materialized(sized.where(is_long)), n)
-    order = [F.desc("shared_sessions"), "other_product_id"]
-    top = top_per_key(shared.where(F.col("shared_sessions") >= _LEAST_SHARED), ["product_id"], order, n)
-
-    reach = views.groupBy("product_id").agg(F.count("*").alias("sessions"))
-    other_reach = reach.toDF("other_product_id", "other_sessions")
+    products = materialized(_classes(views))
+    namesakes = products.where(F.col("product_id") == F.col("class"))
+    class_views = lookup(views, namesakes.select("product_id", "class"), "product_id", "inner").drop("product_id")
+
+    def count_tile(tile: pa.Table) -> pa.Table:
+        return _best_in_tile(tile, n)
+
+    expose_library(events.sparkSession)
+    partners = (
+        _tiles(class_views, groups or _enough_groups(class_views))
+        .groupBy("group", "other_group")
+        .applyInArrow(count_tile, "class string, other_class string, shared_sessions long")
+        .unionByName(namesakes.selectExpr("class", "class AS other_class", "sessions AS shared_sessions"))
+    )
+    offers = lookup(products, _best_products(partners, products, n + 1), "class", "inner")
+    others = F.slice(F.filter("best", lambda offer: offer["other_product_id"] != F.col("product_id")), 1, n)
+    listed = offers.select("product_id", "sessions", F.posexplode(others)).select("*", "col.*")
     confidence = F.col("shared_sessions") / F.col("sessions")
-    return lookup(top.join(reach, "product_id"), other_reach, "other_product_id").select(
-        *_PAIR,
-        "list_rank",
+    all_sessions = views.select(F.count_distinct("session_id")).scalar()
+    return listed.select(
+        "product_id",
+        "other_product_id",
+        (F.col("pos") + 1).alias("list_rank"),
         "shared_sessions",
         confidence.alias("confidence"),
         (confidence * all_sessions / F.col("other_sessions")).alias("lift"),
     )
 
 
-def _ordinary_pairs(views: DataFrame) -> DataFrame:
-    """Shared sessions of each unordered pair, from sessions whose length is known to be bounded."""
-    baskets = views.groupBy("session_id").agg(F.sort_array(F.collect_list("product_id")).alias("basket"))
-    later = F.slice("basket", F.col("index") + 2, F.size("basket"))
-    return (
-        baskets.select("basket", F.posexplode("basket").alias("index", "product_id"))
-        .select("product_id", F.explode(later).alias("other_product_id"))
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("shared_sessions"))
-    )
+def _classes(views: DataFrame) -> DataFrame:
+    """Each product that has enough ``sessions``, with its ``class``, named after its least member.
 
+    Sets of sessions are compared by a 128-bit digest that can be built without collecting the set.
+    """
+    digest = F.concat_ws("/", *(F.bit_xor(F.xxhash64(F.lit(seed), "session_id")) for seed in (1, 2)))
+    measured = views.groupBy("product_id").agg(digest.alias("digest"), F.count("*").alias("sessions"))
+    products = measured.where(F.col("sessions") >= _LEAST_SHARED)
+    names = products.groupBy("digest").agg(F.min("product_id").alias("class"))
+    return lookup(products, names, "digest").drop("digest")
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias(*_PAIR), "shared_sessions")
 
+def _enough_groups(class_views: DataFrame) -> int:
+    """A view goes to one tile for each group that its session touches: at most its length, and at most all."""
+    length = F.col("count").cast("double")
+    views, squares = class_views.groupBy("session_id").count().agg(F.sum(length), F.sum(length * length)).first()
+    needed = min(2 * views / _TILE_VIEWS, math.sqrt(2 * squares / _TILE_VIEWS)) if views else 1
+    return math.ceil(max(needed, math.sqrt(2 * class_views.sparkSession.sparkContext.defaultParallelism)))
 
-def _with_long_sessions(ordinary: DataFrame, views: DataFrame, n: int) -> DataFrame:
-    """Complete the counts of ordinary pairs, and add the pairs that long sessions alone can put on a list.
 
-    Products that were viewed in exactly the same long sessions form a *class* and are interchangeable
-    there, so overlaps are counted between classes, and only the first ``n + 1`` products of a class can
-    win a tie. Each class also sets its longest session aside: two classes that share two sessions still
-    meet in the shorter one, so the longest session of all is never joined with itself.
-    """
-    classes = materialized(_classes(views))
-    namesakes = classes.where(F.col("product_id") == F.col("class"))
-    class_views = materialized(views.join(namesakes, "product_id").select("class", "longest", "session_id"))
-    meetings = materialized(_meetings(class_views.where(F.col("session_id") != F.col("longest.session_id"))))
-
-    other_classes = classes.toDF("other_product_id", "other_class", "other_longest")
-    classified = lookup(lookup(ordinary, classes, "product_id", "inner"), other_classes, "other_product_id", "inner")
-    met = classified.join(meetings.drop("longest", "other_longest"), ["class", "other_class"], "left")
-    completed = _with_overlap(met, class_views).select(*_PAIR, F.col("shared_sessions") + F.col("overlap"))
-    long_only = _best_partners(_with_overlap(meetings, class_views), classes, n)
-
-    # A pair can be listed more than once, with a part of its count or all of it.
-    candidates = ordinary.union(completed).union(long_only).where(F.col("product_id") != F.col("other_product_id"))
-    return candidates.groupBy(*_PAIR).agg(F.max("shared_sessions").alias("shared_sessions"))
-
-
-def _with_overlap(pairs: DataFrame, class_views: DataFrame) -> DataFrame:
-    """Add the long sessions that two classes share. Their meetings can only miss the shorter of their longest."""
-    own_is_shorter = F.col("longest") <= F.col("other_longest")
-    probes = {
-        "probe_class": F.when(own_is_shorter, F.col("other_class")).otherwise(F.col("class")),
-        "session_id": F.least("longest", "other_longest")["session_id"],
-    }
-    viewed = class_views.selectExpr("class AS probe_class", "session_id", "1 AS missed")
-    probed = pairs.withColumns(probes).join(viewed, list(probes), "left").fillna(0, ["met", "missed"])
-    return probed.withColumn("overlap", F.col("met") + F.col("missed"))
-
-
-def _best_partners(overlaps: DataFrame, classes: DataFrame, n: int) -> DataFrame:
-    """Each product's top partners by long sessions alone. There are ``n + 1``, as it may be among them itself."""
-    members = classes.selectExpr("class AS other_class", "product_id AS other_product_id")
-    leaders = top_per_key(members, ["other_class"], ["other_product_id"], n + 1)
-    offers = overlaps.where(F.col("overlap") >= _LEAST_SHARED).join(leaders, "other_class")
-    best = top_per_key(offers, ["class"], [F.desc("overlap"), "other_product_id"], n + 1)
-    lists = best.groupBy("class").agg(F.collect_list(F.struct("other_product_id", "overlap")).alias("partners"))
-    return lookup(classes, lists, "class", "inner").select("product_id", F.inline("partners"))
-
-
-def _meetings(class_views: DataFrame) -> DataFrame:
-    """In how many sessions each pair of classes ``met``. A session with many classes is joined in slices."""
-    slices = class_views.groupBy("session_id").agg(F.ceil(F.count("*") / _CLASSES_PER_SLICE).alias("slices"))
-    sized = lookup(class_views, slices, "session_id")
-    own = sized.select("session_id", F.pmod(F.xxhash64("class"), "slices").alias("slice"), "class", "longest")
-    others = sized.selectExpr(
-        "session_id", "explode(sequence(0, slices - 1)) AS slice", "class AS other_class", "longest AS other_longest"
-    )
-    # Small inputs give a large output here, so adaptive execution must not merge them into one task.
-    spread = own.repartition(class_views.sparkSession.sparkContext.defaultParallelism, "session_id", "slice")
-    return (
-        spread.join(others.hint("merge"), ["session_id", "slice"])
-        .groupBy("class", "other_class", "longest", "other_longest")
-        .agg(F.count("*").alias("met"))
-    )
+def _tiles(class_views: DataFrame, groups: int) -> DataFrame:
+    """For two groups, the ``classes`` and ``other_classes`` of theirs that some number of ``sessions`` viewed."""
+    group = F.pmod(F.xxhash64("class"), F.lit(groups)).alias("group")
+    shares = class_views.groupBy("session_id", group).agg(F.sort_array(F.collect_list("class")).alias("classes"))
+    met = shares.join(shares.toDF("session_id", "other_group", "other_classes"), "session_id")
+    order = F.col("other_group") - F.col("group")
+    useful = met.where((order > 0) | (order == 0) & (F.size("classes") > 1))
+    return useful.groupBy("group", "other_group", "classes", "other_classes").agg(F.count("*").alias("sessions"))
 
 
-def _classes(views: DataFrame) -> DataFrame:
-    """Each product's ``class``, named after its least member, and its ``longest`` session.
+def _best_products(partners: DataFrame, products: DataFrame, n: int) -> DataFrame:
+    """The ``best`` products for each class, in order. Only the first ``n`` of another class can win a tie."""
+    members, most_shared = products.toDF(*(f"other_{name}" for name in products.columns)), F.desc("shared_sessions")
+    leaders = top_per_key(members, ["other_class"], ["other_product_id"], n).drop("list_rank")
+    nearest = top_per_key(partners, ["class"], [most_shared, "other_class"], n).drop("list_rank")
+    best = top_per_key(nearest.join(leaders, "other_class"), ["class"], [most_shared, "other_product_id"], n)
+    offer = F.struct("list_rank", "other_product_id", "shared_sessions", "other_sessions")
+    return best.groupBy("class").agg(F.sort_array(F.collect_list(offer)).alias("best"))
 
-    Sets of sessions are compared by a 128-bit digest that can be built without collecting the set.
+
+def _best_in_tile(tile: pa.Table, n: int) -> pa.Table:
+    lists = [tile[name].combine_chunks() for name in ("classes", "other_classes")]
+    names = pc.unique(pa.chunked_array([side.flatten() for side in lists])).sort()
+    sides = [(pc.index_in(side.flatten(), names).to_numpy(), side.value_lengths().to_numpy()) for side in lists]
+    directions = [sides] if tile["group"][0] == tile["other_group"][0] else [sides, sides[::-1]]
+    own, other, shared = np.hstack([_best_partners(*pair, tile["sessions"].to_numpy(), n) for pair in directions])
+    return pa.table({"class": names.take(own), "other_class": names.take(other), "shared_sessions": shared})
+
+
+def _best_partners(
+    own: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray], weights: np.ndarray, n: int
+) -> np.ndarray:
+    """Rows of class, partner and shared sessions. Each side is the classes of all baskets, and the baskets' sizes.
+
+    A partner must be met in some session besides a class's longest, so that one is only probed, never walked. A crawler
+    that views the whole catalogue therefore costs no more than its length.
     """
-    digest = F.concat_ws("/", *(F.bit_xor(F.xxhash64(F.lit(seed), "session_id")) for seed in (1, 2)))
-    products = views.groupBy("product_id").agg(
-        digest.alias("digest"), F.max(F.struct("length", "session_id")).alias("longest")
-    )
-    names = products.groupBy("digest").agg(F.min("product_id").alias("class"))
-    return lookup(products, names, "digest").select("product_id", "class", "longest")
+    (classes, own_sizes), (partners, sizes) = own, other
+    width, starts = int(partners.max()) + 1, offsets_of(sizes)
+    memberships = owners_of(sizes) * width + partners
+    baskets = owners_of(own_sizes)
+    baskets = baskets[np.lexsort((-sizes[baskets], classes))]
+    classes, visits = np.unique(classes, return_counts=True)
+    firsts = offsets_of(visits)
+    longest, times = baskets[firsts[:-1]], weights[baskets]
+    times[firsts[:-1]] -= 1
+    walked = sizes[baskets] * (times > 0)
+
+    best = []
+    for some in balanced_ranges(np.add.reduceat(walked, firsts[:-1]), _COUNTED_AT_ONCE):
+        entries = slice(firsts[some.start], firsts[some.stop])
+        steps = walked[entries]
+        met = partners[np.repeat(starts[baskets[entries]], steps) + positions_of(steps)]
+        cells, cell = np.unique(np.repeat(owners_of(visits[some]), steps) * width + met, return_inverse=True)
+        index, partner = np.divmod(cells, width)
+        probes = longest[some][index] * width + partner
+        in_longest = memberships.take(np.searchsorted(memberships, probes), mode="clip") == probes
+        shared = np.bincount(cell, np.repeat(times[entries], steps)).astype(np.int64) + in_longest
+        found = np.stack([classes[some][index], partner, shared])
+        eligible = (shared >= _LEAST_SHARED) & (found[0] != partner)
+        ranked = found[:, eligible][:, np.lexsort((-shared[eligible], index[eligible]))]
+        best.append(ranked[:, positions_of(np.bincount(index[eligible])) < n])
+    return np.hstack(best)

@@ -20,15 +20,9 @@ from shoptrail.periods import Period
 from shoptrail.quality import queries as quality
 from shoptrail.reports import queries as reports
 from shoptrail.streaming.deduplication import thin_copies
-from tests.helpers import at, executed_plan, frame, rows, settings
+from tests.helpers import SHUFFLED_JOINS, at, executed_plan, frame, rows, settings, shuffled_rows
 
 STEP = {"key": "string", "event_id": "int", "event_timestamp": "timestamp", "value": "int"}
-SHUFFLED_JOINS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10kb",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10kb",
-    "spark.sql.shuffle.partitions": "32",
-}
 
 
 @pytest.fixture(scope="module")
@@ -71,10 +65,9 @@ def test_followed_within_equals_a_range_join(steps):
     assert rows(followed_within(steps, followers, "key", wait, "followed"), "event_id", "followed") == expected
 
 
-@pytest.mark.parametrize("long_session", [1, 4, 12, 40])
-def test_related_products_are_exact_wherever_long_sessions_begin(spark, monkeypatch, long_session):
-    monkeypatch.setattr("shoptrail.behavior.affinity._CLASSES_PER_SLICE", 7)
-    chance, catalogue = random.Random(long_session), [f"p{number}" for number in range(60)]
+@pytest.mark.parametrize("groups", [1, 4, 12, 40])
+def test_related_products_are_exact_however_they_are_tiled(spark, groups):
+    chance, catalogue = random.Random(groups), [f"p{number}" for number in range(60)]
     lengths = [60, 55, 50, 20, 15, 15, 10, 8, *(chance.randrange(1, 5) for _ in range(40))]
     sessions = {f"s{number}": chance.sample(catalogue, length) for number, length in enumerate(lengths)}
     partners = defaultdict(list)
@@ -91,7 +84,7 @@ def test_related_products_are_exact_wherever_long_sessions_begin(spark, monkeypa
         for session, viewed in sessions.items()
         for product in viewed
     ]
-    related = products_viewed_together(frame(spark, views, dict.fromkeys(views[0], "string")), 5, long_session)
+    related = products_viewed_together(frame(spark, views, dict.fromkeys(views[0], "string")), 5, groups)
     assert rows(related, "product_id", "list_rank", "other_product_id", "shared_sessions") == sorted(expected)
 
 
@@ -106,6 +99,32 @@ def test_sessions_that_view_a_whole_catalogue_are_not_expanded_into_pairs(spark)
     ]
 
 
+def test_many_different_long_sessions_shuffle_far_fewer_rows_than_they_have_pairs(spark):
+    """Sixteen sessions of about 1,200 products each have 23 million pairs."""
+    views = (
+        spark.range(16 * 2400)
+        .where("pmod(xxhash64(id), 2) = 0")
+        .selectExpr("'product_view' AS event_type", "string(id % 16) AS session_id", "string(id div 16) AS product_id")
+    )
+    related = []
+    assert 0 < shuffled_rows(spark, lambda: related.extend(products_viewed_together(views).collect())) < 400_000
+    assert len(related) > 11_900
+
+
+def test_a_crawler_among_shoppers_costs_only_its_length(spark):
+    """The crawler has 3.6 billion pairs of products, no two of which were viewed in the same sessions."""
+    sessions = "explode(array('crawler', concat('a', id div 2), concat('b', id))) AS session_id"
+    views = spark.range(60_000).selectExpr("'product_view' AS event_type", sessions, "string(id) AS product_id")
+    assert rows(products_viewed_together(views).groupBy("list_rank", "shared_sessions").count()) == [(1, 2, 60_000)]
+
+
+def test_a_busy_day_of_one_user_is_split_when_followers_are_looked_up(spark):
+    columns = ("if(id % 3 = 0, 'hot', string(id)) AS key", "timestamp_micros(id * 997) AS event_timestamp")
+    adds = spark.range(90_000).selectExpr(*columns)
+    with settings(spark, SHUFFLED_JOINS):
+        assert "skew=true" in executed_plan(followed_within(adds, adds, "key", timedelta(days=1), "followed"))
+
+
 def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark):
     facts = spark.range(90_000).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS key", "sha2(string(id), 256) AS load")
     with settings(spark, SHUFFLED_JOINS):
@@ -129,8 +148,8 @@ def test_nothing_is_broadcast_beyond_the_size_threshold(spark, sample_dir, query
 
 def test_a_report_reads_only_the_columns_it_needs(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        (schema,) = re.findall(r"ReadSchema: struct<(.*)>", executed_plan(reports.cart_abandonment(spark, sample_dir)))
-    read = {field.partition(":")[0] for field in schema.split(",")}
+        scans = re.findall(r"ReadSchema: struct<(.*)>", executed_plan(reports.cart_abandonment(spark, sample_dir)))
+    read = {field.partition(":")[0] for schema in scans for field in schema.split(",")}
     assert read == {"event_id", "event_type", "user_id", "session_id", "event_time_ts", "ingest_time_ts"}
 
 
@@ -140,10 +159,30 @@ def test_a_flood_of_copies_is_thinned_out_before_a_stream_shuffles_it(spark):
     assert copies.pop("hot") <= 9 and len(copies) == 60_000 and set(copies.values()) == {1}
 
 
-def test_the_purchase_filter_reaches_the_scan_when_copies_agree(spark, sample_dir):
+def test_the_purchase_filter_reaches_the_scan_even_where_copies_differ(spark, awkward_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(reports.daily_revenue(spark, awkward_dir))
+    assert "EqualTo(event_type,purchase), GreaterThanOrEqual(event_time_ts," in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        reports.top_products,
+        reports.channel_funnel,
+        reports.channel_efficiency,
+        reports.channel_daily,
+        reports.session_conversion,
+        reports.session_quality,
+        reports.cart_abandonment,
+    ],
+)
+def test_a_dated_report_is_built_without_a_job_and_pushes_its_date_to_the_scan(spark, awkward_dir, query):
+    jobs_so_far = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = executed_plan(reports.daily_revenue(spark, sample_dir))
-    assert "EqualTo(event_type,purchase)" in plan and "GreaterThanOrEqual(event_time_ts," in plan
+        before, report = jobs_so_far(), query(spark, awkward_dir)
+        assert jobs_so_far() == before
+        assert "GreaterThanOrEqual(event_time_ts," in executed_plan(report)
 
 
 def test_a_period_of_an_extract_is_pushed_to_the_scan(spark, awkward):
@@ -152,9 +191,7 @@ def test_a_period_of_an_extract_is_pushed_to_the_scan(spark, awkward):
         assert "LessThan(event_time_ts," in executed_plan(awkward.silver(Period.days("2025-03-28")))
 
 
-@pytest.mark.parametrize("most_contested", [0, 5000])
-def test_a_later_copy_never_stands_in_for_a_filtered_original(awkward, monkeypatch, most_contested):
-    monkeypatch.setattr("shoptrail.operators.deduplication._MOST_CONTESTED_IDS", most_contested)
+def test_a_later_copy_never_stands_in_for_a_filtered_original(awkward):
     silver, wanted, key = awkward.silver(), F.col("device_type") == "ios", ("event_id", "ingest_time_ts")
     expected = rows(first_arrivals(silver).where(wanted), *key)
     assert rows(first_arrivals(silver, wanted), *key) == expected != rows(first_arrivals(silver.where(wanted)), *key)
