@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
-from shoptrail.sources.storage import materialized
+from shoptrail.sources.storage import materialized, temporary_steps
 
 _STEPS_PER_PASS = 6
 _MOST_PASSES = 200
@@ -55,13 +55,16 @@ def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tole
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
     exits = edges.groupBy(F.col("source").alias("vertex")).agg(F.sum("weight").alias("exits"))
-    numbered = materialized(vertices.join(exits, "vertex", "left").withColumn("id", F.monotonically_increasing_id()))
-    sources = numbered.selectExpr("vertex AS source", "id", "exits")
-    targets = numbered.selectExpr("vertex AS target", "id AS target_id")
     share = (damping * F.col("weight") / F.col("exits")).alias("share")
-    links = materialized(lookup(lookup(edges, sources, "source"), targets, "target").select("id", "target_id", share))
-    scores = _converge(links, numbered.select("id", "exits", F.lit(1.0).alias("score")), damping, tolerance)
-    return numbered.join(scores, "id").select("vertex", "score")
+    with temporary_steps(edges.sparkSession) as keep:
+        described = vertices.join(exits, "vertex", "left")
+        numbered = materialized(described.withColumn("id", F.monotonically_increasing_id()))
+        sources = numbered.selectExpr("vertex AS source", "id", "exits")
+        targets = numbered.selectExpr("vertex AS target", "id AS target_id")
+        ends = lookup(lookup(edges, sources, "source"), targets, "target")
+        links = materialized(ends.select("id", "target_id", share))
+        scores = _converge(links, numbered.select("id", "exits", F.lit(1.0).alias("score")), damping, tolerance)
+        return keep(numbered.join(scores, "id").select("vertex", "score"))
 
 
 def _converge(links: DataFrame, feed: DataFrame, damping: float, tolerance: float) -> DataFrame:

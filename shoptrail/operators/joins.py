@@ -12,5 +12,6 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     hot or null key over many tasks. It only does so for a join that shares its partitioning with no
     aggregation before or after it, and comparing null-safely gives the join a partitioning of its own.
     """
-    keyed = table.where(F.col(key).isNotNull()).withColumnRenamed(key, "_lookup_key")
-    return rows.join(keyed, F.col(key).eqNullSafe(F.col("_lookup_key")), how).drop("_lookup_key")
+    table_key = f"_{key}_in_table"
+    keyed = table.where(F.col(key).isNotNull()).withColumnRenamed(key, table_key)
+    return rows.join(keyed, F.col(key).eqNullSafe(F.col(table_key)), how).drop(table_key)

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from shoptrail.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -93,10 +96,22 @@ def materialized(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a table tells the optimizer its true size and can be read column by column.
     """
-    spark = rows.sparkSession
-    path = new_workspace(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_in(_steps_folder.get(), rows)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that `materialized` makes inside a block when it ends.
+
+    The block gets a function like `materialized` for the results that must outlive it.
+    """
+    outside = _steps_folder.get()
+    with staging_folder(spark, shared_folder(spark)) as folder:
+        token = _steps_folder.set(folder)
+        try:
+            yield lambda rows: _stored_in(outside, rows)
+        finally:
+            _steps_folder.reset(token)
 
 
 @contextmanager
@@ -132,6 +147,13 @@ def marker(spark: SparkSession, path: str) -> Iterator[None]:
     file_system.delete(location, False)
 
 
+def _stored_in(folder: str | None, rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    path = f"{folder or shared_folder(spark)}/step-{unique_name()}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
