@@ -177,7 +177,7 @@ class _TreeBuilder(HTMLParser):
 
 
 def _role(tag: str, names: str, itemprop: str | None) -> str:
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {word.lower() for word in _NAME_WORD.findall(names)} - ({"header"} if tag in HEADINGS else set())
     if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
         return FURNITURE
     if tag == "article" or itemprop == "articleBody":

@@ -21,7 +21,7 @@ from shoptrail.llm.batches import in_text_batches, map_batches, map_texts, valid
 from shoptrail.llm.hashing import WHITE_SPACE, Words, count_per_text, mix
 from shoptrail.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from shoptrail.operators.ranking import first_per_key
-from shoptrail.sources.storage import materialized
+from shoptrail.sources.storage import materialized, temporary_steps
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _WIDE_SEPARATORS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
@@ -86,9 +86,10 @@ def train_severity_model(
     Labels with a null or negative grade, a null id or no document are ignored. Of several labels of one id or
     one text the highest counts, once. Without any toxic example, the model calls everything harmless.
     """
-    sample = _labelled_sample(docs, labels.select("doc_id", F.col(grade).cast("int").alias("grade")), sample_rows)
-    candidates = _candidate_features(sample, most_features)
-    design, grades = _collect_design(sample, candidates)
+    with temporary_steps(docs.sparkSession):
+        sample = _labelled_sample(docs, labels.select("doc_id", F.col(grade).cast("int").alias("grade")), sample_rows)
+        candidates = _candidate_features(sample, most_features)
+        design, grades = _collect_design(sample, candidates)
     regression = fit_ordinal(design, grades, lasso)
     if split_binary and grades.max(initial=0) == 1:
         scores = design.times(regression.weights)

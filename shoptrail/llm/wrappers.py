@@ -127,11 +127,11 @@ def _parts(root: _Node, nodes: list[_Node], body: Slot) -> list[_Node]:
 
 
 def _is_headline(node: _Node, root: _Node) -> bool:
-    """An ``h1`` outside furniture, or in the article's own header."""
+    """An ``h1`` outside furniture, or in a header that shares a box with the article."""
     if node.layout.tag != "h1":
         return False
-    lineage = list(node.lineage())
-    return root in lineage and root.parent is not None or all(above.layout.role != FURNITURE for above in lineage)
+    *boxes, _ = node.lineage()
+    return root in boxes or root.parent in boxes or all(box.layout.role != FURNITURE for box in boxes)
 
 
 def _content(node: _Node, body: Slot, protected: set[_Node]) -> Iterator[_Node]:

@@ -26,7 +26,8 @@ SITES = {
     ),
     "named": (
         1,
-        """<div class="page has-sidebar"><div id="topMenu">{links}</div><div class="post"><h1>{title}</h1>
+        """<div class="page has-sidebar"><div id="topMenu">{links}</div><div class="post">
+        <div class="post-header"><h1>{title}</h1>Posted on Monday</div>
         <div class="text">{body}<div class="ad-slot">{other}</div></div></div><div class="comment">{comment}</div>""",
     ),
     "opaque": (
