@@ -14,7 +14,7 @@ from shoptrail.llm.mixing import mix_sources
 from shoptrail.llm.near_duplicates import drop_near_duplicates
 from shoptrail.llm.queries import RECIPE, packed_pieces
 from shoptrail.llm.toxicity import drop_toxic, train_severity_model
-from shoptrail.sources.storage import materialized
+from shoptrail.sources.storage import materialized, temporary_steps
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +47,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a corpus."""
+    """Apply the stages to the documents of a corpus. Only the last one's table is left behind."""
     docs = Corpus(spark, sf_dir).documents()
-    for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with temporary_steps(spark) as keep:
+        for stage in earlier:
+            docs = materialized(stage(spark, docs, sf_dir))
+        return keep(last(spark, docs, sf_dir))
