@@ -68,7 +68,7 @@ class Block(NamedTuple):
 
 
 def parse_page(html: str) -> tuple[Layout, list[Block]]:
-    """The layout and the visible blocks in page order, with references decoded and white space collapsed."""
+    """The layout and the visible blocks in page order, with entities decoded and white space collapsed."""
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()

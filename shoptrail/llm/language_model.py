@@ -67,7 +67,7 @@ class LanguageModel:
 
 def train_language_model(
     docs: DataFrame,
-    rounds: int = 3,
+    turns: int = 3,
     replica_tokens: int = 7_000_000,
     table_bits: int = 17,
     head_tokens: int = 1 << 18,
@@ -75,21 +75,21 @@ def train_language_model(
 ) -> LanguageModel:
     """Count every token of every ``text``, and make one pass of gradient descent over them all.
 
-    The documents are dealt by hash into ``rounds``. In each, replicas of the model learn from about
+    The documents are dealt by hash into ``turns``. In each, replicas of the model learn from about
     ``replica_tokens`` tokens apiece, and their changes are averaged (McDonald, Hall and Mann, 2010). The weights
-    therefore depend a little on how the input is partitioned. The driver holds ``2 ** table_bits`` rows of
+    therefore depend a little on how the input is partitioned. Spark's driver holds ``2 ** table_bits`` rows of
     weights and the ``head_tokens`` most frequent tokens. No rows give a model that knows no token.
     """
     context = docs.sparkSession.sparkContext
-    turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds)).alias("turn")
+    turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(turns)).alias("turn")
     texts = docs.select(valid_text("text").alias("text"), turn)
     vocabulary = materialized(_count_tokens(texts.select("text")))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     lexicon = _lexicon(vocabulary, head_tokens)
     shared_lexicon = context.broadcast(lexicon)
     model = MaxEnt.from_counts(lexicon.unit_counts, table_bits)
-    replicas = 1 + total // (rounds * replica_tokens)
-    for number in range(rounds):
+    replicas = 1 + total // (turns * replica_tokens)
+    for number in range(turns):
         shared_model = context.broadcast(model)
         share = texts.where(F.col("turn") == number).select("text").coalesce(replicas)
         model = _averaged(model, _local_changes(share, shared_lexicon, shared_model, rate))

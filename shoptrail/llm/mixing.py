@@ -91,7 +91,7 @@ def _planned(docs: DataFrame, recipe: Recipe, size: Column | None) -> tuple[Data
     """``docs`` with one more column that holds the plan, and its name. The documents are shuffled once.
 
     A block holds the documents of one source and size whose draws fall in one range. So neither a dominant source
-    nor a flood of copies meets in one task, and the number of ranges has no effect on the result.
+    nor a flood of copies under different ids meets in one task. The number of ranges has no effect on the result.
     """
     block, draw, plan = unused_names(docs, "block", "draw", "plan")
     measured = F.greatest((word_count("text") if size is None else size).cast("long"), F.lit(0))

@@ -46,7 +46,7 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, block_querie
     part if its id, its vector or a component is null, or if its norm exceeds 1.5e9 so that scores could overflow.
     A repeated query is searched once, while a repeated candidate can take several ranks. No rows give no rows.
 
-    The driver and each task hold one block of about ``block_queries`` queries at a time.
+    Only one block of about ``block_queries`` queries is collected and broadcast at a time.
     """
     if k < 1:
         raise ValueError("k must be positive")

@@ -80,8 +80,8 @@ def train_severity_model(
     """Learn from ``labels``, which give some ``doc_id`` values a ``grade`` from 0 (harmless) upwards.
 
     If there are only grades 0 and 1, ``split_binary`` raises the half of the toxic documents that a first fit
-    scores highest to grade 2. At most ``sample_rows`` labelled documents are used, chosen by hash, and the driver
-    gets only their values for at most ``most_features`` features.
+    scores highest to grade 2. At most ``sample_rows`` labelled documents are used, chosen by hash, and the fit
+    collects only their values for at most ``most_features`` features.
 
     Labels with a null or negative grade, a null id or no document are ignored. Of several labels of one id or
     one text the highest counts, once. Without any toxic example, the model calls everything harmless.

@@ -51,23 +51,23 @@ def test_replicas_learn_a_rule_that_only_a_skip_feature_can_see(spark):
         keys = chance.choices(range(8), k=30)
         return " ".join(f"open{key} filler{chance.randrange(300)} close{(key + shift) % 8}" for key in keys)
 
-    model = train_language_model(numbered(spark, [triples(0) for _ in range(300)]), rounds=2, replica_tokens=5000)
+    model = train_language_model(numbered(spark, [triples(0) for _ in range(300)]), turns=2, replica_tokens=5000)
     (_, obeys), (_, breaks) = rows(score_documents(numbered(spark, [triples(0), triples(1)]), model), "doc_id", "score")
     assert obeys - breaks > 30
 
 
 def test_words_beyond_the_broadcast_head_score_as_if_they_were_in_it(spark):
     docs = numbered(spark, (prose(number % 30, 100 + number) for number in range(60)))
-    models = (train_language_model(docs.where("doc_id < 50"), rounds=1, head_tokens=size) for size in (600, 10**6))
+    models = (train_language_model(docs.where("doc_id < 50"), turns=1, head_tokens=size) for size in (600, 10**6))
     assert_same_rows(*(score_documents(docs, model).collect() for model in models))
 
 
 def test_odd_rows_each_get_a_finite_score(odd_docs, no_docs):
-    scores = score_documents(odd_docs, train_language_model(odd_docs, rounds=2)).collect()
+    scores = score_documents(odd_docs, train_language_model(odd_docs, turns=2)).collect()
     lengths = [len((text or "").encode().split()) + 1 for _, text, _ in ODD_DOCUMENTS]
     assert sorted(row.n_tokens for row in scores) == sorted(row.n_known for row in scores) == sorted(lengths)
     assert all(-math.inf < row.score < 0 for row in scores)
 
-    untrained = train_language_model(no_docs, rounds=1)
+    untrained = train_language_model(no_docs, turns=1)
     assert score_documents(no_docs, untrained).isEmpty()
     assert set(rows(score_documents(odd_docs, untrained), "n_known", "base_score")) == {(0, 0.0)}
