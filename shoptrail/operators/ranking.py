@@ -30,7 +30,7 @@ def first_per_key(rows: DataFrame, key: Sequence[Column | str], order: Sequence[
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in ``order``. Each task numbers its own range, and the driver gets one count per task."""
+    """Number all rows from 1 in ``order``. Each task numbers its own range, and one count per task is collected."""
     ranged = materialized(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     task, within = F.shiftright(name, _ROW_BITS).cast("int"), F.col(name) % (1 << _ROW_BITS)
     sizes = dict(ranged.groupBy(task).count().collect())
