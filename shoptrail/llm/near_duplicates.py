@@ -23,11 +23,16 @@ from shoptrail.llm.probminhash import Shingles, band_keys, probability_jaccard,
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import first_per_key
-from shoptrail.sources.storage import materialized
+from shoptrail.sources.storage import materialized, temporary_steps
 
 # Similarities are sums of floats, so one that equals the threshold may come out this much short.
 _ROUNDING = 1e-9
 
+# A node's id is its text's number, with its centrality in the bits above: the hub of any set has the greatest id.
+_NUMBER_BITS = 53
+_HIGHEST_CENTRALITY = (1 << 63 - _NUMBER_BITS) - 1
+_RANKED_PASSES = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -67,34 +72,39 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows that tie are ordered by their content, so reruns keep the same one.
     """
-    digest, suspect, verdict = unused_names(docs, "digest", "suspect", "verdict")
+    digest, suspect, leads = unused_names(docs, "digest", "suspect", "leads")
     duplicated = _duplicated_texts(docs, similarity)
     keys = duplicated.select(F.xxhash64("digest").alias("key"))
     digested = docs.withColumn(digest, _digest())
     flagged = with_possible_match(digested, F.xxhash64(digest), keys, suspect, similarity.filter_words)
-    judged = lookup(flagged.where(suspect), duplicated.select("digest", "leads").toDF(digest, verdict), digest)
-    content = F.to_json(F.struct(*(docs[name] for name in docs.columns if name != "text")))
-    leading = judged.where(F.coalesce(verdict, F.lit(True)))
-    kept = first_per_key(leading, [digest], [F.asc_nulls_last("doc_id"), content, F.isnull("text")]).drop(verdict)
+    suspects = lookup(flagged.where(suspect), duplicated.select("digest", "leads").toDF(digest, leads), digest)
+    content = F.to_json(F.struct("*").dropFields("text"))
+    leading = suspects.where(F.coalesce(leads, F.lit(True)))
+    kept = first_per_key(leading, [digest], [F.asc_nulls_last("doc_id"), content, F.isnull("text")]).drop(leads)
     return flagged.where(~F.col(suspect)).unionByName(kept).drop(digest, suspect)
 
 
 def _duplicated_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each text in a class of several rows: ``digest``, ``class_id``, ``class_size``, and whether it ``leads``."""
-    texts = materialized(_distinct_texts(docs, similarity))
-    components = _components(docs, texts, similarity)
-    members = texts.drop("bands").join(components, "node", "left")
+    with temporary_steps(docs.sparkSession) as keep:
+        texts = materialized(_distinct_texts(docs, similarity))
+        candidates = materialized(_candidates(docs, texts, similarity.filter_words))
+        return keep(_classes(texts, _components(candidates, similarity)))
+
+
+def _classes(texts: DataFrame, components: DataFrame) -> DataFrame:
+    members = texts.drop("bands").join(components.select(_number("node"), "component"), "number", "left")
     members = members.where(F.col("component").isNotNull() | (F.col("copies") > 1))
-    members = members.withColumn("component", F.coalesce("component", "node"))
+    members = members.withColumn("component", F.coalesce("component", "number"))
     leader = F.min(F.struct(F.isnull("first_id"), "first_id", "digest")).alias("leader")
-    classes = members.groupBy("component").agg(leader, F.sum("copies").alias("class_size"))
+    classes = members.groupBy("component").agg(leader, F.sum("copies").alias("class_size")).where("class_size > 1")
     leads = (F.col("digest") == F.col("leader.digest")).alias("leads")
     described = lookup(members, classes, "component", "inner")
-    return materialized(described.select("digest", F.col("leader.first_id").alias("class_id"), "class_size", leads))
+    return described.select("digest", F.col("leader.first_id").alias("class_id"), "class_size", leads)
 
 
 def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """One numbered ``node`` for each text. Sketching comes before merging, so that no text is shuffled."""
+    """One row with a ``number`` for each text. Sketching comes before merging, so that no text is shuffled."""
 
     def sketch(texts: pa.Array) -> pa.Array:
         registers = similarity.bands * similarity.band_registers
@@ -103,49 +113,49 @@ def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     sketched = docs.select("doc_id", _digest().alias("digest"), map_texts("text", sketch, "array<long>").alias("bands"))
     merged = sketched.groupBy("digest", "bands").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    return merged.withColumn("node", F.monotonically_increasing_id())
-
-
-def _components(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``component`` of each ``node`` that shares a bucket with another."""
-    spokes = materialized(_spokes(texts))
-    nodes = spokes.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
-    contents = materialized(_fetch_texts(docs, texts.join(nodes, "node"), similarity.filter_words))
-
-    to_hubs = _verified(spokes.selectExpr("node AS a", "hub AS b").distinct(), contents, similarity)
-    settled = materialized(_merged(contents.selectExpr("node", "node AS component"), to_hubs))
-
-    labelled = spokes.join(settled, "node")
-    is_open = (F.min("component") != F.max("component")).alias("is_open")
-    open_buckets = labelled.groupBy("bucket").agg(is_open).where("is_open")
-    contested = lookup(labelled, open_buckets, "bucket", "inner").select("node", "component").distinct()
-    pairs = plausible_pairs(contents.join(contested, "node"), similarity.threshold - _ROUNDING, similarity.shingle_words)
-    links = _verified(pairs, contents, similarity)
-    return _merged(settled, _attach(links, settled).selectExpr("of_a AS a", "of_b AS b"))
+    return merged.withColumn("number", F.monotonically_increasing_id())
 
 
-def _spokes(texts: DataFrame) -> DataFrame:
-    """Each ``node`` in each ``bucket`` that has another ``hub``: the member whose buckets are the fullest."""
-    entries = texts.select("node", F.explode("bands").alias("bucket"))
+def _candidates(docs: DataFrame, texts: DataFrame, filter_words: int) -> DataFrame:
+    """Each ``node`` that shares a bucket, with its ``text`` and its ``spokes``: the buckets that have another hub."""
+    entries = texts.select("number", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    centrality = F.sum(F.log("count")).over(Window.partitionBy("node"))
-    members = lookup(entries, shared, "bucket", "inner").withColumn("centrality", centrality)
-    members = materialized(members.select("bucket", "node", "centrality"))
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("hub"))
-    return lookup(members, hubs, "bucket", "inner").where(F.col("node") != F.col("hub")).drop("centrality")
-
-
-def _fetch_texts(docs: DataFrame, wanted: DataFrame, filter_words: int) -> DataFrame:
-    """The ``text`` of each wanted ``node``, taken from the document with its first id."""
-    keys = wanted.select(F.xxhash64("first_id").alias("key"))
+    fullness = F.floor(F.sum(F.log("count")).over(Window.partitionBy("number")))
+    node = F.shiftleft(F.least(fullness, F.lit(_HIGHEST_CENTRALITY)), _NUMBER_BITS) + F.col("number")
+    members = materialized(lookup(entries, shared, "bucket", "inner").select("bucket", node.alias("node")))
+    hubs = members.groupBy("bucket").agg(F.max("node").alias("hub"))
+    spokes = F.collect_list(F.when(F.col("hub") != F.col("node"), F.struct("bucket", "hub"))).alias("spokes")
+    nodes = lookup(members, hubs, "bucket", "inner").groupBy(_number("node")).agg(F.max("node").alias("node"), spokes)
+    return _with_texts(materialized(nodes.join(texts.drop("bands"), "number")), docs, filter_words)
+
+
+def _with_texts(nodes: DataFrame, docs: DataFrame, filter_words: int) -> DataFrame:
+    """Only the documents that may have a node's first id are shuffled."""
+    keys = nodes.select(F.xxhash64("first_id").alias("key"))
     likely = with_possible_match(docs.select("doc_id", "text"), F.xxhash64("doc_id"), keys, "likely", filter_words)
     found = likely.where("likely").select(_digest().alias("digest"), valid_text("text").alias("text"))
-    one_each = first_per_key(found, ["digest"], [F.length("text")])
-    return one_each.join(wanted.select("digest", "node"), "digest").select("node", "text")
+    return first_per_key(found, ["digest"], [F.length("text")]).join(nodes, "digest").select("node", "text", "spokes")
+
+
+def _components(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``component`` of each candidate ``node``."""
+    texts = candidates.select("node", "text")
+    to_hubs = candidates.selectExpr("node AS a", "text AS text_a", "explode(array_distinct(spokes.hub)) AS b")
+    alone = candidates.selectExpr("node", "node AS component", "spokes.bucket AS buckets")
+    settled = materialized(_merged(alone, _verified(to_hubs, texts, similarity)))
+
+    spokes = settled.select("node", "component", F.explode("buckets").alias("bucket"))
+    is_open = (F.min("component") != F.max("component")).alias("is_open")
+    open_buckets = spokes.groupBy("bucket").agg(is_open).where("is_open")
+    in_open = lookup(spokes, open_buckets, "bucket", "inner")
+    contested = in_open.groupBy("node").agg(F.max("component").alias("component"))
+    pairs = plausible_pairs(texts.join(contested, "node"), similarity.threshold - _ROUNDING, similarity.shingle_words)
+    links = _verified(lookup(pairs, texts.toDF("a", "text_a"), "a", "inner"), texts, similarity)
+    return _merged(settled.drop("buckets"), links.selectExpr("component_a AS a", "component_b AS b"))
 
 
-def _verified(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those pairs ``(a, b)`` whose exact similarity reaches the threshold."""
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those pairs in which the exact similarity of ``text_a`` and the text of node ``b`` reaches the threshold."""
 
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
         values = []
@@ -155,19 +165,19 @@ def _verified(pairs: DataFrame, contents: DataFrame, similarity: Similarity) ->
                 values += [probability_jaccard(ours[pair], theirs[pair]) for pair in range(inner.stop - inner.start)]
         return pa.array(values, pa.float64())
 
-    exact = arrow_function(compare, "double")("of_a", "of_b")
-    return materialized(_attach(pairs, contents).where(exact >= similarity.threshold - _ROUNDING).select("a", "b"))
+    exact = arrow_function(compare, "double")("text_a", "text_b")
+    both = lookup(pairs, texts.toDF("b", "text_b"), "b", "inner")
+    return materialized(both.where(exact >= similarity.threshold - _ROUNDING).drop("text_a", "text_b"))
 
 
-def _attach(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """Add, as ``of_a`` and ``of_b``, the second column of a table of nodes."""
-    return lookup(lookup(pairs, table.toDF("a", "of_a"), "a", "inner"), table.toDF("b", "of_b"), "b", "inner")
+def _merged(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The nodes with their new ``component`` once the components that ``links`` connects are one."""
+    merged = lookup(nodes, connected_components(links, _RANKED_PASSES).toDF("component", "merged"), "component")
+    return merged.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
-def _merged(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``component`` of each ``node`` once the components that ``links`` connects are one."""
-    merged = lookup(nodes, connected_components(links).toDF("component", "merged"), "component")
-    return merged.select("node", F.coalesce("merged", "component").alias("component"))
+def _number(node: str) -> Column:
+    return F.col(node).bitwiseAND((1 << _NUMBER_BITS) - 1).alias("number")
 
 
 def _digest() -> Column:

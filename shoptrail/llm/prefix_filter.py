@@ -7,6 +7,7 @@ brings no pairs together unless it is nearly all that they have.
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,53 +19,53 @@ from shoptrail.sources.storage import materialized
 
 
 def plausible_pairs(texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """Pairs ``(a, b)`` of a ``node`` from one ``component`` and one from another, among which are all whose
-    ``text`` values have a probability Jaccard similarity of ``threshold`` or more.
+    """Pairs of a ``node`` ``a`` in ``component_a`` and a node ``b`` in another, ``component_b``.
 
-    Texts of the component that holds most of a shingle's postings are never paired with each other, even in passing.
+    Among them are all whose ``text`` values have a probability Jaccard similarity of ``threshold`` or more. The texts
+    of a shingle's greatest ``component`` never meet each other, even in passing, so that should be the largest.
     """
     prefixes = materialized(_prefixes(_postings(texts, shingle_words), threshold))
-    extremes = F.min("total").alias("total"), F.max("repeats").alias("repeats")
-    by_component = prefixes.groupBy("shingle", "component").agg(F.count("*").alias("members"), *extremes)
-    largest = F.max(F.struct("members", "component"))["component"].alias("component")
-    best_cases = by_component.groupBy("shingle").agg(F.struct(largest, *extremes).alias("best"))
-
-    entries = prefixes.select("shingle", F.struct("node", "component", "total", "remaining", "repeats").alias("own"))
-    own, other, best = F.col("own"), F.col("other"), F.col("best")
-    hopeful = lookup(entries, best_cases, "shingle", "inner").where(_may_reach(own, best, own["remaining"], threshold))
-    outsiders = hopeful.where(own["component"] != best["component"])
-    met = outsiders.join(hopeful.select("shingle", own.alias("other")), "shingle")
+    entry, own, other = F.struct("node", "component", "total", "remaining", "repeats"), F.col("own"), F.col("other")
+    outsiders = prefixes.where("is_outsider").select("shingle", entry.alias("own"))
+    met = outsiders.join(prefixes.select("shingle", entry.alias("other")), "shingle")
     most_shared = F.least(own["remaining"], other["remaining"])
-    pairs = met.where((own["component"] != other["component"]) & _may_reach(own, other, most_shared, threshold))
-    nodes = own["node"], other["node"]
-    return pairs.select(F.least(*nodes).alias("a"), F.greatest(*nodes).alias("b")).distinct()
+    pairs = met.where((own["component"] < other["component"]) & _may_reach(own, other, most_shared, threshold))
+    ends = pairs.select("own.node", "other.node", "own.component", "other.component")
+    return ends.toDF("a", "b", "component_a", "component_b").distinct()
 
 
 def _postings(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Each ``shingle`` of each text with its ``weight``, beside the text's ``total`` weight and distinct ``size``."""
+
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_text_batches(batches):
             shingles = Shingles.of(batch["text"], shingle_words)
-            owners = batch.select(["node", "component"]).take(shingles.owners)
-            columns = [*owners.columns, shingles.totals()[shingles.owners], shingles.hashes, shingles.weights]
-            yield pa.record_batch(columns, ["node", "component", "total", "shingle", "weight"])
+            owners = {name: batch[name] for name in ("node", "component")}
+            owners = pa.record_batch(owners | {"total": shingles.totals(), "size": np.diff(shingles.offsets)})
+            postings = owners.take(shingles.owners).append_column("shingle", pa.array(shingles.hashes))
+            yield postings.append_column("weight", pa.array(shingles.weights))
 
-    return map_batches(texts, spread, "node long, component long, total long, shingle long, weight long")
+    return map_batches(texts, spread, "node long, component long, total long, size long, shingle long, weight long")
 
 
 def _prefixes(postings: DataFrame, threshold: float) -> DataFrame:
-    """The shingles that can be the first that a text shares with a similar one.
+    """The shingles that can be the first that a text shares with even the ``best`` partner that has them.
 
     From each to the end of the order, ``remaining`` counts the distinct shingles and ``repeats`` their further
     occurrences. A shingle that only one component has is shared by no pair of interest, and is left out.
     """
-    crosses = (F.min("component") != F.max("component")).alias("crosses")
-    frequencies = postings.groupBy("shingle").agg(F.count("*").alias("frequency"), crosses).where("crosses")
+    shingles = postings.groupBy("shingle").agg(
+        F.count("*").alias("frequency"),
+        F.nullif(F.max("component"), F.min("component")).alias("greatest"),
+        F.struct(F.min("total").alias("total"), F.max(F.col("total") - F.col("size")).alias("repeats")).alias("best"),
+    )
     common_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
-    ranked = lookup(postings, frequencies, "shingle", "inner").withColumns(
+    ranked = lookup(postings, shingles.dropna(subset=["greatest"]), "shingle", "inner").withColumns(
         {"remaining": F.row_number().over(common_first), "repeats": F.sum(F.col("weight") - 1).over(common_first)}
     )
-    early = ranked.where(F.col("remaining") + F.col("repeats") >= threshold * F.col("total"))
-    return early.select("shingle", "node", "component", "total", "remaining", "repeats")
+    early = ranked.where(_may_reach(F.struct("total", "repeats"), F.col("best"), F.col("remaining"), threshold))
+    is_outsider = (F.col("component") != F.col("greatest")).alias("is_outsider")
+    return early.select("shingle", "node", "component", "total", "remaining", "repeats", is_outsider)
 
 
 def _may_reach(left: Column, right: Column, shared: Column, threshold: float) -> Column:

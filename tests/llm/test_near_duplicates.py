@@ -84,7 +84,7 @@ def test_stopping_early_changes_no_register():
 def test_the_prefix_filter_loses_no_link_and_passes_few_other_pairs(spark, tangle):
     texts = numbered(spark, tangle).selectExpr("doc_id AS node", "doc_id div 3 AS component", "text")
     links = {(a, b) for a, b in true_links(tangle) if a // 3 != b // 3}
-    passed = set(rows(plausible_pairs(texts, 0.8 - 1e-9, 5)))
+    passed = {tuple(sorted(pair)) for pair in rows(plausible_pairs(texts, 0.8 - 1e-9, 5), "a", "b")}
     assert links <= passed and len(passed) < 5 * len(links)
 
 
