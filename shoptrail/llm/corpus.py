@@ -17,7 +17,7 @@ class Corpus:
         return self._read("documents")
 
     def labels(self) -> DataFrame:
-        """Judgements of some documents: ``doc_id`` and ``toxic``, which is 0 for a harmless one."""
+        """Labels of some documents: ``doc_id`` and ``toxic``, which is 0 for a harmless one."""
         return self._read("labels")
 
     def pages(self) -> DataFrame:

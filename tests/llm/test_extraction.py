@@ -88,7 +88,7 @@ def test_the_article_and_nothing_else_is_extracted(extracted_sites, site):
         ("<ul><li>a<ul><li>b</ul><li>c</ul><![odd]>1 < 2", ["a", "b", "c", "1 < 2"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
-    ids=["references", "misnested", "unread", "hidden", "lists", "deep"],
+    ids=["entities", "misnested", "unread", "hidden", "lists", "deep"],
 )
 def test_markup_is_read_as_a_browser_shows_it(page, blocks):
     assert blocks_of(page) == blocks

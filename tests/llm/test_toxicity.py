@@ -47,10 +47,10 @@ def test_held_out_documents_are_caught_and_clean_ones_left_alone(spark, large_di
     corpus = Corpus(spark, large_dir)
     docs, labels, held_out = corpus.documents(), corpus.labels(), F.col("doc_id") % 5 == 1
     model = train_severity_model(docs, labels.where(~held_out))
-    judged = with_toxicity(docs, model).join(labels.where(held_out).selectExpr("doc_id", "toxic AS label"), "doc_id")
-    flagged = dict(judged.groupBy("label").agg(F.avg(F.col("toxic").cast("int"))).collect())
+    scored = with_toxicity(docs, model).join(labels.where(held_out).selectExpr("doc_id", "toxic AS label"), "doc_id")
+    flagged = dict(scored.groupBy("label").agg(F.avg(F.col("toxic").cast("int"))).collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.01
-    assert set(rows(judged, "grade")) == {(0,), (1,), (2,)}
+    assert set(rows(scored, "grade")) == {(0,), (1,), (2,)}
 
 
 def test_the_query_scores_every_document(spark, sample_dir):
