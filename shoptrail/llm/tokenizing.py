@@ -1,17 +1,19 @@
 """Exact batch encoding with a public tokenizer, at a fraction of its cost.
 
-Word-level tokenizers never merge across the point where white space begins. Texts are cut there into spans, and
-only spans that a worker has not met lately go to the tokenizer, in batches balanced by bytes.
+Word-level tokenizers never merge across the point where white space or punctuation begins. Texts are cut there into
+spans, and only spans that a worker has not met lately go to the tokenizer, in batches balanced by bytes.
 """
 
 import os
 import sys
 from collections.abc import Callable, Iterator
 from functools import cache, cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -24,8 +26,8 @@ _ENCODE_BYTES = 64 << 10
 _REMEMBERED_BYTES = 36 << 20
 _IDS = pa.list_(pa.uint32())
 
-# Made-up text with the contexts in which some tokenizers look across the start of white space.
-_PROBE = "One of the words, it's  two.\n\n  Thrée 12 345 (x):\n\tif y: \n z\xa0 e 東京 Σ ΟΣ 's ;\r\n end "
+# Made-up text with the contexts in which some tokenizers look across the end of a word.
+_PROBE = "One of the words, it's  two.\n\n  Thrée 12 345 (x):\n\tif y: \n z\xa0 e 東京 Σ ΟΣ 's ;\r\n a.b etc... end "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,7 +38,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """A ``tokenizers`` .json file or a ``sentencepiece`` .model file, without added special tokens or truncation.
 
-    It carries the file's content, so only the driver needs the file. Broadcast it: each worker then keeps one
+    It carries the file's content, so executors do not need the file. Broadcast it: each worker then keeps one
     instance, and with it a bounded memory of spans, from task to task. A tokenizer that encodes a probe text
     differently when it is cut gets whole texts instead.
     """
@@ -65,20 +67,28 @@ class Encoder:
     def _look_up(self, spans: pa.Array) -> Iterator[tuple[pa.ListArray, np.ndarray]]:
         """Batch by batch, a table of ids and the entry of each span in it."""
         for batch in balanced_ranges(np.diff(utf8_buffer(spans)[1]), LOOKUP_BYTES):
-            coded = pa.chunked_array([self._spans, spans[batch].cast(pa.string())]).dictionary_encode().chunks[-1]
-            unseen = coded.dictionary[len(self._spans) :]
-            parts = balanced_ranges(np.diff(utf8_buffer(unseen)[1]), _ENCODE_BYTES)
-            encoded = (pa.array(self._encode_batch(unseen[part].to_pylist()), _IDS) for part in parts)
-            self._spans, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *encoded])
-            yield self._ids, coded.indices.to_numpy()
+            coded = spans[batch].cast(pa.string()).dictionary_encode()
+            entries = self._entries(coded.dictionary)
+            yield self._ids, entries[coded.indices.to_numpy()]
             self._forget()
 
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
+        """Where each of some distinct spans is remembered, once those that were not have been encoded."""
+        matches = pc.index_in(self._spans, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        unseen = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._spans) + np.arange(len(unseen))
+        parts = balanced_ranges(np.diff(utf8_buffer(unseen)[1]), _ENCODE_BYTES)
+        encoded = (_id_lists(self._encode_batch(unseen[part].to_pylist())) for part in parts)
+        self._spans, self._ids = pa.concat_arrays([self._spans, unseen]), pa.concat_arrays([self._ids, *encoded])
+        return entries
+
     def _forget(self) -> None:
         """Keep the spans that came first, as frequent ones tend to."""
         while self._spans.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             kept = len(self._spans) * 9 // 10
             self._spans, self._ids = self._spans[:kept], self._ids[:kept]
-        pa.default_memory_pool().release_unused()
 
     @cached_property
     def _encode_batch(self) -> Callable[[list[str]], list[list[int]]]:
@@ -100,21 +110,29 @@ class Encoder:
 
 
 def split_at_safe_boundaries(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space or line feed that does not follow white space, without copying them.
+    """Cut texts, without copying them, where white space begins and between a letter and a comma or full stop.
 
     Returns the spans, and the number of each text's first span followed by the number of spans.
     """
     data, offsets = utf8_buffer(texts)
+    before, after = data[:-1], data[1:]
+    opens_space = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))
+    ends_word = ((after == ord(",")) | (after == ord("."))) & (before >= ord("a")) & (before <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
-    after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80))
-    is_cut[after_wide + 1] = ~_wide_space_endings()[data[after_wide - 1], data[after_wide]]
+    is_cut[1:-1] = opens_space | ends_word
+    wide = np.flatnonzero(opens_space & (before >= 0x80))
+    is_cut[wide + 1] = ~_wide_space_endings()[data[wide - 1], data[wide]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     spans = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
     return spans, np.searchsorted(cuts, offsets)
 
 
+def _id_lists(encoded: list[list[int]]) -> pa.Array:
+    offsets = offsets_of(np.fromiter(map(len, encoded), np.int32))
+    return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(encoded), np.uint32))
+
+
 @cache
 def _wide_space_endings() -> np.ndarray:
     """Whether two bytes can be the last of a white-space character outside ASCII."""

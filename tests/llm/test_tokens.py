@@ -19,7 +19,8 @@ from tests.helpers import rows
 from tests.llm.samples import prose
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　́aAΣé1.'東😀\x00", "  ", "'s", "the", "<|endoftext|>", "<|"]
+SPACES = " \n\t\r\x0b\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"
+FRAGMENTS = [*SPACES, *"\N{COMBINING ACUTE ACCENT}aAΣé1.,'東😀\x00", "  ", "'s", "the", "<|endoftext|>", "<|"]
 
 
 @cache
@@ -56,9 +57,9 @@ def test_small_batches_and_a_full_memory_change_nothing(monkeypatch):
     assert_encodes_exactly(Encoder(tokenizer_file(FILES[0])), FILES[0], texts)
 
 
-def test_texts_are_cut_only_where_white_space_begins():
-    spans, firsts = split_at_safe_boundaries(pa.array(["a  é\nb\xa0 c", "", " d "]))
-    assert (spans.to_pylist(), firsts.tolist()) == (["a", "  é", "\nb\xa0 c", " d", " "], [0, 3, 3, 5])
+def test_texts_are_cut_only_where_a_word_ends():
+    spans, firsts = split_at_safe_boundaries(pa.array(["a  é\nb\xa0 c", "", " d.. "]))
+    assert (spans.to_pylist(), firsts.tolist()) == (["a", "  é", "\nb\xa0 c", " d", "..", " "], [0, 3, 3, 6])
 
 
 def test_batches_are_balanced_by_bytes():
@@ -76,7 +77,7 @@ def test_odd_rows_are_counted_exactly(odd_docs, no_docs, name):
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
     broken = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
     counted = with_token_counts(broken, tokenizer_file(FILES[0]))
-    assert rows(counted, "n_tokens") == [(len(whole_encoder(FILES[0])("a�b")),)]
+    assert rows(counted, "n_tokens") == [(len(whole_encoder(FILES[0])("a\N{REPLACEMENT CHARACTER}b")),)]
 
 
 def test_the_query_counts_a_whole_corpus(spark, sample_dir):
