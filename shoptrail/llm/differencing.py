@@ -1,36 +1,41 @@
 """Multiway number partitioning by the largest differencing method of Karmarkar and Karp (1982)."""
 
 import heapq
-from collections.abc import Sequence
+from bisect import insort
+from collections.abc import Mapping, Sequence
 from operator import itemgetter
 
 # A window's load and the numbers of its items. A partial partition lists its filled windows, lightest first.
 type _Window = tuple[int, list[int]]
 
+_PARTNERS_TRIED = 32
+
 
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """The items' numbers, split into near-equal windows that hold at most ``capacity``.
 
-    It starts with the fewest windows that could do, and adds more, in growing steps, while any overflows.
+    Differencing starts with the fewest windows that could do. A window that comes out over capacity is differenced
+    again with one of the lightest, and whenever none of those can relieve it, there is one window more.
     """
     if not lengths:
         return []
     if max(lengths) > capacity:
         raise ValueError("an item is longer than a window")
-    count = max(1, -(-sum(lengths) // capacity), sum(2 * length > capacity for length in lengths))
-    fewest = count
-    while (windows := difference(lengths, count))[-1][0] > capacity:
-        count += 1 + (count - fewest) // 2
+    fewest = max(1, -(-sum(lengths) // capacity), sum(2 * length > capacity for length in lengths))
+    windows = difference(dict(enumerate(lengths)), fewest)
+    while windows[-1][0] > capacity:
+        if not _relieve_heaviest(windows, lengths):
+            windows.insert(0, (0, []))
     return [items for _, items in windows]
 
 
-def difference(lengths: Sequence[int], count: int) -> list[_Window]:
+def difference(lengths: Mapping[int, int], count: int) -> list[_Window]:
     """Split the items into at most ``count`` windows of near-equal load.
 
     Each item starts as a partition of its own. The two most uneven partitions are merged, the heaviest window
     of one with the lightest of the other and so on, until one is left.
     """
-    heap = [(-length, item, [(length, [item])]) for item, length in enumerate(lengths)]
+    heap = [(-length, item, [(length, [item])]) for item, length in lengths.items()]
     heapq.heapify(heap)
     while len(heap) > 1:
         (_, name, first), (_, _, second) = heapq.heappop(heap), heapq.heappop(heap)
@@ -40,6 +45,19 @@ def difference(lengths: Sequence[int], count: int) -> list[_Window]:
     return heap[0][2]
 
 
+def _relieve_heaviest(windows: list[_Window], lengths: Sequence[int]) -> bool:
+    """Split the items of the heaviest window and a light one anew, if that lowers the load. The order is kept."""
+    load, items = windows[-1]
+    for position, (_, others) in enumerate(windows[: min(_PARTNERS_TRIED, len(windows) - 1)]):
+        halves = difference({item: lengths[item] for item in items + others}, 2)
+        if halves[-1][0] < load:
+            del windows[-1], windows[position]
+            for half in halves:
+                insort(windows, half, key=itemgetter(0))
+            return True
+    return False
+
+
 def _merge_opposed(first: list[_Window], second: list[_Window], count: int) -> list[_Window]:
     """Heavy windows meet the other side's empty ones, so only the lightest few of each side are really joined."""
     overlap = max(0, len(first) + len(second) - count)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.functions.runs import offsets_of, owners_of, positions_of
 from shoptrail.llm.batches import in_text_batches, map_batches, valid_text
+from shoptrail.llm.columns import or_empty
 from shoptrail.llm.differencing import fill_windows
 from shoptrail.llm.tokenizing import LOOKUP_BYTES, Encoder
 
@@ -24,6 +25,7 @@ ID_TYPE = np.dtype("<u4")
 
 _PIECE = "start long, length long, doc_tokens long, ids binary"
 _WINDOW_BITS = 24
+_REMEMBERED_PIECES = 200_000
 
 
 def pack_documents(
@@ -62,7 +64,7 @@ def pack_documents(
         return StructType([docs.schema["doc_id"], *StructType.fromDDL(f"{_PIECE}, {more}")]).toNullable()
 
     # A token takes at least a byte, which bounds the pieces without tokenizing twice.
-    (most_pieces,) = docs.agg(F.sum(F.floor(F.octet_length(valid_text("text")) / longest_piece) + 1)).first()
+    (most_pieces,) = docs.agg(F.sum(F.floor(F.octet_length(or_empty("text")) / longest_piece) + 1)).first()
     groups = -(-(most_pieces or 1) // group_pieces)
     pieces = map_batches(docs.select("doc_id", valid_text("text").alias("text")), cut, schema("crc long, salt long"))
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "crc", "salt"), F.lit(groups)))
@@ -106,6 +108,8 @@ def _cut(docs: pa.RecordBatch, encoder: Encoder, end_id: int, longest_piece: int
 def _tell_apart(pieces: pa.RecordBatch, seen: Counter) -> pa.RecordBatch:
     """Add a checksum, and a salt that is 0 unless the task has met the piece, so that repeated rows spread out."""
     checksums = [zlib.crc32(ids.as_buffer()) for ids in pieces["ids"]]
+    if len(seen) > _REMEMBERED_PIECES:
+        seen.clear()
     task, salts = TaskContext.get().partitionId(), []
     for piece in zip(pieces["doc_id"].to_pylist(), pieces["start"].to_pylist(), checksums):
         salts.append((task << 32) + seen[piece] if piece in seen else 0)
