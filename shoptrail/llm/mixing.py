@@ -8,13 +8,14 @@ Documents are laid out by size, so a source misses its target by less than its l
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.columns import shuffle_partitions, uniform, unused_names, word_count
 from shoptrail.llm.prefix_sums import total_before, with_prefix_sum
 from shoptrail.operators.joins import lookup
-from shoptrail.sources.storage import materialized
+from shoptrail.operators.ranking import with_position
+from shoptrail.sources.storage import materialized, temporary_steps
 
 # Expected copies are summed as integers with this many binary places, so every partitioning gives the same sums.
 _PLACES = 24
@@ -62,29 +63,27 @@ def plan_mix(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
 def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Add the ``target`` to a table with one row for each ``source`` and its ``source_size``.
 
-    Sources fill up in the order of their limit over their weight. Assuming that the first few are full gives
-    the share of the rest per unit of weight, and the true share is the highest that any such assumption gives.
+    What the full sources cannot take is shared out again, until no further source fills up. Each step is one
+    aggregation, so the sources may be as many as they like.
     """
-    weight, limit = F.col("weight"), F.col("source_size") * float(recipe.max_epochs)
-    all_sources = Window.partitionBy()
-    filling = all_sources.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source")
-    full = F.coalesce(F.sum(limit).over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    open_weight = F.sum(weight).over(all_sources) - F.sum(weight).over(filling) + weight
-    budget = F.sum("source_size").over(all_sources) * float(recipe.budget)
-    return (
-        sources.withColumn("weight", _weight(recipe.weights))
-        .withColumn("share", F.when(weight > 0, F.try_divide(budget - full, open_weight)))
-        .withColumn("target", F.least(limit, weight * F.coalesce(F.max("share").over(all_sources), F.lit(0.0))))
-        .drop("weight", "share")
-    )
-
-
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+    weighted = materialized(_with_weights(sources, recipe.weights))
+    weight, size = F.col("weight"), F.col("source_size")
+    limit, share = size * float(recipe.max_epochs), 0.0
+    while True:
+        is_full = weight * share >= limit
+        unspent = F.sum(size) * float(recipe.budget) - F.sum(size * is_full.cast("int")) * float(recipe.max_epochs)
+        (raised,) = weighted.agg(F.try_divide(unspent, F.sum(F.when(~is_full, weight)))).first()
+        if raised is None or raised <= share:
+            return weighted.withColumn("target", F.least(limit, weight * share)).drop("weight")
+        share = raised
+
+
+def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items())
-        return F.coalesce(*named, F.lit(0.0))
-    position = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.lit([float(weight) for weight in weights])[position % len(weights)]
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    dealt = F.lit([float(weight) for weight in weights])[((F.col("position") - 1) % len(weights)).cast("int")]
+    return with_position(sources, [F.asc_nulls_last("source")], "position").withColumn("weight", dealt).drop("position")
 
 
 def _planned(docs: DataFrame, recipe: Recipe, size: Column | None) -> tuple[DataFrame, str]:
@@ -99,8 +98,9 @@ def _planned(docs: DataFrame, recipe: Recipe, size: Column | None) -> tuple[Data
     keyed = docs.withColumn(draw, uniform(F.lit(recipe.seed), "doc_id")).withColumn(
         block, F.struct("source", measured.alias("size"), draw_range.alias("range"))
     )
-    blocks = materialized(keyed.groupBy(F.col(block).alias("block")).agg(F.count("*").alias("documents")))
-    joined = keyed.join(materialized(_block_plans(blocks, recipe)).toDF(block, plan), block)
+    with temporary_steps(docs.sparkSession) as keep:
+        blocks = materialized(keyed.groupBy(F.col(block).alias("block")).agg(F.count("*").alias("documents")))
+        joined = keyed.join(keep(_block_plans(blocks, recipe)).toDF(block, plan), block)
 
     expected = F.col(plan)["expected"]
     begin = F.col(plan)["begin"] + total_before(expected, [block], [draw, "doc_id"])
@@ -123,7 +123,7 @@ def _block_plans(blocks: DataFrame, recipe: Recipe) -> DataFrame:
         F.round(rate * (1 << _PLACES)).cast("long").alias("expected"),
         F.floor(uniform(F.lit(recipe.seed), "source") * (1 << _PLACES)).alias("offset"),
     )
-    rated = lookup(blocks.select("*", group), materialized(rates), "group", "inner")
+    rated = lookup(blocks.select("*", group), rates, "group", "inner")
     stretches = rated.withColumn("stretch", F.col("documents") * F.col("expected"))
     laid_out = with_prefix_sum(stretches, "group", ["size"], ["range"], "stretch", "before")
     begin = (F.col("offset") + F.col("before")).alias("begin")
