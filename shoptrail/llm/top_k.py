@@ -7,6 +7,7 @@ only inside that bin. A last pass keeps the rows that reach the threshold so fou
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,18 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, block_querie
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+class _Ranges(NamedTuple):
+    """Some queries of a block, each with the scores among which its kth has the given ``rank``."""
+
+    queries: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    rank: np.ndarray
+
+    def bin_width(self) -> np.ndarray:
+        return (self.high - self.low) // _BINS + 1
+
+
 @dataclass(frozen=True)
 class _QueryBlock:
     """Some queries, each with the ``reach`` that none of its scores exceeds in either direction."""
@@ -81,19 +94,17 @@ class _QueryBlock:
         reach = np.ceil(queries["norm"].to_numpy() * longest_candidate * (1 + 1e-9)).astype(np.int64)
         return cls(queries["vec_id"].to_numpy(), _dense(vectors, width), reach)
 
-    def scores_between(
-        self, batches: Iterator[pa.RecordBatch], chosen: np.ndarray, low: np.ndarray, high: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Tile by tile: the query, candidate id and score of the ``chosen`` queries' scores in their own ranges."""
+    def scores_within(self, batches: Iterator[pa.RecordBatch], ranges: _Ranges) -> Iterator[tuple[np.ndarray, ...]]:
+        """Tile by tile, for the scores that lie in their query's range: the range's number, the id and the score."""
         exact = np.float64 if self.reach.max(initial=0) < _EXACT_IN_DOUBLES else np.int64
-        queries = self.vectors[chosen].astype(exact)
+        own_ids, queries = self.ids[ranges.queries], self.vectors[ranges.queries].astype(exact)
         step = max(1, _TILE_SCORES // max(1, *queries.shape))
         for tile in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
             ids = tile["vec_id"].to_numpy()
             scores = (queries @ _dense(tile["vector"], queries.shape[1]).astype(exact).T).astype(np.int64)
-            wanted = (scores >= low[chosen, None]) & (scores <= high[chosen, None]) & (self.ids[chosen, None] != ids)
-            query, candidate = np.nonzero(wanted)
-            yield chosen[query], ids[candidate], scores[wanted]
+            wanted = (scores >= ranges.low[:, None]) & (scores <= ranges.high[:, None]) & (own_ids[:, None] != ids)
+            row, candidate = np.nonzero(wanted)
+            yield row, ids[candidate], scores[wanted]
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -116,36 +127,43 @@ def _dense(vectors: pa.ListArray, width: int) -> np.ndarray:
 
 def _thresholds(candidates: DataFrame, block: Broadcast, k: int) -> np.ndarray:
     """For each query, a score that its best ``k`` reach, and besides them only ties or a few more rows."""
-    low, high = -block.value.reach, block.value.reach.copy()
-    missing, unsettled = np.full(len(low), k), np.arange(len(low))
-    while len(unsettled):
-        width = (high - low) // _BINS + 1
-        counts = _histograms(candidates, block, unsettled, low, high, width)[unsettled]
-        at_least = counts[:, ::-1].cumsum(axis=1)[:, ::-1]
-        kth_bin = np.maximum((at_least >= missing[unsettled, None]).sum(axis=1) - 1, 0)
-        cell = np.arange(len(unsettled)), kth_bin
-        missing[unsettled] -= at_least[cell] - counts[cell]
-        low[unsettled] += kth_bin * width[unsettled]
-        high[unsettled] = np.minimum(high, low + width - 1)[unsettled]
-        unsettled = unsettled[(counts[cell] > _FEW_ROWS) & (width[unsettled] > 1)]
-    return low
-
-
-def _histograms(
-    candidates: DataFrame, block: Broadcast, chosen: np.ndarray, low: np.ndarray, high: np.ndarray, width: np.ndarray
-) -> np.ndarray:
-    """The number of scores in each bin of each chosen query's range, over all candidates."""
+    reach = block.value.reach
+    thresholds = -reach
+    ranges = _Ranges(np.arange(len(reach)), -reach, reach, np.full(len(reach), k))
+    while len(ranges.queries):
+        counts, width = _histograms(candidates, block, ranges), ranges.bin_width()
+        kth_bin = _bin_of_rank(counts, ranges.rank)
+        low = thresholds[ranges.queries] = ranges.low + kth_bin * width
+        higher = np.sum(counts, axis=1, where=np.arange(_BINS) > kth_bin[:, None])
+        narrowed = _Ranges(ranges.queries, low, np.minimum(ranges.high, low + width - 1), ranges.rank - higher)
+        is_crowded = (counts[np.arange(len(counts)), kth_bin] > _FEW_ROWS) & (width > 1)
+        ranges = _Ranges._make(field[is_crowded] for field in narrowed)
+    return thresholds
+
+
+def _bin_of_rank(counts: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """In each histogram, the bin with the score of that rank from the top, or the lowest if there are too few."""
+    at_least = counts[:, ::-1].cumsum(axis=1)
+    return np.maximum((at_least >= rank[:, None]).sum(axis=1) - 1, 0)
+
+
+def _histograms(candidates: DataFrame, block: Broadcast, ranges: _Ranges) -> np.ndarray:
+    """The number of scores in each bin of each range, over all candidates, from the bin of the wanted rank upwards.
+
+    That bin can be no lower than the one that holds the rank within a task, so a task sends only a few bins.
+    """
+    shape, width = (len(ranges.queries), _BINS), ranges.bin_width()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(low) * _BINS, np.int64)
-        for query, _, score in block.value.scores_between(batches, chosen, low, high):
-            np.add.at(counts, query * _BINS + (score - low[query]) // width[query], 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "scores": counts[cells]})
+        counts = np.zeros(shape, np.int64)
+        for row, _, score in block.value.scores_within(batches, ranges):
+            np.add.at(counts.reshape(-1), row * _BINS + (score - ranges.low[row]) // width[row], 1)
+        cells = np.flatnonzero(counts * (np.arange(_BINS) >= _bin_of_rank(counts, ranges.rank)[:, None]))
+        yield pa.record_batch({"cell": cells, "scores": counts.flat[cells]})
 
     partial = map_batches(candidates.select("vec_id", "vector"), count, "cell long, scores long")
     summed = partial.groupBy("cell").agg(F.sum("scores").alias("scores")).toArrow()
-    histograms = np.zeros((len(low), _BINS), np.int64)
+    histograms = np.zeros(shape, np.int64)
     histograms.flat[summed["cell"].to_numpy()] = summed["scores"].to_numpy()
     return histograms
 
@@ -155,8 +173,9 @@ def _reaching(candidates: DataFrame, block: Broadcast, thresholds: np.ndarray, k
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries = block.value
+        ranges = _Ranges(np.arange(len(thresholds)), thresholds, queries.reach, np.full(len(thresholds), k))
         best = np.zeros((3, 0), np.int64)
-        for found in queries.scores_between(batches, np.arange(len(thresholds)), thresholds, queries.reach):
+        for found in queries.scores_within(batches, ranges):
             query, vec_id, score = best = np.hstack([best, found])
             best = best[:, np.lexsort((vec_id, -score, query))[positions_of(np.bincount(query)) < k]]
         query, vec_id, score = best
