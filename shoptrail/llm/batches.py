@@ -17,6 +17,9 @@ BATCH_BYTES = 1 << 20
 # Every row is charged this much on top of its text, which bounds the rows of a batch of tiny texts.
 _ROW_BYTES = 1 << 10
 
+# A batch on its way to Python is held several times over, outside the JVM's heap. Spark's own limit is 64 MB.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 << 20
+
 
 def valid_text(text: Column | str) -> Column:
     """The text as Arrow needs it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
@@ -36,7 +39,7 @@ def map_texts(
 
 def arrow_function(function: Callable[..., pa.Array], data_type: str) -> Callable[..., Column]:
     """A Spark function from one that maps Arrow arrays to an Arrow array."""
-    expose_library(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(function, data_type)
 
 
@@ -44,7 +47,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """`DataFrame.mapInArrow` for a function of this library."""
-    expose_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -66,3 +69,9 @@ def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     offsets = np.frombuffer(offset_buffer, width, texts.offset + len(texts) + 1)[texts.offset :].astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _prepare(spark: SparkSession) -> None:
+    expose_library(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
