@@ -95,9 +95,9 @@ def _planned(docs: DataFrame, recipe: Recipe, size: Column | None) -> tuple[Data
     block, draw, plan = unused_names(docs, "block", "draw", "plan")
     measured = F.greatest((word_count("text") if size is None else size).cast("long"), F.lit(0))
     draw_range = F.floor(F.col(draw) * shuffle_partitions(docs))
-    keyed = docs.withColumn(draw, uniform(F.lit(recipe.seed), "doc_id")).withColumn(
-        block, F.struct("source", measured.alias("size"), draw_range.alias("range"))
-    )
+    # The key gets the very type that it has when stored, or the join would cast it and the window shuffle again.
+    key = F.struct("source", measured, draw_range).cast("struct<source: string, size: long, range: long>")
+    keyed = docs.withColumn(draw, uniform(F.lit(recipe.seed), "doc_id")).withColumn(block, key)
     with temporary_steps(docs.sparkSession) as keep:
         blocks = materialized(keyed.groupBy(F.col(block).alias("block")).agg(F.count("*").alias("documents")))
         joined = keyed.join(keep(_block_plans(blocks, recipe)).toDF(block, plan), block)
