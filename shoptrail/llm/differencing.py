@@ -8,14 +8,12 @@ from operator import itemgetter
 # A window's load and the numbers of its items. A partial partition lists its filled windows, lightest first.
 type _Window = tuple[int, list[int]]
 
-_PARTNERS_TRIED = 32
-
 
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """The items' numbers, split into near-equal windows that hold at most ``capacity``.
 
     Differencing starts with the fewest windows that could do. A window that comes out over capacity is differenced
-    again with one of the lightest, and whenever none of those can relieve it, there is one window more.
+    again with another, the lightest first, and whenever none can relieve it, there is one window more.
     """
     if not lengths:
         return []
@@ -48,7 +46,7 @@ def difference(lengths: Mapping[int, int], count: int) -> list[_Window]:
 def _relieve_heaviest(windows: list[_Window], lengths: Sequence[int]) -> bool:
     """Split the items of the heaviest window and a light one anew, if that lowers the load. The order is kept."""
     load, items = windows[-1]
-    for position, (_, others) in enumerate(windows[: min(_PARTNERS_TRIED, len(windows) - 1)]):
+    for position, (_, others) in enumerate(windows[:-1]):
         halves = difference({item: lengths[item] for item in items + others}, 2)
         if halves[-1][0] < load:
             del windows[-1], windows[position]
