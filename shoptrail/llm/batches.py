@@ -18,7 +18,7 @@ BATCH_BYTES = 1 << 20
 _ROW_BYTES = 1 << 10
 
 # A batch on its way to Python is held several times over, outside the JVM's heap. Spark's own limit is 64 MB.
-_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 << 20
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 768 << 10
 
 
 def valid_text(text: Column | str) -> Column:
@@ -31,14 +31,15 @@ def map_texts(
 ) -> Column:
     """The column that ``kernel`` computes from batches of texts, one value for each."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[rows]) for rows in text_batches(texts, batch_bytes)])
+    def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in in_text_batches((pa.record_batch({"text": texts}) for texts in columns), batch_bytes):
+            yield kernel(batch["text"])
 
     return arrow_function(apply, data_type)(valid_text(text))
 
 
-def arrow_function(function: Callable[..., pa.Array], data_type: str) -> Callable[..., Column]:
-    """A Spark function from one that maps Arrow arrays to an Arrow array."""
+def arrow_function(function: Callable, data_type: str) -> Callable[..., Column]:
+    """A Spark function from one that maps Arrow arrays, or iterators of them, as its type hints say."""
     _prepare(SparkSession.active())
     return F.arrow_udf(function, data_type)
 
@@ -52,10 +53,17 @@ def map_batches(
 
 
 def in_text_batches(batches: Iterator[pa.RecordBatch], batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """A task's rows again, in batches bounded by the bytes of their ``text``."""
-    for batch in batches:
-        for rows in text_batches(batch["text"], batch_bytes):
-            yield batch[rows]
+    """A task's rows again, joined or split into batches of about ``batch_bytes`` of ``text``."""
+    waiting = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if sum(part["text"].nbytes + len(part) * _ROW_BYTES for part in waiting) > batch_bytes:
+            joined = pa.concat_batches(waiting)
+            *full, rest = text_batches(joined["text"], batch_bytes)
+            waiting = [joined[rest]]
+            yield from (joined[rows] for rows in full)
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def text_batches(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[slice]:

@@ -1,6 +1,6 @@
 """Packing tokenized documents into training sequences with little padding.
 
-Documents are cut only where they exceed a sequence. Their pieces are dealt by hash into groups of a few thousand,
+Documents are cut only where they exceed a sequence. Their pieces are dealt by hash into groups of bounded size,
 and each group is split into near-equal sequences by multiway differencing.
 """
 
@@ -25,6 +25,7 @@ ID_TYPE = np.dtype("<u4")
 
 _PIECE = "start long, length long, doc_tokens long, ids binary"
 _WINDOW_BITS = 24
+_SENT_PIECES = 128
 _REMEMBERED_PIECES = 200_000
 
 
@@ -34,7 +35,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 4096,
     longest_piece: int | None = None,
-    group_pieces: int = 4096,
+    group_pieces: int = 2048,
 ) -> DataFrame:
     """One row for each piece of each ``text``, with its place in a sequence of at most ``capacity`` tokens.
 
@@ -55,10 +56,11 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
         for batch in in_text_batches(batches, LOOKUP_BYTES):
-            yield _tell_apart(_cut(batch, encoder.value, end_id, longest_piece), seen)
+            pieces = _tell_apart(_cut(batch, encoder.value, end_id, longest_piece), seen)
+            yield from pa.table(pieces).to_batches(_SENT_PIECES)
 
     def place(group: pa.Table) -> pa.Table:
-        return _place(group, capacity)
+        return pa.Table.from_batches(_place(group, capacity).to_batches(_SENT_PIECES))
 
     def schema(more: str) -> StructType:
         return StructType([docs.schema["doc_id"], *StructType.fromDDL(f"{_PIECE}, {more}")]).toNullable()

@@ -20,10 +20,10 @@ from tokenizers import Tokenizer
 from shoptrail.functions.runs import balanced_ranges, offsets_of
 from shoptrail.llm.batches import utf8_buffer
 
-LOOKUP_BYTES = 8 << 20
+LOOKUP_BYTES = 5 << 20
 
 _ENCODE_BYTES = 64 << 10
-_REMEMBERED_BYTES = 36 << 20
+_REMEMBERED_BYTES = 32 << 20
 _IDS = pa.list_(pa.uint32())
 
 # Made-up text with the contexts in which some tokenizers look across the end of a word.
