@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import schemas
-from shoptrail.operators import cleaning, deduplication, dimensions, facts, messages, sessions
+from shoptrail.functions.events import is_type
+from shoptrail.operators import cleaning, deduplication, dimensions, facts, messages, purchase_lines, sessions
 from shoptrail.operators.dimensions import PRODUCT, USER
 from shoptrail.sources.extract import Extract
 
@@ -53,6 +54,13 @@ def purchase_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.enrich(purchases, extract.dimensions()).select(*schemas.PURCHASE_FACTS)
 
 
+def purchase_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of every purchase, with their products and their value at list price."""
+    extract = Extract(spark, data_dir)
+    purchases = facts.distinct_events(extract.silver(), is_type(schemas.PURCHASE))
+    return purchase_lines.purchase_line_facts(purchases, extract.products())
+
+
 def session_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session fact over the whole history. Users are joined to sessions, not to every event."""
     extract = Extract(spark, data_dir)

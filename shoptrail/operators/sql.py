@@ -134,10 +134,35 @@ EVENT_FACTS = f"WITH {EVENTS}, {FACTS} SELECT * FROM facts"
 
 PURCHASE_FACTS = f"WITH {EVENTS}, {GOLD} SELECT * FROM purchases"
 
+PURCHASE_LINE_FACTS = rf"""
+WITH {EVENTS},
+listed AS (
+    SELECT *, CASE WHEN json_valid(items) AND regexp_matches(items, '^\s*\[')
+                    AND NOT regexp_matches(regexp_replace(items, '"(\\.|[^"\\])*"', '0', 'g'), ',\s*[\]}}]|NaN|Inf')
+                   THEN items END AS list,
+           coalesce(json_array_length(list), 0)::INT AS elements
+    FROM events WHERE event_type = 'purchase'),
+unpacked AS (
+    SELECT *, json_extract(list, '$[' || place || ']') AS item
+    FROM (SELECT *, unnest(range(greatest(elements, 1))) AS place FROM listed)),
+lines AS (
+    SELECT event_id AS purchase_event_id, place::INT + 1 AS line_number, event_date, order_id, user_id,
+           elements > 0 AS from_items,
+           CASE WHEN elements = 0 THEN product_id
+                WHEN json_type(item, '$.product_id') = 'VARCHAR' THEN item ->> '$.product_id' END AS product_id,
+           CASE WHEN elements = 0 THEN quantity
+                WHEN json_type(item, '$.quantity') IN ('BIGINT', 'UBIGINT')
+                THEN TRY_CAST(item ->> '$.quantity' AS INT) END AS quantity
+    FROM unpacked)
+SELECT lines.*, category AS product_category, brand AS product_brand, price AS product_price,
+       (quantity::DECIMAL(19,0) * price)::DECIMAL(21,2) AS list_value
+FROM lines LEFT JOIN app_products USING (product_id)"""
+
 SESSION_FACTS = f"WITH {EVENTS}, {GOLD} SELECT * FROM sessions"
 
-SESSION_SLICES = f"""
-WITH {EVENTS}, {FACTS}
+SLICES_OF_FACTS = f"""
 SELECT event_date, event_hour, session_id, user_id, user_signup_channel, user_country, device_type,
        {_SESSION_MEASURES}
 FROM facts GROUP BY ALL"""
+
+SESSION_SLICES = f"WITH {EVENTS}, {FACTS} {SLICES_OF_FACTS}"

@@ -78,7 +78,7 @@ PRODUCTS: Schema = {
     "inventory_status": "string",
 }
 
-# The three gold tables, as analysts and dashboards see them.
+# The facts, as analysts and dashboards see them.
 EVENT_FACTS: Schema = {
     "event_id": "string",
     "event_type": "string",
@@ -136,6 +136,20 @@ PURCHASE_FACTS: Schema = {
     "purchase_date": "date",
     "purchase_hour": "int",
 }
+PURCHASE_LINE_FACTS: Schema = {
+    "purchase_event_id": "string",
+    "line_number": "int",
+    "event_date": "date",
+    "order_id": "string",
+    "user_id": "string",
+    "from_items": "boolean",
+    "product_id": "string",
+    "quantity": "int",
+    "product_category": "string",
+    "product_brand": "string",
+    "product_price": "decimal(10,2)",
+    "list_value": "decimal(21,2)",
+}
 SESSION_FACTS: Schema = {
     "session_id": "string",
     "user_id": "string",
