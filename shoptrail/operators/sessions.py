@@ -15,6 +15,7 @@ from shoptrail.schemas import CART_ADD, PURCHASE, SESSION_FACTS, VIEW
 
 SESSION_KEY = ("event_date", "session_id", "user_id")
 SLICE_KEY = ("event_date", "event_hour", "session_id", "user_id", "device_type")
+SESSION_GRAINS = {"day": SESSION_KEY, "hour": SLICE_KEY}
 
 _USER_ATTRIBUTES = ("user_signup_channel", "user_country")
 _MICROS_PER_MINUTE = 60_000_000

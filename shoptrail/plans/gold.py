@@ -11,10 +11,17 @@ from shoptrail.operators.cleaning import parse_times, restrict_to_period
 from shoptrail.operators.dimensions import SPECS, Dimensions, fill_attributes, lacks_attributes
 from shoptrail.operators.facts import as_events, event_facts, purchase_facts
 from shoptrail.operators.ranking import first_per_key
-from shoptrail.operators.sessions import session_facts, session_slices
+from shoptrail.operators.sessions import (
+    SLICE_KEY,
+    session_conversion_ratio,
+    session_duration,
+    session_facts,
+    session_slices,
+)
 from shoptrail.periods import Dates, Period, PeriodReader, Scope
+from shoptrail.plans.dimensions import load_dimensions, read_dimensions
 from shoptrail.session import run_together
-from shoptrail.sources.lake import Gold
+from shoptrail.sources.lake import Gold, Lake
 from shoptrail.sources.storage import materialized
 from shoptrail.sources.table import Table
 
@@ -30,6 +37,14 @@ def build_gold(read_silver: PeriodReader, gold: Gold, dimensions: Dimensions, pe
     publish_gold(_daily_events(timed), gold, dimensions, period if gold.facts_events.hour_column else days)
 
 
+def load_and_build_gold(
+    read_silver: PeriodReader, lake: Lake, users: DataFrame, products: DataFrame, period: Period
+) -> None:
+    """Load batches of users and products into the lake and, only if that succeeds, build gold from what it stored."""
+    load_dimensions(lake.dimensions, users, products)
+    build_gold(read_silver, lake.gold, read_dimensions(lake.dimensions), period)
+
+
 def build_gold_dates(silver: Table, gold: Gold, dimensions: Dimensions, dates: Dates) -> None:
     """Like `build_gold`, in one run, for any set of a stored silver layer's dates."""
     timed = parse_times(silver.read(dates)).dropna(subset=["event_time_ts"])
@@ -40,15 +55,15 @@ def publish_gold(events: DataFrame, gold: Gold, dimensions: Dimensions, period:
     """Replace the period in the three fact tables.
 
     Purchases and sessions are made from the event facts as stored. The joins thus run once, and all three
-    tables show one state of the dimensions. Sessions span hours, so they are rebuilt for whole days.
+    tables show one state of the dimensions. Sessions span hours, so they are rebuilt for whole days, unless the lake
+    splits them by hour and device.
     """
-    days = period.whole_days() if period else None
     stored = gold.facts_events
     stored.replace(event_facts(events, dimensions), period)
     run_together(
         stored.spark,
         lambda: gold.facts_purchases.replace(purchase_facts(stored.read(period)), period),
-        lambda: gold.facts_user_sessions.replace(session_facts(stored.read(days)), days),
+        lambda: _publish_sessions(stored, gold.facts_user_sessions, period),
     )
 
 
@@ -74,6 +89,14 @@ def _daily_events(silver: DataFrame) -> DataFrame:
     return as_events(first_per_key(silver, ["event_id", utc_date("event_time_ts")], ["ingest_time_ts"]))
 
 
+def _publish_sessions(events: Table, sessions: Table, period: Scope) -> None:
+    if sessions.grain == SLICE_KEY:
+        sessions.replace(session_conversion_ratio(session_duration(session_slices(events.read(period)))), period)
+    else:
+        days = period.whole_days() if period else None
+        sessions.replace(session_facts(events.read(days)), days)
+
+
 def _refresh(table: Table, dimensions: Dimensions) -> None:
     sources = [(spec, rows) for spec, rows in zip(SPECS, dimensions, strict=True) if spec.key in table.schema]
     stored = table.read_apart()

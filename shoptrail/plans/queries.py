@@ -4,6 +4,7 @@ Each runs its job into a new lake in the cluster's shared folder and returns wha
 """
 
 from datetime import UTC, date, datetime, timedelta
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +14,20 @@ from shoptrail.operators import cleaning
 from shoptrail.operators.dimensions import SPECS
 from shoptrail.operators.facts import distinct_events, event_facts
 from shoptrail.operators.joins import lookup
-from shoptrail.operators.messages import deliveries_to_bronze
+from shoptrail.operators.messages import deliveries_to_bronze, events_to_bronze
+from shoptrail.operators.versioning import enrich_as_of
 from shoptrail.periods import DEFAULT_LATENESS, Period, midnight
 from shoptrail.plans import dashboards, history
 from shoptrail.plans.backfill import backfill, repair
 from shoptrail.plans.catalog import register_gold
 from shoptrail.plans.dimensions import create_dimensions, last_added, load_dimensions, read_dimensions
-from shoptrail.plans.gold import build_gold, publish_gold, refresh_gold
+from shoptrail.plans.erasure import erase_users
+from shoptrail.plans.gold import build_gold, load_and_build_gold, publish_gold, refresh_gold
 from shoptrail.plans.silver import build_silver, merge_into_silver, repair_silver
+from shoptrail.plans.versioning import merge_into_histories, read_histories, start_histories
 from shoptrail.quality import audits
 from shoptrail.reports.queries import AS_OF
+from shoptrail.session import run_together
 from shoptrail.sources.extract import Extract
 from shoptrail.sources.lake import Lake
 from shoptrail.sources.message_files import export_messages, read_messages
@@ -125,6 +130,54 @@ def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dimensions(store).products
 
 
+def load_dimensions_and_build_gold(spark: SparkSession, data_dir: str, day: date | str = "2025-03-28") -> DataFrame:
+    """Load both dimensions, build a day of gold from them, and count the facts that name a key which the load added."""
+    extract, lake = Extract(spark, data_dir), Lake.scratch(spark)
+    create_dimensions(lake.dimensions, extract.dimensions())
+    load_and_build_gold(extract.silver, lake, extract.incoming_users(), extract.incoming_products(), Period.days(day))
+    return audits.newcomer_totals(lake.gold, last_added(lake.dimensions))
+
+
+def point_in_time_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the incoming batches into histories of both dimensions, and give each event the versions of its time."""
+    extract, store = Extract(spark, data_dir), Lake.scratch(spark).dimension_history
+    start_histories(store, extract.dimensions())
+    merge_into_histories(store, extract.incoming_users(), extract.incoming_products())
+    events = distinct_events(extract.silver()).select("event_id", "event_timestamp", "user_id", "product_id")
+    return enrich_as_of(materialized(events), read_histories(store)).select(
+        "event_id",
+        "event_timestamp",
+        "user_id",
+        "user_version",
+        "user_country",
+        "user_city",
+        "user_signup_channel",
+        "user_device_preference",
+        "user_is_active",
+        "product_id",
+        "product_version",
+        "product_category",
+        "product_brand",
+        "product_price",
+        "product_inventory_status",
+    )
+
+
+def erase_users_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store bronze, silver and gold, erase the inactive users from them, and count what each date of each lost."""
+    extract, lake = Extract(spark, data_dir), Lake.scratch(spark, gold_by_hour=False, silver_by_hour=False)
+    run_together(
+        spark,
+        lambda: lake.bronze.append(events_to_bronze(extract.bronze())),
+        lambda: lake.silver.append(cleaning.event_time_partitions(extract.silver())),
+        lambda: publish_gold(distinct_events(extract.silver()), lake.gold, extract.dimensions()),
+    )
+    tables = {"bronze_events": lake.bronze, "silver_events": lake.silver, **lake.gold._asdict()}
+    before = materialized(audits.rows_by_user(tables))
+    erase_users(lake, extract.users().where("NOT is_active"))
+    return audits.erasure_totals(before, audits.rows_by_user(tables))
+
+
 def refresh_gold_after_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the event facts, load both dimensions, refresh the facts, and return those that were filled in."""
     extract, lake = Extract(spark, data_dir), Lake.scratch(spark, gold_by_hour=False, unresolved_apart=True)

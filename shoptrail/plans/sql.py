@@ -37,6 +37,23 @@ UNION ALL
  QUALIFY row_number() OVER (PARTITION BY {name}_id ORDER BY load_seq) = 1)"""
 
 
+def _versions(name: str, schema: schemas.Schema) -> str:
+    columns = ", ".join(schema)
+    return f"""
+SELECT *, (row_number() OVER by_time)::INT AS version, {utc("updated_at")} AS valid_from,
+       lead({utc("updated_at")}) OVER by_time AS valid_to
+FROM (FROM (SELECT NULL AS load_seq, {columns} FROM app_{name}s
+            UNION ALL
+            SELECT load_seq, {columns} FROM incoming_{name}s WHERE COLUMNS(*) IS NOT NULL)
+      QUALIFY row_number() OVER (PARTITION BY {name}_id, updated_at ORDER BY load_seq NULLS FIRST) = 1)
+WINDOW by_time AS (PARTITION BY {name}_id ORDER BY updated_at)"""
+
+
+def _holds(version: str) -> str:
+    started = f"{version}.version = 1 OR {version}.valid_from <= event_time_ts"
+    return f"({started}) AND coalesce(event_time_ts < {version}.valid_to, true)"
+
+
 SILVER_HOUR = f"""
 WITH {BRONZE}, {VALID}
 SELECT {SILVER_COLUMNS} FROM valid
@@ -104,3 +121,36 @@ SELECT user_id, count(*) AS total_purchases, sum(amount)::DECIMAL(22,2) AS total
        max(event_date) AS last_purchase_date, count(DISTINCT product_category) AS categories_purchased,
        least(greatest(max(ingest_timestamp)::DATE - DATE '2025-04-07', 0), 3)::INT AS last_batch
 FROM facts WHERE event_type = 'purchase' AND user_id IS NOT NULL GROUP BY user_id"""
+
+NEWCOMER_TOTALS = f"""
+WITH {ONE_DAY_OF_EVENTS}
+SELECT table_name, u.signup_channel AS user_signup_channel, p.category AS product_category, count(*) AS row_count,
+       count(*) FILTER (u.added) AS new_user_rows, count(*) FILTER (p.added) AS new_product_rows
+FROM (SELECT 'facts_events' AS table_name, user_id, product_id FROM events
+      UNION ALL SELECT 'facts_purchases', user_id, product_id FROM events WHERE event_type = 'purchase'
+      UNION ALL SELECT 'facts_user_sessions', user_id, NULL FROM events GROUP BY session_id, user_id) f
+LEFT JOIN ({_loaded("user", schemas.USERS)}) u ON u.user_id = f.user_id
+LEFT JOIN ({_loaded("product", schemas.PRODUCTS)}) p ON p.product_id = f.product_id
+GROUP BY ALL"""
+
+EVENTS_WITH_VERSIONS = f"""
+WITH {EVENTS}
+SELECT event_id, event_time_ts AS event_timestamp, e.user_id, u.version AS user_version, u.country AS user_country,
+       u.city AS user_city, u.signup_channel AS user_signup_channel, u.device_preference AS user_device_preference,
+       u.is_active AS user_is_active, e.product_id, p.version AS product_version, p.category AS product_category,
+       p.brand AS product_brand, p.price AS product_price, p.inventory_status AS product_inventory_status
+FROM events e
+LEFT JOIN ({_versions("user", schemas.USERS)}) u ON u.user_id = e.user_id AND {_holds("u")}
+LEFT JOIN ({_versions("product", schemas.PRODUCTS)}) p ON p.product_id = e.product_id AND {_holds("p")}"""
+
+ERASURE_TOTALS = f"""
+WITH {BRONZE}, {EVENTS}
+SELECT table_name, partition_date, count(*) AS rows_before, count(*) FILTER (is_active IS NOT false) AS rows_after,
+       count(DISTINCT user_id) FILTER (NOT is_active) AS users_erased
+FROM (SELECT 'bronze_events' AS table_name, ingest_date AS partition_date, user_id FROM bronze
+      UNION ALL SELECT 'silver_events', event_date, user_id FROM silver
+      UNION ALL SELECT 'facts_events', event_date, user_id FROM events
+      UNION ALL SELECT 'facts_purchases', event_date, user_id FROM events WHERE event_type = 'purchase'
+      UNION ALL SELECT 'facts_user_sessions', event_date, user_id FROM events GROUP BY event_date, session_id, user_id)
+LEFT JOIN app_users USING (user_id)
+GROUP BY ALL"""

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import total
+from shoptrail.operators.dimensions import SPECS, Dimensions
+from shoptrail.operators.joins import lookup
 from shoptrail.sources.lake import Gold
 from shoptrail.sources.table import Table
 
@@ -59,6 +61,45 @@ def gold_totals(gold: Gold, by: Sequence[str] = BY_HOUR, silver: Table | None =
     return stacked.groupBy(*by).agg(*(F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c) for c, kind in measures))
 
 
+def newcomer_totals(gold: Gold, added: Dimensions) -> DataFrame:
+    """Each fact's rows by signup channel and category, and how many name an ``added`` user or product."""
+    named = (table.read().withColumn("table_name", F.lit(name)) for name, table in gold._asdict().items())
+    facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+    for spec, table in zip(SPECS, added, strict=True):
+        facts = lookup(facts, table.select(spec.key, F.lit(True).alias(f"new_{spec.name}")), spec.key)
+    return facts.groupBy("table_name", "user_signup_channel", "product_category").agg(
+        F.count("*").alias("row_count"),
+        F.count("new_user").alias("new_user_rows"),
+        F.count("new_product").alias("new_product_rows"),
+    )
+
+
+def rows_by_user(tables: Mapping[str, Table]) -> DataFrame:
+    """The ``count`` of rows of each user on each date of the named tables."""
+    parts = (
+        table.read().select(F.lit(name), table.date_column, "user_id").toDF("table_name", "partition_date", "user_id")
+        for name, table in tables.items()
+    )
+    return reduce(DataFrame.unionByName, parts).groupBy("table_name", "partition_date", "user_id").count()
+
+
+def erasure_totals(before: DataFrame, after: DataFrame) -> DataFrame:
+    """From two results of `rows_by_user`: the rows of each table and date in both, and the users that have gone."""
+    sides = before.withColumnRenamed("count", "before"), after.withColumnRenamed("count", "after")
+    return (
+        DataFrame.unionByName(*sides, allowMissingColumns=True)
+        .groupBy("table_name", "partition_date", "user_id")
+        .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+        .fillna(0, ["before", "after"])
+        .groupBy("table_name", "partition_date")
+        .agg(
+            F.sum("before").alias("rows_before"),
+            F.sum("after").alias("rows_after"),
+            F.count_if(F.col("after") == 0).alias("users_erased"),
+        )
+    )
+
+
 def catalog_totals(spark: SparkSession, schema: str = "analytics") -> DataFrame:
     """Rows and amounts per date of the three facts, as found by name in the catalog."""
     parts = (

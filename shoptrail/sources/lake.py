@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from shoptrail import schemas
 from shoptrail.operators.dimensions import SPECS, lacks_attributes
+from shoptrail.operators.sessions import SESSION_GRAINS
 from shoptrail.sources import storage
 from shoptrail.sources.table import Table
 from shoptrail.sources.versions import Versions
@@ -25,36 +26,51 @@ class Lake:
     """The tables under one root, which may be any Hadoop path.
 
     Bronze and the quarantine are partitioned by the hour of arrival, silver and gold by the hour of the
-    event. With ``gold_by_hour=False`` gold is partitioned by date only, which suits a gold layer that is
-    built many days at a time. With ``unresolved_apart``, facts that name an unknown user or product get files of
-    their own, and a refresh rewrites only those. A lake has to be opened the same way every time.
+    event. A lake has to be opened with the same layout every time:
+
+    - ``gold_by_hour=False`` and ``silver_by_hour=False`` partition by date only, which suits a layer that is built
+      many days at a time.
+    - ``unresolved_apart`` gives facts that name an unknown user or product files of their own, so that a refresh
+      rewrites only those.
+    - ``session_grain="hour"`` splits the session fact by clock hour and device, so that an hour is rebuilt on its own.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, gold_by_hour: bool = True, unresolved_apart: bool = False
+        self,
+        spark: SparkSession,
+        root: str,
+        gold_by_hour: bool = True,
+        unresolved_apart: bool = False,
+        session_grain: str = "day",
+        silver_by_hour: bool = True,
     ) -> None:
         self.spark = spark
         self.root = root = storage.qualified(spark, root)
         self.bronze = Table(spark, f"{root}/bronze", schemas.BRONZE, "ingest_date", "ingest_hour")
         self.quarantine = Table(spark, f"{root}/quarantine", schemas.QUARANTINE, "ingest_date", "ingest_hour")
-        self.silver = Table(spark, f"{root}/silver", schemas.SILVER, "event_date", "event_hour")
+        silver_hour = "event_hour" if silver_by_hour else None
+        self.silver = Table(spark, f"{root}/silver", schemas.SILVER, "event_date", silver_hour)
 
-        def facts(name: str, schema: schemas.Schema) -> Table:
+        def facts(name: str, schema: schemas.Schema, grain: tuple[str, ...] = ()) -> Table:
             unresolved = lacks_attributes(*(spec for spec in SPECS if spec.key in schema)) if unresolved_apart else None
             hour = "event_hour" if gold_by_hour else None
-            return Table(spark, f"{root}/gold/{name}", schema, "event_date", hour, unresolved)
+            return Table(spark, f"{root}/gold/{name}", schema, "event_date", hour, unresolved, grain)
 
-        fact_schemas = (schemas.EVENT_FACTS, schemas.PURCHASE_FACTS, schemas.SESSION_FACTS)
-        self.gold = Gold._make(map(facts, Gold._fields, fact_schemas))
+        self.gold = Gold(
+            facts("facts_events", schemas.EVENT_FACTS),
+            facts("facts_purchases", schemas.PURCHASE_FACTS),
+            facts("facts_user_sessions", schemas.SESSION_FACTS, SESSION_GRAINS[session_grain]),
+        )
         self.session_slices = facts("facts_session_slices", schemas.SESSION_SLICES)
         self.dimensions = Versions(spark, f"{root}/dimensions")
+        self.dimension_history = Versions(spark, f"{root}/dimension_history")
         self.purchase_history = Versions(spark, f"{root}/purchase_history")
         self.dashboards = Versions(spark, f"{root}/dashboards")
 
     @classmethod
-    def scratch(cls, spark: SparkSession, gold_by_hour: bool = True, unresolved_apart: bool = False) -> Lake:
+    def scratch(cls, spark: SparkSession, **layout: bool | str) -> Lake:
         """A new, empty lake in the cluster's shared folder."""
-        return cls(spark, storage.new_workspace(spark, "lake"), gold_by_hour, unresolved_apart)
+        return cls(spark, storage.new_workspace(spark, "lake"), **layout)
 
     def progress(self, job: str) -> str:
         """The folder in which a stream or a resumable job records how far it has got."""

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY, HOUR
+from shoptrail.operators.joins import lookup
 from shoptrail.periods import Dates, Period, Scope, midnight
 from shoptrail.schemas import Schema, conform, ddl
 from shoptrail.sources import storage
@@ -32,7 +33,8 @@ class Table:
     at a time, and a table one appender.
 
     Rows that meet the SQL condition ``apart`` when they are written go to a subfolder of their partition, so that
-    they can be rewritten later without touching the others.
+    they can be rewritten later without touching the others. Where a job can fill the table at several grains,
+    ``grain`` names the columns that identify a row.
     """
 
     spark: SparkSession
@@ -41,6 +43,7 @@ class Table:
     date_column: str
     hour_column: str | None = None
     apart: str | None = None
+    grain: tuple[str, ...] = ()
 
     @property
     def partition_columns(self) -> list[str]:
@@ -60,7 +63,7 @@ class Table:
     @property
     def partition_name(self) -> Column:
         """The name of the partition that a row belongs to."""
-        return F.concat_ws("/", *(F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in self.partition_columns))
+        return _folder_name(self.partition_columns)
 
     def dates(self, period: Scope = None) -> list[str]:
         """The stored dates, oldest first; with a period, those that it touches."""
@@ -128,6 +131,22 @@ class Table:
         for folder in (leaf for name in emptied for leaf in self._leaves(f"{self.path}/{name}")):
             self._clear(folder)
 
+    def erase(self, keys: DataFrame, key: str) -> None:
+        """Delete the rows whose ``key`` is among the distinct ``keys``, rewriting only the folders that hold one.
+
+        Finding those folders reads just that column. The other rows go back grouped as they come, without a shuffle.
+        """
+        self.recover()
+        stored, folder = self._read_dates(self.dates()), _folder_name(self.folder_columns)
+        marked = lookup(stored, keys.select(key, F.lit(True).alias("_listed")), key)
+        counts = marked.groupBy(self.folder_columns).agg(F.count("_listed").alias("listed"), F.count("*").alias("held"))
+        keeps_rows = dict(counts.where("listed > 0").select(folder, F.col("listed") < F.col("held")).collect())
+        if thinned := sorted(filter(keeps_rows.get, keeps_rows)):
+            self.rewrite(lookup(stored.where(folder.isin(thinned)), keys, key, "left_anti"), arrange=lambda copy: copy)
+        if emptied := {f"{self.path}/{name}" for name in keeps_rows.keys() - thinned}:
+            for leaf in emptied.intersection(self._folders(None)):
+                self._clear(leaf)
+
     def replace(self, rows: DataFrame, period: Scope = None) -> None:
         """Make the period's partitions, by default all, hold exactly their share of ``rows``.
 
@@ -174,6 +193,11 @@ class Table:
                 self._write(self._balanced(staged), "overwrite")
                 storage.touch(self.spark, f"{folder}/{_RECOVERED}")
 
+    def leftover_copies(self) -> dict[str, DataFrame]:
+        """The staged rows of failed rewrites, by folder. After `recover`, nothing needs them."""
+        root, reader = f"{self.path}/{_REWRITES}", self.spark.read.schema(ddl(self.stored_schema))
+        return {f"{root}/{name}": reader.parquet(f"{root}/{name}") for name in storage.list_names(self.spark, root)}
+
     def _interrupted_rewrites(self) -> list[str]:
         root = f"{self.path}/{_REWRITES}"
         return [
@@ -236,3 +260,7 @@ class Table:
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.select(*self.stored_schema).write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.folder_columns).parquet(self.path)
+
+
+def _folder_name(columns: Sequence[str]) -> Column:
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in columns))

@@ -25,6 +25,7 @@ STATEMENTS = {
     operators.active_keys: operators_sql.ACTIVE_KEYS,
     operators.event_facts: operators_sql.EVENT_FACTS,
     operators.purchase_facts: operators_sql.PURCHASE_FACTS,
+    operators.purchase_line_facts: operators_sql.PURCHASE_LINE_FACTS,
     operators.session_facts: operators_sql.SESSION_FACTS,
     operators.session_slices: operators_sql.SESSION_SLICES,
     reports.user_purchase_history: reports_sql.USER_PURCHASE_HISTORY,
@@ -76,6 +77,9 @@ STATEMENTS = {
     plans.register_gold_tables: plans_sql.CATALOG_TOTALS,
     plans.load_users: plans_sql.LOADED_USERS,
     plans.load_products: plans_sql.LOADED_PRODUCTS,
+    plans.load_dimensions_and_build_gold: plans_sql.NEWCOMER_TOTALS,
+    plans.point_in_time_enrichment: plans_sql.EVENTS_WITH_VERSIONS,
+    plans.erase_users_from_lake: plans_sql.ERASURE_TOTALS,
     plans.refresh_gold_after_dimension_load: plans_sql.FILLED_FACTS,
     plans.merge_purchase_history: plans_sql.MERGED_PURCHASE_HISTORY,
     streaming.ingest_queue_to_bronze: streaming_sql.INGESTED_BRONZE,
