@@ -7,14 +7,18 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.operators.cleaning import valid_events
 from shoptrail.operators.dimensions import Dimensions, overlay
+from shoptrail.operators.sessions import SESSION_GRAINS
 from shoptrail.periods import DEFAULT_LATENESS, Period, parse_date, parse_hour
-from shoptrail.plans import backfill, catalog, compaction, dashboards, dimensions, gold, history, silver
+from shoptrail.plans import backfill, catalog, compaction, dashboards, dimensions, gold, history, silver, versioning
+from shoptrail.plans.erasure import erase_users
 from shoptrail.session import build_session
 from shoptrail.sources.database import read_database_dimensions
 from shoptrail.sources.lake import Lake
+from shoptrail.sources.line_spool import LineSpool
 from shoptrail.sources.message_files import export_messages
 from shoptrail.sources.queue import DEFAULT_BATCH_SIZE, DEFAULT_SEGMENT_ROWS, FileQueue
 from shoptrail.streaming import aggregates, carts, deduplication, ingest, layers
@@ -28,12 +32,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if "last" in args and args.last < args.first:
         parser.error("the last date lies before the first")
-    if args.command == "load-dimensions" and not (args.users or args.products):
+    if args.command in ("load-dimensions", "merge-versions") and not (args.users or args.products):
         parser.error("give --users, --products or both")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
     spark = build_session(f"shoptrail {args.command}")
-    args.run(Lake(spark, args.lake, not args.gold_by_date, args.unresolved_apart), args)
+    args.run(Lake(spark, args.lake, not args.gold_by_date, args.unresolved_apart, args.session_grain), args)
     _log.info("%s finished", args.command)
 
 
@@ -45,6 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--lake", required=True, help="root of the lake; any Hadoop path")
     parser.add_argument("--gold-by-date", action="store_true", help="gold is partitioned by date only")
     parser.add_argument("--unresolved-apart", action="store_true", help="facts with unknown keys have their own files")
+    parser.add_argument("--session-grain", choices=SESSION_GRAINS, default="day", help="hour also splits by device")
     parser.add_argument("--jdbc-url", help="take users and products from this database, before those in the lake")
     parser.add_argument("--jdbc-option", type=_option, action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--jdbc-connections", type=_positive, default=1, help="parallel reads per table")
@@ -65,7 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("backfill-gold", _backfill_gold, "first", "last", "--name")
     command("create-dimensions", _create_dimensions, "users", "products")
     command("load-dimensions", _load_dimensions, "--users", "--products")
+    command("merge-versions", _merge_versions, "--users", "--products")
     command("refresh-gold", _refresh_gold)
+    command("erase-users", _erase_users, "ids")
     command("merge-history", _merge_history, "date")
     command("register", _register, "--schema")
     command("dashboards", _dashboards, "--as-of")
@@ -134,9 +141,10 @@ _ARGUMENTS = {
     "statement": {"help": "for example: SELECT count(*) FROM analytics.facts_events"},
     "users": {"help": "Parquet export of the users table"},
     "products": {"help": "Parquet export of the products table"},
+    "ids": {"help": "Parquet table with a user_id column"},
     "output": {"help": "folder to create"},
     "--every": {"type": _seconds, "metavar": "SECONDS", "help": "keep polling; without it, exit when no input waits"},
-    "--json-lines": {"action": "store_true", "help": "segments are text with a message per line, not Parquet"},
+    "--json-lines": {"action": "store_true", "help": "files are text of any length with a message per line"},
     "--slices": {"action": "store_true", "help": "also store sessions split by hour and device"},
     "--batch-size": {"type": _positive, "default": DEFAULT_BATCH_SIZE, "help": "most messages in a batch"},
     "--segment-rows": {"type": _positive, "default": DEFAULT_SEGMENT_ROWS, "help": "most messages in a queue file"},
@@ -157,8 +165,11 @@ def _period(args: Namespace) -> Period:
 
 
 def _deliveries(lake: Lake, args: Namespace) -> DataFrame:
-    queue = FileQueue(lake.spark, args.queue, args.segment_rows)
-    return queue.stream_lines(args.batch_size) if args.json_lines else queue.stream(args.batch_size)
+    return FileQueue(lake.spark, args.queue, args.segment_rows).stream(args.batch_size)
+
+
+def _batches(lake: Lake, args: Namespace) -> list[DataFrame | None]:
+    return [lake.spark.read.parquet(path) if path else None for path in (args.users, args.products)]
 
 
 def _dimensions(lake: Lake, args: Namespace) -> Dimensions:
@@ -173,7 +184,10 @@ def _dimensions(lake: Lake, args: Namespace) -> Dimensions:
 
 def _ingest(lake: Lake, args: Namespace) -> None:
     """Land queued messages in bronze."""
-    ingest.stream_to_bronze(_deliveries(lake, args), lake, args.every).awaitTermination()
+    if args.json_lines:
+        ingest.ingest_lines(args.queue, lake, args.every, args.batch_size, args.segment_rows)
+    else:
+        ingest.stream_to_bronze(_deliveries(lake, args), lake, args.every).awaitTermination()
 
 
 def _clean(lake: Lake, args: Namespace) -> None:
@@ -214,8 +228,19 @@ def _create_dimensions(lake: Lake, args: Namespace) -> None:
 
 def _load_dimensions(lake: Lake, args: Namespace) -> None:
     """Add new users and products to the lake's dimensions. Jobs that read a database see them too."""
-    users, products = (lake.spark.read.parquet(path) if path else None for path in (args.users, args.products))
-    dimensions.load_dimensions(lake.dimensions, users, products)
+    dimensions.load_dimensions(lake.dimensions, *_batches(lake, args))
+
+
+def _merge_versions(lake: Lake, args: Namespace) -> None:
+    """Add versions of users and products to their history, which starts from the current dimensions."""
+    if not lake.dimension_history.complete():
+        versioning.start_histories(lake.dimension_history, _dimensions(lake, args))
+    versioning.merge_into_histories(lake.dimension_history, *_batches(lake, args))
+
+
+def _erase_users(lake: Lake, args: Namespace) -> None:
+    """Delete the rows of the listed users from bronze, the quarantine, silver and gold."""
+    erase_users(lake, lake.spark.read.parquet(args.ids))
 
 
 def _refresh_gold(lake: Lake, args: Namespace) -> None:
@@ -274,8 +299,15 @@ def _stream_deduplicate(lake: Lake, args: Namespace) -> None:
 
 def _stream_purchases(lake: Lake, args: Namespace) -> None:
     """Follow the queue, and store enriched purchases."""
-    query = layers.stream_purchase_facts(_deliveries(lake, args), lake, lambda: _dimensions(lake, args), args.every)
-    query.awaitTermination()
+
+    def start(deliveries: DataFrame) -> StreamingQuery:
+        return layers.stream_purchase_facts(deliveries, lake, lambda: _dimensions(lake, args), args.every)
+
+    if args.json_lines:
+        segments = FileQueue(lake.spark, lake.progress("purchase-lines"), min(args.segment_rows, args.batch_size))
+        ingest.follow_lines(LineSpool(args.queue, segments), start, args.every, args.batch_size)
+    else:
+        start(_deliveries(lake, args)).awaitTermination()
 
 
 def _stream_activity(lake: Lake, args: Namespace) -> None:

@@ -1,8 +1,8 @@
 """A durable queue made of files.
 
 The streaming jobs take any streaming DataFrame with the right columns, such as one from a broker's
-connector. This source needs no connector: a producer or a broker's file sink drops segments of Parquet or
-of JSON lines into a folder, and executors read them in parallel.
+connector. This source needs no connector: a producer or a broker's file sink drops Parquet segments into a
+folder, and executors read them in parallel.
 """
 
 from dataclasses import dataclass, field
@@ -45,18 +45,6 @@ class FileQueue:
         rows = self._reader(batch_size).schema(schemas.ddl(self.schema)).parquet(self.path)
         return rows.where(self._fits(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
 
-    def stream_lines(self, batch_size: int | None = DEFAULT_BATCH_SIZE) -> DataFrame:
-        """Like `stream`, for text segments with one message to a line. Empty lines are no messages.
-
-        A delivery is named by a hash of its file and line, and stamped with the time of its batch.
-        """
-        segments = self._reader(batch_size).text(self.path, wholetext=True)
-        lines = segments.select("_metadata.file_path", F.posexplode(F.split("value", r"\r?\n")).alias("line", "body"))
-        is_message = F.when(F.col("body") != "", self._fits(F.col("file_path"), F.col("line")))
-        return lines.where(is_message).select(
-            F.xxhash64("file_path", "line").alias("delivery_id"), F.current_timestamp().alias("delivered_at"), "body"
-        )
-
     def _reader(self, batch_size: int | None) -> DataStreamReader:
         reader = storage.file_follower(self.spark, self.path)
         if batch_size is None:

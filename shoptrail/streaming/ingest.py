@@ -1,5 +1,7 @@
 """Queue to bronze."""
 
+from collections.abc import Callable
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,7 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.operators.messages import deliveries_to_bronze
 from shoptrail.sources.lake import Lake
-from shoptrail.streaming.runner import AppendOnce, start_stream
+from shoptrail.sources.line_spool import LineSpool
+from shoptrail.sources.queue import DEFAULT_BATCH_SIZE, DEFAULT_SEGMENT_ROWS, FileQueue
+from shoptrail.streaming.runner import AppendOnce, start_stream, trigger
 
 
 def stream_to_bronze(
@@ -30,3 +34,37 @@ def stream_to_bronze(
 def drain_backlog(deliveries: DataFrame, lake: Lake) -> None:
     """Land what is waiting now, in as many batches as it takes, and return. An empty queue is no error."""
     stream_to_bronze(deliveries, lake, interval=None).awaitTermination()
+
+
+def ingest_lines(
+    folder: str,
+    lake: Lake,
+    interval: timedelta | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    segment_rows: int = DEFAULT_SEGMENT_ROWS,
+) -> None:
+    """Land text files of any length and age, with one JSON message to a line, in bronze. See `follow_lines`."""
+    spool = LineSpool(folder, FileQueue(lake.spark, lake.progress("ingest-lines"), min(segment_rows, batch_size)))
+    follow_lines(spool, lambda deliveries: stream_to_bronze(deliveries, lake, interval), interval, batch_size)
+
+
+def follow_lines(
+    spool: LineSpool,
+    start: Callable[[DataFrame], StreamingQuery],
+    interval: timedelta | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+) -> None:
+    """Feed a spool's lines to the job that ``start`` starts, until the job ends or either stream fails.
+
+    Without an ``interval``, all waiting files are cut before the job starts, so that it finds all their lines.
+    """
+    with ExitStack() as running:
+        cutter = spool.cutter().trigger(**trigger(interval)).start()
+        running.callback(cutter.stop)
+        if interval is None:
+            cutter.awaitTermination()
+        job = start(spool.stream(batch_size))
+        running.callback(job.stop)
+        while not job.awaitTermination(1):
+            if failure := cutter.exception():
+                raise failure

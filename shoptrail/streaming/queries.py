@@ -15,7 +15,9 @@ from shoptrail.plans.backfill import catch_up
 from shoptrail.reports.revenue import category_brand_revenue
 from shoptrail.sources.extract import Extract
 from shoptrail.sources.lake import Lake
+from shoptrail.sources.message_files import export_messages
 from shoptrail.sources.queue import DEFAULT_BATCH_SIZE
+from shoptrail.sources.storage import new_workspace
 from shoptrail.streaming import aggregates, carts, deduplication, ingest, layers
 from shoptrail.streaming.replay import DEFAULT_REPLAY_ROWS, backlog_stream, replay_in_order
 
@@ -35,6 +37,14 @@ def ingest_queue_to_bronze(spark: SparkSession, data_dir: str, batch_size: int =
     return lake.bronze.read()
 
 
+def replay_json_lines_to_bronze(spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Copy bronze into another lake by way of JSON lines, and return the copy, stamped with its own arrival times."""
+    lines, lake = new_workspace(spark, "messages"), Lake.scratch(spark)
+    export_messages(Extract(spark, data_dir).bronze(), lines)
+    ingest.ingest_lines(lines, lake, batch_size=batch_size)
+    return lake.bronze.read().drop("delivery_id", "body")
+
+
 def queue_to_revenue_report(spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Carry raw messages through bronze, silver and gold, and report revenue by category and brand."""
     extract, lake = Extract(spark, data_dir), Lake.scratch(spark)

@@ -30,6 +30,11 @@ def interval_text(duration: timedelta) -> str:
     return f"{duration // timedelta(milliseconds=1)} milliseconds"
 
 
+def trigger(interval: timedelta | None) -> dict[str, bool | str]:
+    """The trigger that looks for input every ``interval`` or, with None, takes what is waiting and stops."""
+    return {"availableNow": True} if interval is None else {"processingTime": interval_text(interval)}
+
+
 def start_stream(
     rows: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
@@ -53,8 +58,7 @@ def start_stream(
         with session_setting(batch.sparkSession, _ADAPTIVE, adaptive):
             write_batch(batch, batch_id)
 
-    trigger = {"availableNow": True} if interval is None else {"processingTime": interval_text(interval)}
-    writer = rows.writeStream.foreachBatch(write_adaptively).outputMode(output_mode).trigger(**trigger)
+    writer = rows.writeStream.foreachBatch(write_adaptively).outputMode(output_mode).trigger(**trigger(interval))
     if is_local(spark):
         # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

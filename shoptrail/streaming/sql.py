@@ -13,6 +13,12 @@ from shoptrail.operators.sql import (
 )
 from shoptrail.reports.sql import CATEGORY_BRAND_COLUMNS
 
+# Without the arrival columns, which come from the replay's own clock.
+REPLAYED_MESSAGES = f"""
+SELECT * REPLACE (if(isfinite(cart_value), cart_value, NULL) AS cart_value,
+                  if(isfinite(amount), amount, NULL) AS amount), false AS malformed
+FROM (SELECT {MESSAGE_COLUMNS} FROM bronze_events)"""
+
 _TIMELY_EVENTS = f"""{SILVER},
 events AS (
     SELECT * REPLACE ({cents("amount")} AS amount)

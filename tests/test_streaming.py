@@ -127,8 +127,8 @@ class TestIngest:
         Path(queue.path, "one.json").write_bytes(b'{"event_id":"a"}\r\n{"event_id":"a"}\n\n')
         Path(queue.path, "two.json").write_bytes(b"made-up junk")
         with crash_after(Table, "append"):
-            ingest.drain_backlog(queue.stream_lines(batch_size=2), lake)
-        ingest.drain_backlog(queue.stream_lines(batch_size=2), lake)
+            ingest.ingest_lines(queue.path, lake, batch_size=2)
+        ingest.ingest_lines(queue.path, lake, batch_size=2)
         assert rows(lake.bronze.read(), "event_id", "malformed") == [(None, True), ("a", False), ("a", False)]
         assert len(set(column(lake.bronze.read(), "delivery_id"))) == 3
 
