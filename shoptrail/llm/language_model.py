@@ -1,16 +1,19 @@
 """Scoring documents with a hashed maximum-entropy language model that is trained on the corpus itself.
 
-Tokens are the words between ASCII white space, with A-Z in lower case, and then one end token. A token's probability
-has three factors. `maxent` gives the first two from the context: a class, and a unit within it. A unit is one
-frequent word, or all the rarer words with the same ending, among which the third factor chooses by their counts.
-An unseen word counts as one occurrence in the unit of its ending.
+Tokens are the words between ASCII white space, with A-Z in lower case, and then one end token. Every token seen in
+training is a word of its own to `maxent`, both as context and as the outcome. Endings only decide which of the rarer
+words share classes. An unseen word counts as one occurrence among the words with its ending.
 
-The weight table has a fixed size and is broadcast. The vocabulary grows with the corpus, so only its head is
-broadcast and the rest is joined.
+The whole model is broadcast, so Spark's driver and each task hold about 22 bytes for every distinct token, besides
+the weight table.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -22,54 +25,60 @@ from pyspark.sql import functions as F
 from shoptrail.functions.runs import offsets_of, owners_of, positions_of
 from shoptrail.llm.batches import in_text_batches, map_batches, map_texts, valid_text
 from shoptrail.llm.hashing import Words, mix
-from shoptrail.llm.maxent import BRANCHES, UNITS, MaxEnt
-from shoptrail.operators.joins import lookup
-from shoptrail.sources.storage import materialized
+from shoptrail.llm.maxent import MaxEnt
+from shoptrail.llm.packed_weights import PackedModel, block_of, pack, unpack
 
 _END = 0
 _ENDING_BYTES = 2
-_ENDINGS = UNITS // 2
-_OWN_UNIT_WORDS = UNITS - _ENDINGS
+_ENDINGS = 512
 
 _COUNTING_BYTES = 4 << 20
 
-# Weight changes travel as integer multiples of this, which compress well and sum alike in any order.
-_CHANGE_STEP = 1 / 256
-_CHANGE_ROWS = 1 << 13
+_BLOCK = "number long, block binary"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent tokens, most frequent first, and the units that all tokens fall into."""
+    """All training ``tokens``, sorted, and their ``counts``. The ``head`` is a faster index of the most frequent."""
 
-    tokens: pd.Index
+    tokens: np.ndarray
     counts: np.ndarray
-    slot_units: np.ndarray
-    unit_counts: np.ndarray
-
-    def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's unit, and its count if it is listed here, otherwise 0."""
-        rank = self.tokens.get_indexer(tokens)
-        slots = np.where((rank >= 0) & (rank < _OWN_UNIT_WORDS), _ENDINGS + rank, tokens % _ENDINGS)
-        return self.slot_units[slots], np.append(self.counts, 0)[rank]
+    head: pd.Index
+    head_words: np.ndarray
+
+    def find(self, tokens: np.ndarray) -> np.ndarray:
+        """Each token's word: its place in the lexicon or, if it is unseen, that of its ending after the last."""
+        ranks = self.head.get_indexer(tokens)
+        words = len(self.tokens) + tokens % _ENDINGS
+        words[ranks >= 0] = self.head_words[ranks[ranks >= 0]]
+        if len(self.head) < len(self.tokens):
+            rest = np.flatnonzero(ranks < 0)
+            places = np.searchsorted(self.tokens, tokens[rest])
+            is_known = self.tokens.take(places, mode="clip") == tokens[rest]
+            words[rest[is_known]] = places[is_known]
+        return words
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model, with the ``count`` of every ``token`` in ``vocabulary``."""
+    """A trained model, and how many tokens it has learnt from."""
 
-    vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
     lexicon: Lexicon
-    maxent: MaxEnt
+    packed: PackedModel
+
+    @cached_property
+    def maxent(self) -> MaxEnt:
+        """The weights ready for use, unpacked once in each process."""
+        return self.packed.unpacked()
 
 
 def train_language_model(
     docs: DataFrame,
     turns: int = 3,
     replica_tokens: int = 7_000_000,
-    table_bits: int = 17,
+    table_bits: int | None = None,
     head_tokens: int = 1 << 18,
     rate: float = 1.2,
 ) -> LanguageModel:
@@ -77,25 +86,25 @@ def train_language_model(
 
     The documents are dealt by hash into ``turns``. In each, replicas of the model learn from about
     ``replica_tokens`` tokens apiece, and their changes are averaged (McDonald, Hall and Mann, 2010). The weights
-    therefore depend a little on how the input is partitioned. Spark's driver holds ``2 ** table_bits`` rows of
-    weights and the ``head_tokens`` most frequent tokens. No rows give a model that knows no token.
+    therefore depend a little on how the input is partitioned. There are ``2 ** table_bits`` rows of weights, by
+    default sized from the vocabulary. ``head_tokens`` affects only speed. No rows give a model that knows no token.
     """
     context = docs.sparkSession.sparkContext
     turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(turns)).alias("turn")
     texts = docs.select(valid_text("text").alias("text"), turn)
-    vocabulary = materialized(_count_tokens(texts.select("text")))
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    lexicon = _lexicon(vocabulary, head_tokens)
-    shared_lexicon = context.broadcast(lexicon)
-    model = MaxEnt.from_counts(lexicon.unit_counts, table_bits)
+    lexicon = _lexicon(_count_tokens(texts.select("text")), head_tokens)
+    total = int(lexicon.counts.sum())
+    model = PackedModel.of(_unigram_model(lexicon, table_bits))
+    fixed = context.broadcast((lexicon, replace(model, blocks=[])))
     replicas = 1 + total // (turns * replica_tokens)
     for number in range(turns):
-        shared_model = context.broadcast(model)
+        blocks = context.broadcast(model.blocks)
         share = texts.where(F.col("turn") == number).select("text").coalesce(replicas)
-        model = _averaged(model, _local_changes(share, shared_lexicon, shared_model, rate))
-        shared_model.destroy()
-    shared_lexicon.destroy()
-    return LanguageModel(vocabulary, total, distinct, lexicon, model)
+        changed = dict(_averaged(blocks, _local_changes(share, fixed, blocks, rate)).collect())
+        model = replace(model, blocks=[changed.get(place, block) for place, block in enumerate(model.blocks)])
+        blocks.destroy()
+    fixed.destroy()
+    return LanguageModel(total, len(lexicon.tokens), lexicon, model)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -105,26 +114,12 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     length are scored whole, and a null or empty one is the end token alone. Repeated rows and rows with a null id
     each get a row of their own. No rows give no rows, and other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.maxent))
-    fields = "struct<n_tokens: long, n_known: long, base: double, score: double, rare: array<long>>"
-    partial = map_texts("text", lambda texts: _score_with_head(texts, *shared.value), fields).alias("partial")
-    scored = docs.select("doc_id", partial).select("doc_id", "partial.*", F.monotonically_increasing_id().alias("row"))
-    scored = materialized(scored)
-
-    rare = lookup(scored.select("row", F.explode("rare").alias("token")), model.vocabulary, "token", "inner")
-    rest = rare.groupBy("row").agg(
-        F.count("*").alias("rare_known"),
-        F.sum(F.log10(F.col("count") + 1)).alias("rare_base"),
-        F.sum(F.log10("count")).alias("rare_score"),
-    )
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    fields = "struct<n_tokens: long, n_known: long, base: double, score: double>"
+    sums = map_texts("text", lambda texts: _score(texts, shared.value), fields).alias("sums")
+    scored = docs.select("doc_id", sums).select("doc_id", "sums.*")
     base_divisor = F.col("n_tokens") * F.log10(F.lit(model.train_tokens + model.distinct_tokens + 1))
-    return scored.join(rest, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
-        (F.col("base") + F.zeroifnull("rare_base") - base_divisor).alias("base_score"),
-        (F.col("score") + F.zeroifnull("rare_score")).alias("score"),
-    )
+    return scored.select("doc_id", "n_tokens", "n_known", (F.col("base") - base_divisor).alias("base_score"), "score")
 
 
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -143,63 +138,67 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
 
 
 def _lexicon(vocabulary: DataFrame, head_tokens: int) -> Lexicon:
-    """Units are numbered by falling count, so that each class holds units of like frequency."""
-    head = vocabulary.orderBy(F.desc("count"), "token").limit(head_tokens).toArrow()
-    head = head.sort_by([("count", "descending"), ("token", "ascending")])
-    tokens, counts = head["token"].to_numpy(), head["count"].to_numpy()
-    slot_counts = np.zeros(UNITS, np.int64)
-    slot_counts[:_ENDINGS] = 1
-    for ending, count in vocabulary.groupBy(F.pmod("token", F.lit(_ENDINGS))).sum("count").collect():
-        slot_counts[ending] += count
-    own = counts[:_OWN_UNIT_WORDS]
-    np.subtract.at(slot_counts, tokens[: len(own)] % _ENDINGS, own)
-    slot_counts[_ENDINGS : _ENDINGS + len(own)] = own
-    by_count = np.argsort(-slot_counts, kind="stable")
-    return Lexicon(pd.Index(tokens), counts, np.argsort(by_count), slot_counts[by_count])
-
-
-def _local_changes(texts: DataFrame, lexicon: Broadcast, model: Broadcast, rate: float) -> DataFrame:
-    """What a replica in each task learns: the ``change`` to each ``row`` that it met, and after how many updates."""
+    tokens, counts = (column.to_numpy() for column in vocabulary.toArrow().columns)
+    order = np.argsort(tokens)
+    tokens, counts = tokens[order], counts.astype(np.min_scalar_type(counts.max(initial=0)))[order]
+    pa.default_memory_pool().release_unused()
+    head = _most_frequent(counts, head_tokens)
+    return Lexicon(tokens, counts, pd.Index(tokens[head]), head)
+
+
+def _most_frequent(counts: np.ndarray, size: int) -> np.ndarray:
+    return np.argsort(counts, kind="stable")[::-1][:size].copy()
+
+
+def _unigram_model(lexicon: Lexicon, table_bits: int | None) -> MaxEnt:
+    """A word's kind is its ending, but the commonest, as many as the vocabulary's square root, each have their own."""
+    common = _most_frequent(lexicon.counts, math.isqrt(len(lexicon.tokens)))
+    kinds = np.append(lexicon.tokens % _ENDINGS, np.arange(_ENDINGS)).astype(np.min_scalar_type(_ENDINGS + len(common)))
+    kinds[common] = _ENDINGS + np.arange(len(common))
+    return MaxEnt.from_counts(np.concatenate([lexicon.counts, [1] * _ENDINGS], dtype=np.int64), table_bits, kinds)
+
+
+def _local_changes(texts: DataFrame, fixed: Broadcast, blocks: Broadcast, rate: float) -> DataFrame:
+    """What a replica in each task learns: its change to each ``block`` of the table that it met."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, replica = model.value, model.value.copy()
+        (lexicon, model), replica = fixed.value, None
         for batch in in_text_batches(batches):
+            replica = replica or replace(model, blocks=blocks.value).unpacked()
             tokens, counts = tokenize(batch["text"])
-            replica.learn(lexicon.value.find(tokens)[0], positions_of(counts), rate)
-        updates = replica.updates - start.updates
-        met = np.flatnonzero(updates)
-        for rows in np.split(met, range(_CHANGE_ROWS, len(met), _CHANGE_ROWS)):
-            steps = np.rint((replica.weights[rows] - start.weights[rows]) / _CHANGE_STEP).astype(np.int16)
-            change = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * BRANCHES, steps.ravel())
-            yield pa.record_batch({"row": rows, "updates": updates[rows], "change": change})
-
-    return map_batches(texts, learn, "row long, updates long, change array<short>")
-
-
-def _averaged(model: MaxEnt, changes: DataFrame) -> MaxEnt:
-    """The model after the mean change of each row, in which a replica weighs as much as it updated that row."""
-    means = (F.sum(F.col("change")[cell] * F.col("updates")) / F.sum("updates") for cell in range(BRANCHES))
-    change = F.array(*(mean.cast("float") for mean in means)).alias("change")
-    summed = changes.groupBy("row").agg(F.sum("updates").alias("updates"), change).toArrow()
-    rows, steps = summed["row"].to_numpy(), summed["change"].combine_chunks().flatten().to_numpy()
-    result = model.copy()
-    result.weights[rows] += steps.reshape(-1, BRANCHES) * np.float32(_CHANGE_STEP)
-    result.updates[rows] += summed["updates"].to_numpy()
-    return result
-
-
-def _score_with_head(texts: pa.Array, lexicon: Lexicon, model: MaxEnt) -> pa.Array:
-    """Each text's sums as if its ``rare`` tokens, those outside the lexicon, were unseen."""
-    tokens, sizes = tokenize(texts)
-    units, counts = lexicon.find(tokens)
-    within_unit = np.log10(np.maximum(counts, 1) / lexicon.unit_counts[units])
-    owners, is_rare = owners_of(sizes), counts == 0
-    rare_sizes = np.bincount(owners[is_rare], minlength=len(sizes))
+            replica.learn(lexicon.find(tokens), positions_of(counts), rate)
+        for number, start in enumerate(blocks.value if replica else []):
+            if (change := block_of(replica, number) - unpack(start)).any():
+                yield pa.record_batch({"number": [number], "block": [pack(change)]})
+
+    return map_batches(texts, learn, _BLOCK)
+
+
+def _averaged(blocks: Broadcast, changes: DataFrame) -> DataFrame:
+    """The blocks after the mean change of each row, in which a replica weighs as much as it updated that row."""
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, sent in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("number")):
+            block, weighted, updates = unpack(blocks.value[number]), 0, 0
+            for change in (unpack(row["block"]) for row in sent):
+                weighted, updates = weighted + change[:, :-1] * change[:, -1:], updates + change[:, -1:]
+            block += np.hstack([np.rint(weighted / np.maximum(updates, 1)).astype(np.int64), updates])
+            yield pa.record_batch({"number": [number], "block": [pack(block)]})
+
+    return map_batches(changes.repartition("number").sortWithinPartitions("number"), average, _BLOCK)
+
+
+def _score(texts: pa.Array, model: LanguageModel) -> pa.Array:
+    """Each text's sums over its tokens, with the unigram ``base`` still lacking its divisor."""
+    (tokens, sizes), lexicon = tokenize(texts), model.lexicon
+    words, owners = lexicon.find(tokens), owners_of(sizes)
+    known = np.flatnonzero(words < len(lexicon.tokens))
+    counts = np.zeros(len(words))
+    counts[known] = lexicon.counts[words[known]]
     fields = {
         "n_tokens": sizes,
-        "n_known": sizes - rare_sizes,
+        "n_known": np.bincount(owners[known], minlength=len(sizes)),
         "base": np.bincount(owners, np.log10(counts + 1)),
-        "score": np.bincount(owners, model.log10_probabilities(units, positions_of(sizes)) + within_unit),
-        "rare": pa.ListArray.from_arrays(offsets_of(rare_sizes), tokens[is_rare]),
+        "score": np.bincount(owners, model.maxent.log10_probabilities(words, positions_of(sizes))),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

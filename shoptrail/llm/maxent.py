@@ -1,94 +1,169 @@
 """A hashed maximum-entropy model with a class-factored softmax (Goodman, 2001; Mikolov and others, 2011).
 
-It predicts one of `UNITS` output units from the units before it: first the unit's class, then the unit within the
-class. Each feature of the context is hashed to a row of one weight table, and a row holds a weight for every
-outcome of one softmax, so a batch needs only a few row look-ups per token.
+It predicts a word from the words before it: first a class, then any classes nested in that, and last the word itself.
+Each feature of the context is hashed to a row of one weight table, and a row holds a weight for every outcome of one
+softmax, so a batch needs only a few row look-ups per token. Classes and table are sized from the vocabulary.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from shoptrail.llm.hashing import GOLDEN
+from shoptrail.llm.hashing import GOLDEN, mix
 
 BRANCHES = 32
-UNITS = BRANCHES * BRANCHES
 
 # The distances back that each feature looks at: a bigram, a trigram and two skips.
 _FEATURES = ((1,), (1, 2), (2,), (3,))
-_BEFORE_TEXT = UNITS
+_BEFORE_TEXT = -1
+
+# The table has this many rows times the square root of the vocabulary, rounded up to a power of two.
+_ROWS_FACTOR, _FEWEST_TABLE_BITS = 512, 17
 
 _BATCH_TOKENS = 2048
+_WHOLE_ROW = np.dtype((np.void, BRANCHES * np.float32().itemsize))
 
 
-@dataclass
-class MaxEnt:
-    """The ``weights``, how many ``updates`` each of their rows has had, and fixed biases that hold the unigram odds.
+@dataclass(frozen=True)
+class Classes:
+    """A tree with a leaf for every word: a Huffman tree over kinds of words, and another within each kind.
 
-    Row 0 of ``biases`` is for the choice of a class, and row ``1 + c`` for the choice within class ``c``.
+    ``places`` has ``class * BRANCHES + branch`` for each word and then for each class but the last, which is the root.
+    ``biases`` has the log unigram probabilities of each class's branches.
     """
 
+    kinds: np.ndarray
+    places: np.ndarray
     biases: np.ndarray
+
+    @classmethod
+    def of(cls, word_counts: np.ndarray, kinds: np.ndarray) -> "Classes":
+        """For two or more words: join the rarest items of each kind until one is left, and then those likewise."""
+        words, sizes = len(word_counts), np.unique(kinds, return_counts=True)[1]
+        classes = ((np.append(sizes, len(sizes)) + BRANCHES - 3) // (BRANCHES - 1)).sum()
+        places = np.zeros(words + classes - 1, np.min_scalar_type(classes * BRANCHES))
+        shares = np.full((classes, BRANCHES), 1e-9, np.float32)
+        made = 0
+
+        def join(items: np.ndarray, counts: np.ndarray) -> tuple[int, int]:
+            nonlocal made
+            unused, order = (1 - len(items)) % (BRANCHES - 1), np.argsort(counts, kind="stable")
+            items, counts = np.pad(items[order], (unused, 0)), np.pad(counts[order], (unused, 0))
+            while len(items) > 1:
+                # Whatever is no commoner than the next class is joined before it, so many classes are made at once.
+                new = np.searchsorted(counts, counts[:BRANCHES].sum(), "right") // BRANCHES
+                taken = new * BRANCHES
+                places[items[unused:taken]] = made * BRANCHES + np.arange(unused, taken)
+                members = counts[:taken].reshape(new, BRANCHES)
+                shares[made : made + new] += members
+                at = np.searchsorted(counts[taken:], totals := members.sum(axis=1), "right")
+                counts = np.insert(counts[taken:], at, totals)
+                items = np.insert(items[taken:], at, words + made + np.arange(new))
+                made, unused = made + new, 0
+            return items[0], counts[0]
+
+        by_kind = np.split(np.argsort(kinds, kind="stable"), np.cumsum(sizes)[:-1])
+        join(*np.transpose([join(items, word_counts[items]) for items in by_kind]))
+        return cls(kinds, places, np.log(shares / shares.sum(axis=1, keepdims=True)))
+
+    def choices(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every choice between the root and one of the words: that word's index, the class and the branch."""
+        root = len(self.biases) - 1
+        owners, items, found = np.arange(len(words)), words, []
+        while len(items):
+            parents, branches = np.divmod(self.places[items].astype(np.int64), BRANCHES)
+            found.append((owners, parents, branches))
+            nested = np.flatnonzero(parents != root)
+            owners, items = owners[nested], parents[nested] + (len(self.places) - root)
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+@dataclass
+class MaxEnt:
+    """The fixed ``classes``, the ``weights``, and how many ``updates`` each of their rows has had."""
+
+    classes: Classes
     weights: np.ndarray
     updates: np.ndarray
 
     @classmethod
-    def from_counts(cls, unit_counts: np.ndarray, table_bits: int) -> "MaxEnt":
-        """The model that ignores the context and predicts units by their counts."""
-        counts = unit_counts.reshape(BRANCHES, BRANCHES) + 1e-9
-        counts = np.vstack([counts.sum(axis=1), counts])
-        biases = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(biases, np.zeros((1 << table_bits, BRANCHES), np.float32), np.zeros(1 << table_bits, np.int64))
-
-    def copy(self) -> "MaxEnt":
-        """A model that can learn without changing this one."""
-        return MaxEnt(self.biases, self.weights.copy(), self.updates.copy())
-
-    def log10_probabilities(self, units: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """Of each unit after those before it, where ``positions`` count from the start of each text."""
-        result = np.zeros(len(units))
-        for tokens in _batches(np.arange(len(units))):
-            for _, probabilities, chosen in self._softmaxes(units, positions, tokens):
-                result[tokens] += np.log10(probabilities[chosen])
+    def from_counts(
+        cls, word_counts: np.ndarray, table_bits: int | None = None, kinds: np.ndarray | None = None
+    ) -> "MaxEnt":
+        """The model that ignores the context and predicts words by their counts.
+
+        Words with the same number in ``kinds`` share their classes, and the kind of the last word is one more feature.
+        The table has ``2 ** table_bits`` rows; by default it grows with the vocabulary.
+        """
+        if table_bits is None:
+            table_bits = max(_FEWEST_TABLE_BITS, (_ROWS_FACTOR * math.isqrt(len(word_counts)) - 1).bit_length())
+        classes = Classes.of(word_counts, np.zeros(len(word_counts), np.uint8) if kinds is None else kinds)
+        return cls(classes, np.zeros((1 << table_bits, BRANCHES), np.float32), np.zeros(1 << table_bits, np.int64))
+
+    def log10_probabilities(self, words: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Of each word after those before it, where ``positions`` count from the start of each text."""
+        result, features = np.zeros(len(words)), _features(words, self.classes.kinds[words], positions)
+        for tokens in _batches(np.arange(len(words))):
+            owners, parents, branches = self.classes.choices(words[tokens])
+            _, odds, totals = self._softmaxes(features.take(tokens[owners], axis=1), parents)
+            result[tokens] = np.bincount(owners, np.log10(odds[np.arange(len(odds)), branches] / totals))
         return result
 
-    def learn(self, units: np.ndarray, positions: np.ndarray, rate: float) -> None:
-        """Take gradient steps over the units in shuffled batches. A row's step shrinks with its updates."""
-        # As complex numbers, two weights are added at a time.
-        pairs = self.weights.view(np.complex64).reshape(-1)
-        for tokens in _batches(np.random.default_rng(len(units)).permutation(len(units))):
-            for rows, gradient, chosen in self._softmaxes(units, positions, tokens):
-                gradient[chosen] -= 1
-                np.add.at(self.updates, rows.ravel(), 1)
-                for row, step in zip(rows, (-rate / np.sqrt(self.updates[rows] + BRANCHES)).astype(np.float32)):
-                    cells = row[:, None] * (BRANCHES // 2) + np.arange(BRANCHES // 2)
-                    np.add.at(pairs, cells.ravel(), (gradient * step[:, None]).view(np.complex64).ravel())
-
-    def _softmaxes(
-        self, units: np.ndarray, positions: np.ndarray, tokens: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]]:
-        """For the class and then its member: the active rows, all probabilities, and where the true ones are."""
-        features = _features(units, positions, tokens)
-        unit_class, member = np.divmod(units[tokens], BRANCHES)
-        spare_bits = np.uint64(65 - len(self.weights).bit_length())
-        for softmax, outcome in ((np.zeros_like(unit_class), unit_class), (1 + unit_class, member)):
-            rows = ((features * (BRANCHES + 1) + softmax).view(np.uint64) * GOLDEN >> spare_bits).view(np.int64)
-            odds = self.biases.take(softmax, axis=0)
+    def learn(self, words: np.ndarray, positions: np.ndarray, rate: float) -> None:
+        """Take gradient steps over the words in shuffled batches. A row's step shrinks with its updates."""
+        features = _features(words, self.classes.kinds[words], positions)
+        for tokens in _batches(np.random.default_rng(len(words)).permutation(len(words))):
+            owners, parents, branches = self.classes.choices(words[tokens])
+            rows, gradient, totals = self._softmaxes(features.take(tokens[owners], axis=1), parents)
+            gradient /= totals[:, None]
+            gradient[np.arange(len(gradient)), branches] -= 1
             for row in rows:
-                odds += self.weights.take(row, axis=0)
-            np.exp(odds.clip(-40, 40, out=odds), out=odds)
-            odds /= (odds @ np.ones(BRANCHES, np.float32))[:, None]
-            yield rows, odds, (np.arange(len(tokens)), outcome)
-
-
-def _features(units: np.ndarray, positions: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """One integer for each feature and token, distinct for distinct features and contexts."""
-    distances = {distance for feature in _FEATURES for distance in feature}
-    position = positions[tokens]
-    back = {far: np.where(position >= far, units.take(tokens - far, mode="clip"), _BEFORE_TEXT) for far in distances}
-    contexts = [sum(back[far] * (UNITS + 1) ** place for place, far in enumerate(feature)) for feature in _FEATURES]
-    return np.stack(contexts) * len(_FEATURES) + np.arange(len(_FEATURES))[:, None]
+                self._step(row, gradient, rate)
+
+    def _step(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        """Rows that occur once are written whole, which is much faster than adding to them cell by cell."""
+        before = self.updates.take(rows)
+        np.add.at(self.updates, rows, 1)
+        updates = self.updates.take(rows)
+        change = gradient * (-rate / np.sqrt(updates + BRANCHES, dtype=np.float32))[:, None]
+        repeated = np.flatnonzero(updates - before > 1)
+        # As complex numbers, two weights are added at a time.
+        cells = rows[repeated, None] * (BRANCHES // 2) + np.arange(BRANCHES // 2)
+        pairs = change.take(repeated, axis=0).view(np.complex64)
+        np.add.at(self.weights.view(np.complex64).reshape(-1), cells.ravel(), pairs.ravel())
+        change[repeated] = 0
+        change += self.weights.take(rows, axis=0)
+        self.weights.view(_WHOLE_ROW).put(rows, change.view(_WHOLE_ROW))
+
+    def _softmaxes(self, features: np.ndarray, parents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each choice within one of the ``parents``: the active rows, the odds of all branches, and their sum.
+
+        Each feature has its own part of the table, so that the many rare trigrams do not disturb the others.
+        """
+        part, half = len(self.weights) // len(features), np.uint64(32)
+        hashes = (features ^ parents.view(np.uint64) * GOLDEN) * GOLDEN >> half
+        rows = (hashes * np.uint64(part) >> half).view(np.int64) + part * np.arange(len(features))[:, None]
+        odds = self.classes.biases.take(parents, axis=0)
+        for row in rows:
+            odds += self.weights.take(row, axis=0)
+        np.exp(odds.clip(-40, 40, out=odds), out=odds)
+        return rows, odds, odds @ np.ones(BRANCHES, np.float32)
+
+
+def _features(words: np.ndarray, kinds: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """For each feature and token, a 64-bit hash of the words, or of the kind, that the feature looks at."""
+
+    def back(values: np.ndarray, far: int) -> np.ndarray:
+        return np.where(positions >= far, np.roll(values.astype(np.int64), far), _BEFORE_TEXT).view(np.uint64)
+
+    contexts = [*([back(words, far) for far in feature] for feature in _FEATURES), [back(kinds, 1)]]
+    hashes = np.ones((len(contexts), len(words)), np.uint64)
+    for number, context in enumerate(contexts):
+        for values in context:
+            hashes[number] = mix(hashes[number] * GOLDEN + values)
+    return hashes
 
 
 def _batches(tokens: np.ndarray) -> Iterator[np.ndarray]:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from shoptrail.llm import queries, sql
 from shoptrail.llm.hashing import Words
 from shoptrail.llm.language_model import score_documents, train_language_model
-from shoptrail.llm.maxent import UNITS, MaxEnt
+from shoptrail.llm.maxent import BRANCHES, MaxEnt
+from shoptrail.llm.packed_weights import pack, unpack
 from tests.helpers import assert_matches_sql, assert_same_rows, column, rows
 from tests.llm.samples import ODD_DOCUMENTS, numbered, prose
 
@@ -26,15 +27,36 @@ def test_words_are_found_and_told_apart_by_all_their_bytes():
     assert len(set(zip(flat, words.hashes()))) == len(set(flat)) == len(set(words.hashes()))
 
 
-def test_probabilities_sum_to_one_in_any_context():
+@pytest.mark.parametrize(("words", "kinds"), [(1024, 1), (40, 40), (5003, 70)])
+def test_probabilities_sum_to_one_in_any_context(words, kinds):
     chance = np.random.default_rng(0)
-    model = MaxEnt.from_counts(chance.integers(0, 50, UNITS), table_bits=10)
+    model = MaxEnt.from_counts(chance.integers(0, 50, words), table_bits=10, kinds=np.arange(words) % kinds)
     model.learn(chance.integers(0, 40, 9000), np.arange(9000), rate=1.0)
-    texts = np.column_stack([np.tile([3, 1, 4], (UNITS, 1)), np.arange(UNITS)])
-    last = model.log10_probabilities(texts.ravel(), np.tile(np.arange(4), UNITS))[3::4]
+    texts = np.column_stack([np.tile([3, 1, 4], (words, 1)), np.arange(words)])
+    last = model.log10_probabilities(texts.ravel(), np.tile(np.arange(4), words))[3::4]
     assert np.sum(10**last) == pytest.approx(1, abs=1e-5)
 
 
+def test_classes_and_table_grow_with_the_vocabulary():
+    small, large = (MaxEnt.from_counts(np.ones(words, np.int64)) for words in (1000, 300_000))
+    assert len(small.classes.biases) < len(large.classes.biases) and len(small.weights) < len(large.weights)
+
+
+@pytest.mark.parametrize("reach", [1, 128, 2**40])
+def test_blocks_are_packed_without_loss(reach):
+    block = np.random.default_rng(0).integers(-reach, reach, (50, BRANCHES + 1))
+    assert np.array_equal(unpack(pack(block)), block)
+
+
+def test_rare_words_with_one_ending_are_told_apart_as_context_and_as_outcome(spark):
+    common = " ".join(f"common{number}" for number in range(1500))
+    phrases = ["lemon melon", "iron wagon"]
+    model = train_language_model(numbered(spark, [common] * 30 + phrases * 20), turns=1, head_tokens=600)
+    scores = score_documents(numbered(spark, [*phrases, "lemon wagon", "iron melon"]), model)
+    first, second, *exchanged = (score for _, score in rows(scores, "doc_id", "score"))
+    assert min(first, second) > max(exchanged) + 0.3
+
+
 def test_counts_are_exact_and_the_model_beats_unigrams_on_held_out_text(spark, sample_dir):
     scores = queries.language_model_scores(spark, sample_dir)
     held_out = [key for key in column(scores, "doc_id") if zlib.crc32(str(key).encode()) % 7 == 2]
@@ -56,7 +78,7 @@ def test_replicas_learn_a_rule_that_only_a_skip_feature_can_see(spark):
     assert obeys - breaks > 30
 
 
-def test_words_beyond_the_broadcast_head_score_as_if_they_were_in_it(spark):
+def test_words_beyond_the_indexed_head_score_as_if_they_were_in_it(spark):
     docs = numbered(spark, (prose(number % 30, 100 + number) for number in range(60)))
     models = (train_language_model(docs.where("doc_id < 50"), turns=1, head_tokens=size) for size in (600, 10**6))
     assert_same_rows(*(score_documents(docs, model).collect() for model in models))
