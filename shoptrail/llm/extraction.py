@@ -16,16 +16,23 @@ from pyspark.sql import functions as F
 from shoptrail.llm.batches import arrow_function, map_texts
 from shoptrail.llm.dom import Layout, parse_page
 from shoptrail.llm.tree_matching import slot_names
-from shoptrail.llm.wrappers import Slot, induce_wrapper
+from shoptrail.llm.wrappers import NEARLY_ALL_PAGES, Recurring, Slot, induce_wrapper
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import first_per_key
 from shoptrail.sources.storage import materialized
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
+# The whole text of a heading over readers' comments, such as "12 comments" or "Leave a reply".
+_COMMENT_HEADING = (
+    r"(?i)^[\W\d]*+(?:(?:add|all|an?|latest|leave|no|one|our|post|readers?\W?|recent|top|users?|write|your) ){0,3}"
+    r"(?:comments?|reply|replies|commentaires?|comentarios?|kommentare?|join the (?:conversation|discussion)"
+    r"|have your say|what (?:our |other )?(?:readers|users|visitors) (?:say|think|are saying))[\W\d]*+$"
+)
+
 _BLOCK = pa.struct({"node": pa.int32(), "text": pa.string(), "link_chars": pa.int32()})
 _PAGE = pa.struct({"layout": pa.string(), "blocks": pa.list_(_BLOCK)})
-_WRAPPER = pa.struct({"content": pa.list_(pa.bool_()), "refrains": pa.list_(pa.int64())})
+_WRAPPER = pa.struct({"content": pa.list_(pa.bool_()), "refrains": pa.list_(pa.list_(pa.int64()))})
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -41,7 +48,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     layouts = materialized(_align(parsed))
     wrappers = materialized(_induce(layouts, _slot_totals(parsed, layouts)))
     content, refrains = F.col("content"), F.col("refrains")
-    kept = F.filter("blocks", lambda block: content[block.node] & ~F.array_contains(refrains, F.xxhash64(block.text)))
+    kept = F.filter(
+        "blocks", lambda block: content[block.node] & ~F.array_contains(refrains[block.node], F.xxhash64(block.text))
+    )
     return lookup(parsed, wrappers, "key").select("page_id", "url", F.concat_ws("\n", kept["text"]).alias("text"))
 
 
@@ -81,38 +90,45 @@ def _slot_totals(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
             F.xxhash64(block.text).alias("hash"),
             F.length(block.text).alias("length"),
             block.link_chars.alias("link_chars"),
+            block.text.rlike(_COMMENT_HEADING).alias("announces"),
         ),
     )
     measured = parsed.select("key", F.array_distinct(measures).alias("blocks"))
     slotted = F.transform("blocks", lambda block: block.withField("slot", F.col("slots")[block.node]))
     blocks = lookup(measured, layouts.select("key", "slots"), "key", "inner").select(F.inline(slotted))
-    texts = blocks.groupBy("slot", "hash", "length").agg(F.count("*").alias("uses"), F.sum("link_chars").alias("links"))
-    commonest = F.max(F.struct("uses", "hash"))
-    totals = texts.groupBy("slot").agg(
+    texts = blocks.groupBy("slot", "hash", "length", "announces").agg(
+        F.count("*").alias("uses"), F.sum("link_chars").alias("links")
+    )
+    pages = layouts.select(F.explode("slots").alias("slot"), "pages").groupBy("slot").agg(F.sum("pages").alias("pages"))
+    recurs = (F.col("uses") > 1) & (F.col("uses") >= NEARLY_ALL_PAGES * F.col("pages"))
+    by_slot = lookup(texts, materialized(pages), "slot", "inner").groupBy("slot", "pages")
+    return by_slot.agg(
         F.sum(F.col("uses") * F.col("length")).alias("chars"),
         F.sum("length").alias("distinct_chars"),
         F.sum("links").alias("link_chars"),
-        commonest["hash"].alias("commonest"),
-        commonest["uses"].alias("commonest_pages"),
+        F.sum(F.col("uses") * F.col("announces").cast("int")).alias("comment_pages"),
+        F.collect_list(F.when(recurs, F.struct("hash", "length", F.col("uses").alias("pages")))).alias("recurring"),
     )
-    pages = layouts.select(F.explode("slots").alias("slot"), "pages").groupBy("slot").agg(F.sum("pages").alias("pages"))
-    return totals.join(pages, "slot")
 
 
 def _induce(layouts: DataFrame, totals: DataFrame) -> DataFrame:
     """For each ``key``: whether each node is ``content``, and the ``refrains`` to leave out of it."""
 
     def induce(trees: pa.Array, slots: pa.Array) -> pa.Array:
-        by_node = ({entry["node"]: Slot(**entry["totals"]) for entry in entries.as_py()} for entries in slots)
+        by_node = ({entry["node"]: _slot(**entry["totals"]) for entry in entries.as_py()} for entries in slots)
         return pa.array(map(induce_wrapper, _read_layouts(trees), by_node), _WRAPPER)
 
     nodes = layouts.select("key", F.posexplode("slots").alias("node", "slot"))
     packed = totals.select("slot", F.struct(*totals.drop("slot").columns).alias("totals"))
     described = lookup(nodes, packed, "slot", "inner")
     gathered = described.groupBy("key").agg(F.collect_list(F.struct("node", "totals")).alias("nodes"))
-    wrapper = arrow_function(induce, "struct<content: array<boolean>, refrains: array<long>>")("layout", "nodes")
+    wrapper = arrow_function(induce, "struct<content: array<boolean>, refrains: array<array<long>>>")("layout", "nodes")
     return layouts.join(gathered, "key").select("key", wrapper.alias("wrapper")).select("key", "wrapper.*")
 
 
+def _slot(recurring: list[dict], **totals: int) -> Slot:
+    return Slot(**totals, recurring=[Recurring(**text) for text in recurring])
+
+
 def _read_layouts(column: pa.Array) -> Iterator[Layout]:
     return (Layout.from_lists(json.loads(value.as_py())) for value in column)

@@ -1,13 +1,14 @@
 """Deciding which nodes of a layout hold the article, from how their text behaves across a site.
 
-A node whose text keeps coming back is template. Of the varying ones, the box with the most new prose is the
-article, along with its headline. What the markup itself calls a menu, advert or comment is left out even if it
-varies, and that is all there is to go by on a site with a single page.
+The box with the most new prose is the article, along with its headline. Inside it, only a text that recurs on nearly
+all pages is template; around it, so is any node whose text keeps coming back. What the markup itself calls a menu,
+advert or comment is left out even if it varies, and that is all there is to go by on a site with a single page.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from shoptrail.llm.dom import ARTICLE, FURNITURE, HEADINGS, MAIN, PROSE, Layout
 
@@ -15,22 +16,30 @@ from shoptrail.llm.dom import ARTICLE, FURNITURE, HEADINGS, MAIN, PROSE, Layout
 _TEMPLATE_NOVELTY = 0.5
 _MOSTLY_LINKS = 0.5
 _ENOUGH_PAGES = 5
-_NEARLY_ALL_PAGES = 0.9
+NEARLY_ALL_PAGES = 0.9
 
 # How much more a box counts as the article if the markup marks it so, and if it holds the headline.
 _MARKED_BONUS, _HEADLINE_BONUS = 8, 3
 
 
+class Recurring(NamedTuple):
+    """A text, known by its hash, that nearly all pages of a slot have there."""
+
+    hash: int
+    length: int
+    pages: int
+
+
 @dataclass(frozen=True)
 class Slot:
-    """Totals over a site of the text in one place of its template. The commonest text is known by its hash."""
+    """Totals over a site of the text in one place of its template. On ``comment_pages`` it announces comments."""
 
     pages: int = 1
     chars: int = 0
     distinct_chars: int = 0
     link_chars: int = 0
-    commonest: int | None = None
-    commonest_pages: int = 0
+    comment_pages: int = 0
+    recurring: Sequence[Recurring] = ()
 
     @property
     def novelty(self) -> float:
@@ -63,19 +72,22 @@ class _Node:
             yield from child.subtree()
 
 
-def induce_wrapper(layout: Layout, slots: Mapping[int, Slot]) -> tuple[list[bool], list[int]]:
-    """Whether each node is content, and the hashes of the constant texts that stand among its varying ones."""
+def induce_wrapper(layout: Layout, slots: Mapping[int, Slot]) -> tuple[list[bool], list[list[int]]]:
+    """For each node: whether it is content, and the hashes of the constant texts that stand among its varying ones."""
     nodes = _build(layout, slots)
     readable = [node for node in nodes if all(above.layout.role != FURNITURE for above in node.lineage())]
     core = max(readable, key=_promise)
     body = max((node.slot for node in core.subtree()), key=lambda slot: slot.prose)
     if not body.prose:
-        return [False] * len(nodes), []
+        return [False] * len(nodes), [[] for _ in nodes]
     root = next((above for above in core.lineage() if above.layout.role == ARTICLE), core)
     protected = set(core.lineage())
-    kept = {node for part in _parts(root, nodes, body) for node in _content(part, body, protected)}
-    refrains = [node.slot.commonest for node in kept if _has_refrain(node.slot)]
-    return [node in kept for node in nodes], sorted(refrains)
+    article, leads = _parts(root, nodes, body)
+    kept = {node for part in article for node in _content(part, body, protected)}
+    kept |= {node for lead in leads for node in _content(lead, body, protected) if not _is_template(node, body)}
+    varying = {node for node in kept if _varies(node, body)}
+    refrains = {node: _refrains(node, body) for node in kept if not _is_subheading(node, varying)}
+    return [node in kept for node in nodes], [sorted(text.hash for text in refrains.get(node, ())) for node in nodes]
 
 
 def _build(layout: Layout, slots: Mapping[int, Slot]) -> list[_Node]:
@@ -111,19 +123,19 @@ def _own_prose(node: _Node) -> float:
     return total
 
 
-def _parts(root: _Node, nodes: list[_Node], body: Slot) -> list[_Node]:
-    """The article's box, its namesakes beside it, the nearest varying headline, and any lead between the two."""
+def _parts(root: _Node, nodes: list[_Node], body: Slot) -> tuple[list[_Node], list[_Node]]:
+    """The article's box with its namesakes and the nearest varying headline, and any lead between the two."""
     siblings = root.parent.children if root.parent else []
     is_part = root.layout.name and root.layout.role != ARTICLE
     parts = [root, *(other for other in siblings if is_part and other.layout[:2] == root.layout[:2])]
     end = root.number + root.layout.size()
-    headlines = [node for node in nodes[:end] if _is_headline(node, root) and not _is_template(node, body)]
+    headlines = [node for node in nodes[:end] if _is_headline(node, root) and _varies(node, body)]
     if not headlines:
-        return parts
-    headline = headlines[-1]
+        return parts, []
+    headline = max(headlines, key=lambda node: (not _is_template(node, body), node.number))
     leads = [other for other in siblings if headline.number < other.number < root.number]
     beside = root.parent in headline.lineage() and root.parent.parent is not None
-    return [*parts, headline, *(leads if beside else [])]
+    return [*parts, headline], leads if beside else []
 
 
 def _is_headline(node: _Node, root: _Node) -> bool:
@@ -137,19 +149,34 @@ def _is_headline(node: _Node, root: _Node) -> bool:
 def _content(node: _Node, body: Slot, protected: set[_Node]) -> Iterator[_Node]:
     if node not in protected and (node.layout.role == FURNITURE or _is_insert(node, body)):
         return
-    if not _is_template(node, body):
-        yield node
+    yield node
     for child in node.children:
         yield from _content(child, body, protected)
 
 
 def _is_insert(node: _Node, body: Slot) -> bool:
-    """A box or list that is mostly links, or a box under a constant heading, such as that of the comments."""
+    """A box or list that is mostly links, or a box under a constant heading that announces comments."""
     if node.layout.tag not in ("div", "section", "ul", "ol"):
         return False
     texts = [below for below in node.subtree() if below.slot.chars]
     linked = sum(below.slot.link_chars for below in texts) > _MOSTLY_LINKS * sum(below.slot.chars for below in texts)
-    return linked or bool(texts) and texts[0].layout.tag in HEADINGS and _is_template(texts[0], body)
+    return linked or bool(texts) and _announces_comments(texts[0]) and _is_template(texts[0], body)
+
+
+def _announces_comments(node: _Node) -> bool:
+    return node.layout.tag in HEADINGS and node.slot.comment_pages >= NEARLY_ALL_PAGES * node.slot.pages
+
+
+def _is_subheading(node: _Node, varying: set[_Node]) -> bool:
+    """A heading over varying content, which is part of the article even if all articles have it."""
+    if node.layout.tag not in HEADINGS - {"h1"} or _announces_comments(node):
+        return False
+    for sibling in node.parent.children[node.parent.children.index(node) + 1 :]:
+        if sibling.layout.tag in HEADINGS and sibling.layout.tag <= node.layout.tag:
+            break
+        if not varying.isdisjoint(sibling.subtree()):
+            return True
+    return False
 
 
 def _is_template(node: _Node, body: Slot) -> bool:
@@ -159,6 +186,14 @@ def _is_template(node: _Node, body: Slot) -> bool:
     return is_usual and slot.novelty <= _TEMPLATE_NOVELTY * body.novelty
 
 
-def _has_refrain(slot: Slot) -> bool:
-    is_everywhere = slot.commonest_pages >= max(_ENOUGH_PAGES, _NEARLY_ALL_PAGES * slot.pages)
-    return is_everywhere and slot.novelty > _TEMPLATE_NOVELTY
+def _refrains(node: _Node, body: Slot) -> list[Recurring]:
+    """The texts that the template puts into a node. Those of a page that was copied many times are not among them."""
+    slot = node.slot
+    if _is_template(node, body):
+        fewest = slot.pages * (1 - (1 - NEARLY_ALL_PAGES) * body.novelty)
+        return [text for text in slot.recurring if text.pages >= fewest]
+    return [text for text in slot.recurring if text.pages >= _ENOUGH_PAGES and slot.novelty > _TEMPLATE_NOVELTY]
+
+
+def _varies(node: _Node, body: Slot) -> bool:
+    return node.slot.distinct_chars > sum(text.length for text in _refrains(node, body))

@@ -78,6 +78,27 @@ def test_the_article_and_nothing_else_is_extracted(extracted_sites, site):
         assert extracted_sites[f"https://{site}.example/{seed}"] == made_up_page(template, seed)[1]
 
 
+def test_repeats_inside_an_article_cost_it_only_the_texts_on_nearly_all_pages(spark):
+    records = []
+
+    def add(host: str, seed: int, template: str, *lines: str) -> None:
+        lines = (prose(seed, 4), *lines)
+        page = f"<article><h1>{{}}</h1>{template}</article>".format(*lines)
+        records.append((len(records), f"https://{host}.example/{seed}", page, "\n".join(lines)))
+
+    for seed in range(2):
+        for box in ("section", "div"):
+            sections = f"<{box}><h2>{{}}</h2><p>{{}}</p></{box}>" * 2
+            add(box, seed, sections, "Background", prose(seed + 100, 60), "Results", prose(seed + 200, 60))
+    for seed in range(10):
+        item = prose(300 + (seed if seed < 2 else 2), 6)
+        comments = f"<div><h3>{seed % 2 + 2} comments</h3><p>{prose(seed + 400, 20)}</p></div>"
+        listed = "<p>{}<p>Thanks for reading<p>Come again</p><ul><li>{}<li>Prices may change</ul>" + comments
+        add("list", seed, listed, prose(seed + 500, 80), item)
+    pages = spark.createDataFrame(records, f"{PAGE}, text string")
+    assert rows(extract_main_text(pages)) == rows(pages, "page_id", "url", "text")
+
+
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
