@@ -3,8 +3,11 @@
 A block of queries is broadcast and every task scores its rows against it. Scores are never stored or sorted:
 tasks return histograms, whose sum shows the bin that holds each query's kth score, and the next pass looks
 only inside that bin. A last pass keeps the rows that reach the threshold so found.
+
+Pairs with a *wide* vector, one so long that 64-bit arithmetic could overflow, get a pass in unbounded integers.
 """
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -24,27 +27,34 @@ _BINS = 256
 _TILE_SCORES = 1 << 20
 
 # No score exceeds the larger squared norm of its two vectors. Under this limit, differences of scores fit a long.
-_MOST_SQUARED_NORM = 2.0**61
+_MOST_NARROW_NORM = 2.0**30.5
+_LONGS = range(-(2**63), 2**63)
 _EXACT_IN_DOUBLES = 2**53
 
 # Refining stops once a bin holds no more rows than this, as ranking them is cheaper than another pass.
 _FEW_ROWS = 16
 
 _MATCH = "query int, query_id long, vec_id long, score long"
+_OVERFLOW = "the score of query %d and vector %d does not fit a long"
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """Each component ``x`` as the integer ``floor(scale * x)``, or null if it is not finite."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < float("inf"), F.floor(x)))
+    """Each component ``x`` as ``floor(scale * x)``, or null if it is not finite. Only a double holds all of these."""
+
+    def floor(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < _EXACT_IN_DOUBLES, F.floor(scaled)).when(F.abs(x) < float("inf"), scaled)
+
+    return F.transform(vector, floor)
 
 
 def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, block_queries: int = 4096) -> DataFrame:
     """Each query's ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both tables have an integer ``vec_id`` and an integer ``vector``; other columns are ignored. Ties go to the smaller
-    id, and a query never matches its own id. A shorter or empty vector counts as padded with zeros. A row takes no
-    part if its id, its vector or a component is null, or if its norm exceeds 1.5e9 so that scores could overflow.
+    Both tables have an integer ``vec_id`` and a ``vector`` of whole numbers of any size; other columns are ignored.
+    Ties go to the smaller id, and a query never matches its own id. A shorter or empty vector counts as padded with
+    zeros. A row takes no part if its id, its vector or a component is null. Scores are exact, and one that belongs in
+    the result but does not fit a long is an error.
     A repeated query is searched once, while a repeated candidate can take several ranks. No rows give no rows.
 
     Only one block of about ``block_queries`` queries is collected and broadcast at a time.
@@ -53,18 +63,28 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, block_querie
         raise ValueError("k must be positive")
     spark = queries.sparkSession
     queries, candidates = materialized(_usable(queries).distinct()), materialized(_usable(candidates))
-    (longest,) = candidates.agg(F.max("norm")).first()
+    is_narrow = F.col("norm") <= _MOST_NARROW_NORM
+    longest, wide_candidates = candidates.agg(F.max(F.when(is_narrow, F.col("norm"))), F.count_if(~is_narrow)).first()
+    narrow = candidates.where(is_narrow)
     blocks = max(1, -(-queries.count() // block_queries))
     folder = new_workspace(spark, "matches")
     for number in range(blocks):
         block = queries.where(F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)) == number).toArrow()
-        shared = spark.sparkContext.broadcast(_QueryBlock.of(block, longest or 0.0))
-        matches = _reaching(candidates, shared, _thresholds(candidates, shared, k), k)
+        block = block.sort_by("norm")
+        narrow_queries = int(np.count_nonzero(block["norm"].to_numpy() <= _MOST_NARROW_NORM))
+        shared = spark.sparkContext.broadcast(_QueryBlock.of(block.slice(0, narrow_queries), longest or 0.0))
+        matches = _reaching(narrow, shared, _thresholds(narrow, shared, k), k)
         matches.withColumn("block", F.lit(number)).write.mode("append").parquet(folder)
         shared.destroy()
+        if wide_candidates or narrow_queries < len(block):
+            shared = spark.sparkContext.broadcast(block)
+            matches = _wide_matches(candidates, shared, narrow_queries, k)
+            matches.withColumn("block", F.lit(number)).write.mode("append").parquet(folder)
+            shared.destroy()
     matches = spark.read.schema(f"{_MATCH}, block int").parquet(folder)
     ranked = top_per_key(matches, ["block", "query"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    overflow = F.raise_error(F.format_string(_OVERFLOW, "query_id", "vec_id"))
+    return ranked.select("query_id", "rank", "vec_id", F.coalesce("score", overflow).alias("score"))
 
 
 class _Ranges(NamedTuple):
@@ -109,9 +129,10 @@ class _QueryBlock:
 
 def _usable(rows: DataFrame) -> DataFrame:
     squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    vectors = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    component = "double" if rows.schema["vector"].dataType.elementType.typeName() in ("float", "double") else "long"
+    vectors = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast(f"array<{component}>"))
     normed = vectors.withColumn("norm", F.sqrt(squared_norm))
-    return normed.where(F.col("vec_id").isNotNull() & (F.col("norm") <= _MOST_SQUARED_NORM**0.5))
+    return normed.where(F.col("vec_id").isNotNull() & F.col("norm").isNotNull())
 
 
 def _dense(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -119,7 +140,7 @@ def _dense(vectors: pa.ListArray, width: int) -> np.ndarray:
     lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
     if (lengths == width).all():
         return values.reshape(len(lengths), width)
-    matrix, column = np.zeros((len(lengths), width), np.int64), positions_of(lengths)
+    matrix, column = np.zeros((len(lengths), width), values.dtype), positions_of(lengths)
     inside = column < width
     matrix[owners_of(lengths)[inside], column[inside]] = values[inside]
     return matrix
@@ -184,3 +205,35 @@ def _reaching(candidates: DataFrame, block: Broadcast, thresholds: np.ndarray, k
         )
 
     return map_batches(candidates.select("vec_id", "vector"), keep, _MATCH)
+
+
+def _wide_matches(candidates: DataFrame, block: Broadcast, narrow_queries: int, k: int) -> DataFrame:
+    """Each task's best ``k`` per query among the pairs with a wide vector. The block has its narrow queries first.
+
+    A score too low for a long is null, which ranks last and so matters only if there are too few others.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_ids, vectors = block.value["vec_id"].to_pylist(), block.value["vector"].combine_chunks()
+        width, unbounded = int(vectors.value_lengths().to_numpy().max(initial=0)), np.frompyfunc(int, 1, 1)
+        queries, best = unbounded(_dense(vectors, width)), [[] for _ in own_ids]
+        step = max(1, _TILE_SCORES // max(1, *queries.shape))
+        for tile in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
+            is_wide = tile["norm"].to_numpy() > _MOST_NARROW_NORM
+            for first, part in ((0, tile.filter(is_wide)), (narrow_queries, tile.filter(~is_wide))):
+                if first == len(queries) or not len(part):
+                    continue
+                ids, scores = part["vec_id"].to_pylist(), queries[first:] @ unbounded(_dense(part["vector"], width)).T
+                for query, row in enumerate(scores, start=first):
+                    others = [(-score, other) for score, other in zip(row, ids) if other != own_ids[query]]
+                    best[query] = heapq.nsmallest(k, best[query] + others)
+        matches = []
+        for query, found in enumerate(best):
+            for negated, other in found:
+                if -negated >= _LONGS.stop:
+                    raise OverflowError(_OVERFLOW % (own_ids[query], other))
+                matches.append((query, own_ids[query], other, -negated if -negated >= _LONGS.start else None))
+        fields = {"query": pa.int32(), "query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()}
+        yield pa.RecordBatch.from_struct_array(pa.array(matches, pa.struct(fields)))
+
+    return map_batches(candidates, keep, _MATCH)

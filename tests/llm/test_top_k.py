@@ -36,9 +36,27 @@ def test_results_are_exact_in_any_number_of_blocks_and_passes(spark, spread, k):
 
 def test_odd_vectors(spark):
     usable = [(0, [1.0, -0.001]), (1, [2.0]), (1, [2.0]), (2, []), (3, [1.0, 1.0, 9.0])]
-    unusable = [(4, None), (5, [None, 1.0]), (6, [float("nan")]), (7, [float("-inf")]), (8, [1e38]), (None, [1.0])]
+    unusable = [(4, None), (5, [None, 1.0]), (6, [float("nan")]), (7, [float("-inf")]), (None, [1.0])]
     embeddings = spark.createDataFrame(usable + unusable, "vec_id long, embedding array<float>")
     table = with_clashing_columns(embeddings.select("vec_id", quantize("embedding", 4).alias("vector")))
     quantized = [(0, [4, -1]), (1, [8]), (2, []), (3, [4, 4, 36])]
     assert rows(top_k_search(table, table, 9)) == brute_force(quantized, [*quantized, (1, [8])], 9)
     assert top_k_search(table.limit(0), table, 5).isEmpty() and top_k_search(table, table.limit(0), 5).isEmpty()
+
+
+def test_vectors_of_any_finite_size_are_scored_exactly(spark):
+    huge = 2.0**100
+    wanted = [(0, [1.0, 1.0]), (1, [1e7, 1e7])]
+    records = [*wanted, (2, [1e7]), (3, [0.5, 2.0]), (4, [huge, -huge]), (5, [-huge]), (6, [])]
+    embeddings = spark.createDataFrame(records, "vec_id long, embedding array<float>").coalesce(2)
+    table = embeddings.select("vec_id", quantize("embedding", 256).alias("vector"))
+    quantized = [(key, [int(256 * x) for x in vector]) for key, vector in records]
+    assert rows(top_k_search(table.where("vec_id < 2"), table, 5)) == brute_force(quantized[:2], quantized, 5)
+
+
+@pytest.mark.parametrize("component", [1e38, -1e38])
+def test_a_ranked_score_that_does_not_fit_a_long_is_an_error(spark, component):
+    embeddings = spark.createDataFrame([(0, [1.0]), (8, [component])], "vec_id long, embedding array<float>")
+    table = embeddings.coalesce(1).select("vec_id", quantize("embedding", 4).alias("vector"))
+    with pytest.raises(Exception, match="query 0 and vector 8 does not fit a long"):
+        top_k_search(table.where("vec_id = 0"), table, 1).collect()
