@@ -40,9 +40,13 @@ class FileQueue:
         writer = schemas.conform(rows, self.schema).write.option("maxRecordsPerFile", self.segment_rows)
         writer.mode("append").parquet(self.path)
 
-    def stream(self, batch_size: int | None = DEFAULT_BATCH_SIZE) -> DataFrame:
-        """Read Parquet segments, oldest first, in batches of at most ``batch_size`` rows, or of all that wait."""
-        rows = self._reader(batch_size).schema(schemas.ddl(self.schema)).parquet(self.path)
+    def stream(self, batch_size: int | None = DEFAULT_BATCH_SIZE, nested: bool = False) -> DataFrame:
+        """Read Parquet segments, oldest first, in batches of at most ``batch_size`` rows, or of all that wait.
+
+        If ``nested``, the segments may lie in folders below the queue's own.
+        """
+        reader = self._reader(batch_size).option("recursiveFileLookup", nested)
+        rows = reader.schema(schemas.ddl(self.schema)).parquet(self.path)
         return rows.where(self._fits(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
 
     def _reader(self, batch_size: int | None) -> DataStreamReader:

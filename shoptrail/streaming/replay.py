@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,24 +16,34 @@ DEFAULT_REPLAY_ROWS = 10_000
 # Ranges are cut from a sample. Aiming a little low keeps most from overflowing into a second, tiny batch.
 _PLANNED_FILL = 0.9
 
+_BATCH_COLUMN = "replay_batch"
+
+# `monotonically_increasing_id` numbers the rows of each partition from a multiple of this.
+_PARTITION_IDS = 1 << 33
+
 
 def replay_in_order(
     rows: DataFrame, arrival: str, start: Callable[..., StreamingQuery], batch_rows: int = DEFAULT_REPLAY_ROWS
 ) -> None:
     """Run a job over ``rows`` in order of their ``arrival`` time, in batches of at most ``batch_rows``.
 
-    ``start`` takes a stream and an ``interval``, and is called once. The rows are sorted into segments once. Spark
-    would read those by their file times, which say nothing of their order, so each is put into the job's queue only
-    when the one before is done.
+    ``start`` takes a stream and an ``interval``, and is called once. The rows are sorted once, into a folder for each
+    batch whose segments give every core a share. Spark would read those by their file times, which say nothing of
+    their order, so each folder is put into the job's queue only when the one before is done. That is one rename,
+    which the shared folder's file system must make atomic for the job to see all of a batch at once.
     """
     spark = rows.sparkSession
     with storage.staging_folder(spark, storage.shared_folder(spark)) as folder:
-        waiting, queue = (FileQueue(spark, f"{folder}/{name}", batch_rows, dict(rows.dtypes)) for name in ("in", "out"))
-        segments = _sort_into_segments(rows, arrival, waiting)
-        query = start(queue.stream(batch_rows), interval=timedelta(0))
+        queue = FileQueue(spark, f"{folder}/out", _segment_rows(spark, batch_rows), dict(rows.dtypes))
+        stream = queue.stream(batch_rows, nested=True)
+        batches = _sort_into_batches(rows, arrival, f"{folder}/in", batch_rows, queue.segment_rows)
+        query = start(stream, interval=timedelta(0))
         try:
-            for name in segments:
-                storage.move(spark, f"{waiting.path}/{name}", f"{queue.path}/{name}")
+            for number, batch in enumerate(batches):
+                # A level for each digit, since Spark starts a job whenever it lists a folder with many subfolders.
+                target = "/".join([queue.path, *str(number).zfill(len(str(len(batches))))])
+                storage.make_folder(spark, target.rpartition("/")[0])
+                storage.move(spark, batch, target)
                 # The first wait can be ended by a poll that began before the move; the second cannot.
                 query.processAllAvailable()
                 query.processAllAvailable()
@@ -51,14 +61,20 @@ def backlog_stream(deliveries: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE)
 def scratch_queue(deliveries: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> FileQueue:
     """An empty queue whose segments give every core a share of a batch."""
     spark = deliveries.sparkSession
-    segment_rows = max(1, batch_size // spark.sparkContext.defaultParallelism)
-    return FileQueue(spark, storage.new_workspace(spark, "queue"), segment_rows)
+    return FileQueue(spark, storage.new_workspace(spark, "queue"), _segment_rows(spark, batch_size))
+
+
+def _segment_rows(spark: SparkSession, batch_rows: int) -> int:
+    return max(1, batch_rows // spark.sparkContext.defaultParallelism)
 
 
-def _sort_into_segments(rows: DataFrame, arrival: str, queue: FileQueue) -> list[str]:
-    """Fill the queue with consecutive ranges of arrivals, and return the names of its segments in order."""
-    ranges = max(1, math.ceil(rows.count() / (_PLANNED_FILL * queue.segment_rows)))
-    queue.publish(rows.repartitionByRange(ranges, arrival).sortWithinPartitions(arrival))
-    stored = queue.spark.read.schema(rows.schema).parquet(queue.path)
-    spans = stored.groupBy("_metadata.file_name").agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
-    return [span.file_name for span in spans.orderBy("first", "last").collect()]
+def _sort_into_batches(rows: DataFrame, arrival: str, folder: str, batch_rows: int, segment_rows: int) -> list[str]:
+    """Write consecutive ranges of arrivals as folders of segments, and return their paths in order."""
+    capacity = batch_rows - batch_rows % segment_rows
+    ranges = max(1, math.ceil(rows.count() / (_PLANNED_FILL * capacity)))
+    ordered = rows.repartitionByRange(ranges, arrival).sortWithinPartitions(arrival)
+    numbered, number = ordered.withColumn(_BATCH_COLUMN, F.monotonically_increasing_id()), F.col(_BATCH_COLUMN)
+    batched = numbered.withColumn(_BATCH_COLUMN, number - number % _PARTITION_IDS % capacity)
+    batched.write.option("maxRecordsPerFile", segment_rows).partitionBy(_BATCH_COLUMN).parquet(folder)
+    names = storage.list_names(rows.sparkSession, folder)
+    return [f"{folder}/{name}" for name in sorted(names, key=lambda name: int(name.partition("=")[2]))]

@@ -246,6 +246,22 @@ class TestAcrossBatches:
         assert max(progress.numInputRows for progress in query.recentProgress) <= 2 * DEFAULT_REPLAY_ROWS
         assert sum(state.numRowsRemoved for progress in query.recentProgress for state in progress.stateOperators) > 0
 
+    def test_a_replay_spreads_each_batch_over_the_cores_and_keeps_the_order(self, spark):
+        cores, batches = spark.sparkContext.defaultParallelism, []
+
+        def start(stream, interval):
+            writer = stream.withColumn("task", F.spark_partition_id()).writeStream
+            writer = writer.option("checkpointLocation", new_workspace(spark, "replay"))
+            return writer.foreachBatch(lambda batch, _: batches.append(batch.collect())).start()
+
+        # The first arrival time has more rows than a batch can hold.
+        events = spark.range(100 * cores).selectExpr("id", f"greatest(id, {25 * cores}) AS arrival")
+        replay_in_order(events, "arrival", start, batch_rows=10 * cores)
+        assert sorted(row.id for batch in batches for row in batch) == list(range(100 * cores))
+        assert max(map(len, batches)) == 10 * cores
+        assert all(len({row.task for row in batch}) >= len(batch) // 10 for batch in batches)
+        assert all(max(row.arrival for row in a) <= min(row.arrival for row in b) for a, b in pairwise(batches))
+
     def test_a_poll_split_over_batches_keeps_its_least_row(self, lake, feed):
         start = partial(deduplication.stream_deduplicate, lake=lake)
         feed(start, event("a", "search", "09:00", device_type="web"), event("b", "search", "09:00"))
