@@ -1,7 +1,7 @@
 """The streaming jobs, run over an extract. Every function takes a session and the extract's folder.
 
 Each replays a table as a stream into a new lake in the cluster's shared folder, and returns the job's
-output as it stands when the input has ended.
+output as it stands when the input has ended. For a long history, `replay_history` widens ``batch_rows`` up to a bound.
 """
 
 from datetime import timedelta
@@ -19,7 +19,7 @@ from shoptrail.sources.message_files import export_messages
 from shoptrail.sources.queue import DEFAULT_BATCH_SIZE
 from shoptrail.sources.storage import new_workspace
 from shoptrail.streaming import aggregates, carts, deduplication, ingest, layers
-from shoptrail.streaming.replay import DEFAULT_REPLAY_ROWS, backlog_stream, replay_in_order
+from shoptrail.streaming.replay import DEFAULT_REPLAY_ROWS, backlog_stream, replay_history, replay_in_order
 
 # The aggregates keep only a few columns of a batch, so they can take more rows at a time.
 AGGREGATE_BATCH_ROWS = 50_000
@@ -100,6 +100,6 @@ def stream_trending_products(spark: SparkSession, data_dir: str, batch_rows: int
 def stream_abandoned_carts(spark: SparkSession, data_dir: str, batch_rows: int = AGGREGATE_BATCH_ROWS) -> DataFrame:
     """Alerts for the cart adds that no purchase followed within 30 minutes."""
     watch = carts.AbandonedCarts(Lake.scratch(spark))
-    replay_in_order(Extract(spark, data_dir).silver(), "ingest_time_ts", watch.start, batch_rows)
+    replay_history(Extract(spark, data_dir).silver(), "ingest_time_ts", watch.start, batch_rows)
     watch.close()
     return watch.alerts.read().select(*carts.ALERTS)

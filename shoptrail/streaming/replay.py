@@ -3,47 +3,76 @@
 import math
 from collections.abc import Callable
 from datetime import timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.session import session_defaults
 from shoptrail.sources import storage
 from shoptrail.sources.queue import DEFAULT_BATCH_SIZE, FileQueue
 
 DEFAULT_REPLAY_ROWS = 10_000
 
-# Ranges are cut from a sample. Aiming a little low keeps most from overflowing into a second, tiny batch.
+# However long the history, a core never gets more rows of a batch than this.
+MAX_CORE_ROWS = 125_000
+
+# Batches are widened no further than to this many, so that results still appear and state still expires on the way.
+_FEWEST_WIDE_BATCHES = 6
+
+# Ranges are cut from a sample. Aiming a little low keeps most from overflowing into a second, tiny segment.
 _PLANNED_FILL = 0.9
 
-_BATCH_COLUMN = "replay_batch"
+_SEGMENT_COLUMN = "replay_segment"
 
 # `monotonically_increasing_id` numbers the rows of each partition from a multiple of this.
 _PARTITION_IDS = 1 << 33
 
 
+def replay_history(
+    rows: DataFrame,
+    arrival: str,
+    start: Callable[..., StreamingQuery],
+    batch_rows: int = DEFAULT_REPLAY_ROWS,
+    core_rows: int = MAX_CORE_ROWS,
+) -> None:
+    """Like `replay_in_order`, but a long history gets wider batches, of at most ``core_rows`` for each core.
+
+    A batch costs seconds in planning, commits and small jobs whatever it holds, which no cluster can shorten.
+    """
+    widest = core_rows * rows.sparkSession.sparkContext.defaultParallelism
+    replay_in_order(rows, arrival, start, max(batch_rows, min(widest, rows.count() // _FEWEST_WIDE_BATCHES)))
+
+
 def replay_in_order(
     rows: DataFrame, arrival: str, start: Callable[..., StreamingQuery], batch_rows: int = DEFAULT_REPLAY_ROWS
 ) -> None:
     """Run a job over ``rows`` in order of their ``arrival`` time, in batches of at most ``batch_rows``.
 
-    ``start`` takes a stream and an ``interval``, and is called once. The rows are sorted once, into a folder for each
-    batch whose segments give every core a share. Spark would read those by their file times, which say nothing of
-    their order, so each folder is put into the job's queue only when the one before is done. That is one rename,
-    which the shared folder's file system must make atomic for the job to see all of a batch at once.
+    ``start`` takes a stream and an ``interval``, and is called once. The rows are sorted once, into segments that give
+    every core a share of a batch. Spark would read those by their file times, which say nothing of their order, so
+    each batch's folder is put into the job's queue only when the one before is done. That is one rename, which the
+    shared folder's file system must make atomic for the job to see all of a batch at once.
     """
     spark = rows.sparkSession
     with storage.staging_folder(spark, storage.shared_folder(spark)) as folder:
         queue = FileQueue(spark, f"{folder}/out", _segment_rows(spark, batch_rows), dict(rows.dtypes))
         stream = queue.stream(batch_rows, nested=True)
-        batches = _sort_into_batches(rows, arrival, f"{folder}/in", batch_rows, queue.segment_rows)
-        query = start(stream, interval=timedelta(0))
+        segments = _sort_into_segments(rows, arrival, f"{folder}/in", queue.segment_rows)
+        batches = list(batched(segments, batch_rows // queue.segment_rows))
+        # Every partition of the state is loaded and committed in every batch, so one for each core is enough.
+        with session_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+            query = start(stream, interval=timedelta(0))
         try:
             for number, batch in enumerate(batches):
+                storage.make_folder(spark, f"{folder}/next")
+                for place, segment in enumerate(batch):
+                    storage.move(spark, segment, f"{folder}/next/{place}")
                 # A level for each digit, since Spark starts a job whenever it lists a folder with many subfolders.
                 target = "/".join([queue.path, *str(number).zfill(len(str(len(batches))))])
                 storage.make_folder(spark, target.rpartition("/")[0])
-                storage.move(spark, batch, target)
+                storage.move(spark, f"{folder}/next", target)
                 # The first wait can be ended by a poll that began before the move; the second cannot.
                 query.processAllAvailable()
                 query.processAllAvailable()
@@ -68,13 +97,12 @@ def _segment_rows(spark: SparkSession, batch_rows: int) -> int:
     return max(1, batch_rows // spark.sparkContext.defaultParallelism)
 
 
-def _sort_into_batches(rows: DataFrame, arrival: str, folder: str, batch_rows: int, segment_rows: int) -> list[str]:
-    """Write consecutive ranges of arrivals as folders of segments, and return their paths in order."""
-    capacity = batch_rows - batch_rows % segment_rows
-    ranges = max(1, math.ceil(rows.count() / (_PLANNED_FILL * capacity)))
+def _sort_into_segments(rows: DataFrame, arrival: str, folder: str, segment_rows: int) -> list[str]:
+    """Write consecutive ranges of arrivals as folders of one segment each, and return their paths in order."""
+    ranges = max(1, math.ceil(rows.count() / (_PLANNED_FILL * segment_rows)))
     ordered = rows.repartitionByRange(ranges, arrival).sortWithinPartitions(arrival)
-    numbered, number = ordered.withColumn(_BATCH_COLUMN, F.monotonically_increasing_id()), F.col(_BATCH_COLUMN)
-    batched = numbered.withColumn(_BATCH_COLUMN, number - number % _PARTITION_IDS % capacity)
-    batched.write.option("maxRecordsPerFile", segment_rows).partitionBy(_BATCH_COLUMN).parquet(folder)
+    numbered, number = ordered.withColumn(_SEGMENT_COLUMN, F.monotonically_increasing_id()), F.col(_SEGMENT_COLUMN)
+    segmented = numbered.withColumn(_SEGMENT_COLUMN, number - number % _PARTITION_IDS % segment_rows)
+    segmented.write.option("maxRecordsPerFile", segment_rows).partitionBy(_SEGMENT_COLUMN).parquet(folder)
     names = storage.list_names(rows.sparkSession, folder)
     return [f"{folder}/{name}" for name in sorted(names, key=lambda name: int(name.partition("=")[2]))]
