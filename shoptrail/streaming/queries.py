@@ -63,7 +63,7 @@ def stream_deduplicate(spark: SparkSession, data_dir: str, batch_rows: int = DEF
 def stream_clean_to_silver(spark: SparkSession, data_dir: str, batch_rows: int = DEFAULT_REPLAY_ROWS) -> DataFrame:
     """Silver as continuous cleaning leaves it."""
     bronze, lake = events_to_bronze(Extract(spark, data_dir).bronze()), Lake.scratch(spark)
-    replay_in_order(bronze, "ingest_time", partial(layers.stream_to_silver, lake=lake), batch_rows)
+    replay_history(bronze, "ingest_time", partial(layers.stream_to_silver, lake=lake), batch_rows)
     return lake.silver.read()
 
 
