@@ -78,7 +78,7 @@ def stream_purchase_facts(spark: SparkSession, data_dir: str, batch_rows: int =
 def stream_hourly_activity(spark: SparkSession, data_dir: str, batch_rows: int = AGGREGATE_BATCH_ROWS) -> DataFrame:
     """Live event counts and revenue by hour and device."""
     silver, lake = Extract(spark, data_dir).silver(), Lake.scratch(spark)
-    replay_in_order(silver, "ingest_time_ts", partial(aggregates.stream_hourly_activity, lake=lake), batch_rows)
+    replay_history(silver, "ingest_time_ts", partial(aggregates.stream_hourly_activity, lake=lake), batch_rows)
     return aggregates.activity_table(lake).read().select(*aggregates.HOURLY_ACTIVITY)
 
 

@@ -24,6 +24,7 @@ def test_batches_stop_widening_at_a_bound_for_each_core(spark):
 STATEMENTS = {
     "stream_abandoned_carts": sql.ABANDONED_CARTS,
     "stream_clean_to_silver": operators_sql.CLEAN_EVENTS,
+    "stream_hourly_activity": sql.HOURLY_ACTIVITY,
 }
 
 
