@@ -56,7 +56,7 @@ def queue_to_revenue_report(spark: SparkSession, data_dir: str, batch_size: int
 def stream_deduplicate(spark: SparkSession, data_dir: str, batch_rows: int = DEFAULT_REPLAY_ROWS) -> DataFrame:
     """Bronze without the redeliveries that came within 24 hours."""
     bronze, lake = Extract(spark, data_dir).bronze(), Lake.scratch(spark)
-    replay_in_order(bronze, "ingest_time", partial(deduplication.stream_deduplicate, lake=lake), batch_rows)
+    replay_history(bronze, "ingest_time", partial(deduplication.stream_deduplicate, lake=lake), batch_rows)
     return deduplication.deduplicated_table(lake).read().select(*schemas.ARRIVED_EVENT)
 
 

@@ -5,6 +5,7 @@ from unittest.mock import patch
 import pytest
 
 from shoptrail.operators import sql as operators_sql
+from shoptrail.operators.deduplication import first_deliveries
 from shoptrail.sources.storage import new_workspace
 from shoptrail.streaming import queries, replay, sql
 from tests.helpers import assert_matches_sql
@@ -25,6 +26,7 @@ STATEMENTS = {
     "stream_abandoned_carts": sql.ABANDONED_CARTS,
     "stream_clean_to_silver": operators_sql.CLEAN_EVENTS,
     "stream_hourly_activity": sql.HOURLY_ACTIVITY,
+    "stream_deduplicate": sql.FIRST_DELIVERIES,
 }
 
 
@@ -39,4 +41,7 @@ def test_a_history_of_hundreds_of_batches_is_replayed_in_a_few(spark, awkward_di
     with patch.object(replay, "replay_in_order", side_effect=in_few_batches) as replayed:
         result = getattr(queries, name)(spark, awkward_dir, batch_rows=1)
     replayed.assert_called_once()
+    if name == "stream_deduplicate":
+        # A copy may return once the horizon has passed.
+        result = first_deliveries(result)
     assert_matches_sql(result, STATEMENTS[name], awkward_dir)
