@@ -71,7 +71,7 @@ def stream_purchase_facts(spark: SparkSession, data_dir: str, batch_rows: int =
     """Purchase facts fed straight from the queue."""
     extract, lake = Extract(spark, data_dir), Lake.scratch(spark)
     start = partial(layers.stream_purchase_facts, lake=lake, read_dimensions=extract.dimensions)
-    replay_in_order(extract.deliveries(), "delivered_at", start, batch_rows)
+    replay_history(extract.deliveries(), "delivered_at", start, batch_rows)
     return layers.purchases_table(lake).read()
 
 

@@ -27,6 +27,7 @@ STATEMENTS = {
     "stream_clean_to_silver": operators_sql.CLEAN_EVENTS,
     "stream_hourly_activity": sql.HOURLY_ACTIVITY,
     "stream_deduplicate": sql.FIRST_DELIVERIES,
+    "stream_purchase_facts": sql.QUEUE_PURCHASE_FACTS,
 }
 
 
