@@ -85,7 +85,7 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str, batch_rows: int =
 def stream_session_facts(spark: SparkSession, data_dir: str, batch_rows: int = AGGREGATE_BATCH_ROWS) -> DataFrame:
     """Session measures kept current while events arrive out of order."""
     silver, lake = Extract(spark, data_dir).silver(), Lake.scratch(spark)
-    replay_in_order(silver, "ingest_time_ts", partial(aggregates.stream_session_facts, lake=lake), batch_rows)
+    replay_history(silver, "ingest_time_ts", partial(aggregates.stream_session_facts, lake=lake), batch_rows)
     return aggregates.sessions_table(lake).read()
 
 

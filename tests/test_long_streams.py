@@ -28,6 +28,7 @@ STATEMENTS = {
     "stream_hourly_activity": sql.HOURLY_ACTIVITY,
     "stream_deduplicate": sql.FIRST_DELIVERIES,
     "stream_purchase_facts": sql.QUEUE_PURCHASE_FACTS,
+    "stream_session_facts": sql.LIVE_SESSIONS,
 }
 
 
