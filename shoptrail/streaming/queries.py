@@ -19,7 +19,7 @@ from shoptrail.sources.message_files import export_messages
 from shoptrail.sources.queue import DEFAULT_BATCH_SIZE
 from shoptrail.sources.storage import new_workspace
 from shoptrail.streaming import aggregates, carts, deduplication, ingest, layers
-from shoptrail.streaming.replay import DEFAULT_REPLAY_ROWS, backlog_stream, replay_history, replay_in_order
+from shoptrail.streaming.replay import DEFAULT_REPLAY_ROWS, backlog_stream, replay_history
 
 # The aggregates keep only a few columns of a batch, so they can take more rows at a time.
 AGGREGATE_BATCH_ROWS = 50_000
@@ -93,7 +93,7 @@ def stream_trending_products(spark: SparkSession, data_dir: str, batch_rows: int
     """The ten most viewed products of every one-day window, starting every six hours."""
     extract, lake = Extract(spark, data_dir), Lake.scratch(spark)
     start = partial(aggregates.stream_trending_products, lake=lake, products=extract.products())
-    replay_in_order(extract.silver(), "ingest_time_ts", start, batch_rows)
+    replay_history(extract.silver(), "ingest_time_ts", start, batch_rows)
     return aggregates.trending_table(lake).read().select(*aggregates.TRENDING_PRODUCTS)
 
 

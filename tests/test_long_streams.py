@@ -29,6 +29,7 @@ STATEMENTS = {
     "stream_deduplicate": sql.FIRST_DELIVERIES,
     "stream_purchase_facts": sql.QUEUE_PURCHASE_FACTS,
     "stream_session_facts": sql.LIVE_SESSIONS,
+    "stream_trending_products": sql.TRENDING_PRODUCTS,
 }
 
 
