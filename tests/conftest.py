@@ -26,6 +26,8 @@ def spark():
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
+        # Once this many stages are on record, Spark forgets skipped ones first, even those that a test is counting.
+        "spark.ui.retainedStages": "100000",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC on purpose: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
