@@ -34,7 +34,8 @@ class Table:
 
     Rows that meet the SQL condition ``apart`` when they are written go to a subfolder of their partition, so that
     they can be rewritten later without touching the others. Where a job can fill the table at several grains,
-    ``grain`` names the columns that identify a row.
+    ``grain`` names the columns that identify a row. A writer whose tasks each hold only a few partitions' rows can
+    turn ``regroup`` off, which spares the shuffle before a write.
     """
 
     spark: SparkSession
@@ -44,6 +45,7 @@ class Table:
     hour_column: str | None = None
     apart: str | None = None
     grain: tuple[str, ...] = ()
+    regroup: bool = True
 
     @property
     def partition_columns(self) -> list[str]:
@@ -255,10 +257,12 @@ class Table:
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for few files; Spark splits a peak hour over many tasks."""
-        return conform(self._flagged(rows), self.stored_schema).hint("rebalance", *self.partition_columns)
+        stored = conform(self._flagged(rows), self.stored_schema)
+        return stored.hint("rebalance", *self.partition_columns) if self.regroup else stored
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.select(*self.stored_schema).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        ordered = rows if rows.columns == list(self.stored_schema) else rows.select(*self.stored_schema)
+        writer = ordered.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.folder_columns).parquet(self.path)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from contextlib import ExitStack
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -23,11 +24,13 @@ def stream_to_bronze(
     ``deliveries`` needs a unique ``delivery_id`` and a ``body``. Without ``delivered_at``, rows are stamped
     with the time of their batch, which Spark also remembers for a retry. The source bounds the batch size;
     see `FileQueue.stream`. Starting again on the same lake resumes where the last run stopped.
+
+    Neighbours in a queue arrived at about the same time, so each task writes what it has decoded, without a shuffle.
     """
     if "delivered_at" not in deliveries.columns:
         deliveries = deliveries.withColumn("delivered_at", F.current_timestamp())
     checkpoint = lake.progress("ingest")
-    append = AppendOnce(lake.bronze, ["delivery_id"], checkpoint)
+    append = AppendOnce(replace(lake.bronze, regroup=False), ["delivery_id"], checkpoint)
     return start_stream(deliveries_to_bronze(deliveries), lambda batch, _: append(batch), checkpoint, interval)
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.functions.times import HOUR, time_bucket
 from shoptrail.session import session_defaults
 from shoptrail.sources import storage
-from shoptrail.sources.queue import DEFAULT_BATCH_SIZE, FileQueue
+from shoptrail.sources.queue import DEFAULT_BATCH_SIZE, DEFAULT_SEGMENT_ROWS, FileQueue
 
 DEFAULT_REPLAY_ROWS = 10_000
 
@@ -83,14 +84,20 @@ def replay_in_order(
 def backlog_stream(deliveries: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Queue up stored deliveries, and read them as a stream in batches of at most ``batch_size``."""
     queue = scratch_queue(deliveries, batch_size)
-    queue.publish(deliveries)
+    queue.publish(by_arrival_hour(deliveries))
     return queue.stream(batch_size)
 
 
+def by_arrival_hour(deliveries: DataFrame) -> DataFrame:
+    """Stored deliveries grouped as a live queue holds them, so that a segment lands in few hours of bronze."""
+    return deliveries.sortWithinPartitions(time_bucket("delivered_at", HOUR))
+
+
 def scratch_queue(deliveries: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> FileQueue:
-    """An empty queue whose segments give every core a share of a batch."""
+    """An empty queue whose segments share a batch among the cores, as far as each share is worth a task and a file."""
     spark = deliveries.sparkSession
-    return FileQueue(spark, storage.new_workspace(spark, "queue"), _segment_rows(spark, batch_size))
+    shares = min(spark.sparkContext.defaultParallelism, math.ceil(batch_size / DEFAULT_SEGMENT_ROWS))
+    return FileQueue(spark, storage.new_workspace(spark, "queue"), batch_size // max(1, shares))
 
 
 def _segment_rows(spark: SparkSession, batch_rows: int) -> int:

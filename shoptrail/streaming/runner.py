@@ -1,5 +1,6 @@
 """Starting a stream, and writing its batches exactly once."""
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -22,6 +23,17 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # No job here waits for a watermark to emit, so expired state can go with the next real batch.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Compacting rewrites the names of all files read so far, which Spark would do in every tenth batch.
+    "spark.sql.streaming.fileSource.log.compactInterval": "100",
+    # Every batch lists the source's log, and no one else reads its expired entries.
+    "spark.sql.streaming.fileSource.log.cleanupDelay": "0s",
+}
+
+# Spark's default starts several processes for each file that it commits to a mounted disk, where a rename is atomic.
+_MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -62,8 +74,14 @@ def start_stream(
     if is_local(spark):
         # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    if checkpoint.startswith("file:"):
+        defaults |= _MOUNTED_DISK_DEFAULTS
     with session_defaults(spark, defaults):
-        return writer.option("checkpointLocation", checkpoint).start()
+        query = writer.option("checkpointLocation", checkpoint).start()
+        # The sources read their settings from the caller's session, after `start` has returned.
+        while query.isActive and query.status["message"] == "Initializing sources":
+            time.sleep(0.01)
+    return query
 
 
 class AppendOnce:
