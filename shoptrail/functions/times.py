@@ -71,3 +71,12 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 def clock_hours_between(start: Column | str, end: Column | str) -> Column:
     """How many times the hour changes from ``start`` to ``end``: 1 from 10:59:58 to 11:00:03."""
     return time_bucket(end, HOUR) - time_bucket(start, HOUR)
+
+
+def batch_time() -> Column:
+    """The time of a stream's batch.
+
+    A bare ``current_timestamp`` is written into the generated code, which every batch then has to compile and warm up
+    anew. Inside a higher-order function it stays a value.
+    """
+    return F.transform(F.array(F.current_timestamp()), lambda time: time)[0]

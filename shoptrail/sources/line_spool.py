@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shoptrail.functions.times import batch_time
 from shoptrail.sources import storage
 from shoptrail.sources.queue import DEFAULT_BATCH_SIZE, FileQueue
 
@@ -39,4 +40,4 @@ class LineSpool:
         """
         place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
         lines = self.segments.stream(batch_size)
-        return lines.select(place.alias("delivery_id"), F.current_timestamp().alias("delivered_at"), "body")
+        return lines.select(place.alias("delivery_id"), batch_time().alias("delivered_at"), "body")

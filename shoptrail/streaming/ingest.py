@@ -6,9 +6,9 @@ from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.functions.times import batch_time
 from shoptrail.operators.messages import deliveries_to_bronze
 from shoptrail.sources.lake import Lake
 from shoptrail.sources.line_spool import LineSpool
@@ -28,7 +28,7 @@ def stream_to_bronze(
     Neighbours in a queue arrived at about the same time, so each task writes what it has decoded, without a shuffle.
     """
     if "delivered_at" not in deliveries.columns:
-        deliveries = deliveries.withColumn("delivered_at", F.current_timestamp())
+        deliveries = deliveries.withColumn("delivered_at", batch_time())
     checkpoint = lake.progress("ingest")
     append = AppendOnce(replace(lake.bronze, regroup=False), ["delivery_id"], checkpoint)
     return start_stream(deliveries_to_bronze(deliveries), lambda batch, _: append(batch), checkpoint, interval)

@@ -1,5 +1,8 @@
 """What a batch of the ingest costs. All messages are made up for the tests."""
 
+from unittest.mock import patch
+
+from shoptrail.sources.table import Table
 from shoptrail.streaming import ingest
 from shoptrail.streaming.replay import backlog_stream
 from tests.helpers import column, data_files, shuffled_rows
@@ -16,3 +19,18 @@ def test_a_backlog_lands_in_few_files_without_a_shuffle(spark, lake):
     assert shuffled_rows(spark, lambda: ingest.drain_backlog(stream, lake)) == 0
     assert column(lake.bronze.read(), "delivery_id") == list(range(10_000))
     assert len(data_files(lake.bronze)) == 10
+
+
+def test_stamping_lines_does_not_compile_code_for_every_batch(spark, lake, tmp_path):
+    compilations = spark._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
+    append, counts = Table.append, []
+
+    def counting_append(table, rows):
+        append(table, rows)
+        counts.append(compilations.getCount())
+
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "one.json").write_text("{}\n" * 8)
+    with patch.object(Table, "append", counting_append):
+        ingest.ingest_lines(str(tmp_path / "lines"), lake, batch_size=1)
+    assert len(counts) == 8 and counts[1] == counts[-1]
