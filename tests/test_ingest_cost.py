@@ -3,9 +3,9 @@
 from unittest.mock import patch
 
 from shoptrail.sources.table import Table
-from shoptrail.streaming import ingest
+from shoptrail.streaming import ingest, queries, sql
 from shoptrail.streaming.replay import backlog_stream
-from tests.helpers import column, data_files, shuffled_rows
+from tests.helpers import assert_matches_sql, column, data_files, shuffled_rows
 
 
 def mixed_hours(spark, count: int):
@@ -34,3 +34,14 @@ def test_stamping_lines_does_not_compile_code_for_every_batch(spark, lake, tmp_p
     with patch.object(Table, "append", counting_append):
         ingest.ingest_lines(str(tmp_path / "lines"), lake, batch_size=1)
     assert len(counts) == 8 and counts[1] == counts[-1]
+
+
+def test_the_revenue_flow_does_not_shuffle_messages_on_their_way_to_bronze(spark, awkward_dir):
+    drain, shuffled = ingest.drain_backlog, []
+
+    def counting_drain(deliveries, lake):
+        shuffled.append(shuffled_rows(spark, lambda: drain(deliveries, lake)))
+
+    with patch.object(ingest, "drain_backlog", counting_drain):
+        assert_matches_sql(queries.queue_to_revenue_report(spark, awkward_dir), sql.QUEUE_REVENUE, awkward_dir)
+    assert shuffled == [0]
