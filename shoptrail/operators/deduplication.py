@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import first_per_key
+from shoptrail.sources.storage import materialized
+
+# The 64-bit words of the filter that knows the repeated ids: few enough to be broadcast, however large silver is.
+_FILTER_WORDS = 1 << 18
 
 
 def first_deliveries(bronze: DataFrame) -> DataFrame:
@@ -12,20 +17,26 @@ def first_deliveries(bronze: DataFrame) -> DataFrame:
     return first_per_key(bronze, ["event_id"], _arrival_order(bronze))
 
 
-def first_arrivals(silver: DataFrame, where: Column | None = None) -> DataFrame:
+def first_arrivals(silver: DataFrame, where: Column | None = None, prescan: bool = False) -> DataFrame:
     """Each ``event_id``'s earliest row of silver, where copies that arrived together are equal.
 
     ``where`` selects a part of those rows, such as the purchases, and reaches the scan. A later copy that passes must
     not take the place of an original that does not, so just the ids and arrival times of the other rows are read too,
     and a candidate with an earlier rival among them is dropped.
+
+    With ``prescan``, a job first reads the ids alone, and only the rows whose id may repeat are shuffled. That pays
+    when most columns are needed.
     """
+    if where is None and prescan:
+        single, suspects = _split_by_repeats(silver)
+        return single.unionByName(first_arrivals(suspects))
     if where is None:
         return first_per_key(silver, ["event_id"], ["ingest_time_ts"])
     candidates, others = silver.where(where), silver.where(~where.eqNullSafe(True))
     earliest = others.groupBy("event_id").agg(F.min("ingest_time_ts"))
     rivals = earliest.join(candidates.select("event_id").distinct(), "event_id", "left_semi").toDF("rival_id", "came")
     is_beaten = (F.col("rival_id") == F.col("event_id")) & (F.col("came") < F.col("ingest_time_ts"))
-    return first_arrivals(candidates).join(rivals, is_beaten, "left_anti")
+    return first_arrivals(candidates, prescan=prescan).join(rivals, is_beaten, "left_anti")
 
 
 def deduplicate_events(bronze: DataFrame) -> DataFrame:
@@ -44,6 +55,19 @@ def deduplicate_events(bronze: DataFrame) -> DataFrame:
     return events.select("*", "first.*").select(*bronze.columns, "deliveries", "last_ingest_time")
 
 
+def _split_by_repeats(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id is sure to occur once, and the others. A crowded Bloom filter only adds to the others."""
+    digest = F.col("_digest")
+    word = F.pmod(F.shiftright(digest, 18), F.lit(_FILTER_WORDS)).alias("_word")
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_digest, {shift}) & 63))" for shift in (0, 6, 12)))
+    hashed = events.withColumn("_digest", F.xxhash64("event_id"))
+    repeated = hashed.groupBy(digest).count().where("count > 1")
+    words = materialized(repeated.groupBy(word).agg(F.bit_or(mask).alias("_bits")))
+    probed = lookup(hashed.select("*", word), words, "_word")
+    may_repeat = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return probed.where(~may_repeat).select(*events.columns), probed.where(may_repeat).select(*events.columns)
+
+
 def _arrival_order(bronze: DataFrame) -> list[str]:
     """Arrival time, then the delivery if it is known, then the content: the same winner in every run."""
     candidates = ("ingest_time", "delivery_id", *schemas.MESSAGE)

@@ -30,9 +30,9 @@ def as_events(silver: DataFrame) -> DataFrame:
     )
 
 
-def distinct_events(silver: DataFrame, where: Column | None = None) -> DataFrame:
-    """The event fact without dimension attributes: one row per event, optionally only some of them."""
-    return as_events(first_arrivals(silver, where))
+def distinct_events(silver: DataFrame, where: Column | None = None, prescan: bool = False) -> DataFrame:
+    """The event fact without dimension attributes: one row per event, optionally only some. See `first_arrivals`."""
+    return as_events(first_arrivals(silver, where, prescan))
 
 
 def event_facts(events: DataFrame, dimensions: Dimensions) -> DataFrame:

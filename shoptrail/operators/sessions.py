@@ -21,19 +21,26 @@ _USER_ATTRIBUTES = ("user_signup_channel", "user_country")
 _MICROS_PER_MINUTE = 60_000_000
 
 
-def session_facts(facts: DataFrame) -> DataFrame:
+def session_facts(facts: DataFrame, rescan: bool = False) -> DataFrame:
     """The session fact: one row per date, session and user, null being a value.
 
     A change of hour or device does not split a session; both are taken from its first event, and so
     are the user attributes if the events carry them.
+
+    With ``rescan``, which suits stored facts, products are counted in a scan of their own. The other measures are then
+    shuffled for each session, instead of for each of its products.
     """
+    # Picking the first event makes Spark sort, and it sorts fastest with the most varied column first.
+    key = ["session_id", "user_id", "event_date"]
     opening = ["device_type", *(name for name in _USER_ATTRIBUTES if name in facts.columns)]
     first_event = F.min(F.struct("event_timestamp", "event_id", *opening))
+    measured = facts.groupBy(*key).agg(*_measures(), *(first_event[name].alias(name) for name in opening))
+    if rescan:
+        products = facts.groupBy(*(F.col(name).alias(f"_{name}") for name in key)).agg(_unique_products())
+        same_session = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
+        measured = measured.drop("unique_products_viewed").join(products, same_session)
     sessions = (
-        # Picking the first event makes Spark sort, and it sorts fastest with the most varied column first.
-        facts.groupBy("session_id", "user_id", "event_date")
-        .agg(*_measures(), *(first_event[name].alias(name) for name in opening))
-        .withColumn("event_hour", utc_hour("session_start_time"))
+        measured.withColumn("event_hour", utc_hour("session_start_time"))
         .transform(session_duration)
         .transform(session_conversion_ratio)
     )
@@ -75,11 +82,15 @@ def approx_unique_products(events: DataFrame, relative_error: float = 0.05) -> D
     )
 
 
+def _unique_products() -> Column:
+    return F.count_distinct("product_id").alias("unique_products_viewed")
+
+
 def _measures() -> list[Column]:
     """Products and amounts are taken from events of any type, as the published tables define them."""
     return [
         F.count("*").alias("event_count"),
-        F.count_distinct("product_id").alias("unique_products_viewed"),
+        _unique_products(),
         count_of(VIEW).alias("product_views"),
         count_of(CART_ADD).alias("add_to_cart_count"),
         count_of(PURCHASE).alias("purchase_count"),

@@ -94,7 +94,7 @@ def _publish_sessions(events: Table, sessions: Table, period: Scope) -> None:
         sessions.replace(session_conversion_ratio(session_duration(session_slices(events.read(period)))), period)
     else:
         days = period.whole_days() if period else None
-        sessions.replace(session_facts(events.read(days)), days)
+        sessions.replace(session_facts(events.read(days), rescan=True), days)
 
 
 def _refresh(table: Table, dimensions: Dimensions) -> None:

@@ -168,9 +168,9 @@ def erase_users_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     extract, lake = Extract(spark, data_dir), Lake.scratch(spark, gold_by_hour=False, silver_by_hour=False)
     run_together(
         spark,
-        lambda: lake.bronze.append(events_to_bronze(extract.bronze())),
-        lambda: lake.silver.append(cleaning.event_time_partitions(extract.silver())),
-        lambda: publish_gold(distinct_events(extract.silver()), lake.gold, extract.dimensions()),
+        lambda: lake.bronze.append_scanned(events_to_bronze(extract.bronze())),
+        lambda: lake.silver.append_scanned(cleaning.event_time_partitions(extract.silver())),
+        lambda: publish_gold(distinct_events(extract.silver(), prescan=True), lake.gold, extract.dimensions()),
     )
     tables = {"bronze_events": lake.bronze, "silver_events": lake.silver, **lake.gold._asdict()}
     before = materialized(audits.rows_by_user(tables))

@@ -1,7 +1,7 @@
 """A Parquet table partitioned by date, and usually by hour."""
 
 from collections.abc import Callable, Collection, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,12 @@ _REWRITES = "_rewrites"
 _STARTED = "_STARTED"
 _RECOVERED = "_RECOVERED"
 
+# Much of a row is hexadecimal ids, which Spark's default codec cannot shorten.
+_CODEC = "zstd"
+
+# Rows are not worth regrouping if their files would be this few to a partition, or on average this long.
+_FEW_FILES, _LONG_FILE_ROWS = 16, 10_000
+
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
@@ -105,6 +111,13 @@ class Table:
             self.recover(self.partitions_of(rows))
         self._write(self._balanced(rows), "append")
 
+    def append_scanned(self, rows: DataFrame) -> None:
+        """Like `append`, for rows that are cheap to read twice: they are shuffled only to avoid many small files."""
+        files = rows.groupBy(F.spark_partition_id(), *self.partition_columns).count()
+        are_few = F.count("*") <= _FEW_FILES * F.count_distinct(*self.partition_columns)
+        (grouped,) = files.agg(are_few | (F.avg("count") >= _LONG_FILE_ROWS)).first()
+        replace(self, regroup=not grouped).append(rows)
+
     def append_absent(self, rows: DataFrame, key: Sequence[str] | None = None) -> None:
         """Add the rows that their partitions do not hold yet, so that adding twice adds nothing.
 
@@ -180,7 +193,7 @@ class Table:
         """
         rows = self._flagged(rows)
         with storage.staging_folder(self.spark, f"{self.path}/{_REWRITES}") as folder:
-            rows.write.mode("append").parquet(folder)
+            rows.write.mode("append").parquet(folder, compression=_CODEC)
             staged = self.spark.read.schema(rows.schema).parquet(folder)
             if check:
                 check(staged)
@@ -263,7 +276,7 @@ class Table:
     def _write(self, rows: DataFrame, mode: str) -> None:
         ordered = rows if rows.columns == list(self.stored_schema) else rows.select(*self.stored_schema)
         writer = ordered.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.folder_columns).parquet(self.path)
+        writer.partitionBy(*self.folder_columns).parquet(self.path, compression=_CODEC)
 
 
 def _folder_name(columns: Sequence[str]) -> Column:
