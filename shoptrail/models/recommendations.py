@@ -1,6 +1,6 @@
 """Item-to-item product recommendations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
@@ -14,6 +14,12 @@ _SHRINKAGE = 10
 _VOTE_UNITS = 10**10
 _PAGE = 4096
 
+# The votes of a user who knows more products than this are spread over the tasks.
+_BUSY_USER_PRODUCTS = 1000
+
+# At most about this many votes are added up in one task, so that their sums fit in memory.
+_TASK_VOTES = 2_000_000
+
 
 def product_recommendations(events: DataFrame, products: DataFrame, n: int = 10, neighbours: int = 50) -> DataFrame:
     """For each user, ``n`` active products that they have not met, or all of those if there are fewer.
@@ -24,56 +30,84 @@ def product_recommendations(events: DataFrame, products: DataFrame, n: int = 10,
 
     ``neighbours`` is the size of the model: the k of a k-nearest-neighbour recommender. Every step between two products
     counts in choosing them. The cost is k votes for each product that a user knows; without a limit, a product that
-    everyone has seen would offer the whole catalogue to everyone.
+    everyone has seen would offer the whole catalogue to everyone. Votes travel to their user's task as whole lists of
+    numbered products, and are only taken apart there.
     """
     contacts = materialized(events.select("user_id", "event_timestamp", "event_id", "product_id").dropna())
     known = materialized(contacts.groupBy("user_id", "product_id").agg(F.log2(F.count("*") + 1).alias("interest")))
     active = products.where("is_active").select("product_id")
+    audiences = known.groupBy("product_id").agg(F.count("*").alias("users")).join(active, "product_id")
+    # Codes are in the order of the ids, so they break ties alike.
+    candidates = with_position(audiences, ["product_id"], "code").withColumn("code", F.col("code").cast("int"))
+    sizes, known_pairs = materialized(known.groupBy("user_id").count()), known.count()
 
-    related = lookup(known, _neighbours(contacts, active, neighbours), "product_id", "inner")
-    votes = related.select("user_id", "interest", F.inline("neighbours")).selectExpr(
-        "user_id", "product_id", "interest * similarity AS vote"
+    ballots = _ballots(
+        known, sizes, _neighbours(contacts, candidates, neighbours), _popular_votes(sizes, candidates, known_pairs, n)
     )
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, known_pairs * (neighbours + n) // _TASK_VOTES)
+    votes = ballots.repartition(tasks, "user_id", "spread").select("user_id", "spread", "interest", _entries())
     # Whole numbers add up alike in any order, so ties do not depend on how the votes are partitioned.
-    score = F.sum((F.col("vote") * _VOTE_UNITS).cast("bigint")) / _VOTE_UNITS
+    score = F.sum((F.col("interest") * F.col("weight") * _VOTE_UNITS).cast("bigint")) / _VOTE_UNITS
     scored = (
-        votes.unionByName(_popular_votes(known, active, n))
-        .unionByName(known, allowMissingColumns=True)
-        .groupBy("user_id", "product_id")
-        .agg(score.alias("score"), F.count("interest").alias("met"))
+        votes.groupBy("user_id", "spread", "code")
+        .agg(score.alias("score"), F.count_if(F.isnull("weight")).alias("met"))
         .where(F.col("met") == 0)
     )
-    lists = top_per_key(scored, ["user_id"], [F.desc("score"), "product_id"], n)
-    return lists.select("user_id", "list_rank", "product_id", "score")
+    lists = top_per_key(scored, ["user_id"], [F.desc("score"), "code"], n)
+    return lookup(lists, candidates, "code").select("user_id", "list_rank", "product_id", "score")
+
+
+def _ballots(known: DataFrame, sizes: DataFrame, neighbours: DataFrame, popular: DataFrame) -> DataFrame:
+    """Each user's lists of ``codes`` and ``weights``. A busy user's hold one product each, and are ``spread`` by it."""
+    busy_users = materialized(sizes.where(_is_busy()).select("user_id", F.lit(True).alias("busy")))
+    related = lookup(lookup(known, busy_users, "user_id"), materialized(neighbours), "product_id", "inner")
+    single = related.where("busy").select("user_id", "busy", "interest", _entries()).unionByName(popular)
+    short = single.selectExpr(
+        "user_id", "interest", "array(code) AS codes", "array(weight) AS weights", "if(busy, code, NULL) AS spread"
+    )
+    whole = related.where(F.isnull("busy")).select("user_id", "interest", "codes", "weights")
+    return whole.unionByName(short, allowMissingColumns=True)
+
+
+def _is_busy() -> Column:
+    return F.col("count") > _BUSY_USER_PRODUCTS
 
 
-def _neighbours(contacts: DataFrame, active: DataFrame, k: int) -> DataFrame:
-    """Each product's nearest active ``neighbours``. Only consecutive events are paired, so the cost is linear."""
+def _entries() -> Column:
+    return F.inline(F.arrays_zip("codes", "weights")).alias("code", "weight")
+
+
+def _neighbours(contacts: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """The ``codes`` and ``weights`` of each product's nearest candidates. A candidate also lists itself, unweighted.
+
+    Only consecutive events are paired, so the cost is linear.
+    """
     steps = with_next(contacts, "user_id", time_block(), ["event_timestamp", "event_id"], "product_id", "next_id")
     both_ways = F.stack(F.lit(2), "product_id", "next_id", "next_id", "product_id").alias("origin", "product_id")
     pairs = materialized(
         steps.where(F.col("product_id") != F.col("next_id")).select(both_ways).groupBy("origin", "product_id").count()
     )
     totals = pairs.groupBy("origin").agg((F.sum("count") + _SHRINKAGE).alias("total"))
-    eligible = lookup(pairs, active, "product_id", "left_semi")
-    nearest = top_per_key(eligible, ["origin"], [F.desc("count"), "product_id"], k).join(totals, "origin")
-    neighbour = F.struct("product_id", (F.col("count") / F.col("total")).alias("similarity"))
-    return nearest.groupBy("origin").agg(F.collect_list(neighbour)).toDF("product_id", "neighbours")
+    eligible = lookup(pairs, candidates.select("product_id", "code"), "product_id", "inner")
+    nearest = top_per_key(eligible, ["origin"], [F.desc("count"), "code"], k).join(totals, "origin")
+    weighted = nearest.selectExpr("origin AS product_id", "code", "count / total AS weight")
+    return (
+        weighted.unionByName(candidates.select("product_id", "code"), allowMissingColumns=True)
+        .groupBy("product_id")
+        .agg(F.sort_array(F.collect_list(F.struct("weight", "code"))).alias("entries"))
+        .selectExpr("product_id", "entries.code AS codes", "entries.weight AS weights")
+    )
 
 
-def _popular_votes(known: DataFrame, active: DataFrame, n: int) -> DataFrame:
+def _popular_votes(sizes: DataFrame, candidates: DataFrame, known_pairs: int, n: int) -> DataFrame:
     """For each user, the top of the popularity chart, far enough down to hold ``n`` products they do not know."""
     users = F.col("users")
-    audiences = known.groupBy("product_id").agg(F.count("*").alias("users")).join(active, "product_id")
-    chart = with_position(audiences, [users.desc(), "product_id"], "position")
+    chart = with_position(candidates.select("code", users), [users.desc(), "code"], "position")
 
     # Positions are made in pages, so that no array grows with the catalogue.
     depth = F.col("count") + n
-    positions = (
-        known.groupBy("user_id")
-        .count()
-        .withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE))))
-        .select("user_id", F.explode(F.sequence("page", F.least(F.col("page") + _PAGE - 1, depth))).alias("position"))
-    )
-    vote = (users / known.count()).alias("vote")
-    return lookup(positions, chart, "position", "inner").select("user_id", "product_id", vote)
+    position = F.explode(F.sequence("page", F.least(F.col("page") + _PAGE - 1, depth))).alias("position")
+    pages = sizes.withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE))))
+    positions = pages.select("user_id", _is_busy().alias("busy"), position)
+    vote = F.lit(1.0).alias("interest"), "code", (users / known_pairs).alias("weight")
+    return lookup(positions, chart, "position", "inner").select("user_id", "busy", *vote)

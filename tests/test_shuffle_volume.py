@@ -1,5 +1,8 @@
 """Jobs that must not shuffle more rows than they need to. All events are made up for the tests."""
 
+from unittest.mock import patch
+
+from shoptrail.models import recommendations
 from shoptrail.operators.facts import distinct_events
 from shoptrail.operators.sessions import session_facts
 from shoptrail.sources.table import Table
@@ -20,3 +23,21 @@ def test_scanned_rows_are_shuffled_only_to_avoid_many_small_files(spark, tmp_pat
 def test_sessions_are_the_same_when_their_products_are_counted_apart(awkward):
     events = distinct_events(awkward.silver())
     assert rows(session_facts(events, rescan=True)) == rows(session_facts(events))
+
+
+def test_votes_are_shuffled_as_lists_and_add_up_alike_for_busy_users(spark):
+    """A thousand users who know about ten products each cast some 500,000 votes."""
+    product = "string(pmod(xxhash64(id), 400)) AS product_id"
+    events = spark.range(10_000).selectExpr(
+        "string(id % 1000) AS user_id", "timestamp_seconds(id) AS event_timestamp", "string(id) AS event_id", product
+    )
+    products = spark.range(400).selectExpr("string(id) AS product_id", "id % 20 > 0 AS is_active")
+    lists = []
+
+    def recommend():
+        lists.append(rows(recommendations.product_recommendations(events, products)))
+
+    assert shuffled_rows(spark, recommend) < 200_000
+    with patch.object(recommendations, "_BUSY_USER_PRODUCTS", 9):
+        recommend()
+    assert len(lists[0]) == 10_000 and lists[0] == lists[1]
