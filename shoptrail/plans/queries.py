@@ -182,7 +182,8 @@ def refresh_gold_after_dimension_load(spark: SparkSession, data_dir: str) -> Dat
     """Store the event facts, load both dimensions, refresh the facts, and return those that were filled in."""
     extract, lake = Extract(spark, data_dir), Lake.scratch(spark, gold_by_hour=False, unresolved_apart=True)
     create_dimensions(lake.dimensions, extract.dimensions())
-    lake.gold.facts_events.replace(event_facts(distinct_events(extract.silver()), read_dimensions(lake.dimensions)))
+    events = distinct_events(extract.silver(), prescan=True)
+    lake.gold.facts_events.replace(event_facts(events, read_dimensions(lake.dimensions)))
     load_dimensions(lake.dimensions, extract.incoming_users(), extract.incoming_products())
     refresh_gold(lake.gold, read_dimensions(lake.dimensions))
 

@@ -2,7 +2,10 @@
 
 from unittest.mock import patch
 
+import pytest
+
 from shoptrail.models import recommendations
+from shoptrail.operators import deduplication
 from shoptrail.operators.facts import distinct_events
 from shoptrail.operators.sessions import session_facts
 from shoptrail.sources.table import Table
@@ -41,3 +44,12 @@ def test_votes_are_shuffled_as_lists_and_add_up_alike_for_busy_users(spark):
     with patch.object(recommendations, "_BUSY_USER_PRODUCTS", 9):
         recommend()
     assert len(lists[0]) == 10_000 and lists[0] == lists[1]
+
+
+@pytest.mark.parametrize(("filter_words", "most_shuffled"), [(1 << 18, 300), (1, 5000)])
+def test_only_rows_whose_id_may_repeat_are_shuffled(spark, filter_words, most_shuffled):
+    silver = spark.range(5000).selectExpr("nullif(string(id % 4900), '7') AS event_id", "-id AS ingest_time_ts")
+    with patch.object(deduplication, "_FILTER_WORDS", filter_words):
+        first = deduplication.first_arrivals(silver, prescan=True)
+    assert shuffled_rows(spark, first.collect) <= most_shuffled
+    assert rows(first) == rows(deduplication.first_arrivals(silver))
