@@ -8,6 +8,7 @@ softmax, so a batch needs only a few row look-ups per token. Classes and table a
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -23,9 +24,30 @@ _BEFORE_TEXT = -1
 _ROWS_FACTOR, _FEWEST_TABLE_BITS = 512, 17
 
 _BATCH_TOKENS = 2048
+_PAIRS = BRANCHES // 2
 _WHOLE_ROW = np.dtype((np.void, BRANCHES * np.float32().itemsize))
 
 
+def zero_rows(count: int) -> np.ndarray:
+    """Rows of weights that each start on a cache line, so that a look-up fetches two lines rather than three."""
+    size = _WHOLE_ROW.itemsize
+    memory = np.zeros((count + 1) * size, np.uint8)
+    start = -memory.ctypes.data % size
+    return memory[start : start + count * size].view(np.float32).reshape(count, BRANCHES)
+
+
+class _Scratch:
+    """Rows that one batch after another works in, since fresh memory costs more than the sums made in it."""
+
+    def __init__(self) -> None:
+        self._rows = zero_rows(0)
+
+    def planes(self, planes: int, rows: int) -> np.ndarray:
+        if len(self._rows) < planes * rows:
+            self._rows = zero_rows(planes * rows * 5 // 4)
+        return self._rows[: planes * rows].reshape(planes, rows, BRANCHES)
+
+
 @dataclass(frozen=True)
 class Classes:
     """A tree with a leaf for every word: a Huffman tree over kinds of words, and another within each kind.
@@ -73,8 +95,9 @@ class Classes:
         root = len(self.biases) - 1
         owners, items, found = np.arange(len(words)), words, []
         while len(items):
-            parents, branches = np.divmod(self.places[items].astype(np.int64), BRANCHES)
-            found.append((owners, parents, branches))
+            places = self.places.take(items).astype(np.int64)
+            parents = places // BRANCHES
+            found.append((owners, parents, places - parents * BRANCHES))
             nested = np.flatnonzero(parents != root)
             owners, items = owners[nested], parents[nested] + (len(self.places) - root)
         return tuple(map(np.concatenate, zip(*found)))
@@ -100,56 +123,81 @@ class MaxEnt:
         if table_bits is None:
             table_bits = max(_FEWEST_TABLE_BITS, (_ROWS_FACTOR * math.isqrt(len(word_counts)) - 1).bit_length())
         classes = Classes.of(word_counts, np.zeros(len(word_counts), np.uint8) if kinds is None else kinds)
-        return cls(classes, np.zeros((1 << table_bits, BRANCHES), np.float32), np.zeros(1 << table_bits, np.int64))
+        return cls(classes, zero_rows(1 << table_bits), np.zeros(1 << table_bits, np.int64))
 
     def log10_probabilities(self, words: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Of each word after those before it, where ``positions`` count from the start of each text."""
         result, features = np.zeros(len(words)), _features(words, self.classes.kinds[words], positions)
+        scratch = _Scratch()
         for tokens in _batches(np.arange(len(words))):
             owners, parents, branches = self.classes.choices(words[tokens])
-            _, odds, totals = self._softmaxes(features.take(tokens[owners], axis=1), parents)
-            result[tokens] = np.bincount(owners, np.log10(odds[np.arange(len(odds)), branches] / totals))
+            rows = self._active_rows(features.take(tokens[owners], axis=1), parents)
+            odds, found = scratch.planes(2, len(parents))
+            totals = self._softmaxes(rows, parents, odds, [found] * len(rows))
+            result[tokens] = np.bincount(owners, np.log10(odds.take(_cells(branches)) / totals))
         return result
 
     def learn(self, words: np.ndarray, positions: np.ndarray, rate: float) -> None:
         """Take gradient steps over the words in shuffled batches. A row's step shrinks with its updates."""
-        features = _features(words, self.classes.kinds[words], positions)
+        features, scratch = _features(words, self.classes.kinds[words], positions), _Scratch()
         for tokens in _batches(np.random.default_rng(len(words)).permutation(len(words))):
             owners, parents, branches = self.classes.choices(words[tokens])
-            rows, gradient, totals = self._softmaxes(features.take(tokens[owners], axis=1), parents)
-            gradient /= totals[:, None]
-            gradient[np.arange(len(gradient)), branches] -= 1
-            for row in rows:
-                self._step(row, gradient, rate)
-
-    def _step(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
-        """Rows that occur once are written whole, which is much faster than adding to them cell by cell."""
+            rows = self._active_rows(features.take(tokens, axis=1).take(owners, axis=1), parents)
+            gradient, change, *found = scratch.planes(2 + len(rows), len(parents))
+            gradient /= self._softmaxes(rows, parents, gradient, found)[:, None]
+            gradient.reshape(-1)[_cells(branches)] -= 1
+            # The rows that were fetched last are the likeliest to be still in the cache.
+            for row, weights in zip(rows[::-1], found[::-1]):
+                self._step(row, weights, gradient, rate, change)
+
+    def _step(self, rows: np.ndarray, found: np.ndarray, gradient: np.ndarray, rate: float, change: np.ndarray) -> None:
+        """Rows that occur once are written whole, from the weights ``found`` there: much faster than cell by cell."""
         before = self.updates.take(rows)
         np.add.at(self.updates, rows, 1)
         updates = self.updates.take(rows)
-        change = gradient * (-rate / np.sqrt(updates + BRANCHES, dtype=np.float32))[:, None]
+        steps = -rate / np.sqrt(updates + BRANCHES, dtype=np.float32)
         repeated = np.flatnonzero(updates - before > 1)
         # As complex numbers, two weights are added at a time.
-        cells = rows[repeated, None] * (BRANCHES // 2) + np.arange(BRANCHES // 2)
-        pairs = change.take(repeated, axis=0).view(np.complex64)
-        np.add.at(self.weights.view(np.complex64).reshape(-1), cells.ravel(), pairs.ravel())
-        change[repeated] = 0
-        change += self.weights.take(rows, axis=0)
-        self.weights.view(_WHOLE_ROW).put(rows, change.view(_WHOLE_ROW))
-
-    def _softmaxes(self, features: np.ndarray, parents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each choice within one of the ``parents``: the active rows, the odds of all branches, and their sum.
+        pairs = np.einsum("ij,i->ij", gradient.take(repeated, axis=0), steps[repeated]).view(np.complex64)
+        cells = (rows[repeated] * _PAIRS).repeat(_PAIRS)
+        cells += _pair_numbers(len(repeated).bit_length())[: len(cells)]
+        steps[repeated] = 0
+        np.einsum("ij,i->ij", gradient, steps, out=change)
+        change += found
+        self.weights.view(_WHOLE_ROW).reshape(-1)[rows] = change.view(_WHOLE_ROW).reshape(-1)
+        np.add.at(self.weights.view(np.complex64).reshape(-1), cells, pairs.ravel())
+
+    def _active_rows(self, features: np.ndarray, parents: np.ndarray) -> np.ndarray:
+        """The row of the table for each feature of each choice within one of the ``parents``.
 
         Each feature has its own part of the table, so that the many rare trigrams do not disturb the others.
         """
         part, half = len(self.weights) // len(features), np.uint64(32)
-        hashes = (features ^ parents.view(np.uint64) * GOLDEN) * GOLDEN >> half
-        rows = (hashes * np.uint64(part) >> half).view(np.int64) + part * np.arange(len(features))[:, None]
-        odds = self.classes.biases.take(parents, axis=0)
-        for row in rows:
-            odds += self.weights.take(row, axis=0)
+        rows = features ^ parents.view(np.uint64) * GOLDEN
+        for factor in (GOLDEN, np.uint64(part)):
+            rows *= factor
+            rows >>= half
+        rows += part * np.arange(len(features), dtype=np.uint64)[:, None]
+        return rows.view(np.int64)
+
+    def _softmaxes(self, rows: np.ndarray, parents: np.ndarray, odds: np.ndarray, found: list) -> np.ndarray:
+        """Fill in the ``odds`` of each choice's branches and the weights ``found`` for each feature; sum the odds."""
+        # In its default mode, `take` would fill a buffer of its own first.
+        self.classes.biases.take(parents, axis=0, out=odds, mode="clip")
+        for row, weights in zip(rows, found):
+            odds += self.weights.take(row, axis=0, out=weights, mode="clip")
         np.exp(odds.clip(-40, 40, out=odds), out=odds)
-        return rows, odds, odds @ np.ones(BRANCHES, np.float32)
+        return odds @ np.ones(BRANCHES, np.float32)
+
+
+@cache
+def _pair_numbers(row_bits: int) -> np.ndarray:
+    """The place in its row of each pair of weights in ``2 ** row_bits`` rows."""
+    return np.tile(np.arange(_PAIRS), 1 << row_bits)
+
+
+def _cells(branches: np.ndarray) -> np.ndarray:
+    return np.arange(0, len(branches) * BRANCHES, BRANCHES) + branches
 
 
 def _features(words: np.ndarray, kinds: np.ndarray, positions: np.ndarray) -> np.ndarray:

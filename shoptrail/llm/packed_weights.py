@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from shoptrail.llm.maxent import BRANCHES, Classes, MaxEnt
+from shoptrail.llm.maxent import BRANCHES, Classes, MaxEnt, zero_rows
 
 # Weights travel as integer multiples of this, which compress well and sum alike in any order.
 _WEIGHT_STEP = 1 / 256
@@ -32,7 +32,7 @@ class PackedModel:
 
     def unpacked(self) -> MaxEnt:
         """A model with a table of its own."""
-        model = MaxEnt(self.classes, np.empty((self.rows, BRANCHES), np.float32), np.empty(self.rows, np.int64))
+        model = MaxEnt(self.classes, zero_rows(self.rows), np.empty(self.rows, np.int64))
         for number, block in enumerate(map(unpack, self.blocks)):
             model.weights[_rows(number)], model.updates[_rows(number)] = block[:, :-1] * _WEIGHT_STEP, block[:, -1]
         return model

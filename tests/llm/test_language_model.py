@@ -13,7 +13,7 @@ from shoptrail.llm import queries, sql
 from shoptrail.llm.hashing import Words
 from shoptrail.llm.language_model import score_documents, train_language_model
 from shoptrail.llm.maxent import BRANCHES, MaxEnt
-from shoptrail.llm.packed_weights import pack, unpack
+from shoptrail.llm.packed_weights import PackedModel, pack, unpack
 from tests.helpers import assert_matches_sql, assert_same_rows, column, rows
 from tests.llm.samples import ODD_DOCUMENTS, numbered, prose
 
@@ -93,3 +93,12 @@ def test_odd_rows_each_get_a_finite_score(odd_docs, no_docs):
     untrained = train_language_model(no_docs, turns=1)
     assert score_documents(no_docs, untrained).isEmpty()
     assert set(rows(score_documents(odd_docs, untrained), "n_known", "base_score")) == {(0, 0.0)}
+
+
+def test_rows_of_weights_start_on_cache_lines_and_repeated_rows_get_every_update():
+    fresh = MaxEnt.from_counts(np.ones(20, np.int64))
+    for model in (PackedModel.of(fresh).unpacked(), fresh):
+        assert model.weights.ctypes.data % model.weights[0].nbytes == 0
+        model.learn(np.zeros(4, np.int64), np.zeros(4, np.int64), rate=1.0)
+        assert model.updates[model.updates > 0].tolist() == [4] * 5
+        assert model.weights.max() == pytest.approx(4 * (1 - 1 / 20) / math.sqrt(4 + BRANCHES), rel=1e-5)
