@@ -60,3 +60,37 @@ class FileQueue:
     def _fits(self, segment: Column, position: Column) -> Column:
         complaint = F.concat(segment, F.lit(f" has more than the {self.segment_rows} rows allowed in a segment"))
         return F.assert_true(position < self.segment_rows, complaint).isNull()
+
+
+@dataclass(frozen=True)
+class PartitionedQueue:
+    """Up to ``partitions`` queues in numbered subfolders, each for a consumer of its own, as in a broker's topic.
+
+    Most of a small batch's time goes into planning and committing it, one batch after another, so more cores do not
+    make one consumer faster. Deliveries in different partitions have no order.
+    """
+
+    spark: SparkSession
+    path: str
+    partitions: int
+    segment_rows: int = DEFAULT_BATCH_SIZE
+
+    def __post_init__(self) -> None:
+        if self.partitions < 1:
+            raise ValueError("a queue must have at least one partition")
+
+    def publish(self, rows: DataFrame) -> None:
+        """Add rows to the queue, dealing whole segments to the partitions in turn."""
+        with storage.staging_folder(self.spark, f"{self.path}/_incoming") as folder:
+            FileQueue(self.spark, folder, self.segment_rows).publish(rows)
+            segments = storage.list_names(self.spark, folder)
+            for number in range(min(self.partitions, len(segments))):
+                storage.make_folder(self.spark, f"{self.path}/{number}")
+                for name in segments[number :: self.partitions]:
+                    storage.move(self.spark, f"{folder}/{name}", f"{self.path}/{number}/{name}")
+
+    def streams(self, batch_size: int | None = DEFAULT_BATCH_SIZE) -> dict[str, DataFrame]:
+        """The `FileQueue.stream` of every partition that has had a segment so far, by its name."""
+        names = storage.list_names(self.spark, self.path)
+        queues = {name: FileQueue(self.spark, f"{self.path}/{name}", self.segment_rows) for name in names}
+        return {name: queue.stream(batch_size) for name, queue in queues.items()}

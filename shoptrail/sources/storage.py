@@ -14,6 +14,8 @@ from shoptrail.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_HIDDEN = ("_", ".")
+
 _steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 
@@ -35,7 +37,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -57,6 +59,24 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_files(spark: SparkSession, source: str, target: str, depth: int) -> None:
+    """Move the files that lie ``depth`` folders below ``source`` to the same places below ``target``."""
+    (file_system, location), path = _resolve(spark, source), _path_class(spark)
+
+    def move_folder(folder, destination: str, levels: int) -> None:
+        if not levels:
+            file_system.mkdirs(path(destination))
+        for entry in (status.getPath() for status in file_system.listStatus(folder)):
+            if (name := entry.getName()).startswith(_HIDDEN):
+                continue
+            if levels:
+                move_folder(entry, f"{destination}/{name}", levels - 1)
+            elif not file_system.rename(entry, path(f"{destination}/{name}")):
+                raise OSError(f"could not move {name} from {source} to {destination}")
+
+    move_folder(location, target, depth)
+
+
 def file_follower(spark: SparkSession, folder: str) -> DataStreamReader:
     """A stream reader for a folder, which is created if need be, that takes new files whatever their age.
 
@@ -154,6 +174,11 @@ def _stored_in(folder: str | None, rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _path_class(spark: SparkSession):
+    # Asked for name by name, each package would first be searched for as a class, in every jar.
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from shoptrail.schemas import Schema, conform, ddl
 from shoptrail.sources import storage
 
 _APART = "set_apart"
+_APPENDS = "_appends"
 _REWRITES = "_rewrites"
 _STARTED = "_STARTED"
 _RECOVERED = "_RECOVERED"
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 # Much of a row is hexadecimal ids, which Spark's default codec cannot shorten.
 _CODEC = "zstd"
@@ -23,6 +26,9 @@ _CODEC = "zstd"
 # Rows are not worth regrouping if their files would be this few to a partition, or on average this long.
 _FEW_FILES, _LONG_FILE_ROWS = 16, 10_000
 
+# Finishing a rewrite for a second time would overwrite what another thread has appended since the first.
+_RECOVERY = Lock()
+
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
@@ -36,12 +42,13 @@ class Table:
 
     A partition is named by its relative folder, such as ``event_date=2025-04-12/event_hour=9``. Lists
     of partitions are bounded by the calendar, not by the number of rows. A partition takes one writer
-    at a time, and a table one appender.
+    at a time, and a table one appending job.
 
     Rows that meet the SQL condition ``apart`` when they are written go to a subfolder of their partition, so that
     they can be rewritten later without touching the others. Where a job can fill the table at several grains,
     ``grain`` names the columns that identify a row. A writer whose tasks each hold only a few partitions' rows can
-    turn ``regroup`` off, which spares the shuffle before a write.
+    turn ``regroup`` off, which spares the shuffle before a write. Threads of one job may append at the same time if
+    they all turn ``shared`` on.
     """
 
     spark: SparkSession
@@ -52,6 +59,7 @@ class Table:
     apart: str | None = None
     grain: tuple[str, ...] = ()
     regroup: bool = True
+    shared: bool = False
 
     @property
     def partition_columns(self) -> list[str]:
@@ -109,7 +117,13 @@ class Table:
         """Add rows, leaving every stored file as it is."""
         if self._interrupted_rewrites():
             self.recover(self.partitions_of(rows))
-        self._write(self._balanced(rows), "append")
+        if self.shared:
+            # Writes to one folder share a temporary subfolder, which the first to finish takes away from the others.
+            with storage.staging_folder(self.spark, f"{self.path}/{_APPENDS}") as folder:
+                replace(self, path=folder)._write(self._balanced(rows), "append", **_NO_SUCCESS_FILE)
+                storage.move_files(self.spark, folder, self.path, len(self.folder_columns))
+        else:
+            self._write(self._balanced(rows), "append")
 
     def append_scanned(self, rows: DataFrame) -> None:
         """Like `append`, for rows that are cheap to read twice: they are shuffled only to avoid many small files."""
@@ -202,16 +216,18 @@ class Table:
 
     def recover(self, partitions: set[str] | None = None) -> None:
         """Finish interrupted rewrites: all of them, or those that touch the given partitions."""
-        for folder in self._interrupted_rewrites():
-            staged = self.spark.read.schema(ddl(self.stored_schema)).parquet(folder)
-            if partitions is None or partitions & self.partitions_of(staged):
-                self._write(self._balanced(staged), "overwrite")
-                storage.touch(self.spark, f"{folder}/{_RECOVERED}")
+        with _RECOVERY:
+            for folder in self._interrupted_rewrites():
+                staged = self.spark.read.schema(ddl(self.stored_schema)).parquet(folder)
+                if partitions is None or partitions & self.partitions_of(staged):
+                    self._write(self._balanced(staged), "overwrite")
+                    storage.touch(self.spark, f"{folder}/{_RECOVERED}")
 
     def leftover_copies(self) -> dict[str, DataFrame]:
-        """The staged rows of failed rewrites, by folder. After `recover`, nothing needs them."""
-        root, reader = f"{self.path}/{_REWRITES}", self.spark.read.schema(ddl(self.stored_schema))
-        return {f"{root}/{name}": reader.parquet(f"{root}/{name}") for name in storage.list_names(self.spark, root)}
+        """The staged rows of failed rewrites and shared appends, by folder. After `recover`, nothing needs them."""
+        roots = (f"{self.path}/{name}" for name in (_REWRITES, _APPENDS))
+        folders = (f"{root}/{name}" for root in roots for name in storage.list_names(self.spark, root))
+        return {folder: self.spark.read.schema(ddl(self.stored_schema)).parquet(folder) for folder in folders}
 
     def _interrupted_rewrites(self) -> list[str]:
         root = f"{self.path}/{_REWRITES}"
@@ -273,9 +289,9 @@ class Table:
         stored = conform(self._flagged(rows), self.stored_schema)
         return stored.hint("rebalance", *self.partition_columns) if self.regroup else stored
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         ordered = rows if rows.columns == list(self.stored_schema) else rows.select(*self.stored_schema)
-        writer = ordered.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer = ordered.write.mode(mode).options(partitionOverwriteMode="dynamic", **options)
         writer.partitionBy(*self.folder_columns).parquet(self.path, compression=_CODEC)
 
 

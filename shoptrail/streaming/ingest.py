@@ -1,23 +1,28 @@
 """Queue to bronze."""
 
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import replace
 from datetime import timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.times import batch_time
 from shoptrail.operators.messages import deliveries_to_bronze
+from shoptrail.session import session_defaults
 from shoptrail.sources.lake import Lake
 from shoptrail.sources.line_spool import LineSpool
 from shoptrail.sources.queue import DEFAULT_BATCH_SIZE, DEFAULT_SEGMENT_ROWS, FileQueue
 from shoptrail.streaming.runner import AppendOnce, start_stream, trigger
 
+# A task's rows belong to few hours. Keeping a file open for each spares a sort, and the large buffer that it clears.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def stream_to_bronze(
-    deliveries: DataFrame, lake: Lake, interval: timedelta | None = timedelta(seconds=1)
+    deliveries: DataFrame, lake: Lake, interval: timedelta | None = timedelta(seconds=1), partition: str | None = None
 ) -> StreamingQuery:
     """Keep landing a stream of deliveries in bronze: decoded, stamped, and exactly one row for each.
 
@@ -26,17 +31,42 @@ def stream_to_bronze(
     see `FileQueue.stream`. Starting again on the same lake resumes where the last run stopped.
 
     Neighbours in a queue arrived at about the same time, so each task writes what it has decoded, without a shuffle.
+    A stream that names its ``partition`` of a queue keeps its own progress, and can run beside those of the others.
     """
     if "delivered_at" not in deliveries.columns:
         deliveries = deliveries.withColumn("delivered_at", batch_time())
-    checkpoint = lake.progress("ingest")
-    append = AppendOnce(replace(lake.bronze, regroup=False), ["delivery_id"], checkpoint)
-    return start_stream(deliveries_to_bronze(deliveries), lambda batch, _: append(batch), checkpoint, interval)
+    checkpoint = lake.progress("ingest" if partition is None else f"ingest-partitions/{partition}")
+    append = AppendOnce(replace(lake.bronze, regroup=False, shared=partition is not None), ["delivery_id"], checkpoint)
+    with session_defaults(lake.spark, _UNSORTED_WRITES):
+        return start_stream(deliveries_to_bronze(deliveries), lambda batch, _: append(batch), checkpoint, interval)
+
+
+@contextmanager
+def consumers(
+    deliveries: DataFrame | Mapping[str, DataFrame], lake: Lake, interval: timedelta | None = timedelta(seconds=1)
+) -> Iterator[list[StreamingQuery]]:
+    """For the length of a block, run `stream_to_bronze` on one stream or on each of `PartitionedQueue.streams`."""
+    streams = deliveries if isinstance(deliveries, Mapping) else {None: deliveries}
+    with ExitStack() as running:
+        queries = []
+        for partition, stream in streams.items():
+            queries.append(stream_to_bronze(stream, lake, interval, partition))
+            running.callback(queries[-1].stop)
+        yield queries
 
 
-def drain_backlog(deliveries: DataFrame, lake: Lake) -> None:
-    """Land what is waiting now, in as many batches as it takes, and return. An empty queue is no error."""
-    stream_to_bronze(deliveries, lake, interval=None).awaitTermination()
+def drain_backlog(deliveries: DataFrame | Mapping[str, DataFrame], lake: Lake) -> None:
+    """Land what is waiting now, in as many batches as it takes, and return. An empty queue is no error.
+
+    A queue's partitions are drained side by side. If one fails, that is raised once the others have ended.
+    """
+    with consumers(deliveries, lake, interval=None) as queries:
+        for query in queries:
+            with suppress(StreamingQueryException):
+                query.awaitTermination()
+        for query in queries:
+            if failure := query.exception():
+                raise failure
 
 
 def ingest_lines(

@@ -19,7 +19,7 @@ from shoptrail.sources.message_files import export_messages
 from shoptrail.sources.queue import DEFAULT_BATCH_SIZE
 from shoptrail.sources.storage import new_workspace
 from shoptrail.streaming import aggregates, carts, deduplication, ingest, layers
-from shoptrail.streaming.replay import DEFAULT_REPLAY_ROWS, backlog_stream, replay_history
+from shoptrail.streaming.replay import DEFAULT_REPLAY_ROWS, backlog_stream, backlog_streams, replay_history
 
 # The aggregates keep only a few columns of a batch, so they can take more rows at a time.
 AGGREGATE_BATCH_ROWS = 50_000
@@ -28,12 +28,10 @@ AGGREGATE_BATCH_ROWS = 50_000
 def ingest_queue_to_bronze(spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Run the continuous ingest until the queue is empty, and return bronze."""
     lake = Lake.scratch(spark)
-    deliveries = backlog_stream(Extract(spark, data_dir).deliveries(), batch_size)
-    query = ingest.stream_to_bronze(deliveries, lake, interval=timedelta(0))
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    deliveries = backlog_streams(Extract(spark, data_dir).deliveries(), batch_size)
+    with ingest.consumers(deliveries, lake, interval=timedelta(0)) as running:
+        for query in running:
+            query.processAllAvailable()
     return lake.bronze.read()
 
 

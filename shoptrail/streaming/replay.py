@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.functions.times import HOUR, time_bucket
 from shoptrail.session import session_defaults
 from shoptrail.sources import storage
-from shoptrail.sources.queue import DEFAULT_BATCH_SIZE, DEFAULT_SEGMENT_ROWS, FileQueue
+from shoptrail.sources.queue import DEFAULT_BATCH_SIZE, DEFAULT_SEGMENT_ROWS, FileQueue, PartitionedQueue
 
 DEFAULT_REPLAY_ROWS = 10_000
 
@@ -88,6 +88,13 @@ def backlog_stream(deliveries: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE)
     return queue.stream(batch_size)
 
 
+def backlog_streams(deliveries: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> dict[str, DataFrame]:
+    """Like `backlog_stream`, with a stream for each partition of a `scratch_partitions` queue."""
+    queue = scratch_partitions(deliveries.sparkSession, batch_size)
+    queue.publish(by_arrival_hour(deliveries))
+    return queue.streams(batch_size)
+
+
 def by_arrival_hour(deliveries: DataFrame) -> DataFrame:
     """Stored deliveries grouped as a live queue holds them, so that a segment lands in few hours of bronze."""
     return deliveries.sortWithinPartitions(time_bucket("delivered_at", HOUR))
@@ -100,6 +107,12 @@ def scratch_queue(deliveries: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -
     return FileQueue(spark, storage.new_workspace(spark, "queue"), batch_size // max(1, shares))
 
 
+def scratch_partitions(spark: SparkSession, batch_size: int = DEFAULT_BATCH_SIZE) -> PartitionedQueue:
+    """An empty queue with a partition for each core, in which a batch is one segment and so one task."""
+    cores = spark.sparkContext.defaultParallelism
+    return PartitionedQueue(spark, storage.new_workspace(spark, "queue"), cores, batch_size)
+
+
 def _segment_rows(spark: SparkSession, batch_rows: int) -> int:
     return max(1, batch_rows // spark.sparkContext.defaultParallelism)
 

@@ -1,11 +1,15 @@
 """What a batch of the ingest costs. All messages are made up for the tests."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Event
 from unittest.mock import patch
 
+from shoptrail.sources.queue import PartitionedQueue
 from shoptrail.sources.table import Table
 from shoptrail.streaming import ingest, queries, sql
 from shoptrail.streaming.replay import backlog_stream
-from tests.helpers import assert_matches_sql, column, data_files, shuffled_rows
+from tests.helpers import assert_matches_sql, column, crash_after, data_files, shuffled_rows
 
 
 def mixed_hours(spark, count: int):
@@ -14,6 +18,46 @@ def mixed_hours(spark, count: int):
     return spark.range(count, numPartitions=1).selectExpr("id AS delivery_id", arrival, "'{}' AS body")
 
 
+@contextmanager
+def overlapping_batches() -> Iterator[list[int]]:
+    """The sizes of the batches that a block lands in bronze. The first is held back until a second has begun."""
+    append, sizes, met = Table.append, [], Event()
+
+    def waiting_append(table, rows):
+        if type(table) is Table and table.path.endswith("/bronze"):
+            sizes.append(rows.count())
+            if len(sizes) > 1:
+                met.set()
+            assert met.wait(90), "batches are written one after another"
+        append(table, rows)
+
+    with patch.object(Table, "append", waiting_append):
+        yield sizes
+
+
+def test_partitions_resume_on_their_own_after_one_has_failed(spark, lake, tmp_path):
+    queue = PartitionedQueue(spark, str(tmp_path / "queue"), partitions=2, segment_rows=3)
+    ingest.drain_backlog(queue.streams(3), lake)
+    queue.publish(mixed_hours(spark, 12))
+    with crash_after(Table, "append", lambda _, rows: 0 in column(rows, "delivery_id")):
+        ingest.drain_backlog(queue.streams(3), lake)
+    assert {0, 1, 2, 3, 4, 5, 9, 10, 11} <= set(column(lake.bronze.read(), "delivery_id"))
+    ingest.drain_backlog(queue.streams(3), lake)
+    assert column(lake.bronze.read(), "delivery_id") == list(range(12))
+    assert not lake.bronze.leftover_copies()
+
+
+def test_a_batch_that_never_left_staging_is_landed_again_and_its_copy_is_reported(spark, lake, tmp_path):
+    queue = PartitionedQueue(spark, str(tmp_path / "queue"), partitions=1)
+    queue.publish(mixed_hours(spark, 2))
+    with crash_after(Table, "_write"):
+        ingest.drain_backlog(queue.streams(), lake)
+    assert lake.bronze.read().isEmpty()
+    ingest.drain_backlog(queue.streams(), lake)
+    (copy,) = lake.bronze.leftover_copies().values()
+    assert column(lake.bronze.read(), "delivery_id") == column(copy, "delivery_id") == [0, 1]
+
+
 def test_a_backlog_lands_in_few_files_without_a_shuffle(spark, lake):
     stream = backlog_stream(mixed_hours(spark, 10_000))
     assert shuffled_rows(spark, lambda: ingest.drain_backlog(stream, lake)) == 0
