@@ -19,7 +19,7 @@ from shoptrail.sources.message_files import export_messages
 from shoptrail.sources.queue import DEFAULT_BATCH_SIZE
 from shoptrail.sources.storage import new_workspace
 from shoptrail.streaming import aggregates, carts, deduplication, ingest, layers
-from shoptrail.streaming.replay import DEFAULT_REPLAY_ROWS, backlog_stream, backlog_streams, replay_history
+from shoptrail.streaming.replay import DEFAULT_REPLAY_ROWS, backlog_streams, replay_history
 
 # The aggregates keep only a few columns of a batch, so they can take more rows at a time.
 AGGREGATE_BATCH_ROWS = 50_000
@@ -46,7 +46,7 @@ def replay_json_lines_to_bronze(spark: SparkSession, data_dir: str, batch_size:
 def queue_to_revenue_report(spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Carry raw messages through bronze, silver and gold, and report revenue by category and brand."""
     extract, lake = Extract(spark, data_dir), Lake.scratch(spark)
-    ingest.drain_backlog(backlog_stream(extract.deliveries(), batch_size), lake)
+    ingest.drain_backlog(backlog_streams(extract.deliveries(), batch_size), lake)
     catch_up(lake, extract.dimensions())
     return category_brand_revenue(lake.gold.facts_purchases.read())
 

@@ -89,3 +89,11 @@ def test_the_revenue_flow_does_not_shuffle_messages_on_their_way_to_bronze(spark
     with patch.object(ingest, "drain_backlog", counting_drain):
         assert_matches_sql(queries.queue_to_revenue_report(spark, awkward_dir), sql.QUEUE_REVENUE, awkward_dir)
     assert shuffled == [0]
+
+
+def test_the_revenue_flow_lands_its_bounded_batches_side_by_side(spark, awkward, awkward_dir):
+    total = awkward.deliveries().count()
+    with overlapping_batches() as sizes:
+        report = queries.queue_to_revenue_report(spark, awkward_dir, batch_size=total // 2)
+    assert_matches_sql(report, sql.QUEUE_REVENUE, awkward_dir)
+    assert sum(sizes) == total and max(sizes) <= total // 2
