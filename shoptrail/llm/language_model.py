@@ -12,7 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -25,14 +25,18 @@ from pyspark.sql import functions as F
 from shoptrail.functions.runs import offsets_of, owners_of, positions_of
 from shoptrail.llm.batches import in_text_batches, map_batches, map_texts, valid_text
 from shoptrail.llm.hashing import Words, mix
-from shoptrail.llm.maxent import MaxEnt
+from shoptrail.llm.maxent import MaxEnt, Scorer
 from shoptrail.llm.packed_weights import PackedModel, block_of, pack, unpack
 
 _END = 0
 _ENDING_BYTES = 2
+
+# A power of two, so that a mask does the work of a slow division.
 _ENDINGS = 512
+_ENDING_MASK = _ENDINGS - 1
 
-_COUNTING_BYTES = 4 << 20
+# The tokens of this many batches are counted together, so that Spark has fewer partial counts to add up.
+_COUNTING_BATCHES = 24
 
 _BLOCK = "number long, block binary"
 
@@ -49,10 +53,12 @@ class Lexicon:
     def find(self, tokens: np.ndarray) -> np.ndarray:
         """Each token's word: its place in the lexicon or, if it is unseen, that of its ending after the last."""
         ranks = self.head.get_indexer(tokens)
-        words = len(self.tokens) + tokens % _ENDINGS
-        words[ranks >= 0] = self.head_words[ranks[ranks >= 0]]
+        words = self.head_words.take(ranks) if len(self.head) else np.empty_like(ranks)
+        rest = np.flatnonzero(ranks < 0)
+        words[rest] = len(self.tokens) + (tokens[rest] & _ENDING_MASK)
         if len(self.head) < len(self.tokens):
-            rest = np.flatnonzero(ranks < 0)
+            # In ascending order, each search finds most of its path in the cache.
+            rest = rest[np.argsort(tokens[rest])]
             places = np.searchsorted(self.tokens, tokens[rest])
             is_known = self.tokens.take(places, mode="clip") == tokens[rest]
             words[rest[is_known]] = places[is_known]
@@ -69,9 +75,9 @@ class LanguageModel:
     packed: PackedModel
 
     @cached_property
-    def maxent(self) -> MaxEnt:
+    def scorer(self) -> Scorer:
         """The weights ready for use, unpacked once in each process."""
-        return self.packed.unpacked()
+        return self.packed.scorer()
 
 
 def train_language_model(
@@ -125,14 +131,14 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all the texts as 64-bit hashes whose low bits name their ending, and how many each text has."""
     words = Words.of(texts)
-    tokens = words.hashes() * np.uint64(_ENDINGS) + mix(words.endings(_ENDING_BYTES)) % np.uint64(_ENDINGS)
+    tokens = words.hashes() * np.uint64(_ENDINGS) + (mix(words.endings(_ENDING_BYTES)) & np.uint64(_ENDING_MASK))
     return np.insert(tokens.view(np.int64), offsets_of(words.counts)[1:], _END), words.counts + 1
 
 
 def _count_tokens(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_text_batches(batches, _COUNTING_BYTES):
-            yield pa.record_batch(list(np.unique(tokenize(batch["text"])[0], return_counts=True)), ["token", "count"])
+        for tokens in batched((tokenize(batch["text"])[0] for batch in in_text_batches(batches)), _COUNTING_BATCHES):
+            yield pa.record_batch(list(np.unique(np.concatenate(tokens), return_counts=True)), ["token", "count"])
 
     return map_batches(texts, count, "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
 
@@ -199,6 +205,6 @@ def _score(texts: pa.Array, model: LanguageModel) -> pa.Array:
         "n_tokens": sizes,
         "n_known": np.bincount(owners[known], minlength=len(sizes)),
         "base": np.bincount(owners, np.log10(counts + 1)),
-        "score": np.bincount(owners, model.maxent.log10_probabilities(words, positions_of(sizes))),
+        "score": np.bincount(owners, model.scorer.log10_probabilities(words, positions_of(sizes))),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
+from numpy.typing import DTypeLike
 
 from shoptrail.llm.hashing import GOLDEN, mix
 
@@ -20,6 +21,9 @@ BRANCHES = 32
 _FEATURES = ((1,), (1, 2), (2,), (3,))
 _BEFORE_TEXT = -1
 
+# The table has a part for each of those features, and one for the kind of the last word.
+_PARTS = len(_FEATURES) + 1
+
 # The table has this many rows times the square root of the vocabulary, rounded up to a power of two.
 _ROWS_FACTOR, _FEWEST_TABLE_BITS = 512, 17
 
@@ -28,23 +32,23 @@ _PAIRS = BRANCHES // 2
 _WHOLE_ROW = np.dtype((np.void, BRANCHES * np.float32().itemsize))
 
 
-def zero_rows(count: int) -> np.ndarray:
-    """Rows of weights that each start on a cache line, so that a look-up fetches two lines rather than three."""
-    size = _WHOLE_ROW.itemsize
+def zero_rows(count: int, dtype: DTypeLike = np.float32) -> np.ndarray:
+    """Rows of weights that each start on a cache line, so that a look-up fetches no more lines than they fill."""
+    size = BRANCHES * np.dtype(dtype).itemsize
     memory = np.zeros((count + 1) * size, np.uint8)
     start = -memory.ctypes.data % size
-    return memory[start : start + count * size].view(np.float32).reshape(count, BRANCHES)
+    return memory[start : start + count * size].view(dtype).reshape(count, BRANCHES)
 
 
 class _Scratch:
     """Rows that one batch after another works in, since fresh memory costs more than the sums made in it."""
 
-    def __init__(self) -> None:
-        self._rows = zero_rows(0)
+    def __init__(self, dtype: DTypeLike = np.float32) -> None:
+        self._rows = zero_rows(0, dtype)
 
     def planes(self, planes: int, rows: int) -> np.ndarray:
         if len(self._rows) < planes * rows:
-            self._rows = zero_rows(planes * rows * 5 // 4)
+            self._rows = zero_rows(planes * rows * 5 // 4, self._rows.dtype)
         return self._rows[: planes * rows].reshape(planes, rows, BRANCHES)
 
 
@@ -95,12 +99,47 @@ class Classes:
         root = len(self.biases) - 1
         owners, items, found = np.arange(len(words)), words, []
         while len(items):
-            places = self.places.take(items).astype(np.int64)
-            parents = places // BRANCHES
-            found.append((owners, parents, places - parents * BRANCHES))
-            nested = np.flatnonzero(parents != root)
-            owners, items = owners[nested], parents[nested] + (len(self.places) - root)
-        return tuple(map(np.concatenate, zip(*found)))
+            places = self.places.take(items)
+            found.append((owners, places))
+            (nested,) = (places < root * BRANCHES).nonzero()
+            owners = owners.take(nested)
+            items = np.add(places.take(nested) // BRANCHES, len(self.places) - root, dtype=np.int64)
+        owners, places = map(np.concatenate, zip(*found))
+        parents = places // BRANCHES
+        return owners, parents.astype(np.int64), (places - parents * BRANCHES).astype(np.int64)
+
+
+@dataclass(frozen=True)
+class Scorer:
+    """A model that has finished learning: its ``classes``, and its ``weights`` as multiples of ``unit``."""
+
+    classes: Classes
+    weights: np.ndarray
+    unit: float = 1.0
+
+    @classmethod
+    def of_integers(cls, classes: Classes, weights: np.ndarray, unit: float) -> "Scorer":
+        """Narrow integers are the fastest to fetch and sum. They are widened only if a sum might not fit them."""
+        parts = weights[: len(weights) // _PARTS * _PARTS].reshape(_PARTS, -1)
+        reach = sum(max(int(part.max(initial=0)), -int(part.min(initial=0))) for part in parts)
+        return cls(classes, weights.astype(np.promote_types(weights.dtype, signed_type(reach)), copy=False), unit)
+
+    def log10_probabilities(self, words: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Of each word after those before it, where ``positions`` count from the start of each text."""
+        result, features = np.zeros(len(words)), _features(words, self.classes.kinds.take(words), positions)
+        for_weights, for_odds = _Scratch(self.weights.dtype), _Scratch()
+        for tokens in _batches(len(words)):
+            owners, parents, branches = self.classes.choices(words[tokens])
+            first, *others = _active_rows(features[:, tokens].take(owners, axis=1), parents, len(self.weights))
+            (sums, found), (odds, biases) = for_weights.planes(2, len(parents)), for_odds.planes(2, len(parents))
+            _fetch(self.weights, first, sums)
+            for rows in others:
+                sums += _fetch(self.weights, rows, found)
+            np.multiply(sums, self.unit, out=odds, dtype=np.float32)
+            odds += _fetch(self.classes.biases, parents, biases)
+            totals = _exponentiate(odds)
+            result[tokens] = np.bincount(owners, np.log10(odds.take(_cells(branches)) / totals))
+        return result
 
 
 @dataclass
@@ -127,24 +166,21 @@ class MaxEnt:
 
     def log10_probabilities(self, words: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Of each word after those before it, where ``positions`` count from the start of each text."""
-        result, features = np.zeros(len(words)), _features(words, self.classes.kinds[words], positions)
-        scratch = _Scratch()
-        for tokens in _batches(np.arange(len(words))):
-            owners, parents, branches = self.classes.choices(words[tokens])
-            rows = self._active_rows(features.take(tokens[owners], axis=1), parents)
-            odds, found = scratch.planes(2, len(parents))
-            totals = self._softmaxes(rows, parents, odds, [found] * len(rows))
-            result[tokens] = np.bincount(owners, np.log10(odds.take(_cells(branches)) / totals))
-        return result
+        return Scorer(self.classes, self.weights).log10_probabilities(words, positions)
 
     def learn(self, words: np.ndarray, positions: np.ndarray, rate: float) -> None:
         """Take gradient steps over the words in shuffled batches. A row's step shrinks with its updates."""
-        features, scratch = _features(words, self.classes.kinds[words], positions), _Scratch()
-        for tokens in _batches(np.random.default_rng(len(words)).permutation(len(words))):
+        order, scratch = np.random.default_rng(len(words)).permutation(len(words)), _Scratch()
+        features = _features(words, self.classes.kinds.take(words), positions).take(order, axis=1)
+        words = words.take(order)
+        for tokens in _batches(len(words)):
             owners, parents, branches = self.classes.choices(words[tokens])
-            rows = self._active_rows(features.take(tokens, axis=1).take(owners, axis=1), parents)
+            rows = _active_rows(features[:, tokens].take(owners, axis=1), parents, len(self.weights))
             gradient, change, *found = scratch.planes(2 + len(rows), len(parents))
-            gradient /= self._softmaxes(rows, parents, gradient, found)[:, None]
+            _fetch(self.classes.biases, parents, gradient)
+            for row, weights in zip(rows, found):
+                gradient += _fetch(self.weights, row, weights)
+            gradient /= _exponentiate(gradient)[:, None]
             gradient.reshape(-1)[_cells(branches)] -= 1
             # The rows that were fetched last are the likeliest to be still in the cache.
             for row, weights in zip(rows[::-1], found[::-1]):
@@ -167,27 +203,35 @@ class MaxEnt:
         self.weights.view(_WHOLE_ROW).reshape(-1)[rows] = change.view(_WHOLE_ROW).reshape(-1)
         np.add.at(self.weights.view(np.complex64).reshape(-1), cells, pairs.ravel())
 
-    def _active_rows(self, features: np.ndarray, parents: np.ndarray) -> np.ndarray:
-        """The row of the table for each feature of each choice within one of the ``parents``.
 
-        Each feature has its own part of the table, so that the many rare trigrams do not disturb the others.
-        """
-        part, half = len(self.weights) // len(features), np.uint64(32)
-        rows = features ^ parents.view(np.uint64) * GOLDEN
-        for factor in (GOLDEN, np.uint64(part)):
-            rows *= factor
-            rows >>= half
-        rows += part * np.arange(len(features), dtype=np.uint64)[:, None]
-        return rows.view(np.int64)
-
-    def _softmaxes(self, rows: np.ndarray, parents: np.ndarray, odds: np.ndarray, found: list) -> np.ndarray:
-        """Fill in the ``odds`` of each choice's branches and the weights ``found`` for each feature; sum the odds."""
-        # In its default mode, `take` would fill a buffer of its own first.
-        self.classes.biases.take(parents, axis=0, out=odds, mode="clip")
-        for row, weights in zip(rows, found):
-            odds += self.weights.take(row, axis=0, out=weights, mode="clip")
-        np.exp(odds.clip(-40, 40, out=odds), out=odds)
-        return odds @ np.ones(BRANCHES, np.float32)
+def signed_type(reach: int) -> np.dtype:
+    """The narrowest integers that go from ``-reach`` to ``reach``."""
+    return np.min_scalar_type(-1 - reach)
+
+
+def _active_rows(features: np.ndarray, parents: np.ndarray, table_rows: int) -> np.ndarray:
+    """The row of the table for each feature of each choice within one of the ``parents``, in place of ``features``.
+
+    Each feature has its own part of the table, so that the many rare trigrams do not disturb the others.
+    """
+    part, half, rows = table_rows // _PARTS, np.uint64(32), features
+    rows ^= parents.view(np.uint64) * GOLDEN
+    for factor in (GOLDEN, np.uint64(part)):
+        rows *= factor
+        rows >>= half
+    rows += part * np.arange(_PARTS, dtype=np.uint64)[:, None]
+    return rows.view(np.int64)
+
+
+def _fetch(table: np.ndarray, rows: np.ndarray, out: np.ndarray) -> np.ndarray:
+    # In its default mode, `take` would fill a buffer of its own first.
+    return table.take(rows, axis=0, out=out, mode="clip")
+
+
+def _exponentiate(logits: np.ndarray) -> np.ndarray:
+    """Turn the logits of each choice's branches into odds, and return their sums."""
+    np.exp(logits.clip(-40, 40, out=logits), out=logits)
+    return logits @ np.ones(BRANCHES, np.float32)
 
 
 @cache
@@ -202,17 +246,21 @@ def _cells(branches: np.ndarray) -> np.ndarray:
 
 def _features(words: np.ndarray, kinds: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """For each feature and token, a 64-bit hash of the words, or of the kind, that the feature looks at."""
+    (opening,) = (positions < max(map(max, _FEATURES))).nonzero()
 
     def back(values: np.ndarray, far: int) -> np.ndarray:
-        return np.where(positions >= far, np.roll(values.astype(np.int64), far), _BEFORE_TEXT).view(np.uint64)
-
-    contexts = [*([back(words, far) for far in feature] for feature in _FEATURES), [back(kinds, 1)]]
-    hashes = np.ones((len(contexts), len(words)), np.uint64)
-    for number, context in enumerate(contexts):
-        for values in context:
-            hashes[number] = mix(hashes[number] * GOLDEN + values)
+        earlier = np.roll(values, far).astype(np.int64, copy=False)
+        earlier[opening[positions[opening] < far]] = _BEFORE_TEXT
+        return earlier.view(np.uint64)
+
+    hashes = np.empty((_PARTS, len(words)), np.uint64)
+    known = {(): np.ones(1, np.uint64)}
+    for number, feature in enumerate(_FEATURES):
+        # A longer feature extends one that is listed before it.
+        hashes[number] = known[feature] = mix(known[feature[:-1]] * GOLDEN + back(words, feature[-1]))
+    hashes[-1] = mix(GOLDEN + back(kinds, 1))
     return hashes
 
 
-def _batches(tokens: np.ndarray) -> Iterator[np.ndarray]:
-    return (tokens[start : start + _BATCH_TOKENS] for start in range(0, len(tokens), _BATCH_TOKENS))
+def _batches(tokens: int) -> Iterator[slice]:
+    return (slice(start, start + _BATCH_TOKENS) for start in range(0, tokens, _BATCH_TOKENS))

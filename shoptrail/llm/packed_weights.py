@@ -6,14 +6,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from shoptrail.llm.maxent import BRANCHES, Classes, MaxEnt, zero_rows
+from shoptrail.llm.maxent import BRANCHES, Classes, MaxEnt, Scorer, signed_type, zero_rows
 
 # Weights travel as integer multiples of this, which compress well and sum alike in any order.
 _WEIGHT_STEP = 1 / 256
 _BLOCK_ROWS = 1 << 11
 
-# The bytes of each number, and the count of numbers.
-_HEADER = struct.Struct("<BQ")
+# The bytes of each weight and of each number of updates, and the count of rows.
+_HEADER = struct.Struct("<BBQ")
 
 
 @dataclass(frozen=True)
@@ -33,31 +33,64 @@ class PackedModel:
     def unpacked(self) -> MaxEnt:
         """A model with a table of its own."""
         model = MaxEnt(self.classes, zero_rows(self.rows), np.empty(self.rows, np.int64))
-        for number, block in enumerate(map(unpack, self.blocks)):
-            model.weights[_rows(number)], model.updates[_rows(number)] = block[:, :-1] * _WEIGHT_STEP, block[:, -1]
+        for number, (steps, updates) in enumerate(map(_unpack_columns, self.blocks)):
+            np.multiply(steps, _WEIGHT_STEP, out=model.weights[_rows(number)], dtype=np.float32)
+            model.updates[_rows(number)] = updates
         return model
 
+    def scorer(self) -> Scorer:
+        """The model for scoring alone. Its table stays in whole steps, which mostly take half the memory."""
+        table = zero_rows(self.rows, np.int16)
+        for number, (steps, _) in enumerate(map(_unpack_columns, self.blocks)):
+            table = table.astype(np.result_type(table, steps), copy=False)
+            table[_rows(number)] = steps
+        return Scorer.of_integers(self.classes, table, _WEIGHT_STEP)
+
 
 def block_of(model: MaxEnt, number: int) -> np.ndarray:
     """One block of the model's table."""
-    steps = np.rint(model.weights[_rows(number)] / _WEIGHT_STEP).astype(np.int64)
-    return np.column_stack([steps, model.updates[_rows(number)]])
+    return _joined(np.rint(model.weights[_rows(number)] / _WEIGHT_STEP), model.updates[_rows(number)])
 
 
 def pack(block: np.ndarray) -> bytes:
-    """Compress a block without loss. Signs go to the lowest bit, and bytes of like significance are put together."""
-    folded = (block << 1 ^ block >> 63).astype("<i8", copy=False).reshape(-1, 1)
-    width = int(folded.max()).bit_length() // 8 + 1
-    planes = folded.view(np.uint8)[:, :width].T.copy()
-    return _HEADER.pack(*planes.shape) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    """Compress a block without loss. Weights are handled apart from the updates, as they need far fewer bytes."""
+    steps, updates = _planes(block[:, :-1].ravel()), _planes(block[:, -1])
+    packed = pa.compress(steps.tobytes() + updates.tobytes(), "zstd", asbytes=True)
+    return _HEADER.pack(len(steps), len(updates), len(block)) + packed
 
 
 def unpack(data: bytes) -> np.ndarray:
     """The block that `pack` was given."""
-    width, size = _HEADER.unpack_from(data)
-    planes = np.frombuffer(pa.decompress(data[_HEADER.size :], width * size, "zstd", asbytes=True), np.uint8)
-    folded = sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes.reshape(width, size)))
-    return (folded >> 1 ^ -(folded & 1)).reshape(-1, BRANCHES + 1)
+    return _joined(*_unpack_columns(data))
+
+
+def _unpack_columns(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    step_bytes, update_bytes, rows = _HEADER.unpack_from(data)
+    border = step_bytes * rows * BRANCHES
+    plain = pa.decompress(data[_HEADER.size :], border + update_bytes * rows, "zstd", asbytes=True)
+    steps, updates = np.split(np.frombuffer(plain, np.uint8), [border])
+    return _numbers(steps.reshape(step_bytes, rows, BRANCHES)), _numbers(updates.reshape(update_bytes, rows))
+
+
+def _joined(steps: np.ndarray, updates: np.ndarray) -> np.ndarray:
+    block = np.empty((len(steps), BRANCHES + 1), np.int64)
+    block[:, :-1], block[:, -1] = steps, updates
+    return block
+
+
+def _planes(numbers: np.ndarray) -> np.ndarray:
+    """The numbers in as few bytes as hold them all, by significance, with each sign moved to the lowest bit."""
+    narrow = numbers.astype(signed_type(max(int(numbers.max()), ~int(numbers.min()))))
+    folded = (narrow << 1 ^ narrow >> 8 * narrow.itemsize - 1).astype(f"<i{narrow.itemsize}", copy=False)
+    return folded.view(np.uint8).reshape(-1, narrow.itemsize).T.copy()
+
+
+def _numbers(planes: np.ndarray) -> np.ndarray:
+    folded = planes[-1].astype(f"u{len(planes)}")
+    for plane in planes[-2::-1]:
+        folded *= 256
+        folded += plane
+    return (folded // 2 ^ -(folded & 1)).view(f"i{len(planes)}")
 
 
 def _rows(number: int) -> slice:

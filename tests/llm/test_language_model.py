@@ -102,3 +102,16 @@ def test_rows_of_weights_start_on_cache_lines_and_repeated_rows_get_every_update
         model.learn(np.zeros(4, np.int64), np.zeros(4, np.int64), rate=1.0)
         assert model.updates[model.updates > 0].tolist() == [4] * 5
         assert model.weights.max() == pytest.approx(4 * (1 - 1 / 20) / math.sqrt(4 + BRANCHES), rel=1e-5)
+
+
+@pytest.mark.parametrize(("weight", "size"), [(3, 2), (30, 4), (200, 4)])
+def test_scoring_keeps_weights_as_narrow_as_their_sums_allow(weight, size):
+    chance = np.random.default_rng(0)
+    model = MaxEnt.from_counts(chance.integers(1, 50, 2000), table_bits=12)
+    words, positions = chance.integers(0, 2000, 5000), np.arange(5000) % 70
+    model.learn(words, positions, rate=1.0)
+    model.weights[:, -1] = weight
+    packed = PackedModel.of(model)
+    scorer, expected = packed.scorer(), packed.unpacked().log10_probabilities(words, positions)
+    assert scorer.weights.itemsize == size
+    assert np.array_equal(scorer.log10_probabilities(words, positions), expected)
