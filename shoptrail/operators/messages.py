@@ -45,7 +45,7 @@ def decode_events(messages: DataFrame, body: str = "body") -> DataFrame:
     """
     wire_types = {name: "string" if kind == "string" else "double" for name, kind in schemas.MESSAGE.items()}
     parsed = parse_object(messages, _quote_long_numbers(F.col(body)), f"struct<{schemas.ddl(wire_types)}>", "_message")
-    fields = (_typed(F.col(f"_message.{name}"), kind).alias(name) for name, kind in schemas.MESSAGE.items())
+    fields = (_typed(f"_message.{name}", kind, name) for name, kind in schemas.MESSAGE.items())
     return parsed.select(*messages.columns, *fields, F.col("_message").isNull().alias("malformed"))
 
 
@@ -80,9 +80,11 @@ def _quote_long_numbers(body: Column) -> Column:
     return F.when(body.rlike(rf"[:,\[]\s*+{_TOO_PRECISE}"), quoted).otherwise(body)
 
 
-def _typed(value: Column, sql_type: str) -> Column:
+def _typed(value: str, sql_type: str, name: str) -> Column:
+    """One SQL text for a field, as every consumer builds the decoder anew and each column call is a trip to the JVM."""
     if sql_type == "int":
-        return F.when(value == F.rint(value), value.try_cast("int"))
+        return F.expr(f"if({value} = rint({value}), try_cast({value} AS int), NULL) AS {name}")
     if sql_type == "double":
-        return finite(value)
-    return F.when(value.contains(_MARK), F.regexp_replace(value, f'"?{_MARK}"?', "")).otherwise(value)
+        return F.expr(f"if(abs({value}) < double('inf'), {value}, NULL) AS {name}")
+    # With a regular expression for each field, the generated method would be too long for the JVM to compile.
+    return F.expr(f"""replace(replace(replace({value}, '"{_MARK}'), '{_MARK}"'), '{_MARK}') AS {name}""")

@@ -17,6 +17,9 @@ from shoptrail.sources import storage
 DEFAULT_BATCH_SIZE = 5_000
 DEFAULT_SEGMENT_ROWS = 1_000
 
+# These values hardly repeat. Parquet would find that out anew in every small file, after hashing most of them.
+NO_DICTIONARIES = {f"parquet.enable.dictionary#{name}": "false" for name in ("delivery_id", "event_id", "body")}
+
 
 @dataclass(frozen=True)
 class FileQueue:
@@ -38,7 +41,7 @@ class FileQueue:
     def publish(self, rows: DataFrame) -> None:
         """Add rows to the queue, as Parquet."""
         writer = schemas.conform(rows, self.schema).write.option("maxRecordsPerFile", self.segment_rows)
-        writer.mode("append").parquet(self.path)
+        writer.options(**NO_DICTIONARIES).mode("append").parquet(self.path)
 
     def stream(self, batch_size: int | None = DEFAULT_BATCH_SIZE, nested: bool = False) -> DataFrame:
         """Read Parquet segments, oldest first, in batches of at most ``batch_size`` rows, or of all that wait.

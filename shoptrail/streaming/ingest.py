@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -11,14 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.times import batch_time
 from shoptrail.operators.messages import deliveries_to_bronze
-from shoptrail.session import session_defaults
+from shoptrail.session import run_together, session_defaults
 from shoptrail.sources.lake import Lake
 from shoptrail.sources.line_spool import LineSpool
-from shoptrail.sources.queue import DEFAULT_BATCH_SIZE, DEFAULT_SEGMENT_ROWS, FileQueue
-from shoptrail.streaming.runner import AppendOnce, start_stream, trigger
+from shoptrail.sources.queue import DEFAULT_BATCH_SIZE, DEFAULT_SEGMENT_ROWS, NO_DICTIONARIES, FileQueue
+from shoptrail.streaming.runner import AppendOnce, start_stream, stream_defaults, trigger
 
 # A task's rows belong to few hours. Keeping a file open for each spares a sort, and the large buffer that it clears.
-_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+_WRITE_DEFAULTS = {"spark.sql.maxConcurrentOutputFileWriters": "16"} | NO_DICTIONARIES
+
+# Every task grows a new buffer for the bodies that it reads at once, which takes megabytes for Spark's usual 4,096.
+_SHORT_READS = {"spark.sql.parquet.columnarReaderBatchSize": "256"}
 
 
 def stream_to_bronze(
@@ -37,7 +41,7 @@ def stream_to_bronze(
         deliveries = deliveries.withColumn("delivered_at", batch_time())
     checkpoint = lake.progress("ingest" if partition is None else f"ingest-partitions/{partition}")
     append = AppendOnce(replace(lake.bronze, regroup=False, shared=partition is not None), ["delivery_id"], checkpoint)
-    with session_defaults(lake.spark, _UNSORTED_WRITES):
+    with session_defaults(lake.spark, _WRITE_DEFAULTS):
         return start_stream(deliveries_to_bronze(deliveries), lambda batch, _: append(batch), checkpoint, interval)
 
 
@@ -47,11 +51,19 @@ def consumers(
 ) -> Iterator[list[StreamingQuery]]:
     """For the length of a block, run `stream_to_bronze` on one stream or on each of `PartitionedQueue.streams`."""
     streams = deliveries if isinstance(deliveries, Mapping) else {None: deliveries}
-    with ExitStack() as running:
-        queries = []
-        for partition, stream in streams.items():
-            queries.append(stream_to_bronze(stream, lake, interval, partition))
-            running.callback(queries[-1].stop)
+    running = ExitStack()
+
+    def start(partition: str | None) -> StreamingQuery:
+        query = stream_to_bronze(streams[partition], lake, interval, partition)
+        running.callback(query.stop)
+        return query
+
+    starts = [partial(start, partition) for partition in streams]
+    with session_defaults(lake.spark, _SHORT_READS), running:
+        # Held for all of them, since one that has started would take its settings away from those still starting.
+        with session_defaults(lake.spark, _WRITE_DEFAULTS | stream_defaults(lake.spark, lake.root)):
+            # The first starts alone, as it may have to set up the channel by which Spark hands batches to Python.
+            queries = [first() for first in starts[:1]] + run_together(lake.spark, *starts[1:])
         yield queries
 
 

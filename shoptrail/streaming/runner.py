@@ -47,6 +47,17 @@ def trigger(interval: timedelta | None) -> dict[str, bool | str]:
     return {"availableNow": True} if interval is None else {"processingTime": interval_text(interval)}
 
 
+def stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """The settings that `start_stream` gives a stream whose progress is kept in or below ``checkpoint``."""
+    defaults = dict(_STREAM_DEFAULTS)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    if checkpoint.startswith("file:"):
+        defaults |= _MOUNTED_DISK_DEFAULTS
+    return defaults
+
+
 def start_stream(
     rows: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
@@ -63,7 +74,7 @@ def start_stream(
     the time a batch is handed over, so ``write_batch`` gets the caller's setting back: its joins need it to
     split hot keys, and its writes to make few files.
     """
-    spark, defaults = rows.sparkSession, dict(_STREAM_DEFAULTS)
+    spark = rows.sparkSession
     adaptive = spark.conf.get(_ADAPTIVE)
 
     def write_adaptively(batch: DataFrame, batch_id: int) -> None:
@@ -71,12 +82,7 @@ def start_stream(
             write_batch(batch, batch_id)
 
     writer = rows.writeStream.foreachBatch(write_adaptively).outputMode(output_mode).trigger(**trigger(interval))
-    if is_local(spark):
-        # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    if checkpoint.startswith("file:"):
-        defaults |= _MOUNTED_DISK_DEFAULTS
-    with session_defaults(spark, defaults):
+    with session_defaults(spark, stream_defaults(spark, checkpoint)):
         query = writer.option("checkpointLocation", checkpoint).start()
         # The sources read their settings from the caller's session, after `start` has returned.
         while query.isActive and query.status["message"] == "Initializing sources":

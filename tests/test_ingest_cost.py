@@ -1,10 +1,15 @@
 """What a batch of the ingest costs. All messages are made up for the tests."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from threading import Event
+from threading import Barrier, Event
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
+import pytest
+
+from shoptrail.operators.messages import deliveries_to_bronze
 from shoptrail.sources.queue import PartitionedQueue
 from shoptrail.sources.table import Table
 from shoptrail.streaming import ingest, queries, sql
@@ -47,6 +52,25 @@ def test_partitions_resume_on_their_own_after_one_has_failed(spark, lake, tmp_pa
     assert not lake.bronze.leftover_copies()
 
 
+def test_consumers_start_side_by_side_and_all_stop_if_one_cannot_start(spark, lake, tmp_path):
+    queue = PartitionedQueue(spark, str(tmp_path / "queue"), partitions=3, segment_rows=1)
+    queue.publish(mixed_hours(spark, 3))
+    start, together, started, settings = ingest.stream_to_bronze, Barrier(2, timeout=20), [], spark.conf.getAll
+
+    def meeting_start(stream, lake, interval, partition):
+        if partition != "0":
+            together.wait()
+        if partition == "1":
+            raise ValueError("cannot start")
+        started.append(start(stream, lake, interval, partition))
+        return started[-1]
+
+    with patch.object(ingest, "stream_to_bronze", meeting_start), pytest.raises(ValueError, match="cannot start"):
+        with ingest.consumers(queue.streams(1), lake):
+            pass
+    assert [query.isActive for query in started] == [False, False] and spark.conf.getAll == settings
+
+
 def test_a_batch_that_never_left_staging_is_landed_again_and_its_copy_is_reported(spark, lake, tmp_path):
     queue = PartitionedQueue(spark, str(tmp_path / "queue"), partitions=1)
     queue.publish(mixed_hours(spark, 2))
@@ -65,6 +89,23 @@ def test_a_backlog_lands_in_few_files_without_a_shuffle(spark, lake):
     assert len(data_files(lake.bronze)) == 10
 
 
+def test_the_decoder_is_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    mixed_hours(spark, 2).write.parquet(str(tmp_path / "queue"))
+    deliveries_to_bronze(spark.read.parquet(str(tmp_path / "queue"))).explain("codegen")
+    # The JVM only ever interprets a method of more than 8,000 bytes.
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
+def test_no_dictionary_of_bodies_is_built_in_the_queue_or_in_bronze(spark, lake, tmp_path):
+    queue = PartitionedQueue(spark, str(tmp_path / "queue"), partitions=1)
+    queue.publish(mixed_hours(spark, 100))
+    ingest.drain_backlog(queue.streams(), lake)
+    files = [pq.read_metadata(path) for path in {*(tmp_path / "queue").rglob("*.parquet"), *data_files(lake.bronze)}]
+    bodies = [file.row_group(0).column(file.schema.names.index("body")) for file in files]
+    assert [body.has_dictionary_page for body in bodies] == [False] * 11
+    assert column(lake.bronze.read(), "body") == ["{}"] * 100
+
+
 def test_stamping_lines_does_not_compile_code_for_every_batch(spark, lake, tmp_path):
     compilations = spark._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
     append, counts = Table.append, []
